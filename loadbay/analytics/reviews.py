@@ -13,7 +13,8 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import first_per_group
 from loadbay.operators.rows import derive_once, filter_non_empty, spread
 from loadbay.operators.sketches import frequent_values
-from loadbay.operators.snapshots import materialize, snapshot
+from loadbay.operators.snapshots import snapshot
+from loadbay.runtime import shuffle_partitions
 
 
 def tokenize_reviews(reviews: DataFrame) -> DataFrame:
@@ -70,11 +71,16 @@ def review_term_counts(reviews: DataFrame, stop_words: Sequence[str]) -> DataFra
 def review_keywords(reviews: DataFrame, stop_words: Sequence[str], n: int = 5) -> DataFrame:
     """The ``n`` terms of each review's latest text with the highest TF-IDF; ties go to the least."""
     texts = snapshot(latest_texts(reviews))
-    uses = materialize(
-        _terms(texts.rows, stop_words, "review_id").groupBy("review_id", "term").count()
+    # With the texts partitioned by review, counting and ranking a review's terms need no shuffle.
+    by_review = texts.rows.repartition(shuffle_partitions(reviews.sparkSession), "review_id")
+    words = text.split_words(F.col("review_str"))
+    rarities = (
+        _terms(spread(texts.rows), F.array_distinct(words), stop_words)
+        .groupBy("term")
+        .agg(F.ln(F.lit(texts.n_rows + 1.0) / (F.count("*") + 1)).alias("rarity"))
     )
-    rarity = F.ln(F.lit(texts.n_rows + 1.0) / (F.count("*") + 1))
-    weighted = join_lookup(uses, uses.groupBy("term").agg(rarity.alias("rarity")), ["term"])
+    uses = _terms(by_review, words, stop_words, "review_id").groupBy("review_id", "term").count()
+    weighted = join_lookup(uses, rarities, ["term"])
     scored = weighted.select("review_id", "term", (F.col("count") * F.col("rarity")).alias("score"))
     return first_per_group(scored, ["review_id"], [F.desc("score"), "term"], n, "place").drop("place")
 
@@ -87,7 +93,7 @@ def approx_frequent_terms(
     The counts come from a fixed-size sketch, so the long tail of rare terms is never shuffled.
     """
     error = min_share / 4
-    terms = _terms(reviews.select("review_str"), stop_words)
+    terms = _terms(spread(reviews.select("review_str")), text.split_words(F.col("review_str")), stop_words)
     counted = frequent_values(terms, F.col("term"), round(2 / min_share), error)
     frequent = counted.where(F.col("approx_count") >= F.col("n_rows") * (min_share - error))
     return frequent.toDF("term", "approx_uses", "total_uses")
@@ -126,6 +132,6 @@ def keyword_rule_audit(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.agg(F.array(*map(outcomes, rules)).alias("rules")).select(F.inline("rules"))
 
 
-def _terms(reviews: DataFrame, stop_words: Sequence[str], *keep: str) -> DataFrame:
-    words = spread(reviews).select(*keep, F.explode(text.split_words(F.col("review_str"))).alias("term"))
-    return words.where(text.is_term("term", stop_words))
+def _terms(reviews: DataFrame, words: Column, stop_words: Sequence[str], *keep: str) -> DataFrame:
+    listed = reviews.select(*keep, F.explode(words).alias("term"))
+    return listed.where(text.is_term("term", stop_words))

@@ -50,8 +50,8 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of a field from a well-formed record."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_replace(field, r'\A"|(")"|"\z', "$1")
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def unquote_tolerantly(field: Column) -> Column:

@@ -38,5 +38,5 @@ def evaluated(
     log.info("%s: %s", model, metrics)
     figures = [{"metric": name, "value": value} for name, value in metrics.items()]
     table = small_table(rows.sparkSession, figures, "metric string, value double")
-    save_report(table.coalesce(1), f"{model}_metrics", report_dir)
+    save_report(table, f"{model}_metrics", report_dir)
     return Evaluated(rows, metrics)

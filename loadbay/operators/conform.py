@@ -6,24 +6,18 @@ A checked record carries a ``fault``: null if the record is good, else a struct
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.definitions import Definition, Field
+from loadbay.functions.sql_text import quote_text
 from loadbay.functions.values import DateParser, convert, fit_length, parse_timestamp
 from loadbay.operators.rows import derive_once
 
 
-def fault(reason: str, column_name: str | None = None, value: Column | None = None) -> Column:
-    """A value for the ``fault`` column."""
-    return F.struct(
-        F.lit(reason).alias("reason"),
-        F.lit(column_name).cast("string").alias("column_name"),
-        F.lit(value).cast("string").alias("value"),
-    )
+def fault(reason: str, value: str = "NULL", column_name: str = "NULL") -> Column:
+    """A value for the ``fault`` column. ``value`` and ``column_name`` are SQL expressions."""
+    return F.expr(_fault(reason, value, column_name))
 
 
 def add_fault(records: DataFrame, found: Column) -> DataFrame:
@@ -40,28 +34,31 @@ def check_records(
     Adds the struct ``typed``, the names of the fields that do not fit in ``failed_columns``,
     ``fits`` and ``fault``. Null fits every column. A record that came with a fault never fits.
     """
-    fallible = [field for field in definition.fields if not field.accepts_any_text]
-    converted = {field.name: f"_typed_{field.name}" for field in fallible}
     values = {
-        converted[field.name]: convert(F.col(field.name), field, parse_date) for field in fallible
+        f"_typed_{field.name}": convert(F.col(field.name), field, parse_date)
+        for field in definition.fields
+        if not field.accepts_any_text
     }
-    failed = {
-        name: F.expr(f"{name} IS NOT NULL AND {typed} IS NULL") for name, typed in converted.items()
-    }
-    good = ~reduce(operator.or_, failed.values())
-    first_failure = F.coalesce(
-        *(F.when(bad, fault("bad_value", name, F.col(name))) for name, bad in failed.items())
-    )
-    failed_names = F.array(*(F.when(bad, name).otherwise("") for name, bad in failed.items()))
-    typed = ", ".join(f"{converted.get(name, name)} AS {name}" for name in definition.names)
-    checked = derive_once(records, values).withColumns(
-        {
-            "typed": F.expr(f"struct({typed})"),
-            "failed_columns": F.array_remove(failed_names, ""),
-            "fits": good & F.col("fault").isNull() if "fault" in records.columns else good,
-        }
+    typed, failed = [], {}
+    for field in definition.fields:
+        value = field.name if field.accepts_any_text else f"_typed_{field.name}"
+        typed.append(f"{value} AS {field.name}")
+        failed[field.name] = f"({field.name} IS NOT NULL AND {value} IS NULL)"
+
+    earlier = "fault" if "fault" in records.columns else "NULL"
+    failed_names = ", ".join(f"if({bad}, '{name}', '')" for name, bad in failed.items())
+    first_failure = " ".join(
+        f"WHEN {bad} THEN {_fault('bad_value', name, quote_text(name))}"
+        for name, bad in failed.items()
     )
-    return add_fault(checked, first_failure).drop(*converted.values())
+    verdict = {
+        "typed": f"struct({', '.join(typed)})",
+        "failed_columns": f"array_remove(array({failed_names}), '')",
+        "fits": f"{earlier} IS NULL AND NOT ({' OR '.join(failed.values())})",
+        "fault": f"coalesce({earlier}, CASE {first_failure} END)",
+    }
+    converted = derive_once(records, values) if values else records
+    return converted.withColumns({name: F.expr(sql) for name, sql in verdict.items()}).drop(*values)
 
 
 def typed_rows(checked: DataFrame, *keep: str) -> DataFrame:
@@ -90,3 +87,10 @@ def enforce(rows: DataFrame, definition: Definition) -> DataFrame:
         return F.when(value.isNotNull(), F.coalesce(fit_length(value, field.length), too_long))
 
     return rows.select(*(conformed(field).alias(field.name) for field in definition.fields))
+
+
+def _fault(reason: str, value: str, column_name: str) -> str:
+    return (
+        f"struct({quote_text(reason)} AS reason, string({column_name}) AS column_name, "
+        f"string({value}) AS value)"
+    )

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from loadbay.functions.sql_text import quote_name
@@ -77,9 +76,9 @@ def save_report(
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A DataFrame of a few figures that a job has already measured."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    """A DataFrame of a few figures that a job has already measured. An omitted one is null."""
+    listed = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
 
 
 def _size(rows: DataFrame) -> Column:

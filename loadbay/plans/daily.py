@@ -55,8 +55,7 @@ class RunLog:
         return self.rows().collect()
 
     def record(self, **entry: object) -> None:
-        row = small_table(self.spark, [entry], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.folder)
+        small_table(self.spark, [entry], _LOG_SCHEMA).write.mode("append").parquet(self.folder)
 
 
 def run_daily_staging(

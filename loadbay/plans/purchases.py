@@ -77,9 +77,8 @@ def clean_purchases(
         {"incomplete": is_incomplete(FIELDS), "moment": parse_timestamp(F.col("invoice_date"))},
     )
     undated = ~F.col("incomplete") & F.col("moment").isNull()
-    records = add_fault(
-        records, F.when(undated, fault("bad_value", "invoice_date", F.col("invoice_date")))
-    )
+    bad_date = fault("bad_value", "invoice_date", "'invoice_date'")
+    records = add_fault(records, F.when(undated, bad_date))
     gaps = {f"missing_{name}": is_missing(name).cast("int") for name in FIELDS}
     n_incomplete = F.col("incomplete").cast("int")
     verdicts = judge_files(records, "clean_purchases", report_dir, n_incomplete=n_incomplete, **gaps)
@@ -229,5 +228,4 @@ def _save_profile(spark: SparkSession, stages: dict, report_dir: Location | None
         for name in FIELDS
     ]
     schema = "stage string, n_rows bigint, n_columns int, column_name string, missing_count bigint"
-    profile = small_table(spark, rows, schema).coalesce(1)
-    return save_report(profile, "clean_purchases_profile", report_dir).rows
+    return save_report(small_table(spark, rows, schema), "clean_purchases_profile", report_dir).rows

@@ -112,9 +112,8 @@ def append_with_defaults(
     """
     catalog.create_table(files.sparkSession, table, Definition.of(FILE_ID, *definition.fields))
     known = F.array_intersect("header", F.lit(definition.names))
-    bad_header = F.when(
-        F.size(known) < F.size("header"), fault("bad_header", value=F.array_join("header", ","))
-    )
+    is_bad = F.size(known) < F.size("header")
+    bad_header = F.when(is_bad, fault("bad_header", "array_join(header, ',')"))
     records = _by_name(with_headers(files), definition.names, {}, bad_header.alias("bad_header"))
     records = add_fault(records, F.col("bad_header"))
     records = _count_fields(records, F.size("fields") != F.col("n_columns"))
@@ -122,12 +121,10 @@ def append_with_defaults(
     verdicts = judge_files(checked, "append_with_defaults", report_dir)
 
     values = [
-        F.when(F.col(f"_at_{field.name}").isNotNull(), F.col(f"typed.{field.name}"))
-        .otherwise(F.expr(field.default or "NULL").cast(field.type))
-        .alias(field.name)
-        for field in definition.fields
+        f"if(_at_{f.name} IS NULL, CAST({f.default or 'NULL'} AS {f.type}), typed.{f.name}) AS {f.name}"
+        for f in definition.fields
     ]
-    rows = verdicts.accepted(checked).where(_IS_RECORD).select("file_id", *values)
+    rows = verdicts.accepted(checked).where(_IS_RECORD).selectExpr("file_id", *values)
     return FileLoad(catalog.append_rows(rows, table), verdicts)
 
 
@@ -163,13 +160,9 @@ def salvage_broken_files(files: DataFrame, report_dir: Location | None = None) -
 def _by_name(
     headed: DataFrame, names: Sequence[str], aliases: Mapping[str, str], *per_file: Column
 ) -> DataFrame:
-    def position(name: str) -> Column:
-        spellings = (name, aliases[name]) if name in aliases else (name,)
-        return F.coalesce(*map(header_position, spellings)).alias(f"_at_{name}")
-
-    n_columns = F.size("header").alias("n_columns")
-    records = explode_records(headed, n_columns, *map(position, names), *per_file)
-    return records.withColumns({name: field_at(F.col(f"_at_{name}")) for name in names})
+    positions = [header_position(name, aliases.get(name)).alias(f"_at_{name}") for name in names]
+    records = explode_records(headed, F.size("header").alias("n_columns"), *positions, *per_file)
+    return records.withColumns({name: field_at(f"_at_{name}") for name in names})
 
 
 def _by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -178,5 +171,5 @@ def _by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _count_fields(records: DataFrame, is_wrong: Column) -> DataFrame:
-    found = fault("field_count", value=F.array_join("fields", ","))
+    found = fault("field_count", "array_join(fields, ',')")
     return add_fault(records, F.when(F.expr(_IS_RECORD) & is_wrong, found))

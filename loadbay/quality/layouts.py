@@ -20,7 +20,7 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
     """
     records = explode_records(with_headers(files), "header")
     cells = records.select("file_id", "fields", F.posexplode("header").alias("at", "column_name"))
-    cells = derive_once(cells, {"value": field_at(F.col("at"))})
+    cells = derive_once(cells, {"value": field_at("at")})
     value = F.when(F.col("value") != "", F.col("value"))
     widest = F.coalesce(F.max(narrowest_type(value)), F.lit(INFERRED_TYPES.index("string")))
     return cells.groupBy("file_id", (F.col("at") + 1).alias("column_no"), "column_name").agg(

@@ -13,6 +13,7 @@ from loadbay.functions.missing import is_incomplete, is_missing
 from loadbay.functions.sql_text import named
 from loadbay.functions.values import total
 from loadbay.operators.ordering import first_rows
+from loadbay.operators.snapshots import small_table
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -60,7 +61,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
     values = rows.unpivot([], [named(name) for name in rows.columns], "column_name", "value")
     counted = values.groupBy("column_name", "value").agg(F.count("value").alias("n"))
     filled = F.col("value").isNotNull()
-    figures = counted.unionByName(_one_row_per(rows, rows.columns), allowMissingColumns=True)
+    # Listing the columns keeps them in the profile of an empty table.
+    listed = [{"column_name": name} for name in rows.columns]
+    figures = counted.union(small_table(rows.sparkSession, listed, "column_name string, value string, n bigint"))
     return (
         figures.groupBy("column_name")
         .agg(
@@ -114,8 +117,3 @@ def _per_dataset(outputs: Mapping[str, tuple]) -> DataFrame:
         for dataset, (rows, columns) in outputs.items()
     )
     return reduce(DataFrame.unionByName, reports)
-
-
-def _one_row_per(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keeps the columns of an empty table in the profile."""
-    return rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(names)).alias("column_name"))

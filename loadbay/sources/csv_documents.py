@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import csv_text
+from loadbay.functions.sql_text import quote_text
 from loadbay.operators.conform import fault
 from loadbay.operators.rows import derive_once
 from loadbay.runtime import Location
@@ -37,9 +38,10 @@ def with_headers(files: DataFrame) -> DataFrame:
     return derive_once(judged, {"_first": first}).withColumn("header", names).drop("_first")
 
 
-def header_position(name: str) -> Column:
-    """Where the header first has exactly this name, counting from 0; null if it lacks it."""
-    return F.nullif(F.array_position("header", name).cast("int") - 1, F.lit(-1))
+def header_position(name: str, alias: str | None = None) -> Column:
+    """Where the header first has exactly this name, or else the alias, counting from 0; or null."""
+    places = (f"nullif(array_position(header, {quote_text(text)}), 0)" for text in (name, alias) if text)
+    return F.expr(f"int(coalesce({', '.join(places)})) - 1")
 
 
 def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
@@ -64,6 +66,6 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def field_at(position: Column | int) -> Column:
-    """A record's value at a position from 0; null if the field is absent, or empty and unquoted."""
-    return csv_text.field_value(F.get("fields", F.lit(position)))
+def field_at(position: int | str) -> Column:
+    """A record's value at a position from 0, or at the one in a named column; null if absent."""
+    return csv_text.field_value(F.get("fields", position))

@@ -115,12 +115,9 @@ def by_position(
         columnPruning=False,
         recursiveFileLookup=True,
     )
-    malformed = F.col("_malformed")
-    return (
-        read_deliveries(spark, lambda: reader.csv(str(source)))
-        .withColumn("fault", F.when(malformed.isNotNull(), fault("field_count", value=malformed)))
-        .drop("_malformed")
-    )
+    records = read_deliveries(spark, lambda: reader.csv(str(source)))
+    found = F.when(F.col("_malformed").isNotNull(), fault("field_count", "_malformed"))
+    return records.withColumn("fault", found).drop("_malformed")
 
 
 def write_csv(
