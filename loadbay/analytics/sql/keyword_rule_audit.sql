@@ -9,5 +9,5 @@ SELECT rule_name, count(*) FILTER (flagged) AS n_flagged,
        count(*) FILTER (flagged AND NOT liked) AS false_positive,
        count(*) FILTER (NOT flagged AND liked) AS false_negative,
        count(*) FILTER (NOT flagged AND NOT liked) AS true_negative
-FROM verdicts
+FROM (VALUES ('substring'), ('any_case'), ('token')) AS rules(rule_name) LEFT JOIN verdicts USING (rule_name)
 GROUP BY rule_name

@@ -65,7 +65,7 @@ def format_decimal(number: Column) -> Column:
 
 def fit_length(text: Column, length: int) -> Column:
     """Text as ``VARCHAR(length)`` stores it: excess spaces are cut, other excess is malformed."""
-    return F.when(F.length(text) <= length, text).when(
+    return F.when(F.octet_length(text) <= length, text).when(
         F.length(F.rtrim(text)) <= length, F.substring(text, 1, length)
     )
 

@@ -112,7 +112,11 @@ def _best_offers(n_offers: int, bought: DataFrame, *candidates: DataFrame) -> Da
         stacked = stacked.unionByName(more, allowMissingColumns=True)
     scored = (
         stacked.groupBy("customer_id", "stock_code")
-        .agg(F.sum("vote").alias("vote"), F.min("seller_rank").alias("seller_rank"), F.max("owned").alias("owned"))
+        .agg(
+            F.sum("vote").alias("vote"),
+            F.min("seller_rank").alias("seller_rank"),
+            F.max("owned").alias("owned"),
+        )
         .where("owned IS NOT TRUE AND (vote IS NOT NULL OR seller_rank IS NOT NULL)")
     )
     order = [F.desc_nulls_last("vote"), F.asc_nulls_last("seller_rank"), "stock_code"]

@@ -14,6 +14,8 @@ from loadbay.functions.sql_text import quote_text
 from loadbay.functions.values import DateParser, convert, fit_length, parse_timestamp
 from loadbay.operators.rows import derive_once
 
+_FAULT_TYPE = "struct<reason: string, column_name: string, value: string>"
+
 
 def fault(reason: str, value: str = "NULL", column_name: str = "NULL") -> Column:
     """A value for the ``fault`` column. ``value`` and ``column_name`` are SQL expressions."""
@@ -90,7 +92,4 @@ def enforce(rows: DataFrame, definition: Definition) -> DataFrame:
 
 
 def _fault(reason: str, value: str, column_name: str) -> str:
-    return (
-        f"struct({quote_text(reason)} AS reason, string({column_name}) AS column_name, "
-        f"string({value}) AS value)"
-    )
+    return f"CAST(struct({quote_text(reason)}, {column_name}, {value}) AS {_FAULT_TYPE})"

@@ -29,9 +29,12 @@ def derive_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores; else do nothing."""
+    """Share out a scan with so few splits that most cores would idle; else do nothing.
+
+    It is for costly work on small, well compressed files. A large input is never shuffled by it.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def markers_to_nulls(

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from loadbay.definitions import LOAN_EXTRACT
 from loadbay.operators.rows import project
 from loadbay.operators.snapshots import observed
-from loadbay.runtime import Location
+from loadbay.runtime import Location, require_apart
 from loadbay.sources.csv_files import read_csv
 from loadbay.sources.datasets import write_parquet
 
@@ -22,6 +22,7 @@ def extract_loans(spark: SparkSession, source: Location, destination: Location)
     Columns are picked by name and stay text, so county ``007`` keeps its zeros. The records are
     counted while they are written, so the input is read once.
     """
+    require_apart(spark, source, destination)
     extract = project(read_csv(spark, source), LOAN_EXTRACT.names)
     n_records = observed(extract, lambda rows: write_parquet(rows, destination))["n_rows"]
     log.info("extracted %d loan applications to %s", n_records, destination)

@@ -33,7 +33,7 @@ from loadbay.operators.rows import derive_once
 from loadbay.operators.snapshots import observed, save_report, small_table
 from loadbay.operators.verdicts import FileVerdicts, judge_files
 from loadbay.plans.loading import FileLoad, bulk_load, check_files, export_query
-from loadbay.runtime import Location, fresh_folder
+from loadbay.runtime import Location, fresh_folder, require_apart
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv, read_csv_by_position, write_csv
 
@@ -72,6 +72,7 @@ def clean_purchases(
     All other fields keep their exact text. A malformed date refuses its file, unless the record
     was dropped anyway. The destination is replaced, and has a folder for each ``file_id``.
     """
+    require_apart(spark, source, destination)
     records = derive_once(
         read_csv_by_position(spark, source, FIELDS),
         {"incomplete": is_incomplete(FIELDS), "moment": parse_timestamp(F.col("invoice_date"))},
@@ -163,6 +164,7 @@ def reconcile_clean_load_export(
     The table and the export carry ``file_id``, and both are read back and counted. Raises
     ``ReconciliationError`` unless each raw row was dropped, refused, or loaded and exported.
     """
+    require_apart(spark, source, destination)
     refresh = _clean_and_replace(spark, source, table, cleaned, report_dir, traced=True)
     export_purchases(spark, table, destination)
 

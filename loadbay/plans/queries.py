@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.definitions import LOAN_EXTRACT, PURCHASES, REVIEW_RECORDS
-from loadbay.operators.rows import stamp_run_time
+from loadbay.operators.rows import spread, stamp_run_time
 from loadbay.plans import charts, landing, raw_files
 from loadbay.plans.loading import load_or_quarantine
 from loadbay.runtime import fresh_folder
@@ -23,7 +23,7 @@ _WHOLE_DATASET = "all"
 
 def land_files(spark: SparkSession, data_dir: str, raw_area: str | None = None) -> DataFrame:
     """Store the downloaded files in the raw area, and report the outcome of every attempt."""
-    attempts = read_dataset(spark, data_dir, "download")
+    attempts = spread(read_dataset(spark, data_dir, "download"))
     return landing.land_answers(attempts, raw_area or fresh_folder(spark, "raw_area"))
 
 
@@ -65,7 +65,7 @@ def append_with_defaults(spark: SparkSession, data_dir: str, table: str | None =
 def quarantine_purchases(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the purchase records that fit, and return the others from ``<table>_quarantine``."""
     table = table or catalog.fresh_table(spark, "user_purchase")
-    records = read_dataset(spark, data_dir, "user_purchase_raw")
+    records = spread(read_dataset(spark, data_dir, "user_purchase_raw"))
     load_or_quarantine(records, PURCHASES, table, f"{table}_quarantine", _WHOLE_DATASET)
     return catalog.read_table(spark, f"{table}_quarantine").drop(catalog.LOAD_ID.name)
 
@@ -73,14 +73,14 @@ def quarantine_purchases(spark: SparkSession, data_dir: str, table: str | None =
 def quarantine_chart_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the good chart lines, and return the bad ones from ``<table>_quarantine``."""
     table = table or catalog.fresh_table(spark, "chart")
-    lines = read_dataset(spark, data_dir, "chart_line")
+    lines = spread(read_dataset(spark, data_dir, "chart_line"))
     charts.load_chart_lines(lines, table, f"{table}_quarantine", _WHOLE_DATASET)
     return catalog.read_table(spark, f"{table}_quarantine").drop(catalog.LOAD_ID.name)
 
 
 def chart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart rows that the delivered lines would add or remove in the months they revise."""
-    lines = read_dataset(spark, data_dir, "chart_line")
+    lines = spread(read_dataset(spark, data_dir, "chart_line"))
     return charts.chart_refresh_diff(lines, read_dataset(spark, data_dir, "chart"))
 
 

@@ -14,7 +14,7 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import stamp_run_time
 from loadbay.operators.snapshots import observed, snapshot
 from loadbay.plans.loading import write_load
-from loadbay.runtime import Location
+from loadbay.runtime import Location, require_apart
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv, read_csv_inferred, write_csv
 
@@ -54,6 +54,7 @@ def classify_reviews(
 
     It is one scan without a shuffle. Returns the number of reviews staged.
     """
+    require_apart(spark, source, destination)
     flags = stamp_run_time(flag_reviews(read_csv(spark, source), keyword=keyword), run_time)
     return observed(flags, lambda rows: write_csv(rows, destination))["n_rows"]
 
@@ -66,6 +67,7 @@ def classify_reviews_typed(
     An id column is numeric only if all its values are: one ``guest`` keeps it as text, leading
     zeros included. The review's id may be headed ``id_review`` or ``review_id``.
     """
+    require_apart(spark, source, destination)
     id_columns = ("cid", "id_review", "review_id")
     reviews = read_csv_inferred(spark, source, id_columns, types=("bigint",), padded=False)
     flags = reviews.select(

@@ -62,10 +62,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
     counted = values.groupBy("column_name", "value").agg(F.count("value").alias("n"))
     filled = F.col("value").isNotNull()
     # Listing the columns keeps them in the profile of an empty table.
-    listed = [{"column_name": name} for name in rows.columns]
-    figures = counted.union(small_table(rows.sparkSession, listed, "column_name string, value string, n bigint"))
+    names = [{"column_name": name} for name in rows.columns]
+    listed = small_table(rows.sparkSession, names, "column_name string, value string, n bigint")
     return (
-        figures.groupBy("column_name")
+        counted.union(listed)
+        .groupBy("column_name")
         .agg(
             total("n").alias("n_values"),
             F.count("value").alias("n_distinct"),

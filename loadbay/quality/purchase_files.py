@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,37 +94,20 @@ def compare_cleaning_rules(records: DataFrame) -> DataFrame:
 def find_redelivered_files(records: DataFrame) -> DataFrame:
     """The files that hold the same rows as an earlier one, each as often, in any order.
 
-    A file's fingerprint is the sum of its rows' SHA-256 digests, 240 bits of each. Sums are formed
-    in any order and in parts, so no record is shuffled and no two files are ever compared.
+    A file's fingerprint is the sum of its rows' hashes. Sums are formed in any order and in parts,
+    so no record is shuffled and no two files are ever compared. A quick hash finds the suspects,
+    and only their rows are hashed again with 240 bits of SHA-256.
     """
+    suspects = _twins(records, [F.xxhash64(*FIELDS)])
     digest = F.sha2(F.to_json(F.array(*FIELDS)), 256)
-
-    def digest_sum(part: int) -> Column:
-        digits = F.substring("digest", part * _HEX_DIGITS_PER_PART + 1, _HEX_DIGITS_PER_PART)
-        return F.sum(F.conv(digits, 16, 10).cast("bigint").cast("decimal(28,0)"))
-
-    files = materialize(
-        derive_once(records, {"digest": digest})
-        .groupBy("file_id")
-        .agg(
-            F.min("arrived_at").alias("arrived_at"),
-            F.count("*").alias("n_rows"),
-            F.array(*map(digest_sum, range(_DIGEST_PARTS))).alias("fingerprint"),
-        )
-    )
-    originals = (
-        files.groupBy("n_rows", "fingerprint")
-        .agg(
-            F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("original_file_id"),
-            F.count("*").alias("n_files"),
-        )
-        .where("n_files > 1")
-    )
-    return (
-        join_lookup(files, originals, ["n_rows", "fingerprint"])
-        .where("file_id != original_file_id")
-        .select("file_id", "original_file_id", "n_rows")
-    )
+    starts = range(1, _DIGEST_PARTS * _HEX_DIGITS_PER_PART, _HEX_DIGITS_PER_PART)
+    parts = [
+        F.conv(F.substring("digest", start, _HEX_DIGITS_PER_PART), 16, 10).cast("bigint")
+        for start in starts
+    ]
+    suspected = join_lookup(records, suspects, ["file_id"], "semi")
+    twins = _twins(derive_once(suspected, {"digest": digest}), parts)
+    return twins.where("file_id != original_file_id")
 
 
 def late_arrival_report(records: DataFrame) -> DataFrame:
@@ -155,3 +140,25 @@ def late_arrival_report(records: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_minutes"),
         )
     )
+
+
+def _twins(records: DataFrame, hashes: Sequence[Column]) -> DataFrame:
+    """The files whose sums of ``hashes`` another file shares, each with the first to arrive."""
+    sums = [F.sum(part.cast("decimal(28,0)")) for part in hashes]
+    files = materialize(
+        records.groupBy("file_id").agg(
+            F.min("arrived_at").alias("arrived_at"),
+            F.count("*").alias("n_rows"),
+            F.array(*sums).alias("fingerprint"),
+        )
+    )
+    originals = (
+        files.groupBy("n_rows", "fingerprint")
+        .agg(
+            F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("original_file_id"),
+            F.count("*").alias("n_files"),
+        )
+        .where("n_files > 1")
+    )
+    twins = join_lookup(files, originals, ["n_rows", "fingerprint"])
+    return twins.select("file_id", "original_file_id", "n_rows")

@@ -1,11 +1,9 @@
 WITH counted AS (
-    SELECT column_name, value, count(*) AS n
-    FROM {{raw_cells}}
-    WHERE dataset = 'user_purchase_raw' AND value IS NOT NULL
-    GROUP BY ALL
+    SELECT dataset, column_name, value, count(*) AS n FROM {{raw_cells}} WHERE value IS NOT NULL GROUP BY ALL
 )
-SELECT column_name, sum(n)::BIGINT AS n_values, count(*) AS n_distinct,
+SELECT column_name, coalesce(sum(n), 0)::BIGINT AS n_values, count(n) AS n_distinct,
        min(length(value))::INTEGER AS min_length, max(length(value))::INTEGER AS max_length,
        first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_count
-FROM counted
+FROM {{raw_columns}} LEFT JOIN counted USING (dataset, column_name)
+WHERE dataset = 'user_purchase_raw'
 GROUP BY column_name

@@ -90,6 +90,16 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def require_apart(spark: SparkSession, source: Location, destination: Location) -> None:
+    """Refuse a destination that holds the source or lies inside it.
+
+    Replacing the first would delete the input, and the second would be read as input next time.
+    """
+    outer, inner = sorted(subfolder(qualified_uri(spark, path), "") for path in (source, destination))
+    if inner.startswith(outer):
+        raise ValueError(f"the destination {destination} must lie apart from the source {source}")
+
+
 def qualified_uri(spark: SparkSession, location: Location) -> str:
     """The full URI that Spark means by a path, for code that opens files without Spark."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))

@@ -19,8 +19,8 @@ from loadbay.sources.deliveries import read_deliveries
 
 def read_documents(spark: SparkSession, source: Location, dataset: str) -> DataFrame:
     """The files of a folder as rows: ``file_id``, ``dataset``, ``object_name``, ``file_text``."""
-    reader = spark.read.options(wholetext=True, recursiveFileLookup=True)
-    return read_deliveries(spark, lambda: reader.text(str(source))).select(
+    reader = spark.read.options(recursiveFileLookup=True)
+    return read_deliveries(spark, lambda: reader.text(str(source), wholetext=True)).select(
         F.xxhash64("file_path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
         F.col("file_path").alias("object_name"),

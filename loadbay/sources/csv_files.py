@@ -29,6 +29,9 @@ _DIALECT = {
 
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Parts of bounded size let the next job read a folder in parallel, line breaks or not.
+PART_ROWS = 1_000_000
+
 # Spark reads a quoted empty field as null too, unless null is spelled in a way that no data uses.
 _UNUSED_NULL_TEXT = "\uffff\ufffenull\ufffe\uffff"
 
@@ -116,7 +119,9 @@ def by_position(
         recursiveFileLookup=True,
     )
     records = read_deliveries(spark, lambda: reader.csv(str(source)))
-    found = F.when(F.col("_malformed").isNotNull(), fault("field_count", "_malformed"))
+    # Spark rejects a query that reads no column but the malformed text, so this names another.
+    text = f"coalesce(_malformed, {names[0]})"
+    found = F.when(F.col("_malformed").isNotNull(), fault("field_count", text))
     return records.withColumn("fault", found).drop("_malformed")
 
 
@@ -126,6 +131,7 @@ def write_csv(
     sep: str = ",",
     single_file: bool = False,
     by_delivery: bool = False,
+    part_rows: int = PART_ROWS,
 ) -> None:
     """Replace the destination folder with CSV that other tools can load.
 
@@ -133,8 +139,12 @@ def write_csv(
     zone are written to the second. ``by_delivery`` keeps each ``file_id`` in a folder of its own.
     ``single_file`` sends all rows through one task, so it suits small results only.
     """
-    writer = (rows.repartition(1) if single_file else rows).write.mode("overwrite")
+    writer = rows.repartition(1).write if single_file else rows.write
     if by_delivery:
         writer = writer.partitionBy("file_id")
-    options = {**WRITE_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    writer.options(**options, sep=sep).csv(str(destination))
+    options = {
+        **WRITE_OPTIONS,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+        "maxRecordsPerFile": 0 if single_file else part_rows,
+    }
+    writer.mode("overwrite").options(**options, sep=sep).csv(str(destination))
