@@ -108,7 +108,8 @@ def products_bought_together(purchases: DataFrame, min_baskets: int = 5) -> Data
 
     A lift above 1 means that the two meet more often than they would by chance.
     """
-    lines, n_baskets = _basket_lines(purchases)
+    lines = basket_lines(purchases)
+    n_baskets = _count_baskets(lines)
     products = _frequent_products(lines, min_baskets)
     pairs = frequent_pairs(join_lookup(lines, products, ["item"], "semi"), min_baskets)
     for side in ("a", "b"):
@@ -130,7 +131,8 @@ def frequent_baskets(purchases: DataFrame, min_baskets: int = 10, one_in: int =
 
     The second bound also limits the frequent products to ``one_in`` times the mean basket size.
     """
-    lines, n_baskets = _basket_lines(purchases)
+    lines = basket_lines(purchases)
+    n_baskets = _count_baskets(lines)
     min_count = max(min_baskets, -(-n_baskets // one_in))
     frequent = join_lookup(lines, _frequent_products(lines, min_count), ["item"], "semi")
     return frequent_itemsets(frequent, min_count).select(
@@ -138,11 +140,14 @@ def frequent_baskets(purchases: DataFrame, min_baskets: int = 10, one_in: int =
     )
 
 
-def _basket_lines(purchases: DataFrame) -> tuple[DataFrame, int]:
-    """Each invoice's distinct sold products, and the number of such invoices."""
+def basket_lines(purchases: DataFrame) -> DataFrame:
+    """Each invoice's distinct sold products, stored as ``basket`` and ``item``."""
     sold = filter_non_empty(purchases, "invoice_number", "stock_code").where("quantity > 0")
-    lines = materialize(sold.select("invoice_number", "stock_code").toDF("basket", "item").distinct())
-    return lines, lines.select("basket").distinct().count()
+    return materialize(sold.select("invoice_number", "stock_code").toDF("basket", "item").distinct())
+
+
+def _count_baskets(lines: DataFrame) -> int:
+    return lines.select("basket").distinct().count()
 
 
 def _frequent_products(lines: DataFrame, min_count: int) -> Snapshot:

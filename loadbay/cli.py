@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.analytics import queries as analytics
 from loadbay.models import queries as models
 from loadbay.plans import charts, daily, landing, loading, loans, purchase_upkeep, purchases, reviews
+from loadbay.plans.splitting import split_csv_files
 from loadbay.quality import queries as quality
 from loadbay.runtime import Location, require_apart, start_session
 from loadbay.sources.csv_files import read_csv
@@ -32,7 +33,7 @@ REPORTS = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_PARSERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "float": float}
+_PARSERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "int": int, "float": float}
 
 
 def land_urls(
@@ -75,6 +76,7 @@ def report(spark: SparkSession, name: str, data_dir: Location, destination: Loca
 
 JOBS = (
     land_urls,
+    split_csv_files,
     reviews.classify_reviews,
     reviews.classify_reviews_typed,
     purchases.clean_purchases,

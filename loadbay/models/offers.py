@@ -1,21 +1,22 @@
-"""Product offers from association rules: those who bought this on a day also bought that."""
+"""Product offers from association rules: invoices that have this product also have that one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.analytics.customers import dated_sales
+from loadbay.analytics.products import basket_lines
 from loadbay.models.holdout import HELD_OUT_DAYS, Evaluated, evaluated, with_age
 from loadbay.operators.itemsets import frequent_pairs
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import first_per_group, number_rows
 from loadbay.operators.rows import filter_non_empty
 from loadbay.operators.snapshots import materialize, snapshot
-from loadbay.runtime import Location
+from loadbay.runtime import Location, shuffle_partitions
 
-# A rule needs this many shopping days behind it, and must hold on this share of its product's.
-# The share also bounds a product's rules, to the mean size of its baskets divided by the share.
+# A rule needs this many invoices behind it, and must hold on this share of its product's.
+# The share also bounds a product's rules, to the mean size of its invoices divided by the share.
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.05
 
@@ -35,15 +36,17 @@ def recommend_products(
     new in them, and is a hit if that was offered. The best sellers alone are measured likewise.
     """
     sales = with_age(filter_non_empty(dated_sales(purchases), "stock_code"))
-    lines = materialize(sales.select("customer_id", "age", "stock_code").distinct())
+    in_history = F.col("age") >= HELD_OUT_DAYS
+    # In ranges, a customer's votes are summed before they are shuffled, yet a large one is split.
     bought = materialize(
-        lines.groupBy("customer_id", "stock_code").agg(
-            (F.max("age") >= HELD_OUT_DAYS).alias("owned")
-        )
+        sales.groupBy("customer_id", "stock_code")
+        .agg(F.bool_or(in_history).alias("owned"))
+        .repartitionByRange(shuffle_partitions(sales.sparkSession), "customer_id", "stock_code")
+        .sortWithinPartitions("customer_id")
     )
     owned = bought.where("owned")
 
-    rules = learn_rules(lines.where(F.col("age") >= HELD_OUT_DAYS))
+    rules = learn_rules(sales.where(in_history))
     votes = join_lookup(owned, rules, ["stock_code"]).select("customer_id", F.inline("rules"))
     best_sellers = materialize(_best_seller_candidates(owned, n_offers))
     offers = materialize(_best_offers(n_offers, bought, best_sellers, votes))
@@ -56,20 +59,20 @@ def recommend_products(
     )
 
 
-def learn_rules(lines: DataFrame) -> DataFrame:
+def learn_rules(sales: DataFrame) -> DataFrame:
     """Per ``stock_code``, its ``rules``: the products bought along with it, each with a ``vote``.
 
     A vote is the rule's confidence, damped for products that go with everything. Votes are whole
     numbers, so their sums do not depend on the order of the rows.
     """
-    baskets = lines.select(F.struct("customer_id", "age").alias("basket"), F.col("stock_code").alias("item"))
+    baskets = basket_lines(sales)
     supports = snapshot(baskets.groupBy("item").count().where(F.col("count") >= MIN_SUPPORT))
     pairs = frequent_pairs(join_lookup(baskets, supports, ["item"], "semi"), MIN_SUPPORT)
     for side in ("a", "b"):
         of_side = supports.renamed(item=f"item_{side}", count=f"n_{side}")
         pairs = join_lookup(pairs, of_side, [f"item_{side}"])
 
-    def rule(given: str, offered: str):
+    def rule(given: str, offered: str) -> Column:
         confidence = F.col("n_baskets") / (F.col(f"n_{given}") + _CONFIDENCE_PRIOR)
         vote = confidence / F.pow(f"n_{offered}", _POPULARITY_DAMPING) * _VOTE_UNITS
         return F.struct(

@@ -75,6 +75,7 @@ def learn_review_sentiment(
     )
     if texts.figures["n_train"]:
         train_sentiment(texts.rows.where("data_split = 'train'")).save(str(model_path))
+        # A model fresh from training refers to the session, so tasks get the saved one.
         scored = score_reviews(texts.rows, model_path)
     else:
         scored = texts.rows.withColumns({"probability": F.lit(0.5), "is_positive": F.lit(0)})

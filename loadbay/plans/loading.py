@@ -20,7 +20,7 @@ from loadbay.sources.tab_files import check_lines, read_lines
 
 log = logging.getLogger(__name__)
 
-FAILED_COLUMNS = Field("failed_columns", "array<string>")
+_FAULTS = (Field("failed_columns", "array<string>"), Field("malformed_record"))
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def refresh_from_snapshot(records: DataFrame, table: str) -> SnapshotRefresh:
 
 def quarantine_definition(definition: Definition) -> Definition:
     """The quarantine for a table: the raw text of each unfit record, its file and its faults."""
-    return Definition.of(FILE_ID, *definition.as_text().fields, FAILED_COLUMNS)
+    return Definition.of(FILE_ID, *definition.as_text().fields, *_FAULTS)
 
 
 def write_load(rows: DataFrame, table: str, definition: Definition, load_id: str) -> int:

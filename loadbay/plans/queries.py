@@ -67,7 +67,7 @@ def quarantine_purchases(spark: SparkSession, data_dir: str, table: str | None =
     table = table or catalog.fresh_table(spark, "user_purchase")
     records = spread(read_dataset(spark, data_dir, "user_purchase_raw"))
     load_or_quarantine(records, PURCHASES, table, f"{table}_quarantine", _WHOLE_DATASET)
-    return catalog.read_table(spark, f"{table}_quarantine").drop(catalog.LOAD_ID.name)
+    return catalog.read_table(spark, f"{table}_quarantine").drop(catalog.LOAD_ID.name, "malformed_record")
 
 
 def quarantine_chart_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DecimalType
 
 from loadbay.functions.missing import MISSING_MARKERS
 from loadbay.functions.sql_text import named
@@ -139,6 +140,9 @@ def write_csv(
     zone are written to the second. ``by_delivery`` keeps each ``file_id`` in a folder of its own.
     ``single_file`` sends all rows through one task, so it suits small results only.
     """
+    # Left to the writer, a decimal with many places would get an exponent, as in 0E-18.
+    decimals = [column.name for column in rows.schema if isinstance(column.dataType, DecimalType)]
+    rows = rows.withColumns({name: named(name).try_cast("string") for name in decimals})
     writer = rows.repartition(1).write if single_file else rows.write
     if by_delivery:
         writer = writer.partitionBy("file_id")

@@ -30,8 +30,14 @@ def reviews_of(spark, texts):
 
 
 def sales_of(spark, sales):
+    """Purchases from customers, products and ages in days, with one invoice per customer and day."""
     rows = [
-        purchase(customer_id=customer, stock_code=code, invoice_date=LAST_DAY - timedelta(days=age))
+        purchase(
+            invoice_number=f"{customer}_{age}",
+            customer_id=customer,
+            stock_code=code,
+            invoice_date=LAST_DAY - timedelta(days=age),
+        )
         for customer, code, age in sales
     ]
     return frame(spark, PURCHASES.schema, rows)
@@ -90,6 +96,13 @@ def test_a_saved_model_scores_new_reviews(spark, tmp_path):
     assert rows[2][2] == rows[3][2]
 
 
+@pytest.mark.parametrize("liked", [True, False])
+def test_labels_of_one_kind_give_that_answer(spark, tmp_path, liked):
+    labels = frame(spark, DATASETS["review_label"].schema, [("1", liked), ("2", liked)])
+    learned = sentiment.learn_review_sentiment(reviews_of(spark, ["a", "b", "", "c"]), labels, tmp_path / "m")
+    assert_same_rows(learned.rows.select("probability", "is_positive"), [(float(liked), int(liked))] * 4)
+
+
 def test_topics_recover_planted_themes(spark):
     rng = random.Random(6)
     themes = [[f"{theme}{a}{b}" for a in "abcdefghij" for b in "abcdefghij"] for theme in ("space", "court")]

@@ -17,7 +17,7 @@ from tests.building import PURCHASE_HEADER, purchase_csv, record, write_rows
 
 # U+FFFD sorts before the emoji by code point, but after it in UTF-16.
 TEXTS = [
-    *(None, "", " ", "NA", "na", "mug", "Mug", " mug ", "é", "😀", "�", "#1"),
+    *(None, "", " ", "NA", "na", "mug", "Mug", " mug ", "é", "😀", "\ufffd", "\uffff", "\0", "#1"),
     *('say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", "lone\rcr", "tab\t", "\\", '\\"', "\\N"),
 ]
 TIMES = [
@@ -27,7 +27,7 @@ TIMES = [
 ARRIVALS = [datetime(2022, 12, 30, 23, 59, 30) + timedelta(hours=31 * step) for step in range(6)]
 
 _INVOICES = [None, "", "C9", *map(str, range(500, 530))]
-_CODES = [None, "", "a", "😀", "�", *"AAAABBBCCD"]
+_CODES = [None, "", "a", "😀", "\ufffd", *"AAAABBBCCD"]
 _CUSTOMERS = [None, "", "7", "007", "8", "9", "10", "11", *["10007"] * 4]
 _COUNTRIES = [None, "", "UK", "UK", "uk", "France "]
 
@@ -69,7 +69,7 @@ _RAW_FILES = {
         "",
         PURCHASE_HEADER,
         purchase_csv(record(), record(), record(detail='a "b",\r\nc', customer_id=None, country="")),
-        "﻿" + purchase_csv(record(quantity=None)).replace("\n", "\r\n\r\n"),
+        "\ufeff" + purchase_csv(record(quantity=None)).replace("\n", "\r\n\r\n"),
         purchase_csv(record(), record(quantity=""), record()[:7]),
         purchase_csv(record(), (*record(), "surplus"), record(unit_price="x")),
         purchase_csv(record()) + '502,B,6" plate,1,1/2/2023 8:05,1,7,UK\n',

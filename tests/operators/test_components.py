@@ -17,7 +17,7 @@ def search(edges):
 
 
 def test_chains_hubs_and_cycles_across_tasks(spark):
-    nodes = [f"n{number}" for number in range(300)] + ["😀", "�", ""]
+    nodes = [f"n{number}" for number in range(300)] + ["😀", "\ufffd", ""]
     random.Random(4).shuffle(nodes)
     chain = list(zip(nodes[:150], nodes[1:151]))
     hub = [(nodes[151], node) for node in nodes[152:280]]

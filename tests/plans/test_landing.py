@@ -13,7 +13,7 @@ from loadbay.sources.raw_area import object_path
 from tests.building import frame, write_files
 from tests.comparing import assert_same_rows
 
-BODY = "﻿a,b\r\né,2"
+BODY = "\ufeffa,b\r\né,2"
 MANIFEST = "url string, object_name string"
 
 

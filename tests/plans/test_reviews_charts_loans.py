@@ -7,10 +7,10 @@ import pytest
 from loadbay.definitions import CHARTS, LOAN_EXTRACT, Field
 from loadbay.plans import charts, loans, reviews
 from loadbay.sources import catalog
-from loadbay.sources.csv_files import read_csv
-from loadbay.sources.datasets import DATASETS
+from loadbay.sources.csv_files import read_csv, write_csv
+from loadbay.sources.datasets import DATASETS, read_dataset
 from tests.building import frame, write_files
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 REVIEWS = 'cid,review_str,id_review\n007,"not ""good"",\nreally",01\n"",Good,9999999999\n8,,\n'
 
@@ -70,6 +70,13 @@ def test_charts_can_come_as_csv(spark, tmp_path, table):
     assert_same_rows(catalog.read_table(spark, table).select("artist"), [("A, B",)])
 
 
+def test_an_exported_chart_loads_again(spark, odd_dir, tmp_path, table):
+    chart = read_dataset(spark, odd_dir, "chart")
+    write_csv(chart, tmp_path)
+    charts.refresh_charts(spark, tmp_path, table, file_format="csv")
+    assert_same_rows(catalog.read_table(spark, table), rows_of(chart))
+
+
 def test_missing_chart_input_creates_no_table(spark, tmp_path, table):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         charts.refresh_charts(spark, tmp_path / "absent", table)

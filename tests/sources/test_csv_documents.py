@@ -56,7 +56,7 @@ def test_a_long_file_needs_no_deep_stack(spark):
 
 
 def test_files_of_a_folder_become_rows(spark, tmp_path):
-    write_files(tmp_path, {"one.csv": '﻿a,"b"\r\n1,2', "deeper/two.csv": 'a\n"open'})
+    write_files(tmp_path, {"one.csv": '\ufeffa,"b"\r\n1,2', "deeper/two.csv": 'a\n"open'})
     headed = with_headers(read_documents(spark, tmp_path, "loans"))
     expected = [("loans", False, ["a", "b"]), ("loans", True, None)]
     assert_same_rows(headed.select("dataset", "broken", "header"), expected)

@@ -81,4 +81,6 @@ def test_each_file_is_loaded_once_it_exists(spark, tmp_path, table):
     forget_last_commit(run)
     for _ in range(2):
         assert_same_rows(held_after_a_run(), [(1, *purchase()), (2, *purchase())])
-    assert_same_rows(catalog.read_table(spark, f"{table}_bad").select("quantity"), [("x",), ("2",)])
+    unfit = catalog.read_table(spark, f"{table}_bad").select("quantity", "failed_columns", "malformed_record")
+    short = purchase_csv(record()[:7]).splitlines()[1]
+    assert_same_rows(unfit, [("x", ["quantity"], None), ("2", [], short)])
