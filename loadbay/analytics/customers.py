@@ -43,6 +43,19 @@ def customer_behavior(purchases: DataFrame, reviews: DataFrame, *extra: Column)
     )
 
 
+def find_split_customers(behavior: DataFrame) -> DataFrame:
+    """The customers of ``customer_behavior`` who appear under several ids, with their whole figures.
+
+    ``7``, ``007`` and ``7.0`` differ as text, but are one number that passed through other tools.
+    """
+    plain_id = F.regexp_extract("customer_id", r"\A *0*([0-9]+)(?:\.0*)? *\z", 1)
+    return (
+        behavior.groupBy(plain_id.alias("plain_id"))
+        .agg(F.count("*").alias("n_spellings"), *(F.sum(name).alias(name) for name in behavior.columns[1:]))
+        .where("plain_id != '' AND n_spellings > 1")
+    )
+
+
 def recency_frequency_monetary(purchases: DataFrame) -> Snapshot:
     """Per customer: days from their last paid purchase to anyone's, days bought on, and amount."""
     customers = snapshot(

@@ -44,6 +44,12 @@ def customer_behavior_metric(spark: SparkSession, data_dir: str, table: str | No
     return save_table(metric, table or fresh_table(spark, "customer_behavior"))
 
 
+def find_split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose purchases and reviews are split over spellings of their id, as 7 and 7.0."""
+    behavior = customers.customer_behavior(_purchases(spark, data_dir), _reviews(spark, data_dir))
+    return customers.find_split_customers(behavior)
+
+
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer from 1 to 5 on how recently, how often and how much they bought."""
     return customers.customer_value_scores(_purchases(spark, data_dir))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.analytics import queries as analytics
 from loadbay.models import queries as models
 from loadbay.plans import charts, daily, landing, loading, loans, purchase_upkeep, purchases, reviews
+from loadbay.plans.repairs import reload_quarantine
 from loadbay.plans.splitting import split_csv_files
 from loadbay.quality import queries as quality
 from loadbay.runtime import Location, require_apart, start_session
@@ -88,6 +89,7 @@ JOBS = (
     purchase_upkeep.deduplicate_table,
     backfill_imports,
     ingest_on_arrival,
+    reload_quarantine,
     charts.refresh_charts,
     loans.extract_loans,
     loading.export_query,
@@ -127,6 +129,8 @@ def _add_command(commands, job: Callable) -> None:
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
+        if parameter.annotation == "Definition":
+            continue
         parse = _PARSERS.get(parameter.annotation.removesuffix(" | None"), str)
         flag = f"--{parameter.name.replace('_', '-')}"
         if job is report and parameter.name == "name":

@@ -36,30 +36,23 @@ def check_records(
     Adds the struct ``typed``, the names of the fields that do not fit in ``failed_columns``,
     ``fits`` and ``fault``. Null fits every column. A record that came with a fault never fits.
     """
-    values = {
-        f"_typed_{field.name}": convert(F.col(field.name), field, parse_date)
-        for field in definition.fields
-        if not field.accepts_any_text
-    }
-    typed, failed = [], {}
-    for field in definition.fields:
-        value = field.name if field.accepts_any_text else f"_typed_{field.name}"
-        typed.append(f"{value} AS {field.name}")
-        failed[field.name] = f"({field.name} IS NOT NULL AND {value} IS NULL)"
-
-    earlier = "fault" if "fault" in records.columns else "NULL"
-    failed_names = ", ".join(f"if({bad}, '{name}', '')" for name, bad in failed.items())
-    first_failure = " ".join(
-        f"WHEN {bad} THEN {_fault('bad_value', name, quote_text(name))}"
-        for name, bad in failed.items()
-    )
+    fallible = [field for field in definition.fields if not field.accepts_any_text]
+    typed = {field.name: f"_typed_{field.name}" for field in fallible}
+    values = {typed[field.name]: convert(F.col(field.name), field, parse_date) for field in fallible}
+    converted = derive_once(records, values) if values else records
+
+    # Written as SQL, these take four calls into the JVM instead of several per field.
+    earlier = "fault" if "fault" in records.columns else f"CAST(NULL AS {_FAULT_TYPE})"
+    failed = {name: f"{name} IS NOT NULL AND {value} IS NULL" for name, value in typed.items()}
+    columns = [f"{typed.get(name, name)} AS {name}" for name in definition.names]
+    names = [f"if({bad}, '{name}', '')" for name, bad in failed.items()]
+    faults = [f"if({bad}, {_fault('bad_value', name, repr(name))}, NULL)" for name, bad in failed.items()]
     verdict = {
-        "typed": f"struct({', '.join(typed)})",
-        "failed_columns": f"array_remove(array({failed_names}), '')",
-        "fits": f"{earlier} IS NULL AND NOT ({' OR '.join(failed.values())})",
-        "fault": f"coalesce({earlier}, CASE {first_failure} END)",
+        "typed": f"struct({', '.join(columns)})",
+        "failed_columns": f"array_remove(array({', '.join([quote_text(''), *names])}), '')",
+        "fits": f"NOT ({' OR '.join([f'{earlier} IS NOT NULL', *failed.values()])})",
+        "fault": f"coalesce({', '.join([earlier, *faults])})",
     }
-    converted = derive_once(records, values) if values else records
     return converted.withColumns({name: F.expr(sql) for name, sql in verdict.items()}).drop(*values)
 
 

@@ -61,6 +61,7 @@ def land_urls(
 ) -> DataFrame:
     """Fetch each ``url`` of a manifest into its ``object_name``, which must be filled and unique.
 
+    A URL is a web address, or the URI of a file in another store, such as ``s3://bucket/a.csv``.
     Returns the manifest with ``outcome``, ``n_bytes``, ``sha256`` and ``error``. A failed fetch
     neither creates nor overwrites an object.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadbay.definitions import LOAN_EXTRACT, PURCHASES, REVIEW_RECORDS
 from loadbay.operators.rows import spread, stamp_run_time
-from loadbay.plans import charts, landing, raw_files
+from loadbay.plans import charts, landing, raw_files, repairs
 from loadbay.plans.loading import load_or_quarantine
 from loadbay.runtime import fresh_folder
 from loadbay.sources import catalog
@@ -70,6 +70,15 @@ def quarantine_purchases(spark: SparkSession, data_dir: str, table: str | None =
     return catalog.read_table(spark, f"{table}_quarantine").drop(catalog.LOAD_ID.name, "malformed_record")
 
 
+def repair_quarantined_purchases(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the purchase records, then repair the quarantined ones; return the rows won back."""
+    table = table or catalog.fresh_table(spark, "user_purchase")
+    quarantine_purchases(spark, data_dir, table)
+    repairs.reload_quarantine(spark, f"{table}_quarantine", table)
+    repaired = F.col(catalog.LOAD_ID.name) == repairs.REPAIRED_LOAD
+    return catalog.read_table(spark, table).where(repaired).drop(catalog.LOAD_ID.name)
+
+
 def quarantine_chart_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Load the good chart lines, and return the bad ones from ``<table>_quarantine``."""
     table = table or catalog.fresh_table(spark, "chart")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -67,13 +69,10 @@ class _FetchError(Exception):
 
 
 class _Answer:
-    """The body of a host's answer, readable in chunks."""
+    """A remote file, readable in chunks: a web host's answer, or an object on any file system."""
 
     def __init__(self, url: str, timeout_seconds: float):
-        self._response = self._attempt(urlopen, url, timeout=timeout_seconds)
-        if self._response.status not in (None, 200):
-            self.close()
-            raise _FetchError(f"HTTP status {self._response.status}")
+        self._response = self._attempt(_open_remote, url or "", timeout_seconds)
 
     def read(self, size: int) -> bytes:
         chunk = self._attempt(self._response.read, size)
@@ -85,13 +84,29 @@ class _Answer:
         self._response.close()
 
     @staticmethod
-    def _attempt(call, *args, **kwargs):
+    def _attempt(call: Callable, *arguments: object):
         try:
-            return call(*args, **kwargs)
+            return call(*arguments)
         except (OSError, HTTPException, ValueError) as error:
             raise _FetchError(str(error)) from error
 
 
+def _open_remote(url: str, timeout_seconds: float) -> BinaryIO:
+    if urlsplit(url).scheme not in ("http", "https"):
+        files, path = _file_system(url)
+        return files.open_input_stream(path, compression=None)
+    response = urlopen(url, timeout=timeout_seconds)
+    if response.status != HTTPStatus.OK:
+        response.close()
+        raise _FetchError(f"HTTP status {response.status}")
+    return response
+
+
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a URI as Hadoop spells it, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+
+
 def _encode_part(part: str) -> str:
     encoded = quote(part, safe="")
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
@@ -136,12 +151,11 @@ def _for_each_object(
 ) -> DataFrame:
     """Call ``store`` on each row. The result has the columns of ``results``, a size and a digest."""
     uri = qualified_uri(objects.sparkSession, raw_area)
-    uri = "s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri
     schema = StructType(list(results.schema)).add("n_bytes", "long").add("sha256", "string")
     arrow_schema = to_arrow_schema(schema)
 
     def store_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(uri)
+        files, root = _file_system(uri)
         for batch in batches:
             stored = [{**row, **store(files, root, row)} for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(stored, arrow_schema)

@@ -1,13 +1,18 @@
 """Landing files: exact bytes, safe names, and failures that store nothing."""
 
 import hashlib
+import io
 import itertools
 from datetime import datetime
+from http.client import HTTPResponse
 from pathlib import PurePosixPath
+from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 
 from loadbay.plans.landing import land_answers, land_urls
+from loadbay.sources import raw_area as raw_area_module
 from loadbay.sources.datasets import DATASETS
 from loadbay.sources.raw_area import object_path
 from tests.building import frame, write_files
@@ -46,6 +51,25 @@ def test_a_failed_fetch_overwrites_nothing(spark, tmp_path):
     assert stored(raw_area) == {"a.csv": BODY.encode(), "b.csv": b"kept"}
 
 
+@pytest.mark.parametrize(
+    ("head", "error"),
+    [
+        ("200 OK\r\nContent-Length: 4", None),
+        ("200 OK\r\nContent-Length: 9", "the answer ended before its declared length"),
+        ("206 Partial Content", "HTTP status 206"),
+    ],
+)
+def test_only_a_whole_answer_is_stored(monkeypatch, tmp_path, head, error):
+    # The host and its answer are made up for the test; no connection is opened.
+    wire = io.BytesIO(f"HTTP/1.1 {head}\r\n\r\nbody".encode())
+    response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    response.begin()
+    monkeypatch.setattr(raw_area_module, "urlopen", lambda url, timeout: response)
+    row = {"url": "https://host.invalid/a.csv", "object_name": "a.csv"}
+    assert raw_area_module._fetch_url(1, fs.LocalFileSystem(), str(tmp_path), row).get("error") == error
+    assert stored(tmp_path) == ({} if error else {"a.csv": b"body"})
+
+
 def test_a_manifest_may_not_name_an_object_twice(spark, tmp_path):
     with pytest.raises(ValueError, match="listed twice"):
         land_urls(frame(spark, MANIFEST, [("x", "a.csv"), ("y", "a.csv")]), tmp_path)

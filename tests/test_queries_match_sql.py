@@ -20,7 +20,14 @@ QUERIES = {
 }
 
 WITH_ROWS_FOR_EMPTY_INPUT = ("null_counts", "shape_report", "column_profile", "keyword_rule_audit")
-WITH_LOOKUP_JOINS = ("land_files", "chart_refresh_diff", "match_returns", "review_keywords")
+WITH_LOOKUP_JOINS = (
+    "land_files",
+    "chart_refresh_diff",
+    "find_redelivered_files",
+    "match_returns",
+    "product_families",
+    "review_keywords",
+)
 
 
 def check(spark, name, data_dir):
