@@ -23,7 +23,13 @@ from loadbay.operators.verdicts import FileVerdicts, judge_files
 from loadbay.plans.loading import FileLoad
 from loadbay.runtime import Location
 from loadbay.sources import catalog
-from loadbay.sources.csv_documents import explode_records, field_at, header_position, with_headers
+from loadbay.sources.csv_documents import (
+    explode_records,
+    field_at,
+    header_position,
+    records_after_header,
+    with_headers,
+)
 
 _IS_RECORD = "record_no IS NOT NULL"
 
@@ -142,10 +148,7 @@ def salvage_broken_files(files: DataFrame, report_dir: Location | None = None) -
         return F.transform(csv_text.split_fields(record), csv_text.unquote_tolerantly)
 
     named = split.withColumn("column_names", values(F.get("_records", 0)))
-    after_header = F.slice("_records", 2, F.size("_records"))
-    records = named.select(
-        "file_id", "dataset", "column_names", F.posexplode(after_header).alias("_index", "text")
-    ).withColumn("record_no", F.col("_index").cast("bigint") + 1)
+    records = records_after_header(named, F.col("_records"), "dataset", "column_names").where(_IS_RECORD)
     records = derive_once(records, {"fields": values(F.col("text"))})
 
     usable = F.size("fields") == F.size("column_names")

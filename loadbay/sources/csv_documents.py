@@ -13,9 +13,13 @@ from loadbay.functions import csv_text
 from loadbay.functions.sql_text import quote_text
 from loadbay.operators.conform import fault
 from loadbay.operators.rows import derive_once
-from loadbay.runtime import Location
+from loadbay.runtime import Location, shuffle_partitions
 from loadbay.sources.deliveries import read_deliveries
 
+# The records of a larger file are shared out among tasks, in runs of this many.
+LARGE_FILE_BYTES = 1 << 20
+_RECORDS_PER_RUN = 1000
+
 
 def read_documents(spark: SparkSession, source: Location, dataset: str) -> DataFrame:
     """The files of a folder as rows: ``file_id``, ``dataset``, ``object_name``, ``file_text``."""
@@ -52,18 +56,27 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     reported; if it is broken, that is the row's ``fault``.
     """
     records = F.when(~F.col("broken"), csv_text.split_records(F.col("file_text")))
-    per_file = files.select(
-        "file_id",
-        *keep,
-        F.when(F.col("broken"), fault("broken")).alias("fault"),
-        records.alias("_records"),
-    )
-    kept = per_file.columns[:-1]
-    after_header = F.slice("_records", 2, F.size("_records"))
-    exploded = per_file.select(*kept, F.posexplode_outer(after_header).alias("_index", "_record"))
-    return derive_once(exploded, {"fields": csv_text.split_fields(F.col("_record"))}).select(
-        *kept, (F.col("_index").cast("bigint") + 1).alias("record_no"), "fields"
-    )
+    found = F.when(F.col("broken"), fault("broken")).alias("fault")
+    exploded = records_after_header(files, records, *keep, found)
+    return derive_once(exploded, {"fields": csv_text.split_fields(F.col("text"))}).drop("text")
+
+
+def records_after_header(files: DataFrame, records: Column, *keep: Column | str) -> DataFrame:
+    """``file_id``, ``keep``, ``record_no`` and ``text`` for all of each file's ``records`` but the first.
+
+    Only the records of large files are shuffled. A file without any gives one row with nulls.
+    """
+
+    def explode(some: DataFrame) -> DataFrame:
+        listed = some.select("file_id", *keep, records.alias("_listed"))
+        after_header = F.posexplode_outer(F.slice("_listed", 2, F.size("_listed")))
+        return listed.select(*listed.columns[:-1], after_header.alias("record_no", "text"))
+
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    run = F.expr(f"record_no div {_RECORDS_PER_RUN}")
+    large = explode(files.where(is_large)).repartition(shuffle_partitions(files.sparkSession), "file_id", run)
+    exploded = explode(files.where(~is_large)).union(large)
+    return exploded.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 
 
 def field_at(position: int | str) -> Column:

@@ -49,10 +49,13 @@ def test_every_short_text(spark):
     assert dict(rows_of(rows)) == {text: read_plainly(text) for text in texts}
 
 
-def test_a_long_file_needs_no_deep_stack(spark):
-    text = "a,b\n" + '1,"x""y"\r\n' * 50_000 + '2,"' + 'z""' * 50_000 + '"'
-    records = explode_records(with_headers(frame(spark, "file_id bigint, file_text string", [(1, text)])))
-    assert rows_of(records.agg(F.count("*"), F.max("record_no"))) == [(50_001, 50_001)]
+def test_a_long_file_is_shared_out_and_needs_no_deep_stack(spark):
+    text = "a,b\n" + '1,"x""y"\r\n' * 100_000 + '2,"' + 'z""' * 50_000 + '"'
+    files = frame(spark, "file_id bigint, file_text string", [(1, text), (2, "a\n1\n")])
+    records = explode_records(with_headers(files)).withColumn("task", F.spark_partition_id())
+    counts = records.groupBy("file_id").agg(F.count_distinct("record_no"), F.max("record_no"), F.count("*"))
+    assert_same_rows(counts, [(1, 100_001, 100_001, 100_001), (2, 1, 1, 1)])
+    assert max(n for _, n in rows_of(records.groupBy("task").count())) < 50_000
 
 
 def test_files_of_a_folder_become_rows(spark, tmp_path):
