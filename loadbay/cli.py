@@ -13,99 +13,51 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from loadbay.analytics import queries as analytics
-from loadbay.models import queries as models
-from loadbay.plans import charts, daily, landing, loading, loans, purchase_upkeep, purchases, reviews
-from loadbay.plans.repairs import reload_quarantine
-from loadbay.plans.splitting import split_csv_files
-from loadbay.quality import queries as quality
-from loadbay.runtime import Location, require_apart, start_session
-from loadbay.sources.csv_files import read_csv
-from loadbay.sources.datasets import write_parquet
-from loadbay.streaming import loads
-from loadbay.streaming.arrivals import Run
-
-REPORTS = {
-    name: function
-    for module in (quality, analytics, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
-_PARSERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "int": int, "float": float}
-
-
-def land_urls(
-    spark: SparkSession,
-    manifest: Location,
-    raw_area: Location,
-    timeout_seconds: float = 60,
-    report_dir: Location | None = None,
-) -> DataFrame:
-    """Copy the remote files of a CSV manifest, with ``url`` and ``object_name``, into the raw area."""
-    return landing.land_urls(read_csv(spark, manifest), raw_area, timeout_seconds, report_dir)
-
-
-def backfill_imports(
-    spark: SparkSession, source: Location, table: str, quarantine: str, first: date, last: date
-) -> loading.RowLoad:
-    """Import the Parquet purchase records that arrived in a range of days, replacing those days."""
-    records = spark.read.parquet(str(source))
-    return purchase_upkeep.backfill_imports(records, table, quarantine, first, last)
-
-
-def ingest_on_arrival(
-    spark: SparkSession,
-    source: Location,
-    table: str,
-    quarantine: str,
-    checkpoint: Location,
-    interval: str | None = None,
-) -> None:
-    """Load each new purchase file once. With an interval such as "1 minute", keep watching."""
-    run = Run(checkpoint, interval)
-    loads.ingest_on_arrival(spark, source, table, quarantine, run).awaitTermination()
-
-
-def report(spark: SparkSession, name: str, data_dir: Location, destination: Location) -> None:
-    """Compute a report from the Parquet datasets of a folder, and replace the destination with it."""
-    require_apart(spark, data_dir, destination)
-    write_parquet(REPORTS[name](spark, str(data_dir)), destination)
+from pyspark.sql import DataFrame
 
+from loadbay import commands
+from loadbay.plans import charts, daily, loading, loans, purchase_upkeep, purchases, reviews, splitting
+from loadbay.runtime import start_session
 
 JOBS = (
-    land_urls,
-    split_csv_files,
+    commands.land_urls,
+    splitting.split_csv_files,
     reviews.classify_reviews,
     reviews.classify_reviews_typed,
+    commands.upsert_review_flags,
     purchases.clean_purchases,
     purchases.load_known_customers,
     purchases.import_purchases,
     purchases.refresh_purchases,
     purchases.export_purchases,
     purchases.reconcile_clean_load_export,
-    purchase_upkeep.deduplicate_table,
-    backfill_imports,
-    ingest_on_arrival,
-    reload_quarantine,
+    commands.load_or_quarantine,
+    commands.reload_quarantine,
+    commands.ingest_on_arrival,
+    commands.merge_invoice_corrections,
+    commands.backfill_imports,
     charts.refresh_charts,
+    commands.replace_chart_months,
     loans.extract_loans,
+    commands.refresh_from_snapshot,
+    purchase_upkeep.deduplicate_table,
     loading.export_query,
+    commands.publish_table,
     daily.run_daily_staging,
-    report,
+    commands.report,
 )
 
+_PARSERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "int": int, "float": float}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one command for each of ``JOBS``."""
     parser = argparse.ArgumentParser(
         prog="loadbay", description="Turn delivered files into typed tables, and report on them."
     )
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    subparsers = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
-        _add_command(commands, job)
+        _add_command(subparsers, job)
     return parser
 
 
@@ -118,9 +70,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     _show(job(start_session(f"loadbay {job.__name__}"), **options))
 
 
-def _add_command(commands, job: Callable) -> None:
+def _add_command(subparsers, job: Callable) -> None:
     description = inspect.getdoc(job).replace("``", "")
-    command = commands.add_parser(
+    command = subparsers.add_parser(
         job.__name__.replace("_", "-"),
         help=description.partition("\n")[0],
         description=description,
@@ -129,13 +81,11 @@ def _add_command(commands, job: Callable) -> None:
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        if parameter.annotation == "Definition":
-            continue
         parse = _PARSERS.get(parameter.annotation.removesuffix(" | None"), str)
         flag = f"--{parameter.name.replace('_', '-')}"
-        if job is report and parameter.name == "name":
-            listed = (f"{name}: {inspect.getdoc(query)}" for name, query in REPORTS.items())
-            command.add_argument("name", choices=REPORTS, metavar="name", help="\n".join(listed))
+        if job is commands.report and parameter.name == "name":
+            listed = (f"{name}: {inspect.getdoc(query)}" for name, query in commands.REPORTS.items())
+            command.add_argument("name", choices=commands.REPORTS, metavar="name", help="\n".join(listed))
         elif parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=parse)
         elif parameter.default is False:

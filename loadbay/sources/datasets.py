@@ -49,8 +49,13 @@ def dataset_path(data_dir: Location, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
-    """Read a dataset with its declared schema."""
-    return spark.read.schema(DATASETS[name].schema).parquet(dataset_path(data_dir, name))
+    """Read a dataset of the folder with its declared schema."""
+    return read_parquet(spark, dataset_path(data_dir, name), name)
+
+
+def read_parquet(spark: SparkSession, source: Location, dataset: str) -> DataFrame:
+    """Read Parquet files from anywhere with the declared schema of a dataset."""
+    return spark.read.schema(DATASETS[dataset].schema).parquet(str(source))
 
 
 def read_stop_words(spark: SparkSession, data_dir: Location) -> list[str]:

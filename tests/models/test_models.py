@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.definitions import PURCHASES
-from loadbay.models import offers, queries, repeat_purchase, sentiment, topics
+from loadbay.models import offers, queries, repeat_purchase, segments, sentiment, topics
 from loadbay.sources.datasets import DATASETS, read_dataset
 from tests.building import frame, purchase
 from tests.comparing import assert_same_rows, rows_of
@@ -73,6 +73,19 @@ def test_segments_are_tighter_than_bands_by_amount(spark, data_root):
     assert distances(found)[each, found].sum() <= distances(bands)[each, bands].sum()
 
 
+def test_segments_recover_planted_groups(spark):
+    habits = [(400, 1), (0, 2), (150, 8), (20, 30), (0, 120)]
+    sales = [
+        (f"{group}_{member}", "A", last + day)
+        for group, (last, n_days) in enumerate(habits)
+        for member in range(8)
+        for day in range(n_days)
+    ]
+    found = segments.customer_segments(sales_of(spark, [*sales, (None, "A", 0), ("", "A", 0)]))
+    expected = [(f"{group}_{member}", group) for group in range(5) for member in range(8)]
+    assert_same_rows(found.select("customer_id", "segment"), expected)
+
+
 def test_sentiment_beats_the_keyword_rule_without_seeing_test_labels(spark, data_root, tmp_path):
     reviews, labels = (read_dataset(spark, data_root / "sf0.01", n) for n in ("movie_review", "review_label"))
     learned = sentiment.learn_review_sentiment(reviews, labels, tmp_path / "model")
@@ -136,6 +149,19 @@ def test_offers_beat_the_best_sellers_on_held_out_days(spark):
     assert learned.metrics["hit_rate"] > 0.9 > 0.3 > learned.metrics["best_seller_hit_rate"]
 
 
+def test_regulars_are_told_from_those_who_left(spark):
+    rng = random.Random(9)
+    sales = [("only_in_held_out_days", "A", 0), (None, "A", 100), ("once", "A", 90), ("once", None, 90)]
+    for customer in range(40):
+        sales += [(f"regular{customer}", "A", age) for age in range(rng.randrange(30), 600, 45)]
+        sales += [(f"gone{customer}", "A", rng.randrange(200, 600)) for _ in range(3)]
+    predicted = repeat_purchase.predict_repeat_purchase(sales_of(spark, sales))
+    rows = {customer: rest for customer, *rest in rows_of(predicted.rows)}
+    assert rows.pop("once")[0] is False and len(rows) == 80
+    for customer, (bought_again, probability) in rows.items():
+        assert bought_again == (probability > 0.5) == customer.startswith("regular")
+
+
 def test_repeat_purchases_are_ranked_from_history_alone(spark, data_root):
     purchases = read_dataset(spark, data_root / "sf0.01", "user_purchase")
     predicted = repeat_purchase.predict_repeat_purchase(purchases)

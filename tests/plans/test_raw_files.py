@@ -2,6 +2,7 @@
 
 from loadbay.definitions import PURCHASES
 from loadbay.plans import raw_files
+from loadbay.plans.queries import salvage_broken_csv
 from loadbay.sources import catalog
 from tests.building import frame, purchase, purchase_csv, record
 from tests.comparing import assert_same_rows
@@ -53,3 +54,10 @@ def test_salvage_confines_damage_to_its_line(spark, tmp_path):
     assert_same_rows(salvaged.select("record_no", "repaired", "fields"), expected)
     (report,) = tmp_path.glob("unsalvageable_records_*")
     assert_same_rows(spark.read.parquet(str(report)).select("record_no", "text"), [(6, "short")])
+
+
+def test_salvage_wins_back_the_intact_records_of_odd_files(spark, odd_dir):
+    intact = salvage_broken_csv(spark, odd_dir).where("NOT repaired").select("dataset", "fields")
+    after_the_open_quote = ["503", "B", "cup", "1", "", "1", "7", "UK"]
+    expected = [record(), record(), record(), after_the_open_quote]
+    assert_same_rows(intact, [("user_purchase", fields) for fields in expected])

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from loadbay.plans.purchases import import_purchases
+from loadbay.plans.reviews import classify_reviews
 from loadbay.plans.splitting import split_csv_files
 from tests.building import purchase_csv, record, write_files
 from tests.comparing import assert_same_rows
@@ -44,6 +45,12 @@ def test_a_split_file_is_still_loaded_wholly_or_not_at_all(spark, tmp_path, tabl
     assert (load.rows_read, load.rows_loaded) == (41, 20)
 
 
+def test_split_files_can_be_read_by_header_name(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": "id_review,review_str,cid\n" + '1,"so\ngood",7\n' * 30})
+    assert split_csv_files(spark, source, tmp_path / "parts", 100) > 1
+    assert classify_reviews(spark, tmp_path / "parts", tmp_path / "flags") == 30
+
+
 @pytest.mark.parametrize("text", ['a\n1\n"never closed\n2\n', '"two\nlines"\n1\n'])
 def test_an_open_quote_is_an_error(spark, tmp_path, text):
     with pytest.raises(ValueError, match="a.csv leaves a quote open"):

@@ -1,13 +1,17 @@
-"""The command line, and where jobs keep their intermediate results."""
+"""The command line."""
 
 from datetime import datetime
 
 import pytest
 
-from loadbay import cli, runtime
+from loadbay import cli
+from loadbay.definitions import PURCHASES
 from loadbay.plans.reviews import STAGED_FLAGS
+from loadbay.sources.catalog import create_table, read_table
 from loadbay.sources.csv_files import read_csv
-from tests.building import purchase_csv, record, write_files
+from loadbay.sources.database import in_process_database, read_rows
+from loadbay.sources.datasets import dataset_path
+from tests.building import purchase, purchase_csv, record, write_files
 from tests.comparing import assert_same_rows
 
 
@@ -45,10 +49,37 @@ def test_importing_and_exporting(run, tmp_path, table):
     assert run("export-purchases", table, tmp_path / "out", "--single-file") == "rows: 1\n"
 
 
+@pytest.mark.parametrize(
+    ("command", "dataset", "last_arguments"),
+    [
+        ("merge-invoice-corrections", "user_purchase_raw", ["first"]),
+        ("backfill-imports", "user_purchase_raw", ["2023-01-01", "2023-01-31"]),
+        ("upsert-review-flags", "movie_review", ["first"]),
+        ("replace-chart-months", "chart_line", ["first"]),
+    ],
+)
+def test_loading_from_parquet(spark, run, odd_dir, table, command, dataset, last_arguments):
+    run(command, dataset_path(odd_dir, dataset), table, f"{table}_bad", *last_arguments)
+    assert not read_table(spark, table).isEmpty() and not read_table(spark, f"{table}_bad").isEmpty()
+
+
+def test_quarantining_and_repairing(run, tmp_path, table):
+    source = write_files(tmp_path, {1: purchase_csv(record(), record(quantity="2.0"))})
+    printed = run("load-or-quarantine", source, table, f"{table}_bad", "first")
+    assert printed == "rows_loaded: 1\nrows_quarantined: 1\n"
+    assert run("reload-quarantine", f"{table}_bad", table) == "rows: 1\n"
+
+
+def test_refreshing_and_publishing(spark, run, tmp_path, table):
+    # The password is made up for the test.
+    write_files(tmp_path, {"in/a.csv": purchase_csv(record()), "login": "user=shop\npassword=made=up\n"})
+    create_table(spark, table, PURCHASES)
+    assert "replaced: True" in run("refresh-from-snapshot", tmp_path / "in", table)
+    with in_process_database(spark) as database:
+        run("publish-table", table, database.url, "shop.sales", "--properties-file", tmp_path / "login")
+        assert_same_rows(read_rows(spark, database, "shop.sales", PURCHASES), [purchase()])
+
+
 def test_a_report_is_saved_as_parquet(spark, run, odd_dir, tmp_path):
     run("report", "shape_report", odd_dir, tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 6
-
-
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert runtime.fresh_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
