@@ -100,6 +100,6 @@ def _show(result: object, label: str = "") -> None:
             _show(getattr(result, field.name), f"{label}.{field.name}".lstrip("."))
     elif isinstance(result, DataFrame):
         print(label)
-        result.show(truncate=40)
+        result.show(truncate=100)
     elif result is not None:
         print(f"{label or 'rows'}: {result}")

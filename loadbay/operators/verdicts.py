@@ -57,22 +57,24 @@ def judge_files(
 
     A refused file is reported with ``n_bad_records`` and with the place, ``reason``,
     ``column_name`` and ``value`` of one fault: the first, if the records have a ``record_no``.
+    If they have a ``file_path``, it is that of the fault, or else of the file's first part.
     """
-    place = [name for name in ("record_no", "file_path") if name in records.columns]
-    is_record = F.col("record_no").isNotNull() if "record_no" in place else F.lit(True)
+    numbered, located = ([name] if name in records.columns else [] for name in ("record_no", "file_path"))
+    is_record = F.col("record_no").isNotNull() if numbered else F.lit(True)
     sums = {"n_records": is_record.cast("int"), **figures}
-    bad = F.when(F.col("fault").isNotNull(), F.struct(*place, "fault"))
+    bad = F.when(F.col("fault").isNotNull(), F.struct(*numbered, *located, "fault"))
     # Grouping by the fault first keeps the pass over all records a hash aggregate.
-    by_fault = records.groupBy("file_id", bad.alias("bad")).agg(
+    by_fault = records.groupBy("file_id", *located, bad.alias("bad")).agg(
         *(F.sum(figure).alias(name) for name, figure in sums.items())
     )
     files = by_fault.groupBy("file_id").agg(
+        *(F.coalesce(F.min("bad")[name], F.min(name)).alias(name) for name in located),
         *(F.sum(name).alias(name) for name in sums),
         total(F.when(F.col("bad").isNotNull(), F.col("n_records"))).alias("n_bad_records"),
         F.min("bad").alias("bad"),
     )
     report = save_report(
-        files.select(*files.columns[:-1], *(f"bad.{name}" for name in place), "bad.fault.*"),
+        files.select(*files.columns[:-1], *(f"bad.{name}" for name in numbered), "bad.fault.*"),
         f"{job}_files",
         report_dir,
         n_refused=F.count("reason"),

@@ -73,7 +73,10 @@ def test_an_import_appends_again_and_refuses_whole_files(spark, table, deliver):
 def test_a_bad_part_refuses_all_parts_of_its_delivery(spark, tmp_path, table, nothing_is_broadcast):
     good, bad = purchase_csv(record()), purchase_csv(record(quantity="x"))
     source = write_files(tmp_path, {"file_id=1/a.csv": good, "file_id=1/b.csv": bad, "file_id=2/a.csv": good})
-    assert purchases.import_purchases(spark, source, table).rows_loaded == 1
+    load = purchases.import_purchases(spark, source, table)
+    assert load.rows_loaded == 1
+    parts = load.verdicts.files.selectExpr("substring_index(file_path, '=', -1)", "n_records", "reason")
+    assert_same_rows(parts, [("1/b.csv", 2, "bad_value"), ("2/a.csv", 1, None)])
 
 
 def test_a_refresh_is_repeatable(spark, filled, deliver):
