@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.components import connected_components
-from loadbay.operators.itemsets import frequent_itemsets, frequent_pairs
+from loadbay.operators.itemsets import frequent_items, frequent_itemsets, pairs_with_supports
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import filter_non_empty
-from loadbay.operators.snapshots import Snapshot, materialize, snapshot
+from loadbay.operators.snapshots import materialize
 
 
 def product_catalog(purchases: DataFrame) -> DataFrame:
@@ -110,13 +110,8 @@ def products_bought_together(purchases: DataFrame, min_baskets: int = 5) -> Data
     """
     lines = basket_lines(purchases)
     n_baskets = _count_baskets(lines)
-    products = _frequent_products(lines, min_baskets)
-    pairs = frequent_pairs(join_lookup(lines, products, ["item"], "semi"), min_baskets)
-    for side in ("a", "b"):
-        of_side = products.renamed(item=f"item_{side}", n=f"n_{side}")
-        pairs = join_lookup(pairs, of_side, [f"item_{side}"])
     by_chance = F.col("n_a").cast("double") * F.col("n_b")
-    return pairs.select(
+    return pairs_with_supports(lines, min_baskets).select(
         F.col("item_a").alias("stock_code_a"),
         F.col("item_b").alias("stock_code_b"),
         F.col("n_baskets").alias("n_both"),
@@ -134,7 +129,7 @@ def frequent_baskets(purchases: DataFrame, min_baskets: int = 10, one_in: int =
     lines = basket_lines(purchases)
     n_baskets = _count_baskets(lines)
     min_count = max(min_baskets, -(-n_baskets // one_in))
-    frequent = join_lookup(lines, _frequent_products(lines, min_count), ["item"], "semi")
+    frequent = join_lookup(lines, frequent_items(lines, min_count), ["item"], "semi")
     return frequent_itemsets(frequent, min_count).select(
         F.col("items").alias("stock_codes"), F.size("items").alias("set_size"), "n_baskets"
     )
@@ -148,8 +143,3 @@ def basket_lines(purchases: DataFrame) -> DataFrame:
 
 def _count_baskets(lines: DataFrame) -> int:
     return lines.select("basket").distinct().count()
-
-
-def _frequent_products(lines: DataFrame, min_count: int) -> Snapshot:
-    counted = lines.groupBy("item").agg(F.count("*").alias("n"))
-    return snapshot(counted.where(F.col("n") >= min_count))

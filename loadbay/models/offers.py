@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from loadbay.analytics.customers import dated_sales
 from loadbay.analytics.products import basket_lines
 from loadbay.models.holdout import HELD_OUT_DAYS, Evaluated, evaluated, with_age
-from loadbay.operators.itemsets import frequent_pairs
+from loadbay.operators.itemsets import pairs_with_supports
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import first_per_group, number_rows
 from loadbay.operators.rows import filter_non_empty
-from loadbay.operators.snapshots import materialize, snapshot
+from loadbay.operators.snapshots import materialize
 from loadbay.runtime import Location, shuffle_partitions
 
 # A rule needs this many invoices behind it, and must hold on this share of its product's.
@@ -65,12 +65,7 @@ def learn_rules(sales: DataFrame) -> DataFrame:
     A vote is the rule's confidence, damped for products that go with everything. Votes are whole
     numbers, so their sums do not depend on the order of the rows.
     """
-    baskets = basket_lines(sales)
-    supports = snapshot(baskets.groupBy("item").count().where(F.col("count") >= MIN_SUPPORT))
-    pairs = frequent_pairs(join_lookup(baskets, supports, ["item"], "semi"), MIN_SUPPORT)
-    for side in ("a", "b"):
-        of_side = supports.renamed(item=f"item_{side}", count=f"n_{side}")
-        pairs = join_lookup(pairs, of_side, [f"item_{side}"])
+    pairs = pairs_with_supports(basket_lines(sales), MIN_SUPPORT)
 
     def rule(given: str, offered: str) -> Column:
         confidence = F.col("n_baskets") / (F.col(f"n_{given}") + _CONFIDENCE_PRIOR)

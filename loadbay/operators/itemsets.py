@@ -1,7 +1,7 @@
 """Exact counts of the items that occur together in baskets, whatever the baskets' sizes.
 
-The input ``lines`` hold each (``basket``, ``item``) once. Callers first drop the items that are
-too rare to matter, which is exact: a set is never more frequent than its rarest item.
+The input ``lines`` hold each (``basket``, ``item``) once. Items that are too rare to matter should
+be dropped before pairing, which is exact: a set is never more frequent than its rarest item.
 """
 
 from __future__ import annotations
@@ -46,15 +46,25 @@ def frequent_pairs(lines: DataFrame, min_count: int) -> DataFrame:
 
     pairs = _count_pairs(join_lookup(sized, aside, ["basket"], "anti").fillna({"size": 1}))
     pairs = pairs.where(F.col("n_baskets") >= min_count - n_aside)
-    for side in ("a", "b"):
-        of_side = memberships.renamed(item=f"item_{side}", aside=f"aside_{side}")
-        pairs = join_lookup(pairs, of_side, [f"item_{side}"], "left")
+    pairs = _for_both_items(pairs, memberships, "left")
     shared_aside = F.coalesce(F.array_size(F.array_intersect("aside_a", "aside_b")), F.lit(0))
     return pairs.select(
         "item_a", "item_b", (F.col("n_baskets") + shared_aside).alias("n_baskets")
     ).where(F.col("n_baskets") >= min_count)
 
 
+def frequent_items(lines: DataFrame, min_count: int) -> Snapshot:
+    """Each ``item`` that is in at least ``min_count`` baskets, with their number ``n``."""
+    counted = lines.groupBy("item").agg(F.count("*").alias("n"))
+    return snapshot(counted.where(F.col("n") >= min_count))
+
+
+def pairs_with_supports(lines: DataFrame, min_count: int) -> DataFrame:
+    """``frequent_pairs`` of any lines, with the baskets of each item alone as ``n_a`` and ``n_b``."""
+    items = frequent_items(lines, min_count)
+    return _for_both_items(frequent_pairs(join_lookup(lines, items, ["item"], "semi"), min_count), items)
+
+
 def frequent_itemsets(lines: DataFrame, min_count: int) -> DataFrame:
     """The sorted ``items`` and ``n_baskets`` of every frequent set of two or more items.
 
@@ -100,6 +110,14 @@ def frequent_itemsets(lines: DataFrame, min_count: int) -> DataFrame:
     )
 
 
+def _for_both_items(pairs: DataFrame, lookup: Snapshot, how: str = "inner") -> DataFrame:
+    """Add the columns of a lookup by ``item`` twice, ending in ``_a`` and in ``_b``."""
+    for side in ("a", "b"):
+        of_side = lookup.renamed(**{name: f"{name}_{side}" for name in lookup.rows.columns})
+        pairs = join_lookup(pairs, of_side, [f"item_{side}"], how, costly_rows=True)
+    return pairs
+
+
 def _count_pairs(sized: DataFrame) -> DataFrame:
     """Pair counts, made tile by tile. A tile is one block of a basket, or two against each other."""
     n_blocks = F.ceil(F.col("size") / BLOCK_ITEMS)

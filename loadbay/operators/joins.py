@@ -26,12 +26,14 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``keys``; ``how`` is inner, left, semi or anti.
 
     The lookup is materialized and measured first. A small one is broadcast, so the rows are not
     shuffled at all. A large one is joined by shuffle, with the rows of each hot key split over as
-    many tasks as they need.
+    many tasks as they need. Finding those keys takes a pass of its own over the rows, so
+    ``costly_rows`` are then stored instead of being computed twice.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
@@ -40,6 +42,7 @@ def join_lookup(
     if stored.n_bytes <= BROADCAST_LIMIT_BYTES:
         return join_on(rows, F.broadcast(right), keys, how, nulls_match)
 
+    rows = materialize(rows) if costly_rows else rows
     hot_keys = _hot_keys(rows, keys)
     salted = _with_salt_count(rows, hot_keys, keys).withColumn(
         "_salt", F.spark_partition_id() % F.col("_n_salts")

@@ -35,6 +35,13 @@ def test_pairs(spark, monkeypatch, baskets, block_items, min_count):
     assert_same_rows(itemsets.frequent_pairs(lines_of(spark, baskets), min_count), expected)
 
 
+def test_pairs_with_supports_when_no_lookup_is_small(spark, monkeypatch, baskets, nothing_is_broadcast):
+    monkeypatch.setattr(itemsets, "BLOCK_ITEMS", 3)
+    alone = count_sets(baskets, [1], 1)
+    expected = [(a, b, n, alone[a,], alone[b,]) for (a, b), n in count_sets(baskets, [2], 7).items()]
+    assert_same_rows(itemsets.pairs_with_supports(lines_of(spark, baskets), 7), expected)
+
+
 @pytest.mark.parametrize("block_items", [500, 4])
 def test_sets_of_any_size(spark, monkeypatch, baskets, block_items):
     monkeypatch.setattr(itemsets, "BLOCK_ITEMS", block_items)
