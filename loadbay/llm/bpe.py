@@ -33,10 +33,24 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Unicode's white space. No piece runs from another character into it, so a text falls into stretches that
 # are encoded each on its own: white space and the word after it.
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _PIECE = regex.compile(SPLIT_PATTERN)
 
+# The letters and numbers that Unicode added after version 16, in hexadecimal. The tables of tiktoken end
+# there, so it splits them like punctuation.
+_ADDED_LATER = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+    1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F
+"""
+_ADDED_CHARACTER = re.compile(
+    "[" + "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), run) for run in _ADDED_LATER.split()) + "]"
+)
+
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 64
 _START = -1
@@ -178,10 +192,11 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        pieces = _PIECE.findall(stretch)
+        pieces = _PIECE.findall(stretch if stretch.isascii() else _ADDED_CHARACTER.sub("!", stretch))
         if len(pieces) > 1:
-            # On its own, a piece of white space would not be split again, and nor would any other.
-            return b"".join(map(self._stretches.__getitem__, pieces))
+            # A piece on its own is not split again, so it can be remembered like a stretch.
+            ends = list(accumulate(map(len, pieces)))
+            return b"".join([self._stretches[stretch[a:b]] for a, b in zip([0, *ends], ends)])
         piece = stretch.encode()
         whole = self._ranks.get(piece)
         return array("i", self.walk_back(self.last_tokens(piece)) if whole is None else [whole]).tobytes()
