@@ -35,9 +35,10 @@ ship_with_tasks(__name__)
 DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 _FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
-_INDEX_FOLDER = "_index"
+_INDEX_FOLDER = "index"
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 32
 _LONGEST_SAMPLE = 16 * 1024
+_READ_BYTES = 64 * 1024
 
 _INDEX_SCHEMA = "page_id long, file string, offset long, length long"
 _INDEX_TYPES = pa.schema({"page_id": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
@@ -109,8 +110,8 @@ def write_archives(
     if _exists(spark, folder):
         raise FileExistsError(f"archives are never replaced, and {destination} exists")
     index = subfolder(destination, _INDEX_FOLDER)
-    records.mapInArrow(write_file, _INDEX_SCHEMA).write.parquet(subfolder(index, "records"))
-    return spark.read.schema(_INDEX_SCHEMA).parquet(subfolder(index, "records"))
+    records.mapInArrow(write_file, _INDEX_SCHEMA).write.parquet(index)
+    return spark.read.schema(_INDEX_SCHEMA).parquet(index)
 
 
 def read_archives(spark: SparkSession, source: Location) -> DataFrame:
@@ -218,10 +219,12 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
         store, path = fs.FileSystem.from_uri(uri)
         with store.open_input_file(path) as archive:
-            yield from _in_batches(_read_records(_decompressed(archive)))
+            frames = map(io.BytesIO, _frames(archive))
+            yield from _in_batches(chain.from_iterable(map(_read_records, frames)))
 
 
-def _decompressed(archive: BinaryIO) -> io.BufferedReader:
+def _frames(archive: BinaryIO) -> Iterator[bytes]:
+    """The content of each frame after the dictionary. A plain stream reader would not notice a lost end."""
     dictionary = None
     if archive.read(4) == DICTIONARY_MAGIC:
         content = archive.read(struct.unpack("<I", archive.read(4))[0])
@@ -230,11 +233,19 @@ def _decompressed(archive: BinaryIO) -> io.BufferedReader:
         dictionary = zstandard.ZstdCompressionDict(content)
     else:
         archive.seek(0)
-    frames = zstandard.ZstdDecompressor(dict_data=dictionary).stream_reader(archive, read_across_frames=True)
-    return io.BufferedReader(frames)
-
-
-def _read_records(stream: io.BufferedReader) -> Iterator[dict]:
+    decompressor, unread = zstandard.ZstdDecompressor(dict_data=dictionary), b""
+    while unread := unread or archive.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (unread := archive.read(_READ_BYTES)):
+                raise ValueError("the archive's last frame is cut short")
+            parts.append(frame.decompress(unread))
+        unread = frame.unused_data
+        yield b"".join(parts)
+
+
+def _read_records(stream: BinaryIO) -> Iterator[dict]:
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"a WARC record was expected, not {version[:40]!r}")
