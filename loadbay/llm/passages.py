@@ -122,7 +122,8 @@ def remove_passages(texts: DataFrame, method: Method, block_bytes: int, crowded_
     n_blocks = max(math.ceil(n_bytes / block_bytes), shuffle_partitions(texts.sparkSession))
     n_shards = math.ceil(n_bytes / method.bytes_per_key / KEYS_PER_SHARD)
     n_shards = max(n_shards, shuffle_partitions(texts.sparkSession))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    # Rows that share an id meet in one block, which orders them by text. Those without one are spread.
+    block = F.pmod(F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text"))), F.lit(n_blocks)).cast("int")
 
     def blocks():
         return texts.select(block.alias("block"), "doc_id", "text").groupBy("block")

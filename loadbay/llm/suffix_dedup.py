@@ -47,9 +47,10 @@ def remove_later_copies(
     row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` (UTF-8 offsets from 0,
     end excluded) and ``kept_bytes``, which is binary since a cut may split a character.
 
-    A null text is empty, and one shorter than ``min_bytes`` stays whole. A null id comes first. Rows that
-    repeat or share an id are separate documents in a fixed order, so one of them keeps its text. Other
-    columns are ignored. ``block_bytes`` and ``crowded_anchor`` size the work of a task.
+    A null text is empty, and one shorter than ``min_bytes`` stays whole. Rows that repeat or share an id
+    are separate documents in the order of their texts, so one of them keeps its own. Rows without an id come
+    first, in no promised order. Other columns are ignored. ``block_bytes`` and ``crowded_anchor`` size the
+    work of a task.
     """
     if min_bytes < 1:
         raise ValueError("a match needs at least one byte")
