@@ -1,6 +1,6 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that grows with the data and is never in one place.
 
-The top bits of a 64-bit key pick a shard, and the bottom bits a slot, which names one counter in each
+One half of a 64-bit key picks a shard, and the other half a slot, which names one counter in each
 row of that shard. A partition touches few of the counters, so its sketch travels in sparse form, as slots
 with their counts. Each shard adds the partitions' sketches up, and tells every partition the estimates
 for its own slots. An estimate is never below the true count, and is the same wherever it is asked for.
@@ -69,7 +69,11 @@ def _merge_shard(sketches: pa.Table) -> pa.Table:
 
 
 def _places(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Each key's shard and slot, as the two halves of one number."""
+    """Each key's shard and slot, as the two halves of one number.
+
+    The keys are mixed first, since those that were chosen as the least of many all have low top bits.
+    """
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(_ROW_MULTIPLIERS[-1])
     shards = (keys >> np.uint64(32)) * np.uint64(n_shards) & np.uint64(0xFFFFFFFF00000000)
     return shards | (keys & np.uint64(0xFFFFFFFF))
 
