@@ -8,7 +8,8 @@ is not joined: its fingerprints are cut again, in the same way, on the bits that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from itertools import islice, repeat
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from loadbay.llm.documents import ids_and_bytes
 from loadbay.operators.components import connected_components
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.snapshots import materialize, small_table, snapshot
-from loadbay.runtime import ship_with_tasks
+from loadbay.operators.snapshots import materialize, snapshot
+from loadbay.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -89,12 +90,14 @@ def close_fingerprints(prints: DataFrame, max_distance: int, crowded_signature:
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE}")
-    waiting = materialize(prints.toDF("fingerprint").distinct()).selectExpr(
+    # The fingerprints are small but grow into many signatures, so their tasks must not be coalesced.
+    spread = prints.toDF("fingerprint").distinct().repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
+    waiting = materialize(spread).selectExpr(
         "fingerprint", "0L AS compared", "-1L AS open", f"{max_distance} AS allowed"
     )
     states, links = {(-1, max_distance)}, []
     while True:
-        cuts = [cut for state in sorted(states) for cut in _cuts(*state)]
+        cuts = {state: _cuts(*state) for state in sorted(states)}
         signed = _signatures(waiting, cuts)
         sizes = signed.where(F.bit_count("open") > _FEW_BITS).groupBy("signature").count()
         crowded = snapshot(sizes.where(F.col("count") > crowded_signature).select("signature"))
@@ -105,7 +108,11 @@ def close_fingerprints(prints: DataFrame, max_distance: int, crowded_signature:
         waiting = materialize(
             join_lookup(signed, crowded, ["signature"], "semi").drop("signature", "wildcard").distinct()
         )
-        states = {(cut["open"] & ~cut["segment"], cut["allowed"] - bool(cut["wildcard"])) for cut in cuts}
+        states = {
+            (open_bits & ~cut["segment"], allowed - bool(cut["wildcard"]))
+            for (open_bits, allowed), of_state in cuts.items()
+            for cut in of_state
+        }
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -130,16 +137,17 @@ def _cuts(open_bits: int, allowed: int) -> list[dict[str, int]]:
         segment = bits[number::n_segments]
         # If all other segments differ in two bits, an even allowance leaves none for the last one.
         needs_variants = allowed > 2 * number
-        for wildcard in (0, *segment) if needs_variants else (0,):
-            cuts.append({"open": open_bits, "allowed": allowed, "segment": sum(segment), "wildcard": wildcard})
+        wildcards = (0, *segment) if needs_variants else (0,)
+        cuts += [{"segment": sum(segment), "wildcard": wildcard} for wildcard in wildcards]
     return cuts
 
 
-def _signatures(waiting: DataFrame, cuts: list[dict[str, int]]) -> DataFrame:
-    """Index each fingerprint under its cuts. A collision of signatures only adds pairs to verify."""
-    listed = small_table(waiting.sparkSession, cuts, "open long, allowed int, segment long, wildcard long")
+def _signatures(waiting: DataFrame, cuts: Mapping[tuple[int, int], list[dict[str, int]]]) -> DataFrame:
+    """Index each fingerprint under the cuts of its state. A collision of signatures only adds pairs to verify."""
+    listed = json.dumps({f"{open_bits} {allowed}": of_state for (open_bits, allowed), of_state in cuts.items()})
+    by_state = F.from_json(F.lit(listed), "map<string, array<struct<segment: long, wildcard: long>>>")
     return (
-        waiting.join(F.broadcast(listed), ["open", "allowed"])
+        waiting.select("*", F.inline(by_state[F.expr("concat(open, ' ', allowed)")]))
         .selectExpr(
             "fingerprint",
             "compared | (segment & ~wildcard) AS compared",
