@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.analytics import charts, customers, loans, products, reviews, sales
 from loadbay.sources.catalog import fresh_table, save_table
-from loadbay.sources.datasets import read_dataset, read_stop_words
+from loadbay.sources.datasets import read_dataset, read_stop_list, read_stop_words
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +99,17 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reviews' terms, overall and in the reviews flagged positive."""
-    return reviews.review_term_counts(_reviews(spark, data_dir), read_stop_words(spark, data_dir))
+    return reviews.review_term_counts(_reviews(spark, data_dir), read_stop_list(spark, data_dir))
 
 
 def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most distinctive words of each review."""
-    return reviews.review_keywords(_reviews(spark, data_dir), read_stop_words(spark, data_dir))
+    return reviews.review_keywords(_reviews(spark, data_dir), read_stop_list(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used review words, with estimated counts."""
-    return reviews.approx_frequent_terms(_reviews(spark, data_dir), read_stop_words(spark, data_dir))
+    return reviews.approx_frequent_terms(_reviews(spark, data_dir), read_stop_list(spark, data_dir))
 
 
 def keyword_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def latest_texts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_term_counts(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def review_term_counts(reviews: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Per term: its uses, the reviews that use it, and those of them that are flagged positive."""
     review = F.col("review_str")
     split = derive_once(
@@ -57,43 +57,40 @@ def review_term_counts(reviews: DataFrame, stop_words: Sequence[str]) -> DataFra
         F.posexplode(F.concat("distinct_words", "words")).alias("position", "term"),
     )
     once_per_review = F.col("position") < F.col("n_distinct")
-    return (
-        listed.where(text.is_term("term", stop_words))
-        .groupBy("term")
-        .agg(
-            F.count_if(~once_per_review).alias("n_occurrences"),
-            F.count_if(once_per_review).alias("n_reviews"),
-            F.count_if(once_per_review & F.col("positive")).alias("n_positive_reviews"),
-        )
+    counted = listed.groupBy("term").agg(
+        F.count_if(~once_per_review).alias("n_occurrences"),
+        F.count_if(once_per_review).alias("n_reviews"),
+        F.count_if(once_per_review & F.col("positive")).alias("n_positive_reviews"),
     )
+    return _only_terms(counted, stop_list)
 
 
-def review_keywords(reviews: DataFrame, stop_words: Sequence[str], n: int = 5) -> DataFrame:
+def review_keywords(reviews: DataFrame, stop_list: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` terms of each review's latest text with the highest TF-IDF; ties go to the least."""
     texts = snapshot(latest_texts(reviews))
     # With the texts partitioned by review, counting and ranking a review's terms need no shuffle.
     by_review = texts.rows.repartition(shuffle_partitions(reviews.sparkSession), "review_id")
     words = text.split_words(F.col("review_str"))
     rarities = (
-        _terms(spread(texts.rows), F.array_distinct(words), stop_words)
+        spread(texts.rows)
+        .select(F.explode(F.array_distinct(words)).alias("term"))
         .groupBy("term")
         .agg(F.ln(F.lit(texts.n_rows + 1.0) / (F.count("*") + 1)).alias("rarity"))
     )
-    uses = _terms(by_review, words, stop_words, "review_id").groupBy("review_id", "term").count()
-    weighted = join_lookup(uses, rarities, ["term"])
+    uses = by_review.select("review_id", F.explode(words).alias("term")).groupBy("review_id", "term").count()
+    weighted = join_lookup(uses, _only_terms(rarities, stop_list), ["term"])
     scored = weighted.select("review_id", "term", (F.col("count") * F.col("rarity")).alias("score"))
     return first_per_group(scored, ["review_id"], [F.desc("score"), "term"], n, "place").drop("place")
 
 
-def approx_frequent_terms(
-    reviews: DataFrame, stop_words: Sequence[str], min_share: float = 0.001
-) -> DataFrame:
+def approx_frequent_terms(reviews: DataFrame, stop_list: DataFrame, min_share: float = 0.001) -> DataFrame:
     """All terms with at least ``min_share`` of the uses, and none with less than half of that.
 
     The counts come from a fixed-size sketch, so the long tail of rare terms is never shuffled.
     """
     error = min_share / 4
-    terms = _terms(spread(reviews.select("review_str")), text.split_words(F.col("review_str")), stop_words)
+    words = F.explode(text.split_words(F.col("review_str"))).alias("term")
+    terms = _only_terms(spread(reviews.select("review_str")).select(words), stop_list)
     counted = frequent_values(terms, F.col("term"), round(2 / min_share), error)
     frequent = counted.where(F.col("approx_count") >= F.col("n_rows") * (min_share - error))
     return frequent.toDF("term", "approx_uses", "total_uses")
@@ -132,6 +129,6 @@ def keyword_rule_audit(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.agg(F.array(*map(outcomes, rules)).alias("rules")).select(F.inline("rules"))
 
 
-def _terms(reviews: DataFrame, words: Column, stop_words: Sequence[str], *keep: str) -> DataFrame:
-    listed = reviews.select(*keep, F.explode(words).alias("term"))
-    return listed.where(text.is_term("term", stop_words))
+def _only_terms(rows: DataFrame, stop_list: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is neither empty nor in the stop list, which may be of any size."""
+    return join_lookup(rows.where("term != ''"), stop_list, ["term"], "anti")

@@ -16,16 +16,19 @@ _SKETCH_SIZE_BITS = 15
 
 def invoice_totals(purchases: DataFrame) -> DataFrame:
     """One row per invoice number. Where its lines disagree, the smallest value stands."""
-    return (
-        purchases.where(F.col("invoice_number").isNotNull())
-        .groupBy("invoice_number")
-        .agg(
-            *(F.min(name).alias(name) for name in ("invoice_date", "customer_id", "country")),
-            F.count("*").alias("n_lines"),
-            F.count_distinct("stock_code").alias("n_products"),
-            total("quantity").alias("total_quantity"),
-            total_amount(line_amount()).alias("amount"),
-        )
+    lines = purchases.where(F.col("invoice_number").isNotNull())
+    # The least of some texts needs a sort, so it is taken over each invoice's few distinct ones.
+    parties = lines.select("invoice_number", "customer_id", "country").distinct()
+    labels = parties.groupBy("invoice_number").agg(*(F.min(name).alias(name) for name in parties.columns[1:]))
+    figures = lines.groupBy("invoice_number").agg(
+        F.min("invoice_date").alias("invoice_date"),
+        F.count("*").alias("n_lines"),
+        F.count_distinct("stock_code").alias("n_products"),
+        total("quantity").alias("total_quantity"),
+        total_amount(line_amount()).alias("amount"),
+    )
+    return figures.join(labels, "invoice_number").select(
+        *figures.columns[:2], *labels.columns[1:], *figures.columns[2:]
     )
 
 

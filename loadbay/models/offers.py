@@ -15,11 +15,6 @@ from loadbay.operators.rows import filter_non_empty
 from loadbay.operators.snapshots import materialize
 from loadbay.runtime import Location, shuffle_partitions
 
-# A rule needs this many invoices behind it, and must hold on this share of its product's.
-# The share also bounds a product's rules, to the mean size of its invoices divided by the share.
-MIN_SUPPORT = 3
-MIN_CONFIDENCE = 0.05
-
 _CONFIDENCE_PRIOR = 5
 _POPULARITY_DAMPING = 0.25
 _VOTE_UNITS = 1_000_000
@@ -27,13 +22,20 @@ _RANKS_PER_BLOCK = 10_000
 
 
 def recommend_products(
-    purchases: DataFrame, n_offers: int = 10, report_dir: Location | None = None
+    purchases: DataFrame,
+    n_offers: int = 10,
+    report_dir: Location | None = None,
+    min_support: int = 3,
+    min_confidence: float = 0.05,
 ) -> Evaluated:
     """Offer each customer with history ``n_offers`` products that they have not bought.
 
     Every product that a customer owns votes for its rules' products, and the best sellers fill
     any places that are left. The last 90 days are held out: an evaluated customer bought something
     new in them, and is a hit if that was offered. The best sellers alone are measured likewise.
+
+    A rule needs ``min_support`` invoices behind it, and must hold on ``min_confidence`` of its product's.
+    The share also bounds a product's rules, to the mean size of its invoices divided by the share.
     """
     sales = with_age(filter_non_empty(dated_sales(purchases), "stock_code"))
     in_history = F.col("age") >= HELD_OUT_DAYS
@@ -46,7 +48,7 @@ def recommend_products(
     )
     owned = bought.where("owned")
 
-    rules = learn_rules(sales.where(in_history))
+    rules = learn_rules(sales.where(in_history), min_support, min_confidence)
     votes = join_lookup(owned, rules, ["stock_code"]).select("customer_id", F.inline("rules"))
     best_sellers = materialize(_best_seller_candidates(owned, n_offers))
     offers = materialize(_best_offers(n_offers, bought, best_sellers, votes))
@@ -59,13 +61,13 @@ def recommend_products(
     )
 
 
-def learn_rules(sales: DataFrame) -> DataFrame:
+def learn_rules(sales: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
     """Per ``stock_code``, its ``rules``: the products bought along with it, each with a ``vote``.
 
     A vote is the rule's confidence, damped for products that go with everything. Votes are whole
     numbers, so their sums do not depend on the order of the rows.
     """
-    pairs = pairs_with_supports(basket_lines(sales), MIN_SUPPORT)
+    pairs = pairs_with_supports(basket_lines(sales), min_support)
 
     def rule(given: str, offered: str) -> Column:
         confidence = F.col("n_baskets") / (F.col(f"n_{given}") + _CONFIDENCE_PRIOR)
@@ -79,7 +81,7 @@ def learn_rules(sales: DataFrame) -> DataFrame:
 
     return (
         pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
         .groupBy("given")
         .agg(F.collect_list(F.struct("stock_code", "vote")).alias("rules"))
         .withColumnRenamed("given", "stock_code")

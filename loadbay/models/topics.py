@@ -1,54 +1,61 @@
-"""The themes of the reviews, found by latent Dirichlet allocation."""
+"""The themes of the reviews, found by latent Dirichlet allocation over hashed words."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.analytics.reviews import latest_texts
-from loadbay.functions.text import remove_stop_words
+from loadbay.functions.text import is_term, remove_stop_words, split_words
+from loadbay.operators.joins import join_lookup
+from loadbay.operators.ordering import first_per_group
 from loadbay.operators.rows import derive_once, spread
 from loadbay.operators.snapshots import materialize, snapshot
 
 N_TOPIC_WORDS = 8
 
-_VOCABULARY_SIZE = 1 << 16
-_MIN_REVIEWS_PER_WORD = 5
-_MAX_SHARE_PER_WORD = 0.08
+# A word that is in every review still counts this much, and one that is in few at most about 1.
+_LEAST_WEIGHT = 0.01
+_FULL_WEIGHT_IDF = 4.0
 _N_BATCHES = 20
 _SHARE_PER_BATCH = 0.25
 _SEED = 11
 
 
-def review_topics(reviews: DataFrame, stop_words: Sequence[str], n_topics: int = 8) -> DataFrame:
+def review_topics(
+    reviews: DataFrame, stop_words: Sequence[str], n_topics: int = 8, n_features: int = 2**16
+) -> DataFrame:
     """Each review id's ``topic_mix``, which sums to 1, with its main ``topic`` and ``topic_words``.
 
-    The latest text of each id is used. Words that a large share of the reviews use, such as
-    "film", tell no themes apart and are left out. A review without any other word gets nulls.
+    The latest text of each id is used, and every token of it that is no stop word. Words are hashed into
+    ``n_features``, so the model has a fixed size and no word is left out. Common words, such as "film",
+    tell no themes apart and weigh less. Only a review without any such token gets nulls.
     """
-    words = F.regexp_extract_all(F.lower("review_str"), F.lit(r"\p{L}[\p{L}']*+"), 0)
-    texts = snapshot(
-        spread(materialize(latest_texts(reviews)))
-        .select("review_id", words.alias("words"))
-        .select("review_id", remove_stop_words("words", stop_words).alias("words"))
+    tokens = spread(materialize(latest_texts(reviews))).withColumn("tokens", split_words(F.col("review_str")))
+    # Punctuation around a word is dropped, but a token of nothing else is a word of its own.
+    bare = r"\A[^\p{L}\p{N}]*+(.*[\p{L}\p{N}])[^\p{L}\p{N}]*+\z"
+    words = F.transform(remove_stop_words("tokens", ["", *stop_words]), lambda word: F.regexp_replace(word, bare, "$1"))
+    texts = snapshot(tokens.select("review_id", words.alias("words")), n_words=F.sum(F.size("words")))
+    without_words = texts.rows.where(F.size("words") == 0).selectExpr(
+        "review_id",
+        "CAST(NULL AS int) AS topic",
+        "CAST(NULL AS array<string>) AS topic_words",
+        "CAST(NULL AS array<double>) AS topic_mix",
     )
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=min(_MIN_REVIEWS_PER_WORD, max(texts.n_rows, 1)),
-        maxDF=max(_MIN_REVIEWS_PER_WORD, _MAX_SHARE_PER_WORD * texts.n_rows),
-    ).fit(texts.rows)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return _with_topics(texts.rows.withColumn("mix", F.lit(None).cast("array<double>")), [])
+    if not texts.figures["n_words"]:
+        return without_words
 
-    counts = vectorizer.transform(texts.rows).drop("words")
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+    counts = hashing.transform(texts.rows.where(F.size("words") > 0)).drop("words")
+    rarity = IDF(inputCol="counts", outputCol="features").fit(counts).idf.toArray() / _FULL_WEIGHT_IDF
+    weights = Vectors.dense(rarity.clip(0, 1) ** 2 + _LEAST_WEIGHT)
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(counts)
     model = LDA(
         k=n_topics,
         maxIter=_N_BATCHES,
@@ -56,20 +63,22 @@ def review_topics(reviews: DataFrame, stop_words: Sequence[str], n_topics: int =
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=_SEED,
-    ).fit(counts)
-    described = sorted(model.describeTopics(N_TOPIC_WORDS).collect())
-    topic_words = [[vocabulary[index] for index in topic.termIndices] for topic in described]
-    mix = vector_to_array("topicDistribution")
-    return _with_topics(derive_once(model.transform(counts), {"mix": mix}), topic_words)
+    ).fit(weighted)
 
+    mixed = derive_once(model.transform(weighted), {"topic_mix": vector_to_array("topicDistribution")})
+    mixed = mixed.withColumn("topic", F.array_position("topic_mix", F.array_max("topic_mix")).cast("int") - 1)
+    named = join_lookup(mixed, _topic_words(model, hashing, texts.rows, stop_words), ["topic"], "left")
+    return named.select(*without_words.columns).union(without_words)
 
-def _with_topics(mixed: DataFrame, topic_words: list[list[str]]) -> DataFrame:
-    mix = F.when(F.array_max("mix") > 0, F.col("mix"))
-    topic = F.array_position(mix, F.array_max(mix)).cast("int") - 1
-    labels = F.lit([" ".join(words) for words in topic_words]).cast("array<string>")
-    return mixed.select(
-        "review_id",
-        topic.alias("topic"),
-        F.split(F.get(labels, topic), " ").alias("topic_words"),
-        mix.alias("topic_mix"),
+
+def _topic_words(model: LDAModel, hashing: HashingTF, texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Each topic's heaviest features, named by the most used word that is hashed to each."""
+    uses = texts.select(F.explode("words").alias("word")).where(is_term("word", stop_words)).groupBy("word").count()
+    hashed = hashing.transform(uses.withColumn("words", F.array("word")))
+    spellings = (
+        hashed.groupBy(F.unwrap_udt("counts")["indices"][0].alias("feature"))
+        .agg(F.max(F.struct("count", "word"))["word"].alias("word"))
     )
+    heaviest = model.describeTopics(2 * N_TOPIC_WORDS).select("topic", F.posexplode("termIndices").alias("place", "feature"))
+    named = first_per_group(spellings.join(F.broadcast(heaviest), "feature"), ["topic"], ["place"], N_TOPIC_WORDS, "rank")
+    return named.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words"))

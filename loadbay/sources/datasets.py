@@ -40,8 +40,6 @@ DATASETS = {
     ),
 }
 
-MAX_STOP_WORDS = 10_000
-
 
 def dataset_path(data_dir: Location, name: str) -> str:
     """Where the dataset lies: one Parquet file or a folder of them."""
@@ -58,13 +56,20 @@ def read_parquet(spark: SparkSession, source: Location, dataset: str) -> DataFra
     return spark.read.schema(DATASETS[dataset].schema).parquet(str(source))
 
 
-def read_stop_words(spark: SparkSession, data_dir: Location) -> list[str]:
-    """The stop list in lower case. It becomes part of query plans, so its size is checked."""
-    words = read_dataset(spark, data_dir, "stop_word").select(F.lower("word"))
-    found = words.take(MAX_STOP_WORDS + 1)
-    if len(found) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list may have at most {MAX_STOP_WORDS} words")
-    return sorted({word for (word,) in found if word is not None})
+def read_stop_list(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The distinct stop words in lower case, as the column ``term``, for joins."""
+    return read_dataset(spark, data_dir, "stop_word").select(F.lower("word").alias("term")).dropna().distinct()
+
+
+def read_stop_words(spark: SparkSession, data_dir: Location, max_words: int = 100_000) -> list[str]:
+    """The stop list, for jobs that filter a review's tokens in place and so hold it in their plan.
+
+    A list of more than ``max_words`` is an error, and is never cut.
+    """
+    found = read_stop_list(spark, data_dir).take(max_words + 1)
+    if len(found) > max_words:
+        raise ValueError(f"the stop list has more than max_words = {max_words} words")
+    return sorted(word for (word,) in found)
 
 
 def write_parquet(rows: DataFrame, destination: Location) -> None:

@@ -128,6 +128,19 @@ def test_topics_recover_planted_themes(spark):
     assert max(agreeing.values()) >= 0.95 * len(rows)
 
 
+def test_every_review_with_a_token_beyond_the_stop_words_has_a_mix(spark):
+    texts = ["the film"] * 30 + ["zyzzyva quixotry", "!!!", "1984", "The,", "  the\tTHE "]
+    found = topics.review_topics(reviews_of(spark, texts), ["the"], n_topics=2, n_features=64)
+    mixes = {int(review_id): mix for review_id, _, _, mix in rows_of(found)}
+    assert mixes.pop(len(texts) - 1) is None
+    assert [sum(mix) for mix in mixes.values()] == pytest.approx([1] * (len(texts) - 1))
+
+
+def test_offers_beat_the_best_sellers_on_the_sample_data(spark, data_root):
+    metrics = offers.recommend_products(read_dataset(spark, data_root / "sf0.1", "user_purchase")).metrics
+    assert metrics["hit_rate"] > 1.3 * metrics["best_seller_hit_rate"]
+
+
 def test_offers_beat_the_best_sellers_on_held_out_days(spark):
     rng = random.Random(7)
     sales = [("anchor", "p0_0", 0), *(("collector", f"p{a}_{b}", 100) for a in range(12) for b in range(6))]
