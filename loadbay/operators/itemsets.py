@@ -14,7 +14,7 @@ from loadbay.operators.ordering import first_per_group
 from loadbay.operators.snapshots import Snapshot, materialize, snapshot
 from loadbay.runtime import shuffle_partitions
 
-# A basket with more items than this is never collected into one row.
+# The items of a basket that has more than this are never collected into one row.
 BLOCK_ITEMS = 500
 
 _MAX_SET_ASIDE_PER_ITEM = 16
@@ -77,21 +77,11 @@ def frequent_itemsets(lines: DataFrame, min_count: int) -> DataFrame:
         pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), "n_baskets")
     )
     levels = [level]
-    paired = level.rows.select(F.explode(F.concat("prefix", "extensions.item")).alias("item"))
-    projections = (
-        join_lookup(lines, paired.distinct(), ["item"], "semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("weight"))
-        .where(F.size("tail") > 2)
-    )
+    projections = None
     while level.figures["can_grow"]:
+        narrowed = _first_projections(lines, level) if projections is None else _narrow(projections, level)
         projections = materialize(
-            join_lookup(_advance(projections), level, ["prefix"])
-            .select("prefix", F.array_intersect("tail", "extensions.item").alias("tail"), "weight")
-            .groupBy("prefix", "tail")
-            .agg(F.sum("weight").alias("weight"))
-            .where(F.size("tail") > 1)
+            narrowed.groupBy("prefix", "tail").agg(F.sum("weight").alias("weight")).where(F.size("tail") > 1)
         )
         level = _by_prefix(
             _advance(projections)
@@ -147,6 +137,37 @@ def _count_pairs(sized: DataFrame) -> DataFrame:
     )
 
 
+def _first_projections(lines: DataFrame, pairs: Snapshot) -> DataFrame:
+    """Each item of a basket as a prefix, with the later items of the basket that it frequently pairs with.
+
+    A large basket stays in lines. Each line looks up its item's partners and keeps those that the basket
+    holds, so the work is spread by item and no task lists the basket's suffixes.
+    """
+    paired = pairs.rows.select(F.explode(F.concat("prefix", "extensions.item")).alias("item"))
+    lines = materialize(join_lookup(lines, paired.distinct(), ["item"], "semi"))
+    large = snapshot(lines.groupBy("basket").count().where(F.col("count") > BLOCK_ITEMS))
+    tail, weight = F.sort_array(F.collect_list("item")).alias("tail"), F.lit(1).alias("weight")
+    whole = join_lookup(lines, large, ["basket"], "anti").groupBy("basket").agg(tail).where(F.size("tail") > 2)
+    of_small = _narrow(whole.select(F.slice("tail", 1, 0).alias("prefix"), "tail", weight), pairs)
+    if not large.n_rows:
+        return of_small
+
+    members = join_lookup(lines, large, ["basket"], "semi")
+    starts = members.repartition(shuffle_partitions(lines.sparkSession), "basket", "item")
+    partners = join_lookup(starts.select("basket", F.array("item").alias("prefix")), pairs, ["prefix"])
+    held = partners.select("basket", "prefix", F.explode("extensions.item").alias("item")).join(
+        members, ["basket", "item"], "semi"
+    )
+    return of_small.union(held.groupBy("basket", "prefix").agg(tail).select("prefix", "tail", weight))
+
+
+def _narrow(projections: DataFrame, level: Snapshot) -> DataFrame:
+    """Advance by one item, keeping in each tail only what extends the new prefix frequently."""
+    return join_lookup(_advance(projections), level, ["prefix"]).select(
+        "prefix", F.array_intersect("tail", "extensions.item").alias("tail"), "weight"
+    )
+
+
 def _advance(projections: DataFrame) -> DataFrame:
     """Move each item of the tail in turn into the prefix, leaving the items after it."""
     moved = projections.select("*", F.posexplode("tail").alias("position", "item"))

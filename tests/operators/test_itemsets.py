@@ -48,3 +48,18 @@ def test_sets_of_any_size(spark, monkeypatch, baskets, block_items):
     expected = count_sets(baskets, range(2, 13), 6)
     assert max(map(len, expected)) >= 5
     assert_same_rows(itemsets.frequent_itemsets(lines_of(spark, baskets), 6), expected.items())
+
+
+def test_a_basket_of_every_item_is_never_held_in_one_row(spark, monkeypatch):
+    baskets = [list(range(first, first + 4)) for first in range(0, 200, 4)] * 2 + [list(range(200))]
+    longest_tails, advance = [], itemsets._advance
+
+    def watched(projections):
+        longest_tails.append(projections.selectExpr("max(size(tail))").first()[0] or 0)
+        return advance(projections)
+
+    monkeypatch.setattr(itemsets, "BLOCK_ITEMS", 20)
+    monkeypatch.setattr(itemsets, "_advance", watched)
+    expected = {items: n + 1 for items, n in count_sets(baskets[:-1], range(2, 5), 2).items()}
+    assert_same_rows(itemsets.frequent_itemsets(lines_of(spark, baskets), 3), expected.items())
+    assert max(longest_tails) == 4
