@@ -1,7 +1,7 @@
-"""Expressions that take apart CSV held in a column, one whole file per value.
+"""Expressions that take apart CSV held in a column, as whole files or as runs of whole records.
 
-Spark's CSV reader works on files and tolerates broken quoting without saying so. These
-expressions are exact: a field is either wholly quoted or has no quote, comma or line break.
+Spark's CSV reader tolerates broken quoting without saying so, and rewrites line ends. These
+expressions are exact: a field is either wholly quoted or has no quote, separator or line break.
 Every quantifier is possessive, so matching takes linear time and no stack however long the file.
 """
 
@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _UP_TO_LINE_END = r'(?:[^"\r\n]++|"[^"]*+")++'
+_REST_OF_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+_TO_LINE_FEED = r'(?:[^"\n]++|"[^"]*+")*+\n'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -22,9 +22,9 @@ def strip_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def is_well_formed(text: Column) -> Column:
+def is_well_formed(text: Column, sep: str = ",") -> Column:
     """False if the text has a stray quote, an unclosed one, or a lone CR outside quotes."""
-    return text.rlike(rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z")
+    return text.rlike(rf"\A{_field(sep)}(?:(?:{_escaped(sep)}|\r?\n){_field(sep)})*+\z")
 
 
 def split_records(text: Column) -> Column:
@@ -39,13 +39,37 @@ def first_record(text: Column) -> Column:
 
 def split_records_tolerantly(text: Column) -> Column:
     """Like ``split_records`` for any text. Damage is confined to the line on which it starts."""
-    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n])(?:{_RECORD}(?![^\r\n])|[^\r\n]++)"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n])(?:{_record(',')}(?![^\r\n])|[^\r\n]++)"), 0)
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, still quoted. A field that is not wholly quoted ends at the next comma."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def split_records_and_damage(text: Column, sep: str = ",") -> Column:
+    """The well-formed records of any text, and each line that starts none as it is, lone CRs included.
+
+    So the text is well-formed exactly if all of these are.
+    """
+    return F.regexp_extract_all(text, F.lit(_record_or_line(sep)), 0)
+
+
+def first_record_or_damage(text: Column, sep: str = ",") -> Column:
+    """The first of ``split_records_and_damage``; empty if there is none."""
+    return F.regexp_extract(text, _record_or_line(sep), 0)
+
+
+def rest_of_open_record(text: Column) -> Column:
+    """For text that starts inside quotes, all up to the line feed that ends the record; else empty."""
+    return F.regexp_extract(text, rf'\A[^"]*+"{_TO_LINE_FEED}', 0)
+
+
+def closed_records(text: Column) -> Column:
+    """For text that starts outside quotes, all up to its last line feed outside quotes."""
+    return F.regexp_extract(text, rf"\A(?:{_TO_LINE_FEED})*+", 0)
+
+
+def split_fields(record: Column, sep: str = ",") -> Column:
+    """A record's fields, still quoted. A field that is not wholly quoted ends at the next separator."""
+    mark = _escaped(sep)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(rf"({_QUOTED}|[^{mark}]*+){mark}"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, mark))
 
 
 def unquote(field: Column) -> Column:
@@ -56,9 +80,33 @@ def unquote(field: Column) -> Column:
 
 def unquote_tolerantly(field: Column) -> Column:
     """The text of any field. Quotes that do not enclose it are ordinary characters."""
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), unquote(field)).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), unquote(field)).otherwise(field)
 
 
 def field_value(field: Column) -> Column:
     """As a database reads a field: unquoted and empty is null, quoted and empty is empty text."""
-    return F.when(field != "", unquote(field))
+    return F.when(field != "", unquote_tolerantly(field))
+
+
+def quote_if_needed(value: Column, sep: str = ",") -> Column:
+    """A field for the text: in quotes if it is empty or holds a quote, a separator or a line break."""
+    enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(rf'\A\z|["{_escaped(sep)}\r\n{_BYTE_ORDER_MARK}]'), enclosed).otherwise(value)
+
+
+def _escaped(sep: str) -> str:
+    if len(sep) != 1 or sep in '"\r\n' or sep.isalnum():
+        raise ValueError(f"a separator is one character, and no letter, digit, quote or line end: {sep!r}")
+    return sep if sep in ",;" else f"\\{sep}"
+
+
+def _field(sep: str) -> str:
+    return rf'(?:{_QUOTED}|[^"{_escaped(sep)}\r\n]*+)'
+
+
+def _record(sep: str) -> str:
+    return rf"{_field(sep)}(?:{_escaped(sep)}{_field(sep)})*+"
+
+
+def _record_or_line(sep: str) -> str:
+    return rf"(?=[^\r\n]|\r(?!\n))(?:{_record(sep)}(?=\r?\n|\z)|{_REST_OF_LINE})"

@@ -52,6 +52,11 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(_has_form(text, _ISO_DATE, padded=False), text.try_cast("timestamp_ntz"))
 
 
+def parse_exported_timestamp(text: Column) -> Column:
+    """An exported date, which always has its seconds: ``2023-03-09 08:05:00``."""
+    return F.when(F.length(text) == len("yyyy-MM-dd HH:mm:ss"), parse_iso_timestamp(text))
+
+
 def format_timestamp(moment: Column) -> Column:
     """``yyyy-MM-dd HH:mm``. ``date_format`` would move a time that daylight saving skips."""
     return F.substring(moment.cast("string"), 1, 16)

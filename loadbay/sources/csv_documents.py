@@ -19,19 +19,37 @@ from loadbay.sources.deliveries import read_deliveries
 # The records of a larger file are shared out among tasks, in runs of this many.
 LARGE_FILE_BYTES = 1 << 20
 _RECORDS_PER_RUN = 1000
+_RECORDS_PER_PART = 20_000
 
 
 def read_documents(spark: SparkSession, source: Location, dataset: str) -> DataFrame:
     """The files of a folder as rows: ``file_id``, ``dataset``, ``object_name``, ``file_text``."""
     reader = spark.read.options(recursiveFileLookup=True)
     return read_deliveries(spark, lambda: reader.text(str(source), wholetext=True)).select(
-        F.xxhash64("file_path").alias("file_id"),
+        "file_id",
         F.lit(dataset).alias("dataset"),
         F.col("file_path").alias("object_name"),
         F.col("value").alias("file_text"),
     )
 
 
+def write_documents(records: DataFrame, destination: Location) -> None:
+    """Replace the destination with CSV files that each have their own header, in a folder per ``file_id``.
+
+    ``records`` have ``file_id``, ``header``, ``record_no`` and the ``values`` of a record, which are null
+    for a row that only stands for its file. A large file is written as several parts, each with the header.
+    """
+
+    def line(texts: str) -> Column:
+        return F.array_join(F.transform(texts, lambda text: csv_text.quote_if_needed(text)), ",")
+
+    run = F.expr(f"coalesce(record_no, 0) div {_RECORDS_PER_PART}")
+    lines = F.sort_array(F.collect_list(F.struct("record_no", line("values").alias("line"))))["line"]
+    parts = records.groupBy("file_id", "header", run).agg(F.concat_ws("\n", line("header"), lines).alias("text"))
+    writer = parts.select("file_id", "text").write.partitionBy("file_id").option("maxRecordsPerFile", 1)
+    writer.mode("overwrite").text(str(destination))
+
+
 def with_headers(files: DataFrame) -> DataFrame:
     """Add ``broken``, and ``header``: the column names, or null for an empty or broken file."""
     text = F.col("file_text")

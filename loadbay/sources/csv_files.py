@@ -1,129 +1,112 @@
 """CSV files with a header, in the dialect of databases and spreadsheets: quotes are doubled.
 
-By default a quoted field may hold line breaks. Spark cannot split such a file, so large inputs
-should come as many part files. Pass ``multi_line=False`` for huge files without quoted breaks.
+Reading is exact. Text keeps its line ends, records may end in LF or CRLF, and a record with a stray or
+unclosed quote is marked as broken instead of swallowing its neighbours. One large file is read by many
+tasks, quoted line breaks or not; ``csv_parts`` shows how.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
-from loadbay.functions.missing import MISSING_MARKERS
+from loadbay.functions import csv_text
 from loadbay.functions.sql_text import named
 from loadbay.functions.values import INFERRED_TYPES, narrowest_type
 from loadbay.operators.conform import fault
-from loadbay.operators.rows import markers_to_nulls
+from loadbay.operators.rows import derive_once
+from loadbay.operators.snapshots import observed, save_report
 from loadbay.runtime import Location
-from loadbay.sources.deliveries import read_deliveries
+from loadbay.sources.csv_parts import Source, read_parts
 
-_DIALECT = {
+log = logging.getLogger(__name__)
+
+WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
 
-WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# Parts of bounded size let the next job read a folder in parallel, line breaks or not.
+# Parts of bounded size suit the tools that cannot split a file.
 PART_ROWS = 1_000_000
 
-# Spark reads a quoted empty field as null too, unless null is spelled in a way that no data uses.
-_UNUSED_NULL_TEXT = "\uffff\ufffenull\ufffe\uffff"
+
+def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep: str = ",") -> DataFrame:
+    """The columns of ``schema``, or else those of the first file as text, picked by each file's own header.
+
+    Empty fields are null, short records are filled with nulls and surplus fields are ignored. A broken
+    record, or a file that lacks a column, is an error.
+    """
+    types = {column.name: column.dataType for column in StructType.fromDDL(schema)} if schema else {}
+    parts = read_parts(spark, source, sep)
+    names = list(types) or _first_header(parts, sep)
+    error = F.raise_error(F.concat("file_path", F.lit(" has a broken record: "), F.substring("fault.value", 1, 200)))
+    whole = _by_name(parts, names, {}, sep).where(F.when(F.col("fault").isNull(), True).otherwise(error))
+    return whole.select(*(named(name).cast(types.get(name, "string")) for name in names))
 
 
-def read_csv(
+def read_csv_by_name(
     spark: SparkSession,
-    source: Location,
-    schema: str | None = None,
+    source: Source,
+    names: Sequence[str],
+    aliases: Mapping[str, str] | None = None,
     sep: str = ",",
-    multi_line: bool = True,
 ) -> DataFrame:
-    """Read columns by header name, as text unless a ``schema`` is given. Empty fields are null.
+    """``read_csv`` of the text columns ``names``, whose alias serves in a file that lacks the name.
 
-    Short records are filled with nulls and surplus fields ignored. A file whose header differs
-    from the others' is an error, since its columns would otherwise be mixed up unnoticed.
+    A broken record is read as far as its line goes, and has a ``fault``. ``write_leniently`` reports those.
     """
-    reader = spark.read.options(**_DIALECT, sep=sep, multiLine=multi_line, enforceSchema=False)
-    return (reader.schema(schema) if schema else reader).csv(str(source))
+    return _by_name(read_parts(spark, source, sep), names, aliases or {}, sep)
 
 
-def read_csv_with_markers(
-    spark: SparkSession, source: Location, markers: Sequence[str] = MISSING_MARKERS, **options
-) -> DataFrame:
-    """``read_csv``, with the missing-value markers turned into nulls."""
-    records = read_csv(spark, source, **options)
-    return markers_to_nulls(records, records.columns, markers)
+def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[str], sep: str = ",") -> DataFrame:
+    """Skip each file's header and bind the fields to ``names`` in order, as exact text.
+
+    An unquoted empty field is null and a quoted one is empty text. Each record comes with its ``file_id``
+    and ``file_path``, and with a ``fault`` if it is broken or has another number of fields; its text is
+    then in ``fault.value``.
+    """
+    miscounted = F.when(F.size("_fields") != len(names), fault("field_count", "_record"))
+    values = (csv_text.field_value(F.get("_fields", at)).alias(name) for at, name in enumerate(names))
+    return _records(read_parts(spark, source, sep), sep).select(
+        "file_id", "file_path", *values, F.coalesce("_damage", miscounted).alias("fault")
+    )
 
 
-def read_csv_inferred(
-    spark: SparkSession,
-    source: Location,
-    names: Sequence[str] | None = None,
-    types: Sequence[str] = INFERRED_TYPES,
-    padded: bool = True,
-    **options,
+def infer_types(
+    records: DataFrame, names: Sequence[str], types: Sequence[str] = INFERRED_TYPES, padded: bool = True
 ) -> DataFrame:
-    """``read_csv``, then give each column the first of ``types`` that holds all its values.
+    """Give each of the named text columns the first of ``types`` that holds all its values.
 
-    With ``names``, the other columns stay text. Inference costs one more scan. Unlike
-    ``inferSchema`` it never turns text into dates or booleans, and leaving ``double`` out of
-    ``types`` keeps long ids from losing digits.
+    Inference costs one more scan. Unlike ``inferSchema`` it never turns text into dates or booleans, and
+    leaving ``double`` out of ``types`` keeps long ids from losing digits.
     """
-    records = read_csv(spark, source, **options)
-    inferred = [name for name in records.columns if names is None or name in names]
-    widest = records.agg(*(F.max(narrowest_type(named(name), padded)) for name in inferred)).first()
+    widest = records.agg(*(F.max(narrowest_type(named(name), padded)) for name in names)).first()
 
     def choose(index: int | None) -> str:
         candidates = () if index is None else INFERRED_TYPES[index:]
         return next((name for name in candidates if name in types), "string")
 
-    return records.withColumns(
-        {name: named(name).cast(choose(index)) for name, index in zip(inferred, widest)}
-    )
+    return records.withColumns({name: named(name).cast(choose(index)) for name, index in zip(names, widest)})
 
 
-def read_csv_by_position(
-    spark: SparkSession, source: Location, names: Sequence[str], **options
-) -> DataFrame:
-    """Skip each file's header and bind the fields to ``names`` in order, as exact text.
-
-    An unquoted empty field is null and a quoted one is empty text. Each record comes with its
-    ``file_id`` and ``file_path``, and with a ``fault`` if it has another number of fields; its
-    text is then in ``fault.value``. ``options`` are ``sep`` and ``multi_line``.
-    """
-    return by_position(spark, spark.read, source, names, **options)
-
-
-def by_position(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    source: Location,
-    names: Sequence[str],
-    sep: str = ",",
-    multi_line: bool = True,
-) -> DataFrame:
-    """``read_csv_by_position`` through a given batch or stream reader."""
-    reader = reader.schema(", ".join(f"{name} string" for name in (*names, "_malformed"))).options(
-        **_DIALECT,
-        sep=sep,
-        multiLine=multi_line,
-        nullValue=_UNUSED_NULL_TEXT,
-        columnNameOfCorruptRecord="_malformed",
-        # With pruning, a wrong field count goes unnoticed by a query that needs few columns.
-        columnPruning=False,
-        recursiveFileLookup=True,
-    )
-    records = read_deliveries(spark, lambda: reader.csv(str(source)))
-    # Spark rejects a query that reads no column but the malformed text, so this names another.
-    text = f"coalesce(_malformed, {names[0]})"
-    found = F.when(F.col("_malformed").isNotNull(), fault("field_count", text))
-    return records.withColumn("fault", found).drop("_malformed")
+def write_leniently(
+    records: DataFrame, write: Callable[[DataFrame], object], job: str, report_dir: Location | None = None
+) -> int:
+    """Pass all records of ``read_csv_by_name`` to ``write``, report the broken ones, and return the count."""
+    seen = observed(records, write, n_broken=F.count("fault"))
+    if seen["n_broken"]:
+        broken = records.where("fault IS NOT NULL").select("file_id", "file_path", "fault.reason", "fault.value")
+        report = save_report(broken, f"{job}_broken_records", report_dir)
+        log.warning("%s read %d broken records line by line, see %s", job, report.n_rows, report.path)
+    return seen["n_rows"]
 
 
 def write_csv(
@@ -152,3 +135,40 @@ def write_csv(
         "maxRecordsPerFile": 0 if single_file else part_rows,
     }
     writer.mode("overwrite").options(**options, sep=sep).csv(str(destination))
+
+
+def _header_names(sep: str) -> Column:
+    return F.transform(csv_text.split_fields(F.col("header"), sep), csv_text.unquote_tolerantly)
+
+
+def _first_header(parts: DataFrame, sep: str) -> list[str]:
+    names = parts.where("header != ''").agg(F.min_by(_header_names(sep), "file_path")).first()[0]
+    return list(dict.fromkeys(names or []))
+
+
+def _by_name(parts: DataFrame, names: Sequence[str], aliases: Mapping[str, str], sep: str) -> DataFrame:
+    def position(name: str) -> Column:
+        places = (F.nullif(F.array_position("_names", text), F.lit(0)) for text in (name, aliases.get(name, name)))
+        missing = F.raise_error(F.concat("file_path", F.lit(f" has no column {name}")))
+        return F.coalesce(*places, missing).cast("int") - 1
+
+    headed = derive_once(parts.where("header != ''"), {"_names": _header_names(sep)})
+    placed = derive_once(headed, {f"_at_{at}": position(name) for at, name in enumerate(names)})
+    fields = (csv_text.unquote_tolerantly(F.get("_fields", f"_at_{at}")) for at in range(len(names)))
+    values = (F.nullif(field, F.lit("")).alias(name) for field, name in zip(fields, names))
+    return _records(placed, sep).select("file_id", "file_path", *values, F.col("_damage").alias("fault"))
+
+
+def _records(parts: DataFrame, sep: str) -> DataFrame:
+    """Each ``_record`` with its ``_fields`` and ``_damage``. A header is left out unless it is broken."""
+    record = F.col("_record")
+    first = csv_text.first_record_or_damage(F.col("text"), sep)
+    is_header = F.col("starts_file") & csv_text.is_well_formed(first, sep)
+    listed = derive_once(parts, {"_skipped": is_header.cast("int")}).select(
+        "*", F.posexplode(csv_text.split_records_and_damage(F.col("text"), sep)).alias("_place", "_record")
+    )
+    is_broken = (record.contains('"') | record.contains("\r")) & ~csv_text.is_well_formed(record, sep)
+    return derive_once(
+        listed.where("_place >= _skipped").drop("text", "header"),
+        {"_fields": csv_text.split_fields(record, sep), "_damage": F.when(is_broken, fault("broken", "_record"))},
+    )

@@ -7,6 +7,7 @@ import pytest
 
 from loadbay.definitions import CHARTS, Definition
 from loadbay.operators.conform import typed_rows
+from loadbay.operators.rows import markers_to_nulls
 from loadbay.sources import csv_files
 from loadbay.sources.datasets import read_dataset
 from loadbay.sources.tab_files import check_lines, read_lines, write_lines
@@ -41,26 +42,28 @@ def test_parts_are_bounded(spark, tmp_path):
 def test_lenient_read_fills_and_ignores_fields(spark, tmp_path):
     write_files(tmp_path, {"a.csv": 'a,b\n007\n"",NA,surplus\n'})
     assert_same_rows(csv_files.read_csv(spark, tmp_path), [("007", None), (None, "NA")])
-    assert_same_rows(csv_files.read_csv_with_markers(spark, tmp_path), [("007", None), (None, None)])
+    with_markers = markers_to_nulls(csv_files.read_csv(spark, tmp_path), ["a", "b"])
+    assert_same_rows(with_markers, [("007", None), (None, None)])
 
 
 def test_files_with_other_headers_are_not_mixed_up(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "a,b\n1,2\n", "b.csv": "b,a\n2,1\n"})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    assert_same_rows(csv_files.read_csv(spark, tmp_path), [("1", "2")] * 2)
+    write_files(tmp_path, {"c.csv": "a,c\n1,2\n"})
+    with pytest.raises(Exception, match="c.csv has no column b"):
         csv_files.read_csv(spark, tmp_path).collect()
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "i,l,d,s,e\n 007 ,1,1,1,\n,3000000000,.5e-3,NaN,\n"})
-    inferred = csv_files.read_csv_inferred(spark, tmp_path)
+    inferred = csv_files.infer_types(csv_files.read_csv(spark, tmp_path), "ildse")
     assert [kind for _, kind in inferred.dtypes] == ["int", "bigint", "double", "string", "string"]
     assert_same_rows(inferred, [(7, 1, 1.0, "1", None), (None, 3_000_000_000, 0.0005, "NaN", None)])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_wrong_field_count_shows_whichever_columns_are_used(spark, tmp_path, multi_line):
+def test_a_wrong_field_count_shows_whichever_columns_are_used(spark, tmp_path):
     write_files(tmp_path, {1: "x,y\n1,2\n", 2: "x,y\n1\n1,2\n", 3: "x,y\n1,2,3\n"})
-    records = csv_files.read_csv_by_position(spark, tmp_path, ["a", "b"], multi_line=multi_line)
+    records = csv_files.read_csv_by_position(spark, tmp_path, ["a", "b"])
     expected = [(1, None), (2, "field_count"), (2, None), (3, "field_count")]
     assert_same_rows(records.select("file_id", "fault.reason"), expected)
 
