@@ -1,12 +1,13 @@
 """Typed Parquet tables in the session's catalog.
 
 Spark's own overwrite empties a table before it writes, so a failure would lose the old rows.
-``replace_rows`` fills a standby table instead and then exchanges the two tables' locations.
-A table is assumed to have one writer at a time.
+``replace_rows`` fills a new folder instead and then points the table at it. ``replace_matching`` and
+``append_once`` exchange single files, as ``changes`` describes. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from loadbay.definitions import Definition, Field
 from loadbay.functions.sql_text import quote_table, quote_text
+from loadbay.operators.conform import enforce
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.snapshots import observed, snapshot
-from loadbay.runtime import Location, fresh_folder, session_settings, unique_name
+from loadbay.operators.snapshots import Snapshot, observed, snapshot
+from loadbay.runtime import Location, fresh_folder, session_settings, subfolder, unique_name
+from loadbay.sources.changes import TableFolder
 from loadbay.sources.deliveries import listing_settings
 
 log = logging.getLogger(__name__)
@@ -45,6 +48,8 @@ def create_table(
     spark: SparkSession, table: str, definition: Definition, partition_by: Field | None = None
 ) -> None:
     """Create a table and its schema if they are absent. An existing table is left as it is."""
+    if table_exists(spark, table):
+        return
     if "." in table:
         create_schema(spark, table.rpartition(".")[0])
     partitioning = f" PARTITIONED BY ({partition_by.ddl})" if partition_by else ""
@@ -53,16 +58,34 @@ def create_table(
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    """False also if the table's schema is absent."""
-    return spark.catalog.tableExists(quote_table(table))
+    """False also if the table's schema is absent. A table that a stopped rebuild set aside is put back."""
+    if spark.catalog.tableExists(quote_table(table)):
+        return True
+    if spark.catalog.tableExists(quote_table(_retired(table))):
+        _rename(spark, _retired(table), table)
+        return True
+    return False
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's current rows, even if another session has just changed them."""
+    """The table's current rows, even if another session has just changed them or was stopped doing so."""
+    if table_exists(spark, table):
+        _folder(spark, table)
     spark.catalog.refreshTable(quote_table(table))
     return spark.table(quote_table(table))
 
 
+def add_missing_column(spark: SparkSession, table: str, field: Field) -> None:
+    """Add a column unless the table has it. The stored rows read it as null and are not rewritten."""
+    if field.name not in definition_of(spark, table).names:
+        spark.sql(f"ALTER TABLE {quote_table(table)} ADD COLUMNS ({field.ddl})")
+
+
+def is_split_by_load(spark: SparkSession, table: str) -> bool:
+    """Whether the table is partitioned by ``LOAD_ID``."""
+    return _details(spark, table).get("partition_columns") == [LOAD_ID.name]
+
+
 def definition_of(spark: SparkSession, table: str) -> Definition:
     """The types, lengths and defaults that the table was declared with."""
     fields = []
@@ -80,8 +103,8 @@ def clear_table(spark: SparkSession, table: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table, if it exists, together with its standby."""
-    for name in (table, _standby(table)):
+    """Drop a table if it exists, together with what a stopped rebuild has left of it."""
+    for name in (_retired(table), table):
         spark.sql(f"DROP TABLE IF EXISTS {quote_table(name)}")
 
 
@@ -93,6 +116,18 @@ def append_rows(rows: DataFrame, table: str) -> int:
     return _insert(rows, f"INTO {quote_table(table)}")
 
 
+def append_once(rows: DataFrame, table: str, load_id: str) -> int:
+    """Add rows by column name to an unpartitioned table, unless that load has been added before.
+
+    Returns the load's number of rows either way. A stop leaves all of them or none. The receipts lie
+    beside the table's folder, so they outlast a replacement of its rows.
+    """
+    folder = _replaceable_folder(rows.sparkSession, table)
+    receipt = _receipt(folder, table, load_id)
+    earlier = folder.read_record(receipt)
+    return earlier["n_rows"] if earlier else _exchange_files(rows, table, folder, [], receipt)
+
+
 def replace_load(rows: DataFrame, table: str, load_id: str) -> int:
     """Write one load into a table partitioned by ``LOAD_ID``. A rerun replaces its earlier rows."""
     partition = f"PARTITION ({LOAD_ID.name} = {quote_text(load_id)})"
@@ -124,33 +159,63 @@ def replace_rows(
 ) -> int:
     """Replace all rows of a table, and return the number of new ones.
 
-    Readers see the old rows until one catalog update shows them the new, so a stop at any point
-    leaves one or the other. No data is moved, and ``rows`` may be computed from the table itself.
-    The old rows stay in the standby until the next replacement.
+    The rows go to a new table with a folder of its own, so ``rows`` may be computed from the old one.
+    One catalog update then points the table at that folder, and a stop at any point leaves either the old
+    rows or the new. The two tables have then changed places, and the one with the old rows is dropped.
 
     The table keeps its definition unless another is given. With ``keep_if_empty``, a table is
     never replaced by nothing.
     """
     spark = rows.sparkSession
-    standby = _standby(table)
-    live_location = _replaceable_location(spark, table)
+    old_location = _replaceable_folder(spark, table).location
     current = definition_of(spark, table)
-    if definition not in (None, current):
-        return _rebuild(rows, table, definition, keep_if_empty)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_table(standby)} LIKE {quote_table(table)}")
-    if definition_of(spark, standby) != current:
-        return _rebuild(rows, table, current, keep_if_empty)
-
-    n_rows = _insert(rows, f"OVERWRITE {quote_table(standby)}")
-    if n_rows or not keep_if_empty:
-        new_location = _replaceable_location(spark, standby)
-        # The standby lets go first: if both pointed at the new rows, a rerun would overwrite them.
-        _set_location(spark, standby, unique_name(new_location))
-        _set_location(spark, table, new_location)
-        _set_location(spark, standby, live_location)
+    successor = unique_name(f"{table}__next")
+    create_table(spark, successor, definition or current)
+    try:
+        n_rows = append_rows(rows, successor)
+        if keep_if_empty and not n_rows:
+            return 0
+        if definition in (None, current):
+            new_location = _details(spark, successor)["location"]
+            # The successor lets go first: while both pointed at the new rows, dropping it would lose them.
+            _set_location(spark, successor, unique_name(new_location))
+            _set_location(spark, table, new_location)
+            _set_location(spark, successor, old_location)
+        else:
+            _take_over(spark, table, successor)
+    finally:
+        drop_table(spark, successor)
     return n_rows
 
 
+def replace_matching(
+    rows: DataFrame, table: str, keys: Sequence[str], changed: DataFrame | Snapshot | None = None
+) -> int:
+    """Put ``rows`` in the place of the table's rows with the ``changed`` keys, by default their own.
+
+    Null is a key like any other. Only the files that hold such a key are rewritten, in ranges of the keys,
+    so that later changes to neighbouring keys touch few files. A stop leaves all of the change or none.
+    Returns the number of rows written, those carried over included.
+    """
+    spark = rows.sparkSession
+    folder = _replaceable_folder(spark, table)
+    if not isinstance(changed, Snapshot):
+        changed = snapshot((rows if changed is None else changed).select(*keys).distinct())
+    if not changed.n_rows:
+        return 0
+    current = read_table(spark, table)
+    located = current.select(*keys, F.col("_metadata.file_name").alias("_file"))
+    hit = join_lookup(located, changed, keys, "semi", nulls_match=True).select("_file").distinct()
+    # The names are a part of the listing that Spark itself holds for every table that it scans.
+    touched = [name for (name,) in hit.collect()] if current.inputFiles() else []
+    rows = enforce(rows, definition_of(spark, table))
+    if touched:
+        neighbours = current.where(F.col("_metadata.file_name").isin(touched))
+        rows = rows.unionByName(join_lookup(neighbours, changed, keys, "anti", nulls_match=True))
+    # Hashing the whole row splits a hot key over several files.
+    return _exchange_files(rows.repartitionByRange(*keys, F.xxhash64(*rows.columns)), table, folder, touched)
+
+
 def save_table(rows: DataFrame, table: str) -> DataFrame:
     """Create a result table from the rows, or replace its rows, and return what it then holds."""
     spark = rows.sparkSession
@@ -165,14 +230,27 @@ def save_table(rows: DataFrame, table: str) -> DataFrame:
 def upsert_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Insert rows that are unique in ``keys``, each replacing the table's row with its keys."""
     changes = snapshot(rows)
-    if changes.n_rows:
-        current = read_table(rows.sparkSession, table)
-        others = join_lookup(current, changes, keys, "anti", nulls_match=True)
-        replace_rows(others.unionByName(changes.rows), table)
+    replace_matching(changes.rows, table, keys, changes)
+
+
+def _retired(table: str) -> str:
+    return f"{table}__retired"
 
 
-def _standby(table: str) -> str:
-    return f"{table}__standby"
+def _receipt(folder: TableFolder, table: str, load_id: str) -> str:
+    beside = folder.location.rstrip("/").rpartition("/")[0]
+    name = table.rpartition(".")[2].lower()
+    return subfolder(beside, f"_loads/{name}/{hashlib.sha256(load_id.encode()).hexdigest()}.json")
+
+
+def _exchange_files(
+    rows: DataFrame, table: str, folder: TableFolder, superseded: Sequence[str], receipt: str | None = None
+) -> int:
+    spark, staged = rows.sparkSession, folder.new_staging_folder()
+    n_rows = observed(enforce(rows, definition_of(spark, table)), lambda df: df.write.parquet(staged))["n_rows"]
+    folder.commit(staged, superseded, n_rows, receipt)
+    spark.catalog.refreshTable(quote_table(table))
+    return n_rows
 
 
 def _insert_statement(target: str) -> str:
@@ -185,12 +263,25 @@ def _insert(rows: DataFrame, target: str) -> int:
     return observed(rows, lambda df: df.sparkSession.sql(statement, rows=df))["n_rows"]
 
 
-def _replaceable_location(spark: SparkSession, table: str) -> str:
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)} AS JSON").collect()
-    details = json.loads(described[0][0])
+def _details(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)} AS JSON").collect()[0][0])
+
+
+def _folder(spark: SparkSession, table: str) -> TableFolder | None:
+    """The folder of a managed table without partitions, with no change left half done."""
+    details = _details(spark, table)
     if details["type"] != "MANAGED" or details.get("partition_columns"):
-        raise ValueError(f"only a managed table without partitions can be replaced, unlike {table}")
-    return details["location"]
+        return None
+    folder = TableFolder(spark, details["location"])
+    folder.finish_pending()
+    return folder
+
+
+def _replaceable_folder(spark: SparkSession, table: str) -> TableFolder:
+    folder = _folder(spark, table) if table_exists(spark, table) else None
+    if folder is None:
+        raise ValueError(f"only a managed table without partitions can be changed, unlike {table}")
+    return folder
 
 
 def _set_location(spark: SparkSession, table: str, location: str) -> None:
@@ -201,21 +292,13 @@ def _rename(spark: SparkSession, table: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {quote_table(table)} RENAME TO {quote_table(new_name)}")
 
 
-def _rebuild(rows: DataFrame, table: str, definition: Definition, keep_if_empty: bool) -> int:
-    """Replace a table by one of another definition. The old one is kept under a new name."""
-    spark = rows.sparkSession
-    successor, retired = unique_name(f"{table}__next"), unique_name(f"{table}__retired")
-    create_table(spark, successor, definition)
+def _take_over(spark: SparkSession, table: str, successor: str) -> None:
+    """Give the table's name to one of another definition. ``table_exists`` undoes a stop between the renames."""
+    log.warning("%s gets a new definition", table)
+    drop_table(spark, _retired(table))
     try:
-        n_rows = append_rows(rows, successor)
-        if n_rows or not keep_if_empty:
-            if table_exists(spark, _standby(table)):
-                _rename(spark, _standby(table), _standby(retired))
-            log.warning("%s gets a new definition; the old table is kept as %s", table, retired)
-            _rename(spark, table, retired)
-            _rename(spark, successor, table)
+        _rename(spark, table, _retired(table))
+        _rename(spark, successor, table)
     finally:
-        if not table_exists(spark, table):
-            _rename(spark, retired, table)
-        spark.sql(f"DROP TABLE IF EXISTS {quote_table(successor)}")
-    return n_rows
+        table_exists(spark, table)
+    drop_table(spark, _retired(table))

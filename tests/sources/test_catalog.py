@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.definitions import PURCHASES, Definition, Field
 from loadbay.sources import catalog
+from loadbay.sources.changes import TableFolder
 from tests.building import failing_midway, frame, purchase
 from tests.comparing import assert_same_rows
 
@@ -85,6 +86,54 @@ def test_a_table_can_get_a_new_definition(spark, table, new_rows):
     assert_same_rows(catalog.read_table(spark, table), NEW)
 
 
+@pytest.mark.parametrize("n_swaps", [1, 2])
+def test_a_dropped_and_recreated_table_survives_a_failed_replacement(spark, filled, new_rows, n_swaps):
+    for _ in range(n_swaps):
+        catalog.replace_rows(new_rows, filled)
+    spark.sql(f"DROP TABLE {filled}")
+    catalog.create_table(spark, filled, PURCHASES)
+    assert catalog.read_table(spark, filled).isEmpty()
+    for _ in range(2):
+        catalog.replace_rows(frame(spark, PURCHASES.schema, OLD), filled)
+        with pytest.raises(Exception, match="is not true"):
+            catalog.replace_rows(failing_midway(new_rows), filled)
+        assert_same_rows(catalog.read_table(spark, filled), OLD)
+    assert len(spark.catalog.listTables(filled.partition(".")[0])) == 1
+
+
+def test_a_kill_between_the_renames_of_a_rebuild_leaves_the_table(spark, filled):
+    catalog._rename(spark, filled, catalog._retired(filled))
+    assert_same_rows(catalog.read_table(spark, filled), OLD)
+
+
+def test_a_load_is_added_once_even_after_a_rewrite(spark, filled, new_rows):
+    for _ in range(2):
+        assert catalog.append_once(new_rows, filled, "it's monday") == 1
+        catalog.replace_rows(catalog.read_table(spark, filled), filled)
+    catalog.append_once(new_rows, filled, "tuesday")
+    assert_same_rows(catalog.read_table(spark, filled), OLD + NEW * 2)
+
+
+def test_a_small_change_leaves_the_other_files_untouched(spark, filled):
+    catalog.append_rows(frame(spark, PURCHASES.schema, [purchase(country="FR"), purchase(country=None)]), filled)
+    before = catalog.read_table(spark, filled).select("country", "_metadata.file_path").collect()
+    catalog.replace_matching(frame(spark, PURCHASES.schema, [purchase(country=None, quantity=9)]), filled, ["country"])
+    after = catalog.read_table(spark, filled)
+    assert {row.file_path for row in before if row.country == "UK"} <= set(
+        path for (path,) in after.select("_metadata.file_path").collect()
+    )
+    assert_same_rows(after, [*OLD, purchase(country="FR"), purchase(country=None, quantity=9)])
+
+
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
+def test_a_stop_during_a_change_leaves_all_of_it_or_none(spark, monkeypatch, filled, new_rows, moves_done):
+    moves = iter([TableFolder._move] * moves_done)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(TableFolder, "_move", lambda *arguments: next(moves)(*arguments))
+        catalog.replace_matching(new_rows, filled, ["invoice_number"])
+    assert_same_rows(catalog.read_table(spark, filled), NEW if moves_done else OLD)
+
+
 def test_an_external_table_is_never_replaced(spark, table, tmp_path):
     spark.sql(f"CREATE TABLE {table} (id bigint) USING parquet LOCATION '{tmp_path}'")
     with pytest.raises(ValueError, match="managed"):
