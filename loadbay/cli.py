@@ -26,15 +26,19 @@ JOBS = (
     reviews.classify_reviews_typed,
     commands.upsert_review_flags,
     purchases.clean_purchases,
+    commands.clean_by_header,
     purchases.load_known_customers,
     purchases.import_purchases,
     purchases.refresh_purchases,
     purchases.export_purchases,
+    loading.restore_from_export,
     purchases.reconcile_clean_load_export,
     commands.load_or_quarantine,
     commands.reload_quarantine,
     commands.ingest_on_arrival,
+    commands.follow_latest_versions,
     commands.merge_invoice_corrections,
+    commands.load_sales_warehouse,
     commands.backfill_imports,
     charts.refresh_charts,
     commands.replace_chart_months,

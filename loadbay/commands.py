@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.analytics import queries as analytics
 from loadbay.definitions import PURCHASES
 from loadbay.models import queries as models
-from loadbay.plans import charts, landing, loading, purchase_upkeep, repairs, reviews
+from loadbay.plans import charts, header_cleaning, landing, loading, purchase_upkeep, repairs, reviews, warehouse
 from loadbay.plans.loading import RowLoad, SnapshotRefresh
 from loadbay.plans.purchase_upkeep import InvoiceMerge
+from loadbay.plans.purchases import Cleaning
 from loadbay.quality import queries as quality
 from loadbay.runtime import Location, require_apart
 from loadbay.sources import catalog
+from loadbay.sources.csv_documents import read_documents
 from loadbay.sources.csv_files import read_csv, read_csv_by_position
 from loadbay.sources.database import Database, publish_rows
-from loadbay.sources.datasets import read_parquet, write_parquet
-from loadbay.streaming import loads
-from loadbay.streaming.arrivals import Run
+from loadbay.sources.datasets import DATASETS, read_parquet, write_parquet
+from loadbay.streaming import loads, versions
+from loadbay.streaming.arrivals import Run, arriving_parquet
 
 REPORTS = {
     name: function
@@ -46,11 +48,11 @@ def land_urls(
 
 
 def load_or_quarantine(
-    spark: SparkSession, source: Location, table: str, quarantine: str, load_id: str
+    spark: SparkSession, source: Location, table: str, quarantine: str, load_id: str, sep: str = ","
 ) -> RowLoad:
     """Load the records of purchase CSV files that fit, and set the others aside with the reasons."""
-    records = read_csv_by_position(spark, source, PURCHASES.names)
-    return loading.load_or_quarantine(records, PURCHASES, table, quarantine, load_id)
+    records = read_csv_by_position(spark, source, PURCHASES.names, sep)
+    return loading.load_or_quarantine(records, PURCHASES, table, quarantine, load_id, store_once=True)
 
 
 def reload_quarantine(spark: SparkSession, quarantine: str, table: str) -> int:
@@ -60,7 +62,7 @@ def reload_quarantine(spark: SparkSession, quarantine: str, table: str) -> int:
 
 def refresh_from_snapshot(spark: SparkSession, source: Location, table: str) -> SnapshotRefresh:
     """Replace an existing table's rows with CSV files, unless they are empty or any value is bad."""
-    records = read_csv_by_position(spark, source, catalog.definition_of(spark, table).names)
+    records = read_csv_by_position(spark, source, loading.record_definition(spark, table).names)
     return loading.refresh_from_snapshot(records, table)
 
 
@@ -101,10 +103,32 @@ def ingest_on_arrival(
     quarantine: str,
     checkpoint: Location,
     interval: str | None = None,
+    sep: str = ",",
 ) -> None:
     """Load each new purchase CSV file once. With an interval such as "1 minute", keep watching."""
     run = Run(checkpoint, interval)
-    loads.ingest_on_arrival(spark, source, table, quarantine, run).awaitTermination()
+    loads.ingest_on_arrival(spark, source, table, quarantine, run, sep=sep).awaitTermination()
+
+
+def follow_latest_versions(
+    spark: SparkSession, source: Location, table: str, checkpoint: Location, interval: str | None = None
+) -> None:
+    """Keep a table at the latest good version of each purchase file in the Parquet raw files that arrive."""
+    files = arriving_parquet(spark, source, DATASETS["raw_file"]).where("dataset = 'user_purchase'")
+    versions.follow_latest_versions(files, table, Run(checkpoint, interval)).awaitTermination()
+
+
+def clean_by_header(
+    spark: SparkSession, source: Location, destination: Location, report_dir: Location | None = None
+) -> Cleaning:
+    """Clean a folder of many small purchase CSV files, each of which keeps its own columns."""
+    require_apart(spark, source, destination)
+    return header_cleaning.clean_by_header(read_documents(spark, source, "user_purchase"), destination, report_dir)
+
+
+def load_sales_warehouse(spark: SparkSession, source: Location, schema: str, load_no: int) -> RowLoad:
+    """Add the Parquet purchase records to the sales warehouse as one load, which may be repeated."""
+    return warehouse.load_sales_records(read_parquet(spark, source, "user_purchase_raw"), schema, load_no)
 
 
 def publish_table(

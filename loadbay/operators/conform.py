@@ -64,9 +64,10 @@ def typed_rows(checked: DataFrame, *keep: str) -> DataFrame:
 def unfit_records(checked: DataFrame, definition: Definition, *keep: str) -> DataFrame:
     """The records that do not fit, as raw text with ``failed_columns``, after those to ``keep``.
 
-    A record with the wrong number of fields is also kept whole, as ``malformed_record``.
+    A broken record, or one with the wrong number of fields, is also kept whole, as
+    ``malformed_record``.
     """
-    whole = F.expr("if(fault.reason = 'field_count', fault.value, NULL) AS malformed_record")
+    whole = F.expr("if(fault.reason IN ('field_count', 'broken'), fault.value, NULL) AS malformed_record")
     return checked.where("NOT fits").select(*keep, *definition.names, "failed_columns", whole)
 
 

@@ -63,6 +63,13 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     return Snapshot(stored[0], seen["n_rows"], seen["n_bytes"] or 0, seen)
 
 
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """Compute wide rows now and keep them as Parquet, of which each reader takes only its columns."""
+    path = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def save_report(
     rows: DataFrame, name: str, report_dir: Location | None = None, **figures: Column
 ) -> Snapshot:

@@ -1,7 +1,8 @@
 """All-or-nothing files: one faulty record refuses its whole file.
 
-A job scans its input twice. The first scan sums up each file, and the second leaves out the
-refused ones. A file's records are never brought together, so files may be of any size.
+A job parses its input once and stores the checked records. One scan of their faults sums up each file,
+and the next leaves out the refused ones. A file's records are never brought together, so files may be
+of any size.
 """
 
 from __future__ import annotations

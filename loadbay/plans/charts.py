@@ -56,7 +56,8 @@ def load_chart_lines(lines: DataFrame, table: str, quarantine: str, load_id: str
 def replace_chart_months(lines: DataFrame, table: str, quarantine: str, load_id: str) -> RowLoad:
     """Replace the months that have good lines, all in one step, and keep the other months.
 
-    Months are compared as exact text, and null is one of them. Bad lines are quarantined.
+    Months are compared as exact text, and null is one of them. Bad lines are quarantined. Files
+    without a delivered month are not rewritten.
     """
     spark = lines.sparkSession
     catalog.create_table(spark, table, CHARTS)
@@ -64,10 +65,7 @@ def replace_chart_months(lines: DataFrame, table: str, quarantine: str, load_id:
     n_quarantined = _quarantine_bad_lines(checked, quarantine, load_id)
 
     delivered = snapshot(typed_rows(checked))
-    months = delivered.rows.select("chart_month").distinct()
-    current = catalog.read_table(spark, table)
-    older = join_lookup(current, months, ["chart_month"], "anti", nulls_match=True)
-    catalog.replace_rows(older.unionByName(delivered.rows), table)
+    catalog.replace_matching(delivered.rows, table, ["chart_month"])
     return RowLoad(delivered.n_rows, n_quarantined)
 
 

@@ -13,16 +13,13 @@ from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.definitions import IMPORTED_PURCHASES
-from loadbay.operators.conform import typed_rows
 from loadbay.operators.snapshots import small_table
-from loadbay.operators.verdicts import judge_files
-from loadbay.plans.loading import check_files
+from loadbay.plans.loading import bulk_load
 from loadbay.plans.purchases import export_purchases
 from loadbay.plans.reviews import classify_reviews
-from loadbay.runtime import Location, subfolder
+from loadbay.runtime import Location, qualified_uri, subfolder
 from loadbay.sources import catalog
 from loadbay.sources.raw_area import object_path
 
@@ -31,9 +28,7 @@ log = logging.getLogger(__name__)
 STEPS = ("import_purchases", "export_purchases", "classify_reviews")
 IMPORT_ATTEMPTS = 2
 
-_LOG_SCHEMA = (
-    "step_name string, finished boolean, rows_read bigint, rows_written bigint, rows_before bigint"
-)
+_LOG_SCHEMA = "step_name string, rows_read bigint, rows_written bigint"
 
 
 @dataclass(frozen=True)
@@ -85,18 +80,18 @@ def run_daily_staging(
 
     def classify_step() -> tuple[int, int]:
         destination = subfolder(staging_area, "movie_review")
-        n_reviews = classify_reviews(spark, review_source, destination, run_time)
+        n_reviews = classify_reviews(spark, review_source, destination, run_time, report_dir=report_dir)
         return n_reviews, n_reviews
 
-    finished = {entry.step_name for entry in run_log.entries() if entry.finished}
+    finished = {entry.step_name for entry in run_log.entries()}
     actions = zip(STEPS[: STEPS.index(last_step) + 1], (import_step, export_step, classify_step))
     for step, action in actions:
         if step in finished:
             log.info("run %s has already finished %s", run_id, step)
             continue
         rows_read, rows_written = action()
-        run_log.record(step_name=step, finished=True, rows_read=rows_read, rows_written=rows_written)
-    return run_log.rows().where(F.col("finished")).select("step_name", "rows_read", "rows_written")
+        run_log.record(step_name=step, rows_read=rows_read, rows_written=rows_written)
+    return run_log.rows()
 
 
 def _retry(attempt: Callable[[], tuple[int, int]]) -> tuple[int, int]:
@@ -113,26 +108,9 @@ def _import_once(
 ) -> tuple[int, int]:
     """Append the accepted files, unless an earlier attempt of this run already did.
 
-    The other steps replace their output and can simply be repeated, but an append cannot. So it is
-    announced first, with the table's size, which later shows whether the commit took place.
+    The other steps replace their output and can simply be repeated, but an append cannot. So it is a load
+    that is named after the run's log, and that the table takes only once.
     """
     catalog.create_table(spark, table, IMPORTED_PURCHASES)
-    rows_before = catalog.read_table(spark, table).count()
-    announced = [entry for entry in run_log.entries() if not entry.finished]
-    for entry in announced:
-        if rows_before == entry.rows_before + entry.rows_written:
-            return entry.rows_read, entry.rows_written
-    if any(entry.rows_before != rows_before for entry in announced):
-        raise RuntimeError(f"{table} changed while this run's import was unfinished")
-
-    checked = check_files(spark, source, catalog.definition_of(spark, table))
-    verdicts = judge_files(checked, "import_purchases", report_dir)
-    rows_read = verdicts.totals["n_records"]
-    run_log.record(
-        step_name=STEPS[0],
-        finished=False,
-        rows_read=rows_read,
-        rows_written=verdicts.n_accepted_records,
-        rows_before=rows_before,
-    )
-    return rows_read, catalog.append_rows(typed_rows(verdicts.accepted(checked)), table)
+    load = bulk_load(spark, source, table, report_dir, load_id=qualified_uri(spark, run_log.folder))
+    return load.rows_read, load.rows_loaded

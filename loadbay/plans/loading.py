@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.definitions import FILE_ID, Definition, Field
-from loadbay.functions.values import DateParser, parse_timestamp
+from loadbay.functions.values import DateParser, parse_exported_timestamp, parse_timestamp
 from loadbay.operators.conform import check_records, typed_rows, unfit_records
-from loadbay.operators.snapshots import observed
+from loadbay.operators.snapshots import observed, store
 from loadbay.operators.verdicts import FileVerdicts, judge_files
-from loadbay.runtime import Location
+from loadbay.runtime import Location, unique_name
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv_by_position, write_csv
+from loadbay.sources.csv_parts import Source
 from loadbay.sources.tab_files import check_lines, read_lines
 
 log = logging.getLogger(__name__)
@@ -55,38 +56,69 @@ class SnapshotRefresh:
 
 def check_files(
     spark: SparkSession,
-    source: Location,
+    source: Source,
     definition: Definition,
     file_format: str = "csv",
     parse_date: DateParser = parse_timestamp,
-    **csv_options,
+    sep: str = ",",
 ) -> DataFrame:
-    """Read ``csv`` or ``tab`` files by position, and check their records against a definition."""
+    """Read ``csv`` or ``tab`` files by position, check their records against a definition, and store them."""
     if file_format == "tab":
-        return check_lines(read_lines(spark, source), definition)
+        return store_checked(check_lines(read_lines(spark, source), definition))
     if file_format != "csv":
         raise ValueError(f"the file format must be csv or tab, not {file_format!r}")
-    records = read_csv_by_position(spark, source, definition.names, **csv_options)
-    return check_records(records, definition, parse_date)
+    records = read_csv_by_position(spark, source, definition.names, sep)
+    return store_checked(check_records(records, definition, parse_date))
+
+
+def store_checked(checked: DataFrame) -> DataFrame:
+    """Keep what judging and loading need, so that each file is parsed only once."""
+    return store(checked.select("file_id", "file_path", "typed", "fits", "fault"), "checked_records")
 
 
 def bulk_load(
-    spark: SparkSession, source: Location, table: str, report_dir: Location | None = None, **options
+    spark: SparkSession,
+    source: Location,
+    table: str,
+    report_dir: Location | None = None,
+    load_id: str | None = None,
+    **options,
 ) -> FileLoad:
     """Append files to an existing table by position, each wholly or not at all.
 
-    The accepted files are added in one commit. ``options`` are those of ``check_files``.
+    The accepted files are added in one commit, and under a ``load_id`` only once however often this runs.
+    ``options`` are those of ``check_files``.
     """
-    checked = check_files(spark, source, catalog.definition_of(spark, table), **options)
+    checked = check_files(spark, source, record_definition(spark, table), **options)
     verdicts = judge_files(checked, "bulk_load", report_dir)
-    return FileLoad(catalog.append_rows(typed_rows(verdicts.accepted(checked)), table), verdicts)
+    rows = typed_rows(verdicts.accepted(checked))
+    return FileLoad(catalog.append_once(rows, table, load_id or unique_name("load")), verdicts)
+
+
+def restore_from_export(
+    spark: SparkSession, source: Location, table: str, sep: str = ",", report_dir: Location | None = None
+) -> FileLoad:
+    """Replace an existing table's rows with an export of it, unless any of its files is refused.
+
+    The export may be one file of any size. Its dates are ``yyyy-MM-dd HH:mm:ss``.
+    """
+    definition = record_definition(spark, table)
+    checked = check_files(spark, source, definition, parse_date=parse_exported_timestamp, sep=sep)
+    verdicts = judge_files(checked, "restore_from_export", report_dir)
+    return FileLoad(0 if verdicts.n_refused else catalog.replace_rows(typed_rows(checked), table), verdicts)
+
+
+def record_definition(spark: SparkSession, table: str) -> Definition:
+    """The table's columns that a delivered record holds: all but those that trace where a row came from."""
+    fields = catalog.definition_of(spark, table).fields
+    return Definition.of(*(field for field in fields if field.name not in (FILE_ID.name, catalog.LOAD_ID.name)))
 
 
 def refresh_from_snapshot(records: DataFrame, table: str) -> SnapshotRefresh:
     """Replace a table's rows with text records, unless there are none or any does not fit."""
     spark = records.sparkSession
     rows_before = catalog.read_table(spark, table).count()
-    checked = check_records(records, catalog.definition_of(spark, table))
+    checked = check_records(records, record_definition(spark, table))
     offered, unfit = checked.agg(F.count("*"), F.count_if(~F.col("fits"))).first()
     replaced = offered > 0 and unfit == 0
     if replaced:
@@ -102,19 +134,38 @@ def quarantine_definition(definition: Definition) -> Definition:
 
 
 def write_load(rows: DataFrame, table: str, definition: Definition, load_id: str) -> int:
-    """Store rows as the load ``load_id`` of a table, created if absent, replacing a former try."""
-    catalog.create_table(rows.sparkSession, table, definition, partition_by=catalog.LOAD_ID)
-    return catalog.replace_load(rows, table, load_id)
+    """Store rows as the load ``load_id`` of a table, so that running it again doubles nothing.
+
+    An absent table is created with a partition per load, which a rerun replaces. A plain table, as the
+    other jobs keep it, gets any column that it lacks and takes each load once.
+    """
+    spark = rows.sparkSession
+    catalog.create_table(spark, table, definition, partition_by=catalog.LOAD_ID)
+    if catalog.is_split_by_load(spark, table):
+        return catalog.replace_load(rows, table, load_id)
+    for field in definition.fields:
+        catalog.add_missing_column(spark, table, field)
+    return catalog.append_once(rows, table, load_id)
 
 
 def load_or_quarantine(
-    records: DataFrame, definition: Definition, table: str, quarantine: str, load_id: str
+    records: DataFrame,
+    definition: Definition,
+    table: str,
+    quarantine: str,
+    load_id: str,
+    store_once: bool = False,
 ) -> RowLoad:
     """Load the text records that fit, typed, and set the others aside with the reasons.
 
-    Both tables keep each row's ``file_id``. Running a ``load_id`` again doubles neither.
+    Both tables keep each row's ``file_id``. Running a ``load_id`` again doubles neither. Records
+    that are costly to read, such as CSV, are checked and stored once with ``store_once``.
     """
     checked = check_records(records, definition)
+    if store_once:
+        # Only an unfit record's raw text is needed again.
+        raw = {name: F.when(~F.col("fits"), F.col(name)) for name in definition.names}
+        checked = store(checked.withColumns(raw), "checked_records")
     traced = Definition.of(FILE_ID, *definition.fields)
     loaded = write_load(typed_rows(checked, "file_id"), table, traced, load_id)
     unfit = unfit_records(checked, definition, "file_id")

@@ -4,26 +4,32 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.definitions import LOAN_EXTRACT
 from loadbay.operators.rows import project
-from loadbay.operators.snapshots import observed
 from loadbay.runtime import Location, require_apart
-from loadbay.sources.csv_files import read_csv
+from loadbay.sources.csv_files import read_csv_by_name, write_leniently
 from loadbay.sources.datasets import write_parquet
 
 log = logging.getLogger(__name__)
 
 
-def extract_loans(spark: SparkSession, source: Location, destination: Location) -> int:
+def extract_loans(
+    spark: SparkSession, source: Location, destination: Location, report_dir: Location | None = None
+) -> int:
     """Replace the destination with six columns of the loan CSV, and return the record count.
 
     Columns are picked by name and stay text, so county ``007`` keeps its zeros. The records are
-    counted while they are written, so the input is read once.
+    counted while they are written, so the input is read once. A broken record is read as far as
+    its line goes, and reported.
     """
     require_apart(spark, source, destination)
-    extract = project(read_csv(spark, source), LOAN_EXTRACT.names)
-    n_records = observed(extract, lambda rows: write_parquet(rows, destination))["n_rows"]
+
+    def extract(records: DataFrame) -> None:
+        write_parquet(project(records, LOAN_EXTRACT.names), destination)
+
+    records = read_csv_by_name(spark, source, LOAN_EXTRACT.names)
+    n_records = write_leniently(records, extract, "extract_loans", report_dir)
     log.info("extracted %d loan applications to %s", n_records, destination)
     return n_records

@@ -19,7 +19,6 @@ from loadbay.definitions import (
     Definition,
 )
 from loadbay.functions.missing import is_filled, is_incomplete, is_missing
-from loadbay.functions.sql_text import quote_table
 from loadbay.functions.values import (
     format_timestamp,
     line_amount,
@@ -29,11 +28,11 @@ from loadbay.functions.values import (
     total_amount,
 )
 from loadbay.operators.conform import add_fault, check_records, fault, typed_rows
-from loadbay.operators.rows import derive_once
-from loadbay.operators.snapshots import observed, save_report, small_table
+from loadbay.operators.rows import derive_once, drop_incomplete
+from loadbay.operators.snapshots import observed, save_report, small_table, store
 from loadbay.operators.verdicts import FileVerdicts, judge_files
-from loadbay.plans.loading import FileLoad, bulk_load, check_files, export_query
-from loadbay.runtime import Location, fresh_folder, require_apart
+from loadbay.plans.loading import FileLoad, bulk_load, check_files, record_definition, store_checked
+from loadbay.runtime import Location, fresh_folder, require_apart, unique_name
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv, read_csv_by_position, write_csv
 
@@ -65,28 +64,31 @@ class Refresh:
 
 
 def clean_purchases(
-    spark: SparkSession, source: Location, destination: Location, report_dir: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    destination: Location,
+    report_dir: Location | None = None,
+    sep: str = ",",
 ) -> Cleaning:
     """Drop incomplete records, write their dates as ``yyyy-MM-dd HH:mm`` and stage the rest.
 
     All other fields keep their exact text. A malformed date refuses its file, unless the record
-    was dropped anyway. The destination is replaced, and has a folder for each ``file_id``.
+    was dropped anyway. The destination is replaced by comma-separated files, in a folder for each ``file_id``.
     """
     require_apart(spark, source, destination)
     records = derive_once(
-        read_csv_by_position(spark, source, FIELDS),
+        read_csv_by_position(spark, source, FIELDS, sep),
         {"incomplete": is_incomplete(FIELDS), "moment": parse_timestamp(F.col("invoice_date"))},
     )
     undated = ~F.col("incomplete") & F.col("moment").isNull()
     bad_date = fault("bad_value", "invoice_date", "'invoice_date'")
-    records = add_fault(records, F.when(undated, bad_date))
+    records = store(add_fault(records, F.when(undated, bad_date)), "purchase_records")
     gaps = {f"missing_{name}": is_missing(name).cast("int") for name in FIELDS}
     n_incomplete = F.col("incomplete").cast("int")
     verdicts = judge_files(records, "clean_purchases", report_dir, n_incomplete=n_incomplete, **gaps)
 
     cleaned = (
-        verdicts.accepted(records)
-        .where("NOT incomplete")
+        drop_incomplete(verdicts.accepted(records), FIELDS)
         .withColumn("invoice_date", format_timestamp(F.col("moment")))
         .select("file_id", *FIELDS)
     )
@@ -100,13 +102,13 @@ def clean_purchases(
 
 
 def load_known_customers(
-    spark: SparkSession, source: Location, table: str, report_dir: Location | None = None
+    spark: SparkSession, source: Location, table: str, report_dir: Location | None = None, sep: str = ","
 ) -> FileLoad:
     """Append the purchases that have a customer. Empty fields are empty text, never null.
 
     Every record must have a well-formed date, even one that is skipped for lack of a customer.
     """
-    records = read_csv_by_position(spark, source, FIELDS)
+    records = read_csv_by_position(spark, source, FIELDS, sep)
     catalog.create_table(spark, table, KNOWN_CUSTOMER_PURCHASES)
     text = {name: F.coalesce(name, F.lit("")) for name in FIELDS}
     # Null fits every column, so blanking a skipped record leaves only its date to be checked.
@@ -114,19 +116,20 @@ def load_known_customers(
     to_check = {name: F.when(has_customer, value) for name, value in text.items()}
     checked = check_records(
         records.withColumns({**to_check, "invoice_date": text["invoice_date"]}),
-        catalog.definition_of(spark, table),
+        record_definition(spark, table),
     )
+    checked = store_checked(checked)
     verdicts = judge_files(checked, "load_known_customers", report_dir)
-    known = typed_rows(verdicts.accepted(checked).where(F.col("customer_id").isNotNull()))
-    return FileLoad(catalog.append_rows(known, table), verdicts)
+    known = typed_rows(verdicts.accepted(checked)).where(F.col("customer_id").isNotNull())
+    return FileLoad(catalog.append_once(known, table, unique_name("load")), verdicts)
 
 
 def import_purchases(
-    spark: SparkSession, source: Location, table: str, report_dir: Location | None = None
+    spark: SparkSession, source: Location, table: str, report_dir: Location | None = None, sep: str = ","
 ) -> FileLoad:
     """Append the raw files as they are. The table is never cleared, so a rerun adds them again."""
     catalog.create_table(spark, table, IMPORTED_PURCHASES)
-    return bulk_load(spark, source, table, report_dir)
+    return bulk_load(spark, source, table, report_dir, sep=sep)
 
 
 def refresh_purchases(
@@ -135,20 +138,23 @@ def refresh_purchases(
     table: str,
     cleaned: Location | None = None,
     report_dir: Location | None = None,
+    sep: str = ",",
 ) -> Refresh:
     """Clean the files into ``cleaned``, then recreate the table from the cleaned CSV.
 
     Missing input fails before the table is touched. If nothing is loadable, the old rows stay.
     """
-    return _clean_and_replace(spark, source, table, cleaned, report_dir, traced=False)
+    return _clean_and_replace(spark, source, table, cleaned, report_dir, traced=False, sep=sep)
 
 
 def export_purchases(
     spark: SparkSession, table: str, destination: Location, sep: str = ",", single_file: bool = False
 ) -> int:
-    """Replace the destination folder with the whole table as CSV, and return its row count."""
-    spark.catalog.refreshTable(quote_table(table))
-    return export_query(spark, f"SELECT * FROM {quote_table(table)}", destination, sep, single_file)
+    """Replace the destination folder with the table's records as CSV, and return their number.
+
+    The columns that only trace where a row came from are left out.
+    """
+    return _export(spark, table, record_definition(spark, table).names, destination, sep, single_file)
 
 
 def reconcile_clean_load_export(
@@ -166,7 +172,7 @@ def reconcile_clean_load_export(
     """
     require_apart(spark, source, destination)
     refresh = _clean_and_replace(spark, source, table, cleaned, report_dir, traced=True)
-    export_purchases(spark, table, destination)
+    _export(spark, table, _TRACED_PURCHASES.names, destination)
 
     remaining = F.col("n_records") - F.col("n_incomplete")
     counted = [
@@ -197,6 +203,13 @@ def reconcile_clean_load_export(
     return report.rows
 
 
+def _export(
+    spark: SparkSession, table: str, names: list[str], destination: Location, sep: str = ",", single_file: bool = False
+) -> int:
+    rows = catalog.read_table(spark, table).select(*names)
+    return observed(rows, lambda df: write_csv(df, destination, sep, single_file))["n_rows"]
+
+
 def _clean_and_replace(
     spark: SparkSession,
     source: Location,
@@ -204,14 +217,18 @@ def _clean_and_replace(
     cleaned: Location | None,
     report_dir: Location | None,
     traced: bool,
+    sep: str = ",",
 ) -> Refresh:
     cleaned = cleaned or fresh_folder(spark, "cleaned_purchases")
-    cleaning = clean_purchases(spark, source, cleaned, report_dir)
+    cleaning = clean_purchases(spark, source, cleaned, report_dir, sep)
     checked = check_files(spark, cleaned, PURCHASES, parse_date=parse_iso_timestamp)
     verdicts = judge_files(checked, "refresh_purchases", report_dir)
 
     definition, keep = (_TRACED_PURCHASES, ["file_id"]) if traced else (PURCHASES, [])
     catalog.create_table(spark, table, definition)
+    if not traced and record_definition(spark, table) == definition:
+        # A table that other jobs have given a tracing column keeps it.
+        definition = None
     rows = typed_rows(verdicts.accepted(checked), *keep)
     n_rows = catalog.replace_rows(rows, table, definition, keep_if_empty=not traced)
     return Refresh(cleaning, FileLoad(n_rows, verdicts))

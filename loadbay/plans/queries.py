@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.definitions import LOAN_EXTRACT, PURCHASES, REVIEW_RECORDS
-from loadbay.operators.rows import spread, stamp_run_time
-from loadbay.plans import charts, landing, raw_files, repairs
+from loadbay.operators.rows import spread, stamp_query_time
+from loadbay.operators.snapshots import store
+from loadbay.plans import charts, header_cleaning, landing, raw_files, repairs
 from loadbay.plans.loading import load_or_quarantine
 from loadbay.runtime import fresh_folder
 from loadbay.sources import catalog
@@ -49,6 +50,13 @@ def salvage_broken_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.salvage_broken_files(read_dataset(spark, data_dir, "raw_file"))
 
 
+def clean_files_by_header(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Clean the raw purchase files, whatever their columns, and return what the cleaned files hold."""
+    destination = destination or fresh_folder(spark, "cleaned_files")
+    header_cleaning.clean_by_header(_raw_files(spark, data_dir, "user_purchase"), destination)
+    return header_cleaning.read_cleaned(spark, destination)
+
+
 def bulk_load_purchase_files(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append the raw purchase files to a typed table by position, and report each load."""
     files = _raw_files(spark, data_dir, "user_purchase")
@@ -104,7 +112,9 @@ def export_chart_load_file(
 
 def stamp_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp every review record with the one moment at which this load ran."""
-    return stamp_run_time(read_dataset(spark, data_dir, "movie_review").select("cid", "id_review"))
+    reviews = read_dataset(spark, data_dir, "movie_review").select("cid", "id_review")
+    # Each query has its own start, so the rows are stored to keep the load's.
+    return store(stamp_query_time(reviews), "stamped_reviews")
 
 
 def _raw_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

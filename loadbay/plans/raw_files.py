@@ -20,7 +20,7 @@ from loadbay.operators.conform import add_fault, check_records, fault, typed_row
 from loadbay.operators.rows import derive_once, markers_to_nulls
 from loadbay.operators.snapshots import save_report
 from loadbay.operators.verdicts import FileVerdicts, judge_files
-from loadbay.plans.loading import FileLoad
+from loadbay.plans.loading import FileLoad, record_definition
 from loadbay.runtime import Location
 from loadbay.sources import catalog
 from loadbay.sources.csv_documents import (
@@ -75,12 +75,18 @@ def scan_with_markers(
 
 def scan_strict(files: DataFrame, names: Sequence[str], report_dir: Location | None = None) -> Scan:
     """Skip the header and bind fields by position. Any other field count refuses the file."""
-    records = _by_position(files, names)
+    records = records_by_position(files, names)
     verdicts = judge_files(records, "scan_strict", report_dir)
     usable = verdicts.accepted(records).where(_IS_RECORD)
     return Scan(usable.select("file_id", "record_no", *names), verdicts)
 
 
+def records_by_position(files: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    """The rows of ``explode_records`` with their fields bound to ``names``. Another count is a ``fault``."""
+    records = _count_fields(explode_records(with_headers(files), *keep), F.size("fields") != len(names))
+    return records.withColumns({name: field_at(index) for index, name in enumerate(names)})
+
+
 def bulk_load_purchases(
     files: DataFrame, table: str, report_dir: Location | None = None
 ) -> DataFrame:
@@ -90,8 +96,8 @@ def bulk_load_purchases(
     """
     spark = files.sparkSession
     catalog.create_table(spark, table, PURCHASES)
-    definition = catalog.definition_of(spark, table)
-    checked = check_records(_by_position(files, definition.names), definition)
+    definition = record_definition(spark, table)
+    checked = check_records(records_by_position(files, definition.names), definition)
     amount = line_amount("typed.quantity", "typed.unit_price")
     verdicts = judge_files(checked, "bulk_load_purchases", report_dir, amount=amount)
     catalog.append_rows(typed_rows(verdicts.accepted(checked).where(_IS_RECORD)), table)
@@ -168,11 +174,6 @@ def _by_name(
     return records.withColumns({name: field_at(f"_at_{name}") for name in names})
 
 
-def _by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    records = _count_fields(explode_records(with_headers(files)), F.size("fields") != len(names))
-    return records.withColumns({name: field_at(index) for index, name in enumerate(names)})
-
-
 def _count_fields(records: DataFrame, is_wrong: Column) -> DataFrame:
     found = fault("field_count", "array_join(fields, ',')")
     return add_fault(records, F.when(F.expr(_IS_RECORD) & is_wrong, found))

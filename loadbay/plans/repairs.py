@@ -49,12 +49,22 @@ def reload_quarantine(
 ) -> int:
     """Load the quarantined records that fit once they are repaired, and return their number.
 
-    The quarantine keeps the delivered text. The repaired rows are one load of the table, which
-    each run replaces, so running again doubles nothing.
+    The quarantine keeps the delivered text, and running again doubles nothing. In a table with a partition
+    per load the repaired rows are one load, which each run replaces. A plain table takes the repairs of
+    each quarantined load once.
     """
-    records = catalog.read_table(spark, quarantine).where(F.col("malformed_record").isNull())
-    rows = typed_rows(check_records(repair_records(records, definition), definition), "file_id")
-    return write_load(rows, table, Definition.of(FILE_ID, *definition.fields), REPAIRED_LOAD)
+    quarantined = catalog.read_table(spark, quarantine)
+    traced = Definition.of(FILE_ID, *definition.fields)
+
+    def reload(records: DataFrame, load_id: str) -> int:
+        repaired = repair_records(records.where(F.col("malformed_record").isNull()), definition)
+        return write_load(typed_rows(check_records(repaired, definition), "file_id"), table, traced, load_id)
+
+    if not catalog.table_exists(spark, table) or catalog.is_split_by_load(spark, table):
+        return reload(quarantined, REPAIRED_LOAD)
+    load = F.col(catalog.LOAD_ID.name)
+    partitions = [load_id for (load_id,) in quarantined.select(load).distinct().collect()]
+    return sum(reload(quarantined.where(load == name), f"{REPAIRED_LOAD}_{name}") for name in partitions)
 
 
 def _repaired(field: Field) -> Column:

@@ -12,11 +12,11 @@ from loadbay.functions.missing import is_filled, null_if_empty
 from loadbay.functions.text import POSITIVE_KEYWORD, keyword_flag
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import stamp_run_time
-from loadbay.operators.snapshots import observed, snapshot
+from loadbay.operators.snapshots import materialize, snapshot
 from loadbay.plans.loading import write_load
 from loadbay.runtime import Location, require_apart
 from loadbay.sources import catalog
-from loadbay.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from loadbay.sources.csv_files import infer_types, read_csv_by_name, write_csv, write_leniently
 
 STAGED_FLAGS = "cid string, is_positive int, review_id string, insert_date timestamp"
 
@@ -49,33 +49,41 @@ def classify_reviews(
     destination: Location,
     run_time: datetime | None = None,
     keyword: str = POSITIVE_KEYWORD,
+    report_dir: Location | None = None,
 ) -> int:
     """Flag the reviews of CSV files, stamp the run time and replace the destination folder.
 
-    It is one scan without a shuffle. Returns the number of reviews staged.
+    Returns the number of reviews staged. A broken record is read as far as its line goes, and reported.
     """
     require_apart(spark, source, destination)
-    flags = stamp_run_time(flag_reviews(read_csv(spark, source), keyword=keyword), run_time)
-    return observed(flags, lambda rows: write_csv(rows, destination))["n_rows"]
+
+    def stage(reviews: DataFrame) -> None:
+        write_csv(stamp_run_time(flag_reviews(reviews, keyword=keyword), run_time), destination)
+
+    return write_leniently(_read_reviews(spark, source), stage, "classify_reviews", report_dir)
 
 
 def classify_reviews_typed(
-    spark: SparkSession, source: Location, destination: Location, keyword: str = POSITIVE_KEYWORD
+    spark: SparkSession,
+    source: Location,
+    destination: Location,
+    keyword: str = POSITIVE_KEYWORD,
+    report_dir: Location | None = None,
 ) -> int:
     """Stage ``cid``, ``positive_review`` and ``review_id``, with numeric ids in plain form.
 
     An id column is numeric only if all its values are: one ``guest`` keeps it as text, leading
-    zeros included. The review's id may be headed ``id_review`` or ``review_id``.
+    zeros included. Each file may head the review's id ``id_review`` or ``review_id``.
     """
     require_apart(spark, source, destination)
-    id_columns = ("cid", "id_review", "review_id")
-    reviews = read_csv_inferred(spark, source, id_columns, types=("bigint",), padded=False)
-    flags = reviews.select(
-        "cid",
-        keyword_flag(F.col("review_str"), keyword).alias("positive_review"),
-        F.col("id_review" if "id_review" in reviews.columns else "review_id").alias("review_id"),
-    )
-    return observed(flags, lambda rows: write_csv(rows, destination))["n_rows"]
+    flag = keyword_flag(F.col("review_str"), keyword)
+    flagged = materialize(_read_reviews(spark, source).withColumn("positive_review", flag).drop("review_str"))
+
+    def stage(reviews: DataFrame) -> None:
+        write_csv(reviews.select("cid", "positive_review", F.col("id_review").alias("review_id")), destination)
+
+    typed = infer_types(flagged, ("cid", "id_review"), types=("bigint",), padded=False)
+    return write_leniently(typed, stage, "classify_reviews_typed", report_dir)
 
 
 def upsert_review_flags(reviews: DataFrame, table: str, quarantine: str, load_id: str) -> None:
@@ -93,9 +101,11 @@ def upsert_review_flags(reviews: DataFrame, table: str, quarantine: str, load_id
     renamed = {"id_review": "review_id", "arrived_at": "updated_at"}
     arrived = snapshot(_newest_versions(reviews.where(has_id).withColumnsRenamed(renamed)))
     rivals = join_lookup(current, arrived, ["review_id"], "semi")
-    untouched = join_lookup(current, arrived, ["review_id"], "anti")
-    winners = _newest_versions(arrived.rows.unionByName(rivals))
-    catalog.replace_rows(untouched.unionByName(winners), table)
+    catalog.upsert_rows(_newest_versions(arrived.rows.unionByName(rivals)), table, ["review_id"])
+
+
+def _read_reviews(spark: SparkSession, source: Location) -> DataFrame:
+    return read_csv_by_name(spark, source, REVIEW_RECORDS.names, {"id_review": "review_id"})
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from loadbay.definitions import Definition
 from loadbay.runtime import Location, is_local, session_settings, shuffle_partitions
-from loadbay.sources.csv_files import by_position
 from loadbay.sources.deliveries import listing_settings
 
+# By default Spark skips a file that is dated a week before the newest one it has seen.
+_EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+_LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,11 +45,20 @@ def arriving_parquet(
     return _reader(spark, batch_bytes).schema(definition.schema).parquet(_once_it_exists(source))
 
 
-def arriving_csv(
-    spark: SparkSession, source: Location, definition: Definition, batch_bytes: int = 2**36
-) -> DataFrame:
-    """The records of CSV files as they arrive, in the form that ``read_csv_by_position`` gives."""
-    return by_position(spark, _reader(spark, batch_bytes), _once_it_exists(source), definition.names)
+def arriving_files(spark: SparkSession, source: Location, batch_files: int = 10_000) -> DataFrame:
+    """The ``path`` of each file as it arrives, at most ``batch_files`` to a batch. No file is opened."""
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, **_EVERY_FILE).format("binaryFile")
+    return reader.schema(_LISTED_FILE).load(_once_it_exists(source)).select("path")
+
+
+def paths_of(batch: DataFrame) -> list[str]:
+    """The files of a batch of ``arriving_files``, escaped so that no reader takes them for patterns."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in batch.collect()]
+
+
+def load_id_of(batch: DataFrame, batch_id: int) -> str:
+    """A name for a batch that a restart repeats and no other stream has: the query id lasts with the checkpoint."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}_{batch_id}"
 
 
 def start(rows: DataFrame, writer: DataStreamWriter, run: Run, large_state: bool = False) -> StreamingQuery:
@@ -62,10 +75,7 @@ def start(rows: DataFrame, writer: DataStreamWriter, run: Run, large_state: bool
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
-    # By default Spark skips a file that is dated a week before the newest one it has seen.
-    return spark.readStream.options(
-        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
-    )
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, **_EVERY_FILE)
 
 
 def _once_it_exists(source: Location) -> str:

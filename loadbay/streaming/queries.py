@@ -15,7 +15,7 @@ from loadbay.runtime import fresh_folder
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv
 from loadbay.sources.datasets import DATASETS, dataset_path
-from loadbay.streaming import loads, totals
+from loadbay.streaming import loads, totals, versions
 from loadbay.streaming.arrivals import Run, arriving_parquet
 
 
@@ -49,6 +49,14 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, totals.stream_quality_monitor, "user_purchase_raw")
 
 
+def reload_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases of each raw file's latest good version, as versions arrive under the same names."""
+    table = catalog.fresh_table(spark, "user_purchase")
+    files = _arriving(spark, data_dir, "raw_file").where("dataset = 'user_purchase'")
+    versions.follow_latest_versions(files, table, _new_run(spark)).awaitTermination()
+    return catalog.read_table(spark, table)
+
+
 def _arriving(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return arriving_parquet(spark, dataset_path(data_dir, dataset), DATASETS[dataset])
 

@@ -26,16 +26,16 @@ def run(spark, tmp_path, table):
 
 
 def fail_appends(monkeypatch, failures, after_commit=False, error=OSError):
-    append, remaining = catalog.append_rows, iter(range(failures))
+    append, remaining = catalog.append_once, iter(range(failures))
 
-    def append_or_fail(rows, table):
+    def append_or_fail(*arguments):
         if next(remaining, None) is None:
-            return append(rows, table)
+            return append(*arguments)
         if after_commit:
-            append(rows, table)
+            append(*arguments)
         raise error("lost the storage")
 
-    monkeypatch.setattr(catalog, "append_rows", append_or_fail)
+    monkeypatch.setattr(catalog, "append_once", append_or_fail)
 
 
 def test_a_restart_skips_finished_steps_and_a_new_run_does_not(spark, run, table):
@@ -53,6 +53,16 @@ def test_a_stop_between_the_commit_and_its_record(monkeypatch, run):
     assert_same_rows(run("monday"), COUNTS)
 
 
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stopped_run_resumes_after_another_has_appended(spark, monkeypatch, run, table, after_commit):
+    fail_appends(monkeypatch, 1, after_commit, error=SystemExit)
+    with pytest.raises(SystemExit):
+        run("monday")
+    run("tuesday", last_step="import_purchases")
+    assert_same_rows(run("monday", last_step="import_purchases"), COUNTS[:1])
+    assert catalog.read_table(spark, table).count() == 4
+
+
 def test_a_failed_import_is_tried_once_more(monkeypatch, run):
     fail_appends(monkeypatch, 1)
     assert_same_rows(run("monday"), COUNTS)

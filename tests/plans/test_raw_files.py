@@ -1,7 +1,7 @@
 """Reports on refused raw files, and salvaging broken ones. The files are deliberately corrupted."""
 
 from loadbay.definitions import PURCHASES
-from loadbay.plans import raw_files
+from loadbay.plans import header_cleaning, raw_files
 from loadbay.plans.queries import salvage_broken_csv
 from loadbay.sources import catalog
 from tests.building import frame, purchase, purchase_csv, record
@@ -61,3 +61,27 @@ def test_salvage_wins_back_the_intact_records_of_odd_files(spark, odd_dir):
     after_the_open_quote = ["503", "B", "cup", "1", "", "1", "7", "UK"]
     expected = [record(), record(), record(), after_the_open_quote]
     assert_same_rows(intact, [("user_purchase", fields) for fields in expected])
+
+
+def test_cleaning_by_header_keeps_each_layout_and_names_each_refusal(spark, tmp_path):
+    texts = [
+        'a,"",InvoiceDate,a,invoice_date\n" x ","q""",3/9/2023 8:05,"1,2",kept\nNA,b,soon,c,d\nshort\n',
+        "invoice_date\n",
+        "",
+        'invoice_date\n"broken',
+        "date\n3/9/2023 8:05\n",
+        "invoice_date\n3/9/2023 8:05,surplus\n",
+        "invoice_date\nsoon\n",
+    ]
+    files = frame(spark, "file_id bigint, file_text string", enumerate(texts))
+    for _ in range(2):
+        cleaning = header_cleaning.clean_by_header(files, tmp_path / "out")
+    written = {path.parent.name: path.read_text() for path in (tmp_path / "out").glob("*/part-*")}
+    assert written == {
+        "file_id=0": 'a,"",InvoiceDate,a,invoice_date\n x ,"q""",2023-03-09 08:05,"1,2",kept\n',
+        "file_id=1": "invoice_date\n",
+    }
+    causes = ["empty", "broken", "no_date_column", "field_count", "bad_value"]
+    assert_same_rows(cleaning.verdicts.refused.select("file_id", "reason"), enumerate(causes, start=2))
+    profile = cleaning.profile.where("column_name = 'InvoiceDate'").drop("column_name")
+    assert_same_rows(profile, [("raw", 5, 3, 1), ("cleaned", 5, 1, 0)])

@@ -10,7 +10,7 @@ from loadbay.plain_sql import plain_sql
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv
 from loadbay.sources.datasets import DATASETS, dataset_path
-from loadbay.streaming import loads, totals
+from loadbay.streaming import loads, totals, versions
 from loadbay.streaming.arrivals import Run, arriving_parquet
 from tests.building import purchase, purchase_csv, record, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
@@ -32,7 +32,7 @@ def forget_last_commit(run):
         path.unlink()
 
 
-def deliver_in_turns(spark, odd_dir, folder, datasets, start):
+def deliver_in_turns(spark, data_dir, folder, datasets, start):
     """Deliver the later half of each dataset first, restarting and replaying after every file."""
     run = Run(folder / "checkpoint")
 
@@ -41,7 +41,7 @@ def deliver_in_turns(spark, odd_dir, folder, datasets, start):
         start(*inputs, run=run).awaitTermination()
 
     for name in datasets:
-        rows = pq.read_table(dataset_path(odd_dir, name)).sort_by([("arrived_at", "descending")])
+        rows = pq.read_table(dataset_path(data_dir, name)).sort_by([("arrived_at", "descending")])
         (folder / name).mkdir()
         for half, part in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]]):
             pq.write_table(part, folder / name / f"{half}.parquet")
@@ -58,6 +58,15 @@ def test_tables_stay_right(spark, odd_dir, tmp_path, table, name):
     assert_matches_sql(held, duckdb_over(odd_dir), plain_sql(name))
 
 
+def test_an_older_version_of_a_file_never_overwrites_a_newer_one(spark, small_dir, tmp_path, table):
+    def start(files, run):
+        return versions.follow_latest_versions(files.where("dataset = 'user_purchase'"), table, run)
+
+    deliver_in_turns(spark, small_dir, tmp_path, ["raw_file"], start)
+    expected = plain_sql("reload_overwritten_files")
+    assert_matches_sql(catalog.read_table(spark, table), duckdb_over(small_dir), expected)
+
+
 def test_reviews_are_staged_once(spark, odd_dir, tmp_path):
     staged = tmp_path / "staged"
     start = partial(loads.stream_review_flags, destination=staged)
@@ -84,3 +93,15 @@ def test_each_file_is_loaded_once_it_exists(spark, tmp_path, table):
     unfit = catalog.read_table(spark, f"{table}_bad").select("quantity", "failed_columns", "malformed_record")
     short = purchase_csv(record()[:7]).splitlines()[1]
     assert_same_rows(unfit, [("x", ["quantity"], None), ("2", [], short)])
+
+
+def test_two_streams_into_one_table_keep_all_rows(spark, tmp_path, table):
+    for name, n_records in (("first", 3), ("second [b]", 1)):
+        folder = name.partition(" ")[0]
+        records = purchase_csv(*[record()] * n_records, record(quantity="x")) + 'broken on "purpose\n'
+        source = write_files(tmp_path / folder, {f"{name}.csv": records})
+        run = Run(tmp_path / f"{folder}_checkpoint")
+        loads.ingest_on_arrival(spark, source, table, f"{table}_bad", run).awaitTermination()
+    assert_same_rows(catalog.read_table(spark, table).drop("file_id"), [purchase()] * 4)
+    unfit = catalog.read_table(spark, f"{table}_bad").select("malformed_record")
+    assert_same_rows(unfit, [(None,), ('broken on "purpose',)] * 2)
