@@ -2,7 +2,7 @@
 
 ``functions``, ``operators`` and ``sources`` are the building blocks. ``plans`` holds the batch
 jobs, ``streaming`` the jobs that follow arriving files, and ``quality``, ``analytics`` and
-``models`` what is computed from the data.
+``models`` what is computed from the data. The optional ``llm`` prepares text corpora for training.
 """
 
 __version__ = "0.1.0"

@@ -73,12 +73,12 @@ def review_topics(
 
 def _topic_words(model: LDAModel, hashing: HashingTF, texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Each topic's heaviest features, named by the most used word that is hashed to each."""
-    uses = texts.select(F.explode("words").alias("word")).where(is_term("word", stop_words)).groupBy("word").count()
-    hashed = hashing.transform(uses.withColumn("words", F.array("word")))
-    spellings = (
-        hashed.groupBy(F.unwrap_udt("counts")["indices"][0].alias("feature"))
-        .agg(F.max(F.struct("count", "word"))["word"].alias("word"))
-    )
-    heaviest = model.describeTopics(2 * N_TOPIC_WORDS).select("topic", F.posexplode("termIndices").alias("place", "feature"))
-    named = first_per_group(spellings.join(F.broadcast(heaviest), "feature"), ["topic"], ["place"], N_TOPIC_WORDS, "rank")
-    return named.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words"))
+    words = texts.select(F.explode("words").alias("word")).where(is_term("word", stop_words))
+    hashed = hashing.transform(words.groupBy("word").count().withColumn("words", F.array("word")))
+    feature = F.unwrap_udt("counts")["indices"][0].alias("feature")
+    spellings = hashed.groupBy(feature).agg(F.max(F.struct("count", "word"))["word"].alias("word"))
+    described = model.describeTopics(2 * N_TOPIC_WORDS)
+    heaviest = described.select("topic", F.posexplode("termIndices").alias("place", "feature"))
+    named = spellings.join(F.broadcast(heaviest), "feature")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words")
+    return first_per_group(named, ["topic"], ["place"], N_TOPIC_WORDS, "rank").groupBy("topic").agg(in_order)

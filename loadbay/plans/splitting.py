@@ -1,8 +1,7 @@
-"""Cutting CSV files that are too large for one task into parts that are read in parallel.
+"""Cutting large CSV files into parts, for the tools that give a file with quoted line breaks to one task.
 
-Spark gives a file with quoted line breaks to a single task, since a block in its middle cannot
-tell whether it starts inside quotes. But quotes come in pairs, so it does exactly if the blocks
-before it hold an odd number of them. Those counts are made in parallel.
+Loadbay's own jobs need no such step. A block in a file's middle starts inside quotes exactly if the blocks
+before it hold an odd number of them, and those counts are made in parallel.
 """
 
 from __future__ import annotations
