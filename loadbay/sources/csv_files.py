@@ -49,7 +49,8 @@ def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep
     names = list(types) or _first_header(parts, sep)
     error = F.raise_error(F.concat("file_path", F.lit(" has a broken record: "), F.substring("fault.value", 1, 200)))
     whole = _by_name(parts, names, {}, sep).where(F.when(F.col("fault").isNull(), True).otherwise(error))
-    return whole.select(*(named(name).cast(types.get(name, "string")) for name in names))
+    values = (F.col(f"_value_{at}").cast(types.get(name, "string")).alias(name) for at, name in enumerate(names))
+    return whole.select(*values)
 
 
 def read_csv_by_name(
@@ -63,7 +64,8 @@ def read_csv_by_name(
 
     A broken record is read as far as its line goes, and has a ``fault``. ``write_leniently`` reports those.
     """
-    return _by_name(read_parts(spark, source, sep), names, aliases or {}, sep)
+    records = _by_name(read_parts(spark, source, sep), names, aliases or {}, sep)
+    return records.toDF("file_id", "file_path", *names, "fault")
 
 
 def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[str], sep: str = ",") -> DataFrame:
@@ -147,6 +149,8 @@ def _first_header(parts: DataFrame, sep: str) -> list[str]:
 
 
 def _by_name(parts: DataFrame, names: Sequence[str], aliases: Mapping[str, str], sep: str) -> DataFrame:
+    """The values go by their number, since a file may have a column called ``file_id`` or ``fault``."""
+
     def position(name: str) -> Column:
         places = (F.nullif(F.array_position("_names", text), F.lit(0)) for text in (name, aliases.get(name, name)))
         missing = F.raise_error(F.concat("file_path", F.lit(f" has no column {name}")))
@@ -155,7 +159,7 @@ def _by_name(parts: DataFrame, names: Sequence[str], aliases: Mapping[str, str],
     headed = derive_once(parts.where("header != ''"), {"_names": _header_names(sep)})
     placed = derive_once(headed, {f"_at_{at}": position(name) for at, name in enumerate(names)})
     fields = (csv_text.unquote_tolerantly(F.get("_fields", f"_at_{at}")) for at in range(len(names)))
-    values = (F.nullif(field, F.lit("")).alias(name) for field, name in zip(fields, names))
+    values = (F.nullif(field, F.lit("")).alias(f"_value_{at}") for at, field in enumerate(fields))
     return _records(placed, sep).select("file_id", "file_path", *values, F.col("_damage").alias("fault"))
 
 
