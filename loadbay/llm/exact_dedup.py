@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from loadbay.llm.documents import ids_and_bytes
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.snapshots import materialize, snapshot
-from loadbay.runtime import ship_with_tasks
+from loadbay.runtime import session_settings, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 _WHITE_TO_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 _SPACES = re.compile(b"  +")
+_SAMPLED_KEYS = 20_000
 
 # The digest tells apart rows that share an id. Whether two texts are equal rests on their names alone.
 _PART = "doc_id long, digest binary, place long, n_places long, n_rows long"
@@ -115,7 +116,10 @@ def _name_by_sorting(parts: DataFrame) -> tuple[DataFrame, int]:
     Ranks are counted inside each slice, and shifted by a table that has one row per slice.
     """
     ordered = parts.repartitionByRange("key", "doc_id", "place").sortWithinPartitions("key")
-    ranked = snapshot(ordered.mapInArrow(_rank_in_slice, _NAMED), longest=F.max("n_places"))
+    # Spark picks the ranges from a sample that it gathers in one place, and blocks are long keys.
+    per_range = min(max(_SAMPLED_KEYS // shuffle_partitions(parts.sparkSession), 3), 20)
+    with session_settings(parts.sparkSession, {"spark.sql.execution.rangeExchange.sampleSizePerPartition": per_range}):
+        ranked = snapshot(ordered.mapInArrow(_rank_in_slice, _NAMED), longest=F.max("n_places"))
     in_order = Window.orderBy("slice")
     continued = F.lag("last_key").over(in_order).eqNullSafe(F.col("first_key")).cast("long")
     shifts = (
