@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.documents import WORD, column, keyed_rows
-from loadbay.operators.joins import join_lookup
+from loadbay.operators.joins import join_lookup, join_on
 from loadbay.operators.ordering import number_rows, running_totals
 from loadbay.operators.snapshots import Snapshot, materialize, snapshot
 
@@ -43,7 +43,7 @@ class Mix:
         """``documents`` with the words ``taken`` from each, repeats counted, and its ``first_slot``."""
         key = ["doc_id", "text_hash", "source", "copy"]
         used = self.pieces.groupBy(*key).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
-        return join_lookup(self.documents, used, key, "left", nulls_match=True).fillna({"taken": 0})
+        return join_on(self.documents, used, key, "left", nulls_match=True).fillna({"taken": 0})
 
     def rows(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The mixed documents with all their columns, each whole and as often as the mix begins it."""
