@@ -13,7 +13,7 @@ CLASHING_NAMES = (
     "text_hash", "order", "_salt", "_slice", "_right_doc_id", "a.b",
 )
 
-ODD_TEXTS = (None, "", " ", " \t\r\n\x0b\x0c", "one", "a\x00b \x1c c", "no\xa0break space", "Ünïcödé 漢字 🙂 İ K")
+ODD_TEXTS = (None, "", " ", " \t\r\n\x0b\x0c", "one", "a\x00b \x1c c", "no\xa0break space", "Üñí 漢字 🙂 İ")
 
 
 def prose(seed: int, n_words: int, n_distinct: int = 5000) -> str:
