@@ -13,7 +13,7 @@ from loadbay.functions.values import DateParser, parse_exported_timestamp, parse
 from loadbay.operators.conform import check_records, typed_rows, unfit_records
 from loadbay.operators.snapshots import observed, store
 from loadbay.operators.verdicts import FileVerdicts, judge_files
-from loadbay.runtime import Location, unique_name
+from loadbay.runtime import Location
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv_by_position, write_csv
 from loadbay.sources.csv_parts import Source
@@ -92,7 +92,7 @@ def bulk_load(
     checked = check_files(spark, source, record_definition(spark, table), **options)
     verdicts = judge_files(checked, "bulk_load", report_dir)
     rows = typed_rows(verdicts.accepted(checked))
-    return FileLoad(catalog.append_once(rows, table, load_id or unique_name("load")), verdicts)
+    return FileLoad(catalog.append_once(rows, table, load_id), verdicts)
 
 
 def restore_from_export(

@@ -32,7 +32,7 @@ from loadbay.operators.rows import derive_once, drop_incomplete
 from loadbay.operators.snapshots import observed, save_report, small_table, store
 from loadbay.operators.verdicts import FileVerdicts, judge_files
 from loadbay.plans.loading import FileLoad, bulk_load, check_files, record_definition, store_checked
-from loadbay.runtime import Location, fresh_folder, require_apart, unique_name
+from loadbay.runtime import Location, fresh_folder, require_apart
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv, read_csv_by_position, write_csv
 
@@ -121,7 +121,7 @@ def load_known_customers(
     checked = store_checked(checked)
     verdicts = judge_files(checked, "load_known_customers", report_dir)
     known = typed_rows(verdicts.accepted(checked)).where(F.col("customer_id").isNotNull())
-    return FileLoad(catalog.append_once(known, table, unique_name("load")), verdicts)
+    return FileLoad(catalog.append_once(known, table), verdicts)
 
 
 def import_purchases(

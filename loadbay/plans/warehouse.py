@@ -19,7 +19,6 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import number_rows
 from loadbay.operators.snapshots import Snapshot, small_table, snapshot, store
 from loadbay.plans.loading import RowLoad, quarantine_definition, write_load
-from loadbay.runtime import unique_name
 from loadbay.sources import catalog
 
 
@@ -98,14 +97,16 @@ def _extended(dimension: Dimension, lines: DataFrame, schema: str) -> Snapshot:
     key, value, definition = dimension.key.name, dimension.value.name, Definition.of(dimension.key, dimension.value)
     catalog.create_table(spark, table, definition)
     known = snapshot(catalog.read_table(spark, table), top=F.max(key))
-    new = join_lookup(lines.select(value).dropna().distinct(), known, [value], "anti")
+    new = snapshot(join_lookup(lines.select(value).dropna().distinct(), known, [value], "anti"))
+    if known.n_rows and not new.n_rows:
+        return known
     if dimension is DATES:
-        keyed = new.withColumn(key, F.year(value) * 10_000 + F.month(value) * 100 + F.day(value))
+        keyed = new.rows.withColumn(key, F.year(value) * 10_000 + F.month(value) * 100 + F.day(value))
     else:
-        keyed = number_rows(new, [value], key).withColumn(key, F.col(key) + (known.figures["top"] or 0))
+        keyed = number_rows(new.rows, [value], key).withColumn(key, F.col(key) + (known.figures["top"] or 0))
     if not known.n_rows:
         keyed = keyed.unionByName(small_table(spark, [{key: 0}], definition.schema))
-    catalog.append_once(keyed, table, unique_name("keys"))
+    catalog.append_once(keyed, table)
     return snapshot(catalog.read_table(spark, table))
 
 

@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 LOAD_ID = Field("load_id")
 
+_RECEIPTS = "loadbay.receipts"
+
 
 def create_schema(spark: SparkSession, schema: str, location: Location | None = None) -> None:
     """Create a schema unless it exists."""
@@ -98,8 +100,9 @@ def definition_of(spark: SparkSession, table: str) -> Definition:
 
 
 def clear_table(spark: SparkSession, table: str) -> None:
-    """Delete every row and keep the definition."""
+    """Delete every row and keep the definition. The table then takes its former loads again."""
     spark.sql(f"TRUNCATE TABLE {quote_table(table)}")
+    spark.sql(f"ALTER TABLE {quote_table(table)} UNSET TBLPROPERTIES IF EXISTS ('{_RECEIPTS}')")
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -116,14 +119,19 @@ def append_rows(rows: DataFrame, table: str) -> int:
     return _insert(rows, f"INTO {quote_table(table)}")
 
 
-def append_once(rows: DataFrame, table: str, load_id: str) -> int:
-    """Add rows by column name to an unpartitioned table, unless that load has been added before.
+def append_once(rows: DataFrame, table: str, load_id: str | None = None) -> int:
+    """Add rows by column name so that even a kill during the commit leaves all of them or none.
 
-    Returns the load's number of rows either way. A stop leaves all of them or none. The receipts lie
-    beside the table's folder, so they outlast a replacement of its rows.
+    A ``load_id`` that the table has taken before adds nothing, even if its rows have been rewritten since.
+    Returns the load's number of rows either way. A table with partitions or of another format can only be
+    appended to in the ordinary way, without a ``load_id``.
     """
-    folder = _replaceable_folder(rows.sparkSession, table)
-    receipt = _receipt(folder, table, load_id)
+    spark = rows.sparkSession
+    if load_id is None:
+        folder = _folder(spark, table)
+        return _exchange_files(rows, table, folder, []) if folder else append_rows(rows, table)
+    folder = _changeable_folder(spark, table)
+    receipt = subfolder(_receipts(spark, table), f"{hashlib.sha256(load_id.encode()).hexdigest()}.json")
     earlier = folder.read_record(receipt)
     return earlier["n_rows"] if earlier else _exchange_files(rows, table, folder, [], receipt)
 
@@ -167,7 +175,9 @@ def replace_rows(
     never replaced by nothing.
     """
     spark = rows.sparkSession
-    old_location = _replaceable_folder(spark, table).location
+    old_location = _changeable_folder(spark, table).location
+    if _details(spark, table)["type"] != "MANAGED":
+        raise ValueError(f"only a managed table can be replaced, unlike {table}")
     current = definition_of(spark, table)
     successor = unique_name(f"{table}__next")
     create_table(spark, successor, definition or current)
@@ -198,7 +208,7 @@ def replace_matching(
     Returns the number of rows written, those carried over included.
     """
     spark = rows.sparkSession
-    folder = _replaceable_folder(spark, table)
+    folder = _changeable_folder(spark, table)
     if not isinstance(changed, Snapshot):
         changed = snapshot((rows if changed is None else changed).select(*keys).distinct())
     if not changed.n_rows:
@@ -237,10 +247,14 @@ def _retired(table: str) -> str:
     return f"{table}__retired"
 
 
-def _receipt(folder: TableFolder, table: str, load_id: str) -> str:
-    beside = folder.location.rstrip("/").rpartition("/")[0]
-    name = table.rpartition(".")[2].lower()
-    return subfolder(beside, f"_loads/{name}/{hashlib.sha256(load_id.encode()).hexdigest()}.json")
+def _receipts(spark: SparkSession, table: str) -> str:
+    """The folder of the table's receipts. It outlasts the table's own, but a recreated table gets a new one."""
+    details = _details(spark, table)
+    folder = details.get("table_properties", {}).get(_RECEIPTS)
+    if folder is None:
+        folder = subfolder(details["location"].rstrip("/").rpartition("/")[0], unique_name("_receipts"))
+        spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ('{_RECEIPTS}' = {quote_text(folder)})")
+    return folder
 
 
 def _exchange_files(
@@ -268,19 +282,19 @@ def _details(spark: SparkSession, table: str) -> dict:
 
 
 def _folder(spark: SparkSession, table: str) -> TableFolder | None:
-    """The folder of a managed table without partitions, with no change left half done."""
+    """The folder of a Parquet table without partitions, with no change left half done."""
     details = _details(spark, table)
-    if details["type"] != "MANAGED" or details.get("partition_columns"):
+    if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "num_buckets"}:
         return None
     folder = TableFolder(spark, details["location"])
     folder.finish_pending()
     return folder
 
 
-def _replaceable_folder(spark: SparkSession, table: str) -> TableFolder:
+def _changeable_folder(spark: SparkSession, table: str) -> TableFolder:
     folder = _folder(spark, table) if table_exists(spark, table) else None
     if folder is None:
-        raise ValueError(f"only a managed table without partitions can be changed, unlike {table}")
+        raise ValueError(f"only a Parquet table without partitions or buckets can be changed, unlike {table}")
     return folder
 
 

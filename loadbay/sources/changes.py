@@ -69,7 +69,8 @@ class TableFolder:
 
     def _move(self, source: str, target: str) -> None:
         self._files.mkdirs(self._path(target).getParent())
-        if not self._files.rename(self._path(source), self._path(target)):
+        # A reader that opens the table meanwhile may have made the same move.
+        if not self._files.rename(self._path(source), self._path(target)) and self._files.exists(self._path(source)):
             raise OSError(f"{source} could not be moved to {target}")
 
     def _path(self, location: str):

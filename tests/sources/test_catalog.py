@@ -114,6 +114,14 @@ def test_a_load_is_added_once_even_after_a_rewrite(spark, filled, new_rows):
     assert_same_rows(catalog.read_table(spark, filled), OLD + NEW * 2)
 
 
+def test_a_cleared_or_recreated_table_takes_a_load_again(spark, table, new_rows):
+    for start_anew in (catalog.clear_table, lambda *_: spark.sql(f"DROP TABLE {table}"), catalog.drop_table):
+        catalog.create_table(spark, table, PURCHASES)
+        catalog.append_once(new_rows, table, "monday")
+        assert_same_rows(catalog.read_table(spark, table), NEW)
+        start_anew(spark, table)
+
+
 def test_a_small_change_leaves_the_other_files_untouched(spark, filled):
     catalog.append_rows(frame(spark, PURCHASES.schema, [purchase(country="FR"), purchase(country=None)]), filled)
     before = catalog.read_table(spark, filled).select("country", "_metadata.file_path").collect()

@@ -29,7 +29,7 @@ def test_line_ends_are_kept_in_quotes_and_may_be_mixed_between_records(spark, tm
     two_lines = LINE.replace("mug", '"two\r\nlines"')
     files = {
         1: f"{PURCHASE_HEADER}\r\n{two_lines}\r\n",
-        2: f"﻿{PURCHASE_HEADER}\n{LINE}\r\n\r\n{LINE}\r\n",
+        2: f"\ufeff{PURCHASE_HEADER}\n{LINE}\r\n\r\n{LINE}\r\n",
         3: f"\n\n\n{PURCHASE_HEADER}\r\n{LINE}\n{LINE}",
         4: "",
         5: PURCHASE_HEADER,
