@@ -54,7 +54,7 @@ def look_up(keys: np.ndarray, n_shards: int, answers: pa.Table) -> np.ndarray:
 def _merge_shard(sketches: pa.Table) -> pa.Table:
     slots = _unpacked(sketches["slots"], np.uint32).astype(np.uint64)
     counts = _unpacked(sketches["counts"], np.uint16)
-    # Float counters are exact far beyond MAX_COUNT, and above that they stall instead of wrapping round.
+    # Float counters are exact far beyond MAX_COUNT, and above that they stall instead of overflowing.
     weights = counts.astype(np.float32)
     width = np.uint64(len(slots) * _COUNTERS_PER_SLOT)
     estimates = np.full(len(slots), MAX_COUNT, np.float32)

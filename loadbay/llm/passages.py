@@ -144,7 +144,7 @@ def remove_passages(texts: DataFrame, method: Method, block_bytes: int, crowded_
 
     answers = merge_sketches(blocks().applyInArrow(sketch_block, SKETCH_SCHEMA))
     pieces = blocks().cogroup(answers.groupBy("block")).applyInArrow(cut_suspects, _PIECE_SCHEMA)
-    # The second round judges the single windows into which the first has split the crowded pieces.
+    # The second shuffle brings together the single windows into which the first has split the crowded pieces.
     for _ in range(2):
         ordered = pieces.repartition("route").sortWithinPartitions("route", "doc_id", "block", "start")
         pieces = ordered.mapInArrow(judge_pieces, _PIECE_SCHEMA)
