@@ -35,7 +35,6 @@ class FileVerdicts:
     files: DataFrame
     path: str
     n_refused: int
-    n_accepted_records: int
     totals: Mapping[str, Any]
 
     @property
@@ -79,12 +78,10 @@ def judge_files(
         f"{job}_files",
         report_dir,
         n_refused=F.count("reason"),
-        n_accepted_records=total(F.when(F.col("reason").isNull(), F.col("n_records"))),
         **{name: F.sum(name) for name in sums},
     )
     n_refused = report.figures["n_refused"]
     if n_refused:
         log.warning("%s refused %d of %d files, see %s", job, n_refused, report.n_rows, report.path)
     totals = {name: report.figures[name] or 0 for name in sums}
-    n_accepted_records = report.figures["n_accepted_records"]
-    return FileVerdicts(report.rows, report.path, n_refused, n_accepted_records, totals)
+    return FileVerdicts(report.rows, report.path, n_refused, totals)

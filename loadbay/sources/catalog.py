@@ -13,6 +13,7 @@ import logging
 import re
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -223,7 +224,8 @@ def replace_matching(
         neighbours = current.where(F.col("_metadata.file_name").isin(touched))
         rows = rows.unionByName(join_lookup(neighbours, changed, keys, "anti", nulls_match=True))
     # Hashing the whole row splits a hot key over several files.
-    return _exchange_files(rows.repartitionByRange(*keys, F.xxhash64(*rows.columns)), table, folder, touched)
+    in_ranges = rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
+    return _exchange_files(in_ranges, table, folder, [unquote(name) for name in touched])
 
 
 def save_table(rows: DataFrame, table: str) -> DataFrame:
