@@ -79,6 +79,7 @@ class Tokenizer:
             encoder = PrefixEncoder(*tables.value)
             for texts in batches:
                 yield _id_lists([encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()])
+            encoder.forget()
 
         return bpe_encode(text_bytes(text))
 
@@ -110,6 +111,7 @@ class Tokenizer:
             encoder = PrefixEncoder(*tables.value)
             for edits in batches:
                 yield _id_lists([encoder.edit(**edit) for edit in edits.to_pylist()])
+            encoder.forget()
 
         arguments = {
             "ids": F.coalesce(ids.cast("array<int>"), F.array()),
@@ -155,6 +157,11 @@ class PrefixEncoder:
         self._pairs = _Memory(lambda pair: _may_follow(pair >> 32, pair & 0xFFFFFFFF, halves, merges))
         self._stretches = _Memory(self._encode_stretch, lambda stretch: len(stretch) <= _LONGEST_REMEMBERED)
 
+    def forget(self) -> None:
+        """Free what is remembered. It refers back to the encoder, so it would outlive the task in its worker."""
+        self._stretches.clear()
+        self._pairs.clear()
+
     def encode(self, text: str) -> bytes:
         """The text's ids, as packed 32-bit integers."""
         return b"".join(map(self._stretches.__getitem__, _STRETCH.findall(text)))
