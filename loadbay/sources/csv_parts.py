@@ -21,7 +21,8 @@ from loadbay.sources.deliveries import read_deliveries
 
 Source = Location | Sequence[str]
 
-WHOLE_FILE_BYTES = 4 * 1024 * 1024
+# Up to this size, parsing a file in one task costs less than shuffling and storing its chunks.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 LINES_PER_CHUNK = 4096
 # A quote that stays open for longer is taken for damage, so that it cannot gather a whole file in one task.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
@@ -97,7 +98,8 @@ def _mend_cuts(chunks: DataFrame) -> DataFrame:
             F.lead("continues", default=False).over(in_file).alias("is_continued"),
             F.col("head.first_record").alias("header"),
             (F.col("head.chunk") == F.col("chunk")).alias("starts_file"),
-        )
+        ),
+        n_crossed=F.count("opened_in"),
     )
 
     text, rest = F.col("text"), F.col("rest")
@@ -108,6 +110,8 @@ def _mend_cuts(chunks: DataFrame) -> DataFrame:
     cut = derive_once(cut, {"body": F.when(F.col("is_continued"), csv_text.closed_records(rest)).otherwise(rest)})
     starts_body = F.col("starts_file") & F.col("body").rlike(r"[^\r\n]")
     bodies = cut.select(*_FILE, F.col("body").alias("text"), "header", starts_body.alias("starts_file"))
+    if not cuts.figures["n_crossed"]:
+        return bodies
 
     ends = F.array(
         F.struct(F.col("opened_in"), F.col("front").alias("piece"), F.lit(False).alias("starts")),
