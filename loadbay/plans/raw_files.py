@@ -24,6 +24,7 @@ from loadbay.plans.loading import FileLoad, record_definition
 from loadbay.runtime import Location
 from loadbay.sources import catalog
 from loadbay.sources.csv_documents import (
+    count_records,
     explode_records,
     field_at,
     header_position,
@@ -53,8 +54,11 @@ def scan_lenient(
     A column's alias serves if the header lacks its name. Absent and empty fields are null, and
     surplus fields are ignored.
     """
-    records = _by_name(with_headers(files), names, aliases or {})
-    verdicts = judge_files(records, "scan_lenient", report_dir)
+    headed = with_headers(files)
+    # A file can only be at fault as a whole, so judging it needs none of its fields.
+    counted = count_records(headed).withColumn("record_no", F.lit(None).cast("long"))
+    verdicts = judge_files(counted, "scan_lenient", report_dir, n_records=F.col("n_records"))
+    records = _by_name(headed, names, aliases or {})
     values = [null_if_empty(name).alias(name) for name in names]
     return Scan(records.where(_IS_RECORD).select("file_id", *values), verdicts)
 

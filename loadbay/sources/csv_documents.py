@@ -79,6 +79,16 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     return derive_once(exploded, {"fields": csv_text.split_fields(F.col("text"))}).drop("text")
 
 
+def count_records(files: DataFrame) -> DataFrame:
+    """One row per file of ``with_headers``: ``file_id``, ``n_records`` after the header, and any ``fault``."""
+    n_records = F.when(~F.col("broken"), F.size(csv_text.split_records(F.col("file_text"))) - 1)
+    return files.select(
+        "file_id",
+        F.greatest(n_records, F.lit(0)).alias("n_records"),
+        F.when(F.col("broken"), fault("broken")).alias("fault"),
+    )
+
+
 def records_after_header(files: DataFrame, records: Column, *keep: Column | str) -> DataFrame:
     """``file_id``, ``keep``, ``record_no`` and ``text`` for all of each file's ``records`` but the first.
 
