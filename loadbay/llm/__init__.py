@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-They archive pages (``warc``), filter documents (``quality``, ``licences``), remove repeats
-(``exact_dedup``, ``simhash``, ``substring_dedup``, ``suffix_dedup``), mix sources (``mixing``), tokenize
-(``bpe``) and search embeddings (``cover_search``). Nothing else in the library depends on them.
+They archive pages (``warc``), filter documents (``quality``, ``licences``), remove repeats (``exact_dedup``,
+``simhash``, ``substring_dedup``, ``suffix_dedup``), search texts (``lexical_search``), mix sources (``mixing``),
+tokenize (``bpe``), cut shards (``sharding``), and whiten and search embeddings (``whitening``, ``cover_search``).
+Nothing else in the library depends on them.
 """

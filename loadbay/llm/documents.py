@@ -1,7 +1,9 @@
-"""What the corpus operators share: reading a table's ids and texts, and keeping or dropping its rows."""
+"""What the corpus operators share: reading a table's ids, texts and vectors, and keeping or dropping its rows."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,20 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def quantize(vector: Column, scale: float, offset: int = 0) -> Column:
+    """Each component as ``floor(scale * x) + offset``, or null where it is null or not finite.
+
+    A finite one that no long can hold is an error.
+    """
+
+    def step(component: Column) -> Column:
+        x = component.cast("double")
+        too_large = F.raise_error(F.concat(F.lit("a component is too large to quantize: "), x.cast("string")))
+        return F.when(F.abs(x) < 2.0**63 / scale, F.floor(x * scale) + offset).when(F.abs(x) < math.inf, too_large)
+
+    return F.transform(vector, step)
+
+
 def ids_and_bytes(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, as bytes, so that no other column can clash with an operator's own."""
     use_small_batches(documents.sparkSession)

@@ -18,10 +18,10 @@ ship_with_tasks(__name__)
 LEVELS_TYPE = "array<struct<occupied: binary, places: binary, drops: binary>>"
 
 # A query opens its best range together with those that are nearly as good, so that NumPy works on long arrays.
-_NEARLY_BEST = 0.7
+_NEARLY_BEST = 0.5
 
 # The masks that spread 32 bits over the even places of 64, in steps of 16, 8, 4, 2 and 1 places.
-_SPREAD = (0xFFFFFFFF, 0x0000FFFF0000FFFF, 0x00FF00FF00FF00FF, 0x0F0F0F0F0F0F0F0F, 0x3333333333333333, 0x5555555555555555)
+_SPREAD = (0xFFFFFFFF, 0xFFFF0000FFFF, 0xFF00FF00FF00FF, 0xF0F0F0F0F0F0F0F, 0x3333333333333333, 0x5555555555555555)
 
 
 def build_levels(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> list[dict[str, bytes]]:

@@ -12,16 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.bpe import Tokenizer
-from loadbay.llm.cover_search import quantize, top_k_inner_products
+from loadbay.llm.cover_search import top_k_inner_products
+from loadbay.llm.documents import quantize, text_bytes
 from loadbay.llm.exact_dedup import find_exact_duplicates
+from loadbay.llm.lexical_search import build_index
 from loadbay.llm.licence_templates import BASE_PHRASES, NOTICES
 from loadbay.llm.licences import scan_licences
 from loadbay.llm.mixing import plan_mix
 from loadbay.llm.quality import fit_quality_model
+from loadbay.llm.sharding import SlotMap, plan_shards, weigh
 from loadbay.llm.simhash import find_near_duplicates
 from loadbay.llm.substring_dedup import remove_repeated_windows
 from loadbay.llm.suffix_dedup import remove_later_copies
 from loadbay.llm.warc import read_archives, write_archives
+from loadbay.llm.whitening import fit_whitening, identity_error
+from loadbay.operators.snapshots import store
 from loadbay.runtime import Location, fresh_folder, subfolder
 from loadbay.sources.datasets import dataset_path
 
@@ -34,7 +39,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``."""
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
@@ -142,5 +147,54 @@ def suffix_array_dedup(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
+def lexical_search(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best, by BM25 with k1 = 0.8 and b = 0.9."""
+    documents = read_table(spark, data_dir, "documents")
+    index = build_index(documents, fresh_folder(spark, "lexical_index"), k1_tenths=8, b_percent=90)
+    return index.search(read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each vector's first eight whitened coordinates, a row for each, in steps of 1/1024 around 100,000.
+
+    ``explained`` is the component's share of the variance, and ``identity_error`` is measured on the result.
+    """
+    vector = quantize(F.col("embedding"), 1024, offset=100_000)
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    whitening = fit_whitening(vectors, n_components=8)
+    projected = vectors.withColumn("projected", whitening.project(spark, F.col("vector")))
+    whitened = store(projected.select("vec_id", "projected.*"), "whitened")
+    shares = F.lit((whitening.variances / whitening.total_variance).tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(whitening.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "at").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def shard_documents(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each document's place among eight shards of nearly equal bytes, by a slot map that is stored and read back.
+
+    ``slot`` is its position in the shard. ``law`` names what the shards have equal. As that is bytes, a
+    document's shard among nine does not follow from its id, and ``grown_shard`` is null.
+    """
+    records = weigh(read_table(spark, data_dir, "documents"), text_crc32=F.crc32(text_bytes(F.col("text"))))
+    maps = fresh_folder(spark, "slot_maps")
+    plan_shards(records, n_shards=8).save(spark, maps)
+    placed = SlotMap.load(spark, maps).place(records)
+    return placed.select(
+        *("doc_id", "size", "text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
