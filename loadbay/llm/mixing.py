@@ -1,10 +1,10 @@
 """Mixing sources to target weights with a low-discrepancy schedule, in DataFrame operations only.
 
-Each source's documents are shuffled, laid end to end for as many epochs as its target needs, and cut into
-blocks of equal size. Slot ``n`` of the mix takes the point ``n / golden ratio`` modulo 1, and belongs to
-the source whose share of the cumulative targets holds it. A source's k-th slot receives its k-th block, so
-every stretch of the mix has nearly the target proportions. Sums run over ordered slices, so neither a hot
-source nor a great number of sources meets in one task.
+Slot ``n`` of the mix takes the point ``n / golden ratio`` modulo 1, and belongs to the source whose share of the
+cumulative targets holds it. Each source's documents are shuffled, laid end to end, epoch after epoch, and cut
+into blocks of equal size. A source's k-th slot takes its k-th block, and a block without a slot is not taken.
+So the whole mix and every stretch of it have the target proportions, give or take a few blocks. Sums run over
+ordered slices, so neither a hot source nor a great number of sources meets in one task.
 """
 
 from __future__ import annotations
@@ -16,48 +16,56 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import WORD, column, keyed_rows
+from loadbay.llm.documents import WORD, column
 from loadbay.operators.joins import join_lookup, join_on
 from loadbay.operators.ordering import number_rows, running_totals
 from loadbay.operators.snapshots import Snapshot, materialize, snapshot
+from loadbay.runtime import shuffle_partitions
 
 # 2 ** 64 divided by the golden ratio. Whole numbers keep the points exact for any number of slots.
 _GOLDEN_STEP = 11400714819323198485
 _CELLS_PER_SOURCE = 4
+_IDENTITY = ("doc_id", "text_hash", "source")
 
 
 @dataclass(frozen=True)
 class Mix:
-    """The plan of a mix.
+    """The plan of a mix of ``n_slots`` blocks of ``block_words`` words.
 
-    ``documents`` has a row per input row: ``doc_id``, ``text_hash``, ``source``, ``size``, ``source_size``
-    and the source's ``target``. ``pieces`` has a row per part of a document in a block: its ``slot``,
-    ``doc_id``, ``text_hash``, ``source``, ``epoch``, ``offset`` in the block, ``first_word`` and
-    ``n_words``. Slots give the order of the mix and may have gaps.
+    ``documents`` has a row per input row: ``doc_id``, ``text_hash``, ``source``, the number of the ``copy`` among
+    equal rows, ``size``, ``source_size`` and the source's ``target``. ``pieces`` has a row per part of a document
+    in a block: its ``slot``, the first four of those, ``epoch``, ``offset`` in the block, ``first_word`` and
+    ``n_words``. Slots give the order of the mix. One stays empty if its source has used up its epochs.
     """
 
     documents: DataFrame
     pieces: DataFrame
+    n_slots: int
+    block_words: int
+    has_equal_rows: bool
 
     def usage(self) -> DataFrame:
         """``documents`` with the words ``taken`` from each, repeats counted, and its ``first_slot``."""
-        key = ["doc_id", "text_hash", "source", "copy"]
+        key = [*_IDENTITY, "copy"]
         used = self.pieces.groupBy(*key).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
         return join_on(self.documents, used, key, "left", nulls_match=True).fillna({"taken": 0})
 
-    def rows(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """The mixed documents with all their columns, each whole and as often as the mix begins it."""
-        key = ["doc_id", "text_hash"]
-        begun = self.pieces.where("first_word = 0").groupBy(*key).agg(F.count("*").alias("n_times"))
-        known = self.documents.groupBy(*key).agg(F.count("*").alias("n_rows"))
-        counts = snapshot(join_lookup(begun, known, key, nulls_match=True), most_rows=F.max("n_rows"))
-        rows = keyed_rows(documents, id_column).withColumn("text_hash", F.xxhash64(F.col("row")[text_column]))
-        chosen = join_lookup(rows, counts, key, nulls_match=True)
-        if (counts.figures["most_rows"] or 0) > 1:
-            one_row = F.min_by("row", F.to_json("row")).alias("row")
-            repeated = chosen.where("n_rows > 1").groupBy(*key, "n_times").agg(one_row)
-            chosen = chosen.where("n_rows = 1").drop("n_rows").unionByName(repeated)
-        return chosen.select("row", F.explode(F.sequence(F.lit(1), "n_times"))).select("row.*")
+    def rows(
+        self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+    ) -> DataFrame:
+        """The documents with all their columns, each whole wherever the mix begins it.
+
+        They come in the order of the slots, a range of which makes up each partition.
+        """
+        identity = F.struct(*_identify(id_column, text_column, source_column)).alias("identity")
+        rows = documents.select(identity, F.struct("*").alias("row"))
+        if self.has_equal_rows:
+            rows = rows.groupBy("identity").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        begun = self.pieces.where("first_word = 0").select(F.struct(*_IDENTITY).alias("identity"), "slot", "offset")
+        n_parts = shuffle_partitions(documents.sparkSession)
+        part = F.expr(f"int(slot div {self.n_slots // n_parts + 1})")
+        in_ranges = rows.join(begun.hint("merge"), "identity").repartitionById(n_parts, part)
+        return in_ranges.sortWithinPartitions("slot", "offset").select("row.*")
 
 
 def plan_mix(
@@ -66,6 +74,7 @@ def plan_mix(
     share: float = 1.0,
     max_epochs: float = 3,
     block_words: int = 1024,
+    min_slots: int = 65_536,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -75,37 +84,45 @@ def plan_mix(
 
     A mapping names each source's weight, and the others get none. A sequence is dealt to the sources in
     turn, by code point with null last. A target stops at ``max_epochs`` times its source's size, and the
-    excess goes to the others by weight. Each source gives exactly its target, rounded down to whole words.
+    excess goes to the others by weight. A source misses its target by a few blocks at most, so blocks are
+    made smaller than ``block_words`` if that is needed for ``min_slots`` of them.
 
-    A null source is a source of its own. A null or blank text has size 0 and is never taken. Rows that
-    repeat or share an id are separate documents. The same rows and ``seed`` give the same mix.
+    A null source is a source of its own. A null or blank text has size 0 and is never taken, and a very long
+    one spans many blocks. Rows that repeat or share an id are separate documents. An empty table gives an empty
+    mix, and other columns are ignored. The same rows and ``seed`` give the same mix.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not listed or min(listed) < 0 or share < 0 or max_epochs <= 0 or block_words < 1:
-        raise ValueError("weights and share must not be negative, and epochs and blocks must be positive")
-    text = column(text_column)
-    measured = documents.select(
-        column(id_column).cast("long").alias("doc_id"),
-        F.xxhash64(text).alias("text_hash"),
-        column(source_column).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    )
-    sized = materialize(
+    if not listed or min(listed) < 0 or share < 0 or max_epochs <= 0 or min(block_words, min_slots) < 1:
+        raise ValueError("weights and share must not be negative, and epochs, blocks and slots must be positive")
+    size = F.coalesce(F.regexp_count(column(text_column), F.lit(WORD)), F.lit(0)).cast("long")
+    measured = documents.select(*_identify(id_column, text_column, source_column), size.alias("size"))
+    sized = snapshot(
         measured.groupBy(*measured.columns)
         .count()
-        .select(*measured.columns, F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+        .select(*measured.columns, F.explode(F.sequence(F.lit(1), "count")).alias("copy")),
+        n_repeats=F.count_if(F.col("copy") > 1),
     )
-    sources = _targets(sized, weights, share, max_epochs)
-    placed = join_lookup(sized, sources, ["source"], nulls_match=True)
-    blocks = _shuffled_blocks(placed, block_words, seed)
-    slots, n_slots = _schedule(sources, block_words)
-    # The points leave a source a slot or two short at times. Those blocks close the mix, source by source.
-    spare_slot = n_slots + F.col("block") * sources.n_rows + F.col("source_no")
-    pieces = blocks.join(slots, ["source_no", "block"], "left").select(
-        F.coalesce("slot", spare_slot).alias("slot"),
-        *("doc_id", "text_hash", "source", "copy", "epoch", "offset", "first_word", "n_words"),
+    sources = _targets(sized.rows, weights, share, max_epochs)
+    n_words = sources.figures["n_words"] or 0
+    block_words = max(min(block_words, n_words // min_slots), 1)
+    n_slots = math.ceil(n_words / block_words)
+    slots = _schedule(sources, n_words, n_slots)
+
+    # Blocks beyond a source's last slot would only be dropped by the join, so they are not laid out.
+    counts = slots.where("block = 0").select("source_no", "n_blocks")
+    supply = F.least(F.floor(F.col("source_size") * max_epochs), F.col("n_blocks") * block_words)
+    supplied = join_lookup(sources.rows, counts, ["source_no"]).withColumn("supply", supply)
+    blocks = _shuffled_blocks(join_lookup(sized.rows, supplied, ["source"], nulls_match=True), block_words, seed)
+    pieces = blocks.join(slots, ["source_no", "block"]).select(
+        "slot", *_IDENTITY, "copy", "epoch", "offset", "first_word", "n_words"
     )
-    return Mix(placed.drop("source_no", "quota"), pieces)
+    placed = join_lookup(sized.rows, sources.select("source", "source_size", "target"), ["source"], nulls_match=True)
+    return Mix(placed, pieces, n_slots, block_words, sized.figures["n_repeats"] > 0)
+
+
+def _identify(id_column: str, text_column: str, source_column: str) -> list[Column]:
+    values = column(id_column).cast("long"), F.xxhash64(column(text_column)), column(source_column).cast("string")
+    return [value.alias(name) for value, name in zip(values, _IDENTITY)]
 
 
 def _targets(sized: DataFrame, weights, share: float, max_epochs: float) -> Snapshot:
@@ -125,7 +142,8 @@ def _targets(sized: DataFrame, weights, share: float, max_epochs: float) -> Snap
 
     target = F.least(F.col("cap").cast("double"), level * F.col("weight"))
     return snapshot(
-        sources.select("source", "source_no", "source_size", target.alias("target"), F.floor(target).alias("quota"))
+        sources.select("source", "source_no", "source_size", target.alias("target"), F.floor(target).alias("quota")),
+        n_words=F.sum("quota"),
     )
 
 
@@ -139,18 +157,18 @@ def _weight(weights) -> Column:
 
 def _shuffled_blocks(placed: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut each source's stream of documents, shuffled anew for every epoch, into pieces of blocks."""
-    epochs = F.sequence(F.lit(0), F.expr("(quota - 1) div source_size"))
+    epochs = F.sequence(F.lit(0), F.expr("(supply - 1) div source_size"))
     identity = ["doc_id", "text_hash", "copy"]
     stream = (
-        placed.where("size > 0 AND quota > 0")
+        placed.where("size > 0 AND supply > 0")
         .withColumn("epoch", F.explode(epochs))
         .withColumn("order", F.struct("epoch", F.xxhash64(F.lit(seed), "epoch", *identity), *identity))
     )
     laid_out = (
         running_totals(stream, ["source_no"], "order", "size")
         .withColumnRenamed("weight_below", "begin")
-        .where("begin < quota")
-        .withColumn("end", F.least(F.col("begin") + F.col("size"), "quota"))
+        .where("begin < supply")
+        .withColumn("end", F.least(F.col("begin") + F.col("size"), "supply"))
         .withColumn("block", F.explode(F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})")))
     )
     block_begin = F.col("block") * block_words
@@ -163,23 +181,19 @@ def _shuffled_blocks(placed: DataFrame, block_words: int, seed: int) -> DataFram
     )
 
 
-def _schedule(sources: Snapshot, block_words: int) -> tuple[DataFrame, int]:
-    """Each ``slot`` with its ``source_no`` and, as ``block``, its rank among that source's slots."""
-    spark = sources.rows.sparkSession
-    wanted = sources.rows.where("quota > 0").select("source_no", F.expr(f"ceil(quota / {block_words}) AS n"))
-    n_slots = wanted.agg(F.sum("n")).first()[0] or 0
-
+def _schedule(sources: Snapshot, n_words: int, n_slots: int) -> DataFrame:
+    """Each ``slot`` with its ``source_no`` and, as ``block``, its rank among that source's ``n_blocks`` slots."""
     # A point finds its source by an equality join on cells, of which each source overlaps a few.
-    cell = max(math.ceil(n_slots / (_CELLS_PER_SOURCE * max(sources.n_rows, 1))), 1)
-    shares = running_totals(wanted, [], "source_no", "n").selectExpr(
+    cell = max(math.ceil(n_words / (_CELLS_PER_SOURCE * max(sources.n_rows, 1))), 1)
+    shares = running_totals(sources.rows.where("quota > 0"), [], "source_no", "quota").selectExpr(
         "source_no",
         "weight_below AS low",
-        "weight_below + n AS high",
-        f"explode(sequence(weight_below div {cell}, (weight_below + n - 1) div {cell})) AS cell",
+        "weight_below + quota AS high",
+        f"explode(sequence(weight_below div {cell}, (weight_below + quota - 1) div {cell})) AS cell",
     )
     fraction = f"CAST(id AS DECIMAL(17)) * {_GOLDEN_STEP}BD % {2**64}BD"
-    points = spark.range(n_slots).selectExpr(
-        "id AS slot", f"CAST({fraction} AS DECIMAL(20)) * CAST({n_slots} AS DECIMAL(17)) div {2**64}BD AS point"
+    points = sources.rows.sparkSession.range(n_slots).selectExpr(
+        "id AS slot", f"CAST({fraction} AS DECIMAL(20)) * CAST({n_words} AS DECIMAL(17)) div {2**64}BD AS point"
     )
     owned = (
         join_lookup(points.withColumn("cell", F.expr(f"point div {cell}")), shares, ["cell"])
@@ -187,4 +201,4 @@ def _schedule(sources: Snapshot, block_words: int) -> tuple[DataFrame, int]:
         .select("source_no", "slot", F.lit(1).alias("one"))
     )
     ranked = running_totals(owned, ["source_no"], "slot", "one")
-    return ranked.select("source_no", F.col("weight_below").alias("block"), "slot"), n_slots
+    return ranked.selectExpr("source_no", "weight_below AS block", "weight_total AS n_blocks", "slot")

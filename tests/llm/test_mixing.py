@@ -1,8 +1,11 @@
-import math
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadbay.llm import mixing
 from loadbay.llm.mixing import plan_mix
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose
@@ -29,10 +32,10 @@ def rows():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    return plan_mix(documents(spark, rows), (5, 2, 1), block_words=32)
+    return plan_mix(documents(spark, rows), (5, 2, 1), block_words=32, min_slots=1)
 
 
-def test_every_source_gives_its_target(rows, mix):
+def test_every_source_comes_within_a_few_blocks_of_its_target(rows, mix):
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len((text or "").encode().split())
@@ -44,8 +47,34 @@ def test_every_source_gives_its_target(rows, mix):
     for row in usage:
         taken[row.source] += row.taken
         assert row.source_size == sizes[row.source] and row.target == pytest.approx(targets[row.source])
-        assert row.taken <= row.size * math.ceil(row.target / max(row.source_size, 1)) <= 3 * row.size
-    assert all(0 <= targets[source] - taken[source] < 1.001 for source in sizes)
+        assert row.taken <= 3 * row.size
+    assert all(abs(targets[source] - taken[source]) < 3 * mix.block_words for source in sizes)
+
+
+def test_slots_and_words_taken_equal_a_plain_schedule(mix):
+    identity = ("doc_id", "text_hash", "copy")
+    keys = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch).cast("long"), *identity) for epoch in range(3)))
+    listed = mix.documents.withColumn("keys", keys).collect()
+    quotas = {row.source: int(row.target) for row in sorted(listed, key=lambda row: (row.source is None, row.source))}
+    streams = {source: [] for source in quotas}
+    for epoch in range(3):
+        for row in sorted(listed, key=lambda row: row["keys"][epoch]):
+            streams[row.source] += [row.doc_id] * row.size
+
+    ends, expected = list(accumulate(quotas.values())), Counter()
+    for slot in range(-(-ends[-1] // 32)):
+        source = list(quotas)[bisect_right(ends, slot * (5**0.5 - 1) / 2 % 1 * ends[-1])]
+        block, streams[source] = streams[source][:32], streams[source][32:]
+        expected.update((slot, doc_id) for doc_id in block)
+    assert_same_rows(mix.pieces.groupBy("slot", "doc_id").sum("n_words"), [(*key, n) for key, n in expected.items()])
+    taken = Counter(doc_id for _, doc_id in expected.elements())
+    assert_same_rows(mix.usage().where("taken > 0").groupBy("doc_id").sum("taken"), taken.items())
+
+
+def test_without_slots_nothing_is_taken(spark, rows, monkeypatch):
+    schedule = mixing._schedule
+    monkeypatch.setattr(mixing, "_schedule", lambda *arguments: schedule(*arguments).where("slot < 0"))
+    assert plan_mix(documents(spark, rows), (5, 2, 1)).usage().where("taken > 0").count() == 0
 
 
 def test_blocks_are_full_and_every_stretch_has_the_proportions(mix):
@@ -59,7 +88,7 @@ def test_blocks_are_full_and_every_stretch_has_the_proportions(mix):
 
 
 def test_reruns_agree_whatever_the_partitioning(spark, rows, mix):
-    again = plan_mix(documents(spark, rows[::-1], partitions=5), (5, 2, 1), block_words=32)
+    again = plan_mix(documents(spark, rows[::-1], partitions=5), (5, 2, 1), block_words=32, min_slots=1)
     assert_same_rows(again.pieces, rows_of(mix.pieces))
 
 
@@ -68,14 +97,14 @@ def test_the_mixed_rows_are_whole_and_repeated_as_planned(spark, rows, mix):
     mixed = mix.rows(frame)
     assert mixed.columns == frame.columns
     texts = {doc_id: text for doc_id, text, _ in rows}
-    begun = rows_of(mix.pieces.where("first_word = 0").select("doc_id"))
-    assert_same_rows(mixed.select("doc_id", "text"), [(doc_id, texts[doc_id]) for (doc_id,) in begun])
+    begun = rows_of(mix.pieces.where("first_word = 0").orderBy("slot", "offset").select("doc_id"))
+    assert rows_of(mixed.select("doc_id", "text")) == [(doc_id, texts[doc_id]) for (doc_id,) in begun]
 
 
 def test_named_weights_leave_other_sources_out(spark, rows):
     mix = plan_mix(documents(spark, rows), {"big": 3, None: 1}, share=0.1)
     taken = dict(rows_of(mix.pieces.groupBy("source").sum("n_words")))
-    assert set(taken) == {"big", None} and abs(taken["big"] - 3 * taken[None]) <= 3
+    assert set(taken) == {"big", None} and abs(taken[None] - sum(taken.values()) / 4) < 3 * mix.block_words == 3
 
 
 @pytest.mark.parametrize("few", [[], [(1, None), (2, " ")]])
