@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.documents import column, ids_and_bytes, text_bytes, use_small_batches
+from loadbay.operators.ordering import first_rows
 from loadbay.operators.snapshots import snapshot
 from loadbay.runtime import ship_with_tasks
 
@@ -26,7 +27,6 @@ ship_with_tasks(__name__)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BIAS = 0
-_ROWS_PER_SHARD = 4000
 
 
 def _shape_of(byte: int) -> int:
@@ -45,10 +45,13 @@ class Training:
     """The settings of a fit.
 
     ``max_rows`` bounds the labelled documents that it learns from: beyond it, a repeatable random sample is
-    taken. The model has at most ``2 ** feature_bits`` weights. The others are FTRL's usual parameters.
+    taken. The examples stand in a ring, and each of ``n_shards`` tasks learns from ``max_rows / n_shards`` of
+    them, from its own place on. So there are always as many models to average, and their shards overlap where
+    examples are scarce. A model has at most ``2 ** feature_bits`` weights. The others are FTRL's usual parameters.
     """
 
     max_rows: int = 48_000
+    n_shards: int = 12
     feature_bits: int = 20
     max_ngram: int = 2
     epochs: int = 4
@@ -102,8 +105,9 @@ def fit_quality_model(
     """Learn from the texts alone to tell the documents labelled 1 from those labelled 0.
 
     Null labels, and labels without a document, teach nothing. An id with several labels is trained towards
-    their mean, and each row of a repeated document is an example. Without examples, every score is 0.5.
-    The same rows give the same model however they are partitioned.
+    their mean, and each row of a repeated document is an example. Without examples, as from an empty table,
+    every score is 0.5. A very long text is held whole, and other columns are ignored. The same rows give the
+    same model however they are partitioned.
     """
     ids = documents.select(column(id_column).cast("long").alias("doc_id"))
     known = (
@@ -113,18 +117,16 @@ def fit_quality_model(
         .agg(F.avg("y").alias("y"))
         .join(ids, "doc_id", "semi")
     )
-    sample = snapshot(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows))
-    n_shards = max(math.ceil(sample.n_rows / _ROWS_PER_SHARD), 1)
-    examples = (
-        ids_and_bytes(documents, id_column, text_column)
-        .join(F.broadcast(sample.rows), "doc_id")
-        .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
-    )
+    sample = snapshot(first_rows(known, [F.xxhash64("doc_id"), F.col("doc_id")], training.max_rows, "place"))
+    way_round = F.expr(f"pmod(place - shard * {sample.n_rows}L div {training.n_shards}, {max(sample.n_rows, 1)})")
+    dealt = sample.rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(training.n_shards - 1))))
+    dealt = dealt.where(way_round < math.ceil(training.max_rows / training.n_shards))
+    examples = ids_and_bytes(documents, id_column, text_column).join(F.broadcast(dealt), "doc_id")
 
     def train_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         vectors = [_sparse_vector(text.as_py(), training) for text in shard["text"]]
-        weights = follow_the_regularised_leader(vectors, shard["y"].to_numpy(), training)
+        weights = follow_the_regularised_leader(vectors, shard["y"].to_numpy(), training, shard["shard"][0].as_py())
         features = np.flatnonzero(weights)
         return pa.table({"feature": features.astype(np.int32), "weight": weights[features]})
 
@@ -136,11 +138,11 @@ def fit_quality_model(
         .agg(F.sum(F.col("weight").cast("decimal(24, 12)")).cast("double").alias("weight"))
         .toArrow()
     )
-    return QualityModel(learned["feature"].to_numpy(), learned["weight"].to_numpy() / n_shards, training)
+    return QualityModel(learned["feature"].to_numpy(), learned["weight"].to_numpy() / training.n_shards, training)
 
 
 def follow_the_regularised_leader(
-    vectors: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, training: Training
+    vectors: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, training: Training, seed: int = 0
 ) -> np.ndarray:
     """The weights after ``epochs`` shuffled passes of FTRL-Proximal over the sparse vectors."""
     pull, squares = np.zeros(2**training.feature_bits), np.zeros(2**training.feature_bits)
@@ -149,7 +151,7 @@ def follow_the_regularised_leader(
         shrunk = np.clip(pulls, -training.l1, training.l1) - pulls
         return shrunk / ((training.beta + roots) / training.alpha + training.l2)
 
-    shuffler = np.random.default_rng(0)
+    shuffler = np.random.default_rng(seed)
     for _ in range(training.epochs):
         for example in shuffler.permutation(len(vectors)):
             features, values = vectors[example]

@@ -1,9 +1,12 @@
+import shutil
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadbay.llm import queries
-from loadbay.llm.quality import Training, fit_quality_model, follow_the_regularised_leader
-from tests.comparing import rows_of
+from loadbay.llm.quality import Training, _sparse_vector, fit_quality_model, follow_the_regularised_leader
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose
 
 LABELS = "doc_id long, quality int"
@@ -56,3 +59,39 @@ def test_one_update_by_hand():
     training = Training(feature_bits=2, epochs=1, alpha=0.5, beta=1.0, l1=0.1, l2=1.0)
     weights = follow_the_regularised_leader([(np.array([0, 3]), np.array([1.0, 0.1]))], np.array([1.0]), training)
     assert weights.tolist() == pytest.approx([(0.5 - 0.1) / ((1 + 0.5) / 0.5 + 1), 0, 0, 0])
+
+
+def plain_ftrl(examples, labels, training, seed):
+    """FTRL-Proximal on dense vectors, as its paper states it."""
+    z, n, shuffler = np.zeros(examples.shape[1]), np.zeros(examples.shape[1]), np.random.default_rng(seed)
+
+    def weights():
+        rate = (training.beta + np.sqrt(n)) / training.alpha + training.l2
+        return np.where(np.abs(z) <= training.l1, 0, -(z - np.sign(z) * training.l1) / rate)
+
+    for at in (at for _ in range(training.epochs) for at in shuffler.permutation(len(labels))):
+        gradient = (1 / (1 + np.exp(-examples[at] @ weights())) - labels[at]) * examples[at]
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / training.alpha * weights()
+        n += gradient**2
+    return weights()
+
+
+def test_scores_equal_a_dense_model(spark):
+    training = Training(n_shards=3, feature_bits=10)
+    rows = [(i, junk(i) if i % 3 == 0 else prose(i, 60)) for i in range(90)]
+    labels = [(i, int(i % 3 != 0)) for i in range(60)]
+    dense = np.array([np.bincount(*_sparse_vector(text.encode(), training), 2**10) for _, text in rows])
+    weights = np.mean([plain_ftrl(dense, [y for _, y in labels], training, seed) for seed in range(3)], axis=0)
+
+    frame = documents(spark, rows)
+    scored = fit_quality_model(frame, spark.createDataFrame(labels, LABELS), training=training).scored(frame)
+    scores = [score for _, score in sorted(rows_of(scored.select("doc_id", "score")))]
+    assert scores == pytest.approx(1 / (1 + np.exp(-dense @ weights)))
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/documents.parquet", tmp_path)
+    flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
+    labels = queries.read_table(spark, small_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert_same_rows(queries.quality_scores(spark, tmp_path), rows_of(queries.quality_scores(spark, small_dir)))
