@@ -1,14 +1,18 @@
 """Exact top-k inner-product search by a dual traversal of cover trees (Curtin and Ram, 2014).
 
-Queries and candidates are dealt into blocks of a bounded size, and each pair of blocks is one task's tile.
-There both get a cover tree. No pair of vectors under a query node and a candidate node can score more than
-their centres and covering radii allow, so the node pair is dropped once that bound is below the worst k-th
-score among the node's queries. The best of each tile are then merged.
+No pair of vectors under a query node and a candidate node can score more than their centres and covering radii
+allow, so a node pair is dropped once that bound is below the worst k-th score among the node's queries.
+
+The top level of the tree is shared by all tasks. It parts the candidates into cells, and a query travels only to
+the cells that its bound leaves open. There the two sides are cut into blocks of a bounded size, each pair of
+which gets its own cover trees and is searched by one task. The best of each such tile are then merged.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import column
+from loadbay.llm.documents import column, use_small_batches
 from loadbay.operators.ordering import first_per_group
+from loadbay.operators.snapshots import materialize
 from loadbay.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,13 +32,11 @@ ship_with_tasks(__name__)
 _BASE = 1.3
 _LEAF_SIZE = 32
 _CANDIDATES_PER_STEP = 2048
+_ROWS_PER_STEP = 256
+_SAMPLED_PER_CELL = 16
 _NO_SCORE = np.iinfo(np.int64).min
-
-
-def quantize(vector: Column, scale: float) -> Column:
-    """Each component as ``floor(scale * x)``, null where it is null, not finite or beyond a long."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+# A score is held at this size if it is larger, and is an error only if it ends up among the answers.
+_OVERFLOW = np.iinfo(np.int64).max
 
 
 def top_k_inner_products(
@@ -44,36 +47,103 @@ def top_k_inner_products(
     vector_column: str = "vector",
     skip_own_id: bool = True,
     block_rows: int = 8192,
+    max_cells: int = 512,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer, with ties to the smaller id.
 
     Vectors are arrays of integers, so that scores are exact. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``. With ``skip_own_id``, a candidate under the query's id is no answer to it.
+    The top level is fitted on a sample of 16 rows for each of at most ``max_cells`` cells, which decides how
+    much is pruned but never what is found. A task holds about ``block_rows`` vectors of each side.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long that a
-    score could overflow. A shorter vector is padded with zeros. Repeated rows count once, and the queries
-    that share an id share one ranking. Other columns are ignored.
+    A row takes no part if its id, its vector or a component is null. A shorter vector is padded with zeros.
+    Repeated rows count once, and the queries that share an id share one ranking. An empty table on either side
+    gives no rows, and other columns are ignored. An answer whose score no long can hold is an error.
     """
-    if k < 1 or block_rows < 1:
-        raise ValueError("k and the block size must be positive")
+    if min(k, block_rows, max_cells) < 1:
+        raise ValueError("k, the block size and the number of cells must be positive")
     asked, offered = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
-    n_asked, n_offered = (max(math.ceil(rows.count() / block_rows), 1) for rows in (asked, offered))
-
-    def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(n_own)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.groupBy("query_block", "candidate_block")
+    asked, offered = plan_tiles(asked, offered, k + skip_own_id, block_rows, max_cells)
 
     def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search_tile(query_rows, candidate_rows, k, skip_own_id)
 
-    found = (
-        tiles(asked, "query_block", n_asked, "candidate_block", n_offered)
-        .cogroup(tiles(offered, "candidate_block", n_offered, "query_block", n_asked))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    )
+    tiles = asked.groupBy("tile").cogroup(offered.groupBy("tile"))
+    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     best = first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    overflow = F.raise_error(F.format_string("the score of %d for %d overflows", "vec_id", "query_id"))
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(overflow)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def plan_tiles(
+    asked: DataFrame, offered: DataFrame, n_best: int, block_rows: int, max_cells: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``id`` and ``vector`` of the two sides, once for every ``tile`` that could hold one of the ``n_best``."""
+    use_small_batches(offered.sparkSession)
+    n_cells = min(offered.count() // block_rows + 1, max_cells)
+    sample = offered.orderBy(F.xxhash64("id", "vector")).limit(n_cells * _SAMPLED_PER_CELL).toArrow()
+    cells = Cells.fit(sample, n_cells)
+
+    placed = materialize(_map_batches(offered, cells, Cells.assign, "cell int, distance double"))
+    n_offered, radii = _per_cell(placed, n_cells, F.count("*"), F.max("distance"))
+    routed = _map_batches(asked, replace(cells, radii=radii, n_best=n_best), Cells.route, "cells array<int>")
+    routed = materialize(routed).select("id", "vector", F.explode("cells").alias("cell"))
+    (n_asked,) = _per_cell(routed, n_cells, F.count("*"))
+
+    def n_blocks(counts: np.ndarray) -> Column:
+        return F.get(F.lit(np.ceil(counts / block_rows).astype(np.int32)), "cell")
+
+    def tiled(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
+        dealt = rows.where(n_other > 0).withColumn(own, F.pmod(F.hash("id", "vector"), n_own))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+        return copied.select("id", "vector", F.struct("cell", "query_block", "candidate_block").alias("tile"))
+
+    sides = ("query_block", n_blocks(n_asked)), ("candidate_block", n_blocks(n_offered))
+    return tiled(routed, *sides[0], *sides[1]), tiled(placed, *sides[1], *sides[0])
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The top level: a net of ``centres``, with the ``radii`` that cover the candidates nearest to each.
+
+    The ``witnesses`` are candidates with distinct ids. A query's ``n_best``-th score among them is a score that its
+    answers are sure to reach.
+    """
+
+    centres: np.ndarray
+    witnesses: np.ndarray
+    radii: np.ndarray | None = None
+    n_best: int = 1
+
+    @classmethod
+    def fit(cls, sample: pa.Table, n_cells: int) -> Cells:
+        """Each further centre is the sampled vector that is furthest from those before it."""
+        points = _padded(sample["vector"]).astype(np.float64) if len(sample) else np.zeros((1, 0))
+        chosen, gaps = [0], np.linalg.norm(points - points[0], axis=1)
+        while len(chosen) < n_cells and gaps.any():
+            chosen.append(gaps.argmax())
+            gaps = np.minimum(gaps, np.linalg.norm(points - points[chosen[-1]], axis=1))
+        return cls(points[chosen], points[np.unique(sample["id"].to_numpy(), return_index=True)[1]])
+
+    def assign(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        """Each vector's nearest ``cell``, and its ``distance`` from that centre."""
+        centres = _widened(self.centres, vectors.shape[1])
+        # Unlike a matrix product, einsum rounds a row alike in any batch, so copies of it get the same cell.
+        nearest = ((centres**2).sum(axis=1) - 2 * np.einsum("id,cd->ic", vectors, centres)).argmin(axis=1)
+        return {"cell": nearest.astype(np.int32), "distance": np.linalg.norm(vectors - centres[nearest], axis=1)}
+
+    def route(self, vectors: np.ndarray) -> dict[str, pa.Array]:
+        """For each query the ``cells`` that may hold an answer, with room for rounding."""
+        centres, witnesses = (_widened(points, vectors.shape[1]) for points in (self.centres, self.witnesses))
+        norms, sure = np.linalg.norm(vectors, axis=1, keepdims=True), -np.inf
+        if len(witnesses) >= self.n_best:
+            scores = vectors @ witnesses.T - 1e-9 * norms * np.linalg.norm(witnesses, axis=1)
+            sure = np.partition(scores, -self.n_best, axis=1)[:, -self.n_best, None]
+        reach = self.radii + 1e-9 * (self.radii + np.linalg.norm(centres, axis=1))
+        is_open = vectors @ centres.T + norms * reach >= sure
+        offsets = np.append(0, np.cumsum(is_open.sum(axis=1))).astype(np.int32)
+        return {"cells": pa.ListArray.from_arrays(offsets, np.nonzero(is_open)[1].astype(np.int32))}
 
 
 class CoverTree:
@@ -116,7 +186,7 @@ class DualTreeSearch:
         self.query_ids, self._candidate_ids = query_ids[self._asking.order], candidate_ids[self._offered.order]
         # Floats multiply much faster, and are exact while the products stay below 2 ** 53.
         reach = math.prod(np.linalg.norm(vectors, axis=1).max() for vectors in (queries, candidates))
-        exact = np.float64 if reach < 2**52 else np.int64
+        exact = np.float64 if reach < 2**52 else np.int64 if reach < 2**62 else object
         self._queries = queries[self._asking.order].astype(exact)
         self._candidates = candidates[self._offered.order].astype(exact)
         self._k, self._skip_own_id = k, skip_own_id
@@ -159,13 +229,15 @@ class DualTreeSearch:
         radius, norm = asking.radii[node], asking.norms[node]
         radii, norms = offered.radii[others], offered.norms[others]
         slack = radius * norms + radii * norm + radius * radii
-        return offered.centres[others] @ asking.centres[node] + slack + 1e-9 * (slack + norm * norms)
+        bounds = offered.centres[others] @ asking.centres[node] + slack + 1e-9 * (slack + norm * norms)
+        return np.maximum(bounds, _NO_SCORE)
 
     def _worst(self, node: int) -> int:
         return self.scores[self._asking.starts[node] : self._asking.ends[node], -1].min()
 
     def _score(self, rows: slice, points: np.ndarray) -> None:
-        scores = (self._queries[rows] @ self._candidates[points].T).astype(np.int64)
+        scores = self._queries[rows] @ self._candidates[points].T
+        scores = (scores.clip(-_OVERFLOW, _OVERFLOW) if scores.dtype == object else scores).astype(np.int64)
         ids = self._candidate_ids[points]
         self.n_scored += scores.size
         if self._skip_own_id:
@@ -182,12 +254,31 @@ class DualTreeSearch:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """A null component makes the squared length null, which fails the test on it."""
-    chosen = rows.select(
-        column(id_column).cast("long").alias("id"), column(vector_column).cast("array<long>").alias("vector")
-    )
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return chosen.where(F.col("id").isNotNull() & (square < 2.0**62))
+    chosen = {"id": column(id_column).cast("long"), "vector": column(vector_column).cast("array<long>")}
+    # The generator keeps the filter from computing the vector again.
+    listed = rows.select(F.inline(F.array(F.struct(*(value.alias(name) for name, value in chosen.items())))))
+    return listed.where(F.col("id").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
+
+
+def _map_batches(rows: DataFrame, cells: Cells, work: Callable[[Cells, np.ndarray], dict], added: str) -> DataFrame:
+    """The rows with the columns that ``work`` makes of their vectors."""
+    shared = rows.sparkSession.sparkContext.broadcast(cells)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_PER_STEP):
+                some = batch.slice(first, _ROWS_PER_STEP)
+                vectors = _widened(_padded(some["vector"]), shared.value.centres.shape[1]).astype(np.float64)
+                yield pa.record_batch({"id": some["id"], "vector": some["vector"], **work(shared.value, vectors)})
+
+    return rows.mapInArrow(extend, f"id long, vector array<long>, {added}")
+
+
+def _per_cell(rows: DataFrame, n_cells: int, *figures: Column) -> np.ndarray:
+    found = np.zeros((len(figures), n_cells))
+    for cell, *values in rows.groupBy("cell").agg(*figures).collect():
+        found[:, cell] = values
+    return found
 
 
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
@@ -202,14 +293,21 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int, skip_ow
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows' ids and padded vectors. Copies of a row always fall into the same block."""
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    table = np.zeros((len(rows), 1 + width), np.int64)
-    table[:, 0] = rows["id"].to_numpy()
-    table[:, 1:][np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    table = np.unique(table, axis=0)
+    table = np.unique(np.column_stack([rows["id"].to_numpy(), _widened(_padded(rows["vector"]), width)]), axis=0)
     return table[:, 0], table[:, 1:]
 
 
+def _padded(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    rows = np.zeros((len(lengths), lengths.max()), np.int64)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return rows
+
+
+def _widened(rows: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(rows, [(0, 0), (0, width - rows.shape[1])]) if rows.shape[1] < width else rows
+
+
 def _net(points: np.ndarray, distance: float) -> np.ndarray:
     """For each point the nearest centre of a greedy net, which starts with point 0 and adds the furthest."""
     squares = np.einsum("ij,ij->i", points, points)

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadbay.llm.cover_search import CoverTree, DualTreeSearch, quantize, top_k_inner_products
+from loadbay.llm.cover_search import CoverTree, DualTreeSearch, plan_tiles, top_k_inner_products
+from loadbay.llm.documents import quantize
 from tests.comparing import assert_same_rows
 
 VECTORS = "vec_id long, vector array<long>, score string, id string"
@@ -19,7 +20,9 @@ def frame(spark, rows):
     return spark.createDataFrame([(*row, "extra", "extra") for row in rows], VECTORS)
 
 
-@pytest.mark.parametrize("width, reach, block_rows", [(2, 3, 8192), (3, 1000, 150), (40, 50, 400), (4, 2**29, 8192)])
+@pytest.mark.parametrize(
+    "width, reach, block_rows", [(2, 3, 8192), (3, 1000, 150), (40, 50, 400), (200, 9, 300), (4, 2**29, 8192)]
+)
 def test_search_matches_brute_force(spark, width, reach, block_rows):
     vectors = np.random.default_rng(width).integers(-reach, reach + 1, (900, width))
     vectors[100:300] = vectors[100]
@@ -31,16 +34,27 @@ def test_search_matches_brute_force(spark, width, reach, block_rows):
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [1, 2, 3])]
-    unusable = [(5, None), (6, [1, None]), (None, [1, 1, 1]), (7, [2**62, 1])]
+    unusable = [(5, None), (6, [1, None]), (None, [1, 1, 1])]
     rows = frame(spark, usable + unusable + usable[:1])
     assert_same_rows(top_k_inner_products(rows, rows, 5), plain_top_k(usable, usable, 5))
     for queries, candidates in ((rows, frame(spark, [])), (frame(spark, []), rows)):
         assert top_k_inner_products(queries, candidates, 5).count() == 0
 
 
+def test_very_long_vectors_are_scored_and_only_a_real_overflow_is_an_error(spark):
+    candidates = [(1, [256 * 10**7, 0]), (2, [1, 1]), (3, [2**62, -(2**62) + 1]), (4, [-(2**62), 0])]
+    queries = [(0, [128, 128])]
+    found = top_k_inner_products(frame(spark, queries), frame(spark, candidates), 3)
+    assert_same_rows(found, plain_top_k(queries, candidates, 3))
+    with pytest.raises(Exception, match="the score of 4 for 0 overflows"):
+        top_k_inner_products(frame(spark, queries), frame(spark, candidates), 4).collect()
+
+
 def test_quantize_floors_and_marks_what_is_not_finite(spark):
-    rows = spark.createDataFrame([([0.5, -0.001, None, float("nan"), float("-inf"), 1e30],)], "v array<float>")
-    assert rows.select(quantize(F.col("v"), 256)).first()[0] == [128, -1, None, None, None, None]
+    rows = spark.createDataFrame([([0.5, -0.001, None, float("nan"), float("-inf"), 1e7],)], "v array<float>")
+    assert rows.select(quantize(F.col("v"), 256)).first()[0] == [128, -1, None, None, None, 256 * 10**7]
+    with pytest.raises(Exception, match="too large to quantize"):
+        rows.select(quantize(F.col("v"), 1e12)).first()
 
 
 def test_nodes_cover_their_points_and_share_them_among_their_children():
@@ -63,3 +77,15 @@ def test_clustered_data_is_mostly_pruned():
     ids = np.arange(len(points))
     search = DualTreeSearch(ids[::4], points[::4], ids, points, 5)
     assert search.n_scored < 0.2 * len(ids[::4]) * len(ids)
+
+
+def test_most_pairs_of_clustered_blocks_never_meet(spark):
+    chooser = np.random.default_rng(1)
+    points = chooser.integers(-200, 200, (20, 16))[chooser.integers(0, 20, 1500)] + chooser.integers(-5, 6, (1500, 16))
+    rows = list(enumerate(points.tolist()))
+    sides = [frame(spark, side) for side in (rows[::10], rows)]
+    assert_same_rows(top_k_inner_products(*sides, 5, block_rows=60), plain_top_k(rows[::10], rows, 5))
+
+    tiles = plan_tiles(*(side.selectExpr("vec_id AS id", "vector") for side in sides), 6, 60, 512)
+    n_asked, n_offered = (dict(side.groupBy("tile").count().collect()) for side in tiles)
+    assert sum(n * n_offered.get(tile, 0) for tile, n in n_asked.items()) < 0.15 * 150 * 1500
