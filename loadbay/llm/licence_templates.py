@@ -1,4 +1,4 @@
-"""The notices that a licence scan looks for unless it is given others."""
+"""The notices that a licence scan looks for unless it is given others. Labels are SPDX names in lower case."""
 
 from __future__ import annotations
 
@@ -9,48 +9,105 @@ from dataclasses import dataclass
 class Template:
     """The usual wording of a notice. The key phrases, in square brackets, must be there word for word.
 
-    Other words may be missing or replaced, as long as the rest keep their places. A wording without
-    brackets is one key phrase.
+    Other words may be missing or replaced. A wording without brackets is one key phrase. A match ``yields`` to
+    a more specific one: one whose key phrases reach over its own and beyond.
     """
 
     label: str
     wording: str
+    yields: bool = True
 
 
-# Short phrases that mark a licence family or a reservation of rights.
+# Short phrases that mark a licence family or a reservation of rights, wherever they stand.
 BASE_PHRASES = (
-    Template("cc-by", "cc by"),
-    Template("gpl", "general public license"),
-    Template("reserved", "all rights reserved"),
+    Template("cc-by", "cc by", yields=False),
+    Template("gpl", "general public license", yields=False),
+    Template("reserved", "all rights reserved", yields=False),
 )
 
-# The standard notices and opening words of common licences, under their SPDX names in lower case.
-NOTICES = (
-    Template("mit", "released under the [MIT License]"),
-    Template("mit", "[Permission is hereby granted], [free of charge], to any person obtaining a copy"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
-    Template("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
-    Template("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    Template("gpl-2.0", "under the [GNU General Public License], [version 2]"),
-    Template("gpl-3.0", "under the [GNU General Public License], [version 3]"),
-    Template(
-        "gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"
+# The SPDX identifiers of widely used licences. A suffix such as -only or -or-later does not change the label.
+_SPDX_IDS = """
+    0BSD AFL-3.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 BUSL-1.1
+    CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GFDL-1.3 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MIT-0
+    MPL-1.1 MPL-2.0 MS-PL ODbL-1.0 OFL-1.1 PostgreSQL PSF-2.0 SSPL-1.0 Unlicense WTFPL Zlib
+""".split()
+
+# The GNU licences, with their versions as the notices spell them.
+_GNU = (
+    ("gpl", "GNU General Public License", ("2", "3")),
+    ("lgpl", "Lesser General Public License", ("2.1", "3")),
+    ("lgpl", "Library General Public License", ("2",)),
+    ("agpl", "Affero General Public License", ("3",)),
+    ("gfdl", "GNU Free Documentation License", ("1.2", "1.3")),
+)
+
+# The terms that Creative Commons adds to Attribution, in each of their spellings.
+_NC, _ND = ("NonCommercial", "Non-Commercial"), ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works")
+_SA = ("ShareAlike", "Share Alike")
+_CREATIVE_COMMONS = {
+    "cc-by-nc": _NC,
+    "cc-by-nd": _ND,
+    "cc-by-sa": _SA,
+    "cc-by-nc-nd": [f"{first}-{second}" for first in _NC for second in _ND],
+    "cc-by-nc-sa": [f"{first}-{second}" for first in _NC for second in _SA],
+}
+
+# The standard notices, names and opening words of the other licences.
+_WORDINGS = {
+    "apache-2.0": (
+        "Licensed under the [Apache License], Version [2.0]",
+        "Apache License 2.0",
+        "Apache 2.0 License",
+        "apache.org/licenses/LICENSE-2.0",
     ),
-    Template(
-        "gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"
+    "artistic-2.0": ("[Artistic License] Version [2.0]",),
+    "bsd": ("[Redistribution and use] in [source and binary forms], with or without modification", "BSD License"),
+    "bsd-2-clause": ("BSD 2-Clause", "2-Clause BSD License"),
+    "bsd-3-clause": (
+        "BSD 3-Clause",
+        "3-Clause BSD License",
+        "contributors [may be used to endorse or promote products] derived from this software",
     ),
-    Template("lgpl", "the GNU [Lesser General Public License]"),
-    Template("agpl", "the GNU [Affero General Public License]"),
-    Template("gfdl", "the GNU [Free Documentation License]"),
-    Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
-    Template("bsd", "[Redistribution and use] in [source and binary forms], with or without modification"),
-    Template("isc", "[Permission to use], copy, modify, and/or distribute this software [for any purpose]"),
-    Template("unlicense", "This is [free and unencumbered] software released into the public domain"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-nc-sa", "CC BY-NC-SA"),
-    Template("cc-by-nc-nd", "CC BY-NC-ND"),
-    Template("cc-by", "licensed under a [Creative Commons Attribution]"),
-    Template("cc0-1.0", "[CC0 1.0] Universal"),
+    "bsl-1.0": ("Distributed under the [Boost Software License], Version [1.0]",),
+    "cc-by": ("under a [Creative Commons Attribution]", "creativecommons.org/licenses/by"),
+    "cc0-1.0": ("[CC0 1.0] Universal", "creativecommons.org/publicdomain/zero/1.0"),
+    "cddl-1.0": ("Common Development and Distribution License",),
+    "epl-1.0": ("[Eclipse Public License] v [1.0]", "Eclipse Public License v1.0"),
+    "epl-2.0": ("[Eclipse Public License] v [2.0]", "Eclipse Public License v2.0"),
+    "isc": ("[Permission to use], copy, modify, and/or distribute this software [for any purpose]", "ISC License"),
+    "mit": ("MIT License", "[Permission is hereby granted], [free of charge], to any person obtaining a copy"),
+    "mpl-1.1": ("[Mozilla Public License] Version [1.1]",),
+    "mpl-2.0": ("of the [Mozilla Public License], v. [2.0]",),
+    "odbl-1.0": ("Open Database License",),
+    "ofl-1.1": ("SIL [Open Font License], Version [1.1]",),
+    "unlicense": ("This is [free and unencumbered] software released into the public domain",),
+    "zlib": ("The [origin of this software must not be misrepresented]",),
+}
+
+
+def _gnu_notices(family: str, name: str, versions: tuple[str, ...]) -> list[Template]:
+    forms = (
+        "[{name}], version [{version}]",
+        "{name} v{version}",
+        "[{name}] as published by the Free Software Foundation, either [version {version}]",
+        "{family}v{version}",
+    )
+    return [Template(family, name)] + [
+        Template(f"{family}-{float(version)}", form.format(family=family, name=name, version=version))
+        for version in versions
+        for form in forms
+    ]
+
+
+def _creative_commons_notices(label: str, spellings: list[str]) -> list[Template]:
+    address = f"creativecommons.org/licenses/{label.removeprefix('cc-')}"
+    names = (f"under a [Creative Commons Attribution-{terms}]" for terms in spellings)
+    return [Template(label, wording) for wording in (label, address, *names)]
+
+
+NOTICES = (
+    *(Template(label, wording) for label, wordings in _WORDINGS.items() for wording in wordings),
+    *(notice for licence in _GNU for notice in _gnu_notices(*licence)),
+    *(notice for licence in _CREATIVE_COMMONS.items() for notice in _creative_commons_notices(*licence)),
+    *(Template(name.lower(), f"SPDX-License-Identifier: {name}") for name in _SPDX_IDS),
 )

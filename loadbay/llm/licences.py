@@ -3,8 +3,8 @@
 One pass counts in how many documents each licence word stands. The index then holds, for each template,
 the key word with the highest inverse document frequency and its offset. Every occurrence of the notice has
 that word, so a second pass loses nothing by looking up only those. A hit implies where the template would
-start; the template's other postings are intersected with the words at the same relative positions, and the
-match stands if it has every key phrase and enough of the weight. No text is shuffled.
+start; the template's other postings are intersected with the words at or near the same relative positions, and
+the match stands if it has every key phrase and enough of the weight. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.documents import column
@@ -25,6 +25,7 @@ from loadbay.operators.snapshots import materialize, small_table
 # After lower-casing: runs of ASCII letters, digits and any characters beyond ASCII.
 LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_POSTINGS = "template int, label string, yields boolean, offset int, word string, phrase int"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class LicenceScan:
     """``documents`` has ``doc_id``, ``text_hash`` and ``n_words`` for each input row.
 
     ``matches`` has ``doc_id``, ``text_hash``, the ``template``'s number in the list, its ``label``, the
-    ``first_word`` (from 0) and ``n_words`` of the place, and as ``score`` the share of its weight found.
+    ``first_word`` of the place (from 0), and as ``score`` the share of its weight found.
     """
 
     documents: DataFrame
@@ -57,14 +58,18 @@ def scan_licences(
     documents: DataFrame,
     templates: Sequence[Template] = (*BASE_PHRASES, *NOTICES),
     min_score: float = 0.5,
+    slack: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> LicenceScan:
     """Find every place where a template stands, overlapping ones too, in whole texts.
 
-    Case (A to Z) and ASCII punctuation do not matter. A null text has no words and no matches. Rows that
-    repeat or share an id are each scanned as they are. Other columns are ignored. The templates are part of
-    the plan and are broadcast, so that their size depends on the caller and not on the corpus.
+    The first key phrase fixes the place. The other phrases and words may be up to ``slack`` places from where
+    the template has them, so a few words may be missing or inserted. Case (A to Z) and ASCII punctuation do not
+    matter. The templates are broadcast, and their size depends on the caller and not on the corpus.
+
+    A null text has no words and no matches, and a very long one is held whole. Rows that repeat or share an id
+    are each scanned as they are. An empty table gives no rows, and other columns are ignored.
     """
     spark = documents.sparkSession
     postings = [posting for number, template in enumerate(templates) for posting in _postings(number, template)]
@@ -75,7 +80,7 @@ def scan_licences(
         F.xxhash64(text).alias("text_hash"),
         F.regexp_extract_all(lowered, F.lit(LICENCE_WORD), 0).alias("words"),
     )
-    vocabulary = F.lit(sorted({posting["word"] for posting in postings})).cast("array<string>")
+    vocabulary = F.split(F.lit(" ".join(sorted({posting["word"] for posting in postings}))), " ")
     counted = materialize(
         split.select(
             "doc_id",
@@ -84,68 +89,86 @@ def scan_licences(
             F.array_intersect("words", vocabulary).alias("licence_words"),
         )
     )
-    listed = small_table(spark, postings, "template int, label string, offset int, word string, is_key boolean")
-    index = materialize(_index(listed, counted))
+    index = materialize(_index(small_table(spark, postings, _POSTINGS), counted))
 
+    # A word outside the first key phrase may have been shifted, and so stands for several starts.
+    shifts = F.sequence(F.lit(-slack), F.lit(slack))
+    own_shifts = F.explode(F.when(F.col("phrase") > 1, shifts).otherwise(F.array(F.lit(0))))
+    lookup = index.select("word", "template", "offset", "length", own_shifts.alias("shift"))
     # The slice is cut in the generated code of the lookup, so a long text is not copied for each of its hits.
+    nearby = F.slice("words", F.col("from") + 1, F.col("start") + F.col("length") + slack - F.col("from"))
     hits = (
         split.select("*", F.posexplode_outer("words").alias("place", "word"))
-        .join(F.broadcast(index.select("word", "template", "offset", "length")), "word")
-        .withColumn("start", F.col("place") - F.col("offset"))
-        .withColumn("from", F.greatest("start", F.lit(0)))
-        .select(
-            *("doc_id", "text_hash", "template", "start"),
-            F.slice("words", F.col("from") + 1, F.col("start") + F.col("length") - F.col("from")).alias("nearby"),
-        )
+        .join(F.broadcast(lookup), "word")
+        .withColumn("start", F.col("place") - F.col("offset") - F.col("shift"))
+        .withColumn("from", F.greatest(F.col("start") - slack, F.lit(0)))
+        .select("doc_id", "text_hash", "template", "start", "from", nearby.alias("nearby"))
         .distinct()
     )
 
-    def stands(posting: Column) -> Column:
-        return F.get("nearby", posting["offset"] + F.least("start", F.lit(0))).eqNullSafe(posting["word"])
+    def stands(posting: Column, shift: Column) -> Column:
+        return F.get("nearby", F.col("start") - F.col("from") + posting["offset"] + shift).eqNullSafe(posting["word"])
+
+    def has_phrase(phrase: Column) -> Column:
+        def is_at(shift: Column) -> Column:
+            return F.forall("postings", lambda posting: (posting["phrase"] != phrase) | stands(posting, shift))
+
+        return F.when(phrase == 1, is_at(F.lit(0))).otherwise(F.exists(shifts, is_at))
 
     def weight(chosen: Column) -> Column:
         return F.aggregate(chosen, F.lit(0.0), lambda total, posting: total + posting["idf"])
 
+    found = F.filter("postings", lambda posting: F.exists(shifts, lambda shift: stands(posting, shift)))
     matches = (
-        hits.join(F.broadcast(index.select("template", "label", "postings")), "template")
-        .where(F.forall("postings", lambda posting: ~posting["is_key"] | stands(posting)))
-        .select(
-            *("doc_id", "text_hash", "template", "label"),
-            F.greatest("start", F.lit(0)).cast("long").alias("first_word"),
-            F.size("nearby").alias("n_words"),
-            (weight(F.filter("postings", stands)) / weight(F.col("postings"))).alias("score"),
-        )
+        hits.join(F.broadcast(index), "template")
+        .where(F.forall(F.sequence(F.lit(1), "n_phrases"), has_phrase))
+        .withColumn("score", weight(found) / weight(F.col("postings")))
         .where(F.col("score") >= min_score)
     )
-    return LicenceScan(counted.drop("licence_words"), matches)
+    first_word = F.greatest("start", F.lit(0)).cast("long").alias("first_word")
+    specific = _most_specific(matches).select("doc_id", "text_hash", "template", "label", first_word, "score")
+    return LicenceScan(counted.drop("licence_words"), specific)
 
 
 def _postings(number: int, template: Template) -> list[dict]:
-    parts = re.split(r"[\[\]]", template.wording.translate(_LOWER_CASE))
-    words = [
-        (word, len(parts) == 1 or place % 2 == 1)
-        for place, part in enumerate(parts)
-        for word in re.findall(LICENCE_WORD, part)
-    ]
-    if len(parts) % 2 == 0 or not any(is_key for _, is_key in words):
-        raise ValueError(f"the template {template.wording!r} needs paired brackets and a key phrase")
+    """A row per word. Key phrases are numbered from 1, and other words have ``phrase`` 0."""
+    wording = template.wording if "[" in template.wording else f"[{template.wording}]"
+    parts = [re.findall(LICENCE_WORD, part) for part in re.split(r"[\[\]]", wording.translate(_LOWER_CASE))]
+    if len(parts) % 2 == 0 or not all(parts[1::2]):
+        raise ValueError(f"the template {template.wording!r} needs paired brackets and a key phrase in each pair")
+    words = [(word, place % 2 * (place + 1) // 2) for place, part in enumerate(parts) for word in part]
     return [
-        {"template": number, "label": template.label, "offset": offset, "word": word, "is_key": is_key}
-        for offset, (word, is_key) in enumerate(words)
+        {"template": number, "label": template.label, "yields": template.yields}
+        | {"offset": offset, "word": word, "phrase": phrase}
+        for offset, (word, phrase) in enumerate(words)
     ]
 
 
 def _index(postings: DataFrame, counted: DataFrame) -> DataFrame:
-    """A row per template: its rarest key ``word`` with its ``offset``, and all its weighted ``postings``."""
+    """A row per template: its rarest key ``word`` with its ``offset`` and ``phrase``, and its weighted ``postings``."""
     frequencies = counted.select(F.explode("licence_words").alias("word")).groupBy("word").count()
     idf = 1 + F.log((counted.count() + 1) / (F.coalesce("count", F.lit(0)) + 1))
+    is_key = F.col("phrase") > 0
     return (
         postings.join(F.broadcast(frequencies), "word", "left")
         .withColumn("idf", idf)
-        .groupBy("template", "label")
+        .groupBy("template", "label", "yields")
         .agg(
-            F.max(F.struct("is_key", "idf", "offset", "word")).alias("rarest"),
-            F.array_sort(F.collect_list(F.struct("offset", "word", "is_key", "idf"))).alias("postings"),
+            F.max(F.when(is_key, F.struct("idf", F.length("word"), "offset", "word", "phrase"))).alias("rarest"),
+            F.array_sort(F.collect_list(F.struct("offset", "word", "phrase", "idf"))).alias("postings"),
+            F.count("*").cast("int").alias("length"),
+            F.max("phrase").alias("n_phrases"),
+            F.min(F.when(is_key, F.col("offset"))).alias("first_key"),
+            F.max(F.when(is_key, F.col("offset"))).alias("last_key"),
         )
-        .select("template", "label", "rarest.word", "rarest.offset", F.size("postings").alias("length"), "postings")
+        .select("*", "rarest.word", "rarest.offset", "rarest.phrase")
     )
+
+
+def _most_specific(matches: DataFrame) -> DataFrame:
+    """Without the matches that yield, where the key phrases of another start no later and end no sooner."""
+    last = F.col("start") + F.col("last_key")
+    by_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.col("start") + F.col("first_key"))
+    earlier, so_far = (F.max(last).over(by_first.rangeBetween(Window.unboundedPreceding, end)) for end in (-1, 0))
+    is_covered = F.coalesce(earlier >= last, F.lit(False)) | (so_far > last)
+    return matches.withColumn("is_covered", is_covered).where("NOT (yields AND is_covered)")

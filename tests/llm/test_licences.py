@@ -1,4 +1,7 @@
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,19 +43,67 @@ def test_notices_need_their_key_phrases_but_not_every_word(spark):
     texts = {
         "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
         "It is offered under the Apache License, Version 2.0": ["apache-2.0"],
+        "Licensed under the Apache License 2.0": ["apache-2.0"],
+        "Licensed under the Apache License, in its Version 2.0": ["apache-2.0"],
         "Licensed under the Apache License, Version 1.1.": [],
         "Licensed under the Apache helicopter Version 2.0": [],
         "MIT License": ["mit"],
         "Das ist mit uns, released under the sun": [],
         "This work is licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
+        "under the GNU Lesser General Public License, version 2.1": ["gpl", "lgpl-2.1"],
         "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+        "Licensed under CC BY-NC-SA 4.0.": ["cc-by", "cc-by-nc-sa"],
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ["cc-by-nc-nd"],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "https://creativecommons.org/licenses/by-sa/3.0/": ["cc-by-sa"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3.0"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        "SPDX-License-Identifier: MIT-0": ["mit-0"],
     }
-    scan = scan_licences(documents(spark, list(enumerate(texts))), min_score=0.4)
+    scan = scan_licences(documents(spark, list(enumerate(texts))))
     found = sorted(rows_of(scan.per_document().select("doc_id", "labels", "score")))
     assert [labels for _, labels, _ in found] == list(texts.values())
     assert found[0][2] == 1.0 > found[1][2] > 0.5
 
 
+def plain_matches(words, templates, idf):
+    """Try every template at every start, and keep the most specific."""
+    at, shifts, found = dict(enumerate(words)).get, range(-2, 3), []
+    for number, template in enumerate(templates):
+        parts = re.split(r"[\[\]]", template.wording if "[" in template.wording else f"[{template.wording}]")
+        wanted, ends = words_of(template.wording), [len(words_of(" ".join(parts[:n]))) for n in range(1, len(parts))]
+        phrases = [range(first, last) for first, last in zip(ends[::2], ends[1::2])]
+        for start in range(-len(wanted), len(words)):
+            if any(at(start + i) != wanted[i] for i in phrases[0]):
+                continue
+            has_keys = all(any(all(at(start + i + s) == wanted[i] for i in p) for s in shifts) for p in phrases)
+            present = [word for i, word in enumerate(wanted) if any(at(start + i + s) == word for s in shifts)]
+            score = sum(map(idf, present)) / sum(map(idf, wanted))
+            if has_keys and score >= 0.5:
+                found.append((set(range(start + ends[0], start + ends[-1])), number, max(start, 0), score))
+    return [
+        match for span, *match in found if not (templates[match[0]].yields and any(span < m[0] for m in found))
+    ]
+
+
+def test_garbled_notices_match_as_by_brute_force(spark):
+    templates, chooser, texts = (*BASE_PHRASES, *NOTICES), random.Random(0), []
+    for seed in range(200):
+        words = " ".join(template.wording for template in chooser.sample(templates, 2)).split()
+        for _ in range(chooser.randrange(3)):
+            place = chooser.randrange(len(words) + 1)
+            words[place : place + chooser.randrange(2)] = prose(seed, chooser.randrange(3)).split()
+        texts.append(" ".join(words))
+    df = Counter(word for text in texts for word in set(words_of(text)))
+    expected = [
+        (doc_id, *match)
+        for doc_id, text in enumerate(texts)
+        for match in plain_matches(words_of(text), templates, lambda word: 1 + math.log(201 / (df[word] + 1)))
+    ]
+    matches = scan_licences(documents(spark, list(enumerate(texts)))).matches
+    assert_same_rows(matches.select("doc_id", "template", "first_word", "score"), expected)
+
+
 def test_every_notice_matches_itself(spark):
     rows = [(number, f"{prose(number, 9)} {notice.wording}") for number, notice in enumerate(NOTICES)]
     matches = scan_licences(documents(spark, rows), NOTICES).matches.where("doc_id = template")
