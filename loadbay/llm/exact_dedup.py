@@ -44,7 +44,8 @@ def find_exact_duplicates(
     ``text_sha256`` of the normalised text, and the group's ``identity``, a struct of level and name.
 
     A null text is empty, which differs from a blank one. Exactly one row of a group is kept, even if rows
-    repeat; a null id is kept only if the group has no other. Other columns are ignored.
+    repeat; a null id is kept only if the group has no other. A very long text is held whole only while it is
+    cut into blocks. An empty table gives no rows, and other columns are ignored.
     """
     if block_bytes < 1:
         raise ValueError("a block needs at least one byte")

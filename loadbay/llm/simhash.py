@@ -48,8 +48,9 @@ def find_near_duplicates(
     smallest id that it is linked to through any chain, itself included. Other columns are ignored.
 
     A null or blank text has the fingerprint 0, which links like any other. Repeated rows share a component.
-    A null id is never a ``component_id`` unless the component has no other. ``crowded_signature`` sizes the
-    work of a task and never changes the result.
+    A null id is never a ``component_id`` unless the component has no other. A very long text is held whole
+    by one task, and an empty table gives no rows. ``crowded_signature`` sizes the work of a task and never
+    changes the result.
     """
     prints = materialize(fingerprints(documents, shingle_words, id_column, text_column))
     links = close_fingerprints(prints.select("fingerprint"), max_distance, crowded_signature)

@@ -46,8 +46,9 @@ def remove_repeated_windows(
     from 0, end excluded) and ``kept_text``, the other words joined by one space. Other columns are ignored.
 
     A null or blank text has no words, and one shorter than a window keeps all of them. Rows that repeat or
-    share an id, null included, are separate documents, so copies remove each other. ``block_bytes`` and
-    ``crowded_anchor`` size the work of a task and never change the result.
+    share an id, null included, are separate documents, so copies remove each other. A very long text is held
+    whole by one task, and an empty table gives no rows. ``block_bytes`` and ``crowded_anchor`` size the work of
+    a task and never change the result.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")

@@ -49,8 +49,8 @@ def remove_later_copies(
 
     A null text is empty, and one shorter than ``min_bytes`` stays whole. Rows that repeat or share an id
     are separate documents in the order of their texts, so one of them keeps its own. Rows without an id come
-    first, in no promised order. Other columns are ignored. ``block_bytes`` and ``crowded_anchor`` size the
-    work of a task.
+    first, in no promised order. A very long text is held whole by one task. An empty table gives no rows, and
+    other columns are ignored. ``block_bytes`` and ``crowded_anchor`` size the work of a task.
     """
     if min_bytes < 1:
         raise ValueError("a match needs at least one byte")

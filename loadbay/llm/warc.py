@@ -74,7 +74,8 @@ def write_archives(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others revisit it. A null payload is empty, and a null or empty URL becomes a URN. Rows
-    that share the largest id are all responses; a null id counts as smallest. Other columns are ignored.
+    that share the largest id are all responses; a null id counts as smallest. A very long page is one record,
+    held whole. An empty table gives no archives, and other columns are ignored.
 
     A file appears whole under a name that a retried task uses again, so a lost executor doubles nothing. The
     index is also stored in the folder, last. A file with too little to train on has no dictionary frame.
