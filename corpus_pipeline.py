@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter by quality, remove copies, mix the sources and tokenize.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return the
-columns that they were given. Null texts count as empty, and an empty table gives an empty table.
+columns that they were given, whatever their names; the last ignores those that it does not need. In every stage
+a null text counts as empty, a very long one is held whole by one task and never cut, and an empty table gives an
+empty table.
 """
 
 from __future__ import annotations
@@ -44,19 +46,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, whole, until each source has its share. Blank ones are left out."""
+    """The documents in the order of the mix, whole, and as often as it takes them. Blank ones are left out."""
     return plan_mix(docs, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS).rows(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, and whether they decode to its text."""
-    tokenizer = production_tokenizer(spark)
-    return tokenizer.encoded(docs.select("doc_id", "source", "text")).select(
+    """The token ids of every row, repeated ones too, and whether they decode to its text."""
+    round_trip = production_tokenizer(spark).round_trip(F.col("text"))
+    return docs.select("doc_id", "source", "text", round_trip.alias("trip")).select(
         "doc_id",
         "source",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (tokenizer.decode(F.col("ids")) == text_bytes(F.col("text"))).alias("round_trips"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        "trip.ids",
+        (F.col("trip.decoded") == text_bytes(F.col("text"))).alias("round_trips"),
     )
 
 

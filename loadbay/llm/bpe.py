@@ -3,65 +3,45 @@
 A sequence of tokens is the BPE encoding of its bytes exactly if each adjacent pair is the encoding of its
 own bytes. So every prefix has one valid last token: the one that ends there and may follow the last token
 of the prefix before it. Walking these back from the end gives the encoding, and they never change when
-bytes are appended. The ids are those that tiktoken gives for the same ranks, without special tokens.
+bytes are appended, so all the pieces of a batch that share a prefix share its part of the work. The ids
+are those that tiktoken gives for the same ranks, without special tokens.
 """
 
 from __future__ import annotations
 
 import base64
-import re
-from array import array
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.documents import column, text_bytes, use_small_batches
+from loadbay.llm.pieces import character_kinds, piece_starts
 from loadbay.runtime import Location, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How the public 50k vocabularies split a text into pieces before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Unicode's white space. No piece runs from another character into it, so a text falls into stretches that
-# are encoded each on its own: white space and the word after it.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_PIECE = regex.compile(SPLIT_PATTERN)
-
-# The letters and numbers that Unicode added after version 16, in hexadecimal. The tables of tiktoken end
-# there, so it splits them like punctuation.
-_ADDED_LATER = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
-    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
-    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
-    1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
-    3D000-3FC3F
-"""
-_ADDED_CHARACTER = re.compile(
-    "[" + "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), run) for run in _ADDED_LATER.split()) + "]"
-)
-
-_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 64
-_START = -1
+_NONE = -1
+_NEVER = 1 << 31
+# Pieces advance together, a byte at a time. That does not pay for the few longest, which go one by one.
+_FEWEST_TOGETHER = 64
 
 
 class Tokenizer:
-    """A vocabulary of ranked byte strings, as column expressions and operators on DataFrames."""
+    """A vocabulary of ranked byte strings, as column expressions and operators on DataFrames.
+
+    A task holds one batch of texts, a very long one whole, and remembers nothing from batch to batch. An empty
+    table gives an empty table.
+    """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         use_small_batches(spark)
-        self._tables = spark.sparkContext.broadcast(merge_tables(ranks))
+        self._encoder = spark.sparkContext.broadcast(PrefixEncoder(ranks))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: Location) -> Tokenizer:
@@ -72,31 +52,20 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The ids of the whole text. A null text is empty, and invalid UTF-8 becomes U+FFFD."""
-        tables = self._tables
-
-        @F.arrow_udf("array<int>")
-        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = PrefixEncoder(*tables.value)
-            for texts in batches:
-                yield _id_lists([encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()])
-            encoder.forget()
-
-        return bpe_encode(text_bytes(text))
+        return self._apply(PrefixEncoder.encode_bytes, text_bytes(text), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null if the list is null or holds anything but a known id."""
-        tables = self._tables
+        return self._apply(PrefixEncoder.decode, ids.cast("array<int>"), "binary")
 
-        @F.arrow_udf("binary")
-        def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array([*tables.value[0], None], pa.binary())
-            for lists in batches:
-                numbers = lists.values.fill_null(_START).to_numpy()
-                parts = tokens.take(np.where((numbers >= 0) & (numbers < len(tokens)), numbers, len(tokens) - 1))
-                joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
-                yield pc.if_else(lists.is_valid(), joined, None)
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the text's ``ids`` and the bytes ``decoded`` from them, made by one Python worker."""
 
-        return bpe_decode(ids.cast("array<int>"))
+        def there_and_back(encoder: PrefixEncoder, texts: pa.Array) -> pa.Array:
+            ids = encoder.encode_bytes(texts)
+            return pa.StructArray.from_arrays([ids, encoder.decode(ids)], ["ids", "decoded"])
+
+        return self._apply(there_and_back, text_bytes(text), "struct<ids: array<int>, decoded: binary>")
 
     def edit(self, ids: Column, start: Column, end: Column, replacement: Column) -> Column:
         """The ids after the characters from ``start`` up to ``end`` are replaced, encoding only those nearby.
@@ -104,143 +73,211 @@ class Tokenizer:
         ``ids`` must come from ``encode``. A null ``start`` appends, a null ``end`` inserts, and nulls
         otherwise count as empty. Places beyond the text stand for its end.
         """
-        tables = self._tables
-
-        @F.arrow_udf("array<int>")
-        def bpe_edit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = PrefixEncoder(*tables.value)
-            for edits in batches:
-                yield _id_lists([encoder.edit(**edit) for edit in edits.to_pylist()])
-            encoder.forget()
-
-        arguments = {
-            "ids": F.coalesce(ids.cast("array<int>"), F.array()),
-            "start": start.cast("long"),
-            "end": end.cast("long"),
-            "replacement": F.coalesce(replacement.cast("string"), F.lit("")),
-        }
-        return bpe_edit(F.struct(*(value.alias(name) for name, value in arguments.items())))
+        arguments = F.struct(
+            F.coalesce(ids.cast("array<int>"), F.array()).alias("ids"),
+            start.cast("long").alias("start"),
+            end.cast("long").alias("end"),
+            F.coalesce(replacement.cast("string"), F.lit("")).alias("replacement"),
+        )
+
+        def edit_all(encoder: PrefixEncoder, edits: pa.Array) -> pa.Array:
+            return pa.array([encoder.edit(**edit) for edit in edits.to_pylist()], pa.list_(pa.int32()))
+
+        return self._apply(edit_all, arguments, "array<int>")
 
     def encoded(self, documents: DataFrame, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
         """Every row, repeated ones too, with the ids of its text, which replace a column of that name."""
         return documents.withColumn(ids_column, self.encode(column(text_column)))
 
+    def _apply(self, work: Callable[[PrefixEncoder, pa.Array], pa.Array], argument: Column, result_type: str) -> Column:
+        encoder = self._encoder
 
-def merge_tables(ranks: Mapping[bytes, int]) -> tuple:
-    """What an encoder needs: the tokens, the two halves of each, and an automaton that finds them."""
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs all 256 single bytes")
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-    halves: dict[int, tuple[int, int]] = {}
-    merges: dict[tuple[int, int], int] = {}
-    automaton, reachable = ahocorasick.Automaton(), {}
-    for token, rank in sorted(ranks.items(), key=lambda entry: (len(entry[0]) > 1, entry[1])):
-        tokens[rank] = token
-        splits = ((reachable.get(token[:cut]), reachable.get(token[cut:])) for cut in range(1, len(token)))
-        last_merge = next((pair for pair in splits if None not in pair and _may_follow(*pair, halves, merges)), None)
-        if last_merge:
-            halves[rank], merges[last_merge] = last_merge, rank
-        # A token that no merges lead to is used only where it is a whole piece.
-        if last_merge or len(token) == 1:
-            reachable[token] = rank
-            automaton.add_word(token.decode("latin-1"), (rank, len(token)))
-    automaton.make_automaton()
-    return tokens, dict(ranks), halves, merges, automaton
+        @F.arrow_udf(result_type)
+        def byte_level_bpe(batch: pa.Array) -> pa.Array:
+            return work(encoder.value, batch)
 
+        return byte_level_bpe(argument)
 
-class PrefixEncoder:
-    """The encoder of one task. It remembers a bounded number of stretches and token pairs."""
-
-    def __init__(self, tokens, ranks, halves, merges, automaton):
-        self._tokens, self._ranks, self._automaton = tokens, ranks, automaton
-        self._longest = automaton.get_stats()["longest_word"]
-        self._pairs = _Memory(lambda pair: _may_follow(pair >> 32, pair & 0xFFFFFFFF, halves, merges))
-        self._stretches = _Memory(self._encode_stretch, lambda stretch: len(stretch) <= _LONGEST_REMEMBERED)
-
-    def forget(self) -> None:
-        """Free what is remembered. It refers back to the encoder, so it would outlive the task in its worker."""
-        self._stretches.clear()
-        self._pairs.clear()
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, as packed 32-bit integers."""
-        return b"".join(map(self._stretches.__getitem__, _STRETCH.findall(text)))
-
-    def edit(self, ids: Sequence[int], start: int | None, end: int | None, replacement: str) -> bytes:
-        """Keep the ids of all stretches but those that the edit touches or borders on."""
-        parts = [self._tokens[number] for number in ids]
-        text = b"".join(parts).decode()
-        start = len(text) if start is None else min(max(start, 0), len(text))
-        end = start if end is None else min(max(end, start), len(text))
-        edges = [0, *accumulate(map(len, _STRETCH.findall(text)))]
-        first = edges[max(bisect_left(edges, start) - 1, 0)]
-        last = edges[min(bisect_left(edges, end + 1), len(edges) - 1)]
-        offsets = [0, *accumulate(map(len, parts))]
-        before, after = (bisect_left(offsets, len(text[:edge].encode())) for edge in (first, last))
-        changed = self.encode(text[first:start] + replacement + text[end:last])
-        return array("i", ids[:before]).tobytes() + changed + array("i", ids[after:]).tobytes()
-
-    def last_tokens(self, piece: bytes, known: Sequence[int] = (_START,)) -> list[int]:
-        """The last token of every prefix, by its length. ``known`` is this table for a prefix of the piece."""
-        last, pairs = list(known), self._pairs
-        done = len(last) - 1
-        for end, (token, length) in self._automaton.iter(piece.decode("latin-1"), max(done - self._longest, 0)):
-            if end == done and (length > end or pairs[last[-length] << 32 | token]):
-                last.append(token)
-                done += 1
-        return last
-
-    def walk_back(self, last: Sequence[int]) -> list[int]:
-        """The encoding of the prefix at which the table ends."""
-        ids, end, tokens = [], len(last) - 1, self._tokens
-        while end:
-            ids.append(last[end])
-            end -= len(tokens[last[end]])
-        return ids[::-1]
-
-    def _encode_stretch(self, stretch: str) -> bytes:
-        pieces = _PIECE.findall(stretch if stretch.isascii() else _ADDED_CHARACTER.sub("!", stretch))
-        if len(pieces) > 1:
-            # A piece on its own is not split again, so it can be remembered like a stretch.
-            ends = list(accumulate(map(len, pieces)))
-            return b"".join([self._stretches[stretch[a:b]] for a, b in zip([0, *ends], ends)])
-        piece = stretch.encode()
-        whole = self._ranks.get(piece)
-        return array("i", self.walk_back(self.last_tokens(piece)) if whole is None else [whole]).tobytes()
 
+class Merges:
+    """The halves of each token's last merge, and by them the test of whether one token may follow another.
 
-class _Memory(dict):
-    """Results of a function, all forgotten at once when there are too many."""
+    The merges of the two are undone from the latest to the first. The two tokens that touch at any time must not
+    have a merge that would have come before the next one on either side; among equals, the leftmost goes first.
+    ``reachable`` has the ranks of the single bytes and of the tokens that merges lead to.
+    """
 
-    def __init__(self, compute: Callable, is_worth_keeping: Callable = lambda key: True):
-        self._compute, self._is_worth_keeping = compute, is_worth_keeping
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._left, self._right = np.full((2, max(ranks.values()) + 1), _NONE)
+        self._merged: dict[int, int] = {}
+        self.reachable: dict[bytes, int] = {}
+        for token, rank in sorted(ranks.items(), key=lambda entry: (len(entry[0]) > 1, entry[1])):
+            splits = ((self.reachable.get(token[:cut]), self.reachable.get(token[cut:])) for cut in range(len(token)))
+            halves = next((pair for pair in splits if None not in pair and self.may_follow(*pair)), None)
+            if halves:
+                self._left[rank], self._right[rank] = halves
+                self._merged[halves[0] << 32 | halves[1]] = rank
+            if halves or len(token) == 1:
+                self.reachable[token] = rank
+        self._pairs, self._ranks = pd.Index(self._merged, np.int64), np.array([*self._merged.values(), _NEVER])
+
+    def may_follow(self, first: int, second: int) -> bool:
+        """Whether BPE keeps the two tokens apart."""
+        next_merge, left, right = _NEVER, self._left.item, self._right.item
+        while self._merged.get(first << 32 | second, _NEVER) >= next_merge:
+            if right(first) != _NONE and (first > second or left(second) == _NONE):
+                next_merge, first = first, right(first)
+            elif left(second) != _NONE:
+                next_merge, second = second + 1, left(second)
+            else:
+                return True
+        return False
+
+    def which_may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """``may_follow`` for many pairs at once."""
+        verdicts, pair, next_merge = np.zeros(len(first), bool), np.arange(len(first)), _NEVER
+        while len(pair):
+            verdicts[pair] = holds = self._ranks[self._pairs.get_indexer(first << 32 | second)] >= next_merge
+            inner_first, inner_second = self._right[first], self._left[second]
+            undoes_first = (inner_first != _NONE) & ((first > second) | (inner_second == _NONE))
+            goes_on = np.flatnonzero(holds & (undoes_first | (inner_second != _NONE)))
+            pair, next_merge = pair[goes_on], np.where(undoes_first, first, second + 1)[goes_on]
+            first = np.where(undoes_first, inner_first, first)[goes_on]
+            second = np.where(undoes_first, second, inner_second)[goes_on]
+        return verdicts
 
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if self._is_worth_keeping(key):
-            self[key] = value
-        return value
 
+class PrefixEncoder:
+    """A vocabulary in flat arrays by rank, with a trie of its tokens spelled backwards."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary needs all 256 single bytes")
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        self._lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        self._kinds, self._merges = character_kinds(), Merges(ranks)
+        reachable = self._merges.reachable
+        self._unmerged = np.array([rank for token, rank in ranks.items() if token not in reachable], np.int64)
+
+        # A node is an ending of some token, and is numbered like the edge that leads to it; the root is _NONE.
+        endings = sorted({token[cut:] for token in reachable for cut in range(len(token))}, key=len)
+        nodes = {b"": _NONE} | {ending: node for node, ending in enumerate(endings)}
+        self._edges = pd.Index([nodes[ending[1:]] << 8 | ending[0] for ending in endings])
+        self._longest, self._shorter = np.full(len(nodes), _NONE), np.full(len(self._tokens), _NONE)
+        for node, ending in enumerate(endings):
+            inherited = self._longest[nodes[ending[1:]]]
+            self._longest[node] = reachable.get(ending, inherited)
+            if ending in reachable:
+                self._shorter[reachable[ending]] = inherited
+
+    def encode(self, texts: Sequence[str]) -> pa.Array:
+        """The list of ids of each text."""
+        joined, text_starts = "".join(texts), np.cumsum([0, *map(len, texts)])
+        starts = piece_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), text_starts, self._kinds)
+        data = np.frombuffer(joined.encode() + b" ", np.uint8)
+        offsets = np.flatnonzero(data >> 6 != 2)[starts].astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers).dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, text_starts)), ids.values)
+
+    def encode_bytes(self, texts: pa.Array) -> pa.Array:
+        """``encode`` for texts in UTF-8."""
+        return self.encode([text.decode(errors="replace") for text in texts.to_pylist()])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        numbers = lists.values.fill_null(_NONE).to_numpy()
+        parts = self._tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self._tokens))))
+        return pc.if_else(lists.is_valid(), pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b""), None)
+
+    def edit(self, ids: list[int], start: int | None, end: int | None, replacement: str) -> list[int]:
+        """Decode and encode only the words around the edit. No piece runs from a word into the space after it."""
+        parts = self._tokens.take(pa.array(ids, pa.int32()))
+        places = np.cumsum([0, *pc.utf8_length(parts.view(pa.string())).to_pylist()])
+        start = places[-1] if start is None else min(max(start, 0), places[-1])
+        end = start if end is None else min(max(end, start), places[-1])
+
+        def text_of(first: int, last: int) -> str:
+            return b"".join(parts[max(first, 0) : last].to_pylist()).decode(errors="ignore")
+
+        def follows_word(at: int) -> bool:
+            return parts[at].as_py()[:1].isspace() and not text_of(at - 4, at)[-1:].isspace()
+
+        first = next(filter(follows_word, range(np.searchsorted(places, start) - 1, 0, -1)), 0)
+        last = next(filter(follows_word, range(np.searchsorted(places, end, "right"), len(ids))), len(ids))
+        nearby = text_of(first, last)
+        changed = self.encode([nearby[: start - places[first]] + replacement + nearby[end - places[first] :]])
+        return ids[:first] + changed[0].as_py() + ids[last:]
+
+    def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
+        """The last token of every prefix of one piece. ``known`` is this table for a beginning of the piece."""
+        data = np.frombuffer(piece, np.uint8)
+        ends = np.arange(len(known), len(piece))
+        return self._extend(list(known), self._longest_ending_at(data, ends, np.zeros_like(ends)))
+
+    def _extend(self, last: list[int], candidates: np.ndarray) -> list[int]:
+        """Append an entry to the table for each of the longest tokens that end at the next bytes."""
+        may_follow, length = lru_cache(4096)(self._merges.may_follow), self._lengths.item
+        for token in candidates.tolist():
+            while length(token) <= len(last) and not may_follow(last[-length(token)], token):
+                token = self._shorter.item(token)
+            last.append(token)
+        return last
 
-def _may_follow(left: int, right: int, halves: Mapping, merges: Mapping) -> bool:
-    """Whether BPE keeps the two tokens apart.
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each piece. The table has an entry for every byte: the last token up to there."""
+        sizes = pc.binary_length(pieces).to_numpy()
+        data, offsets = np.frombuffer(b"".join(pieces.to_numpy(False)), np.uint8), np.append(0, np.cumsum(sizes))
+        starts, ends = offsets[:-1], offsets[1:] - 1
+        by_size = np.argsort(-sizes)
+        alone, together = by_size[:_FEWEST_TOGETHER], by_size[_FEWEST_TOGETHER:]
+        table, is_used = np.zeros(len(data), np.int64), np.zeros(len(data), bool)
+
+        places = np.concatenate([np.arange(0), *map(np.arange, starts[alone], ends[alone] + 1)])
+        table[places] = self._longest_ending_at(data, places, starts[alone].repeat(sizes[alone]))
+        for start, end in zip(starts[alone].tolist(), ends[alone].tolist()):
+            table[start : end + 1] = self._extend([], table[start : end + 1])
+            while end >= start:
+                is_used[end] = True
+                end -= self._lengths.item(table.item(end))
+
+        self._fill_together(table, data, starts[together], sizes[together])
+        at, firsts = ends[together], starts[together]
+        while len(at):
+            is_used[at] = True
+            at = at - self._lengths[table[at]]
+            at, firsts = at[at >= firsts], firsts[at >= firsts]
 
-    Their merges are undone from the latest to the first. The two tokens that touch at any time must not
-    have a merge that would have come before the next one on either side; among equals, the leftmost goes first.
-    """
-    next_merge = float("inf")
-    while merges.get((left, right), next_merge) >= next_merge:
-        if left in halves and (left > right or right not in halves):
-            next_merge, left = left, halves[left][1]
-        elif right in halves:
-            next_merge, right = right + 1, halves[right][0]
-        else:
-            return True
-    return False
-
-
-def _id_lists(packed: Sequence[bytes]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+        # A token that no merges lead to is used only where it is a whole piece.
+        whole = pc.index_in(pieces, self._tokens.take(self._unmerged))
+        for piece, token in zip(np.flatnonzero(whole.is_valid()), self._unmerged[whole.drop_null()]):
+            is_used[starts[piece] : ends[piece]], table[ends[piece]] = False, token
+        used = np.flatnonzero(is_used)
+        return pa.ListArray.from_arrays(np.searchsorted(used, offsets).astype(np.int32), table[used].astype(np.int32))
+
+    def _fill_together(self, table: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Fill the table for pieces of falling size, working out each distinct prefix once."""
+        prefixes = np.zeros(len(starts), np.int64)
+        for depth in range(sizes.max(initial=0)):
+            at = starts[: np.count_nonzero(sizes > depth)] + depth
+            prefixes, distinct = pd.factorize(prefixes[: len(at)] << 8 | data[at])
+            ends = np.zeros(len(distinct), np.int64)
+            ends[prefixes] = at
+            tokens, doubtful = self._longest_ending_at(data, ends, ends - depth), np.arange(len(ends))
+            while len(doubtful := doubtful[self._lengths[tokens[doubtful]] <= depth]):
+                tried = tokens[doubtful]
+                doubtful = doubtful[~self._merges.which_may_follow(table[ends[doubtful] - self._lengths[tried]], tried)]
+                tokens[doubtful] = self._shorter[tokens[doubtful]]
+            table[at] = tokens[prefixes]
+
+    def _longest_ending_at(self, data: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The longest token that ends at each place and does not start before its first."""
+        reached, walking = np.full(len(ends), _NONE), np.arange(len(ends))
+        while len(walking):
+            nodes = self._edges.get_indexer(reached[walking] << 8 | data[ends])
+            reached[walking[nodes != _NONE]] = nodes[nodes != _NONE]
+            goes_on = np.flatnonzero((nodes != _NONE) & (ends > firsts))
+            walking, ends, firsts = walking[goes_on], ends[goes_on] - 1, firsts[goes_on]
+        return self._longest[reached]

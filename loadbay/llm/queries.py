@@ -125,13 +125,13 @@ def licence_scan(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Encode every document and decode it again, and digest both the ids and the bytes."""
-    tokenizer = production_tokenizer(spark)
-    encoded = tokenizer.encoded(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    round_trip = production_tokenizer(spark).round_trip(F.col("text"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", round_trip.alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(tokenizer.decode(F.col("ids"))).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("trip.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256("trip.decoded").alias("decoded_sha256"),
     )
 
 

@@ -1,8 +1,8 @@
 import base64
+import itertools
 import os
 import random
 import sys
-from array import array
 from pathlib import Path
 
 import pytest
@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadbay.llm.bpe import SPLIT_PATTERN, PrefixEncoder, Tokenizer, merge_tables
+from loadbay.llm.bpe import PrefixEncoder, Tokenizer
+from loadbay.llm.pieces import SPLIT_PATTERN
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
-TRICKY_TEXT = st.text("ab'stl 1é漢.!\n\t\xa0\x1c\x85\u3000", max_size=30) | st.text(max_size=30)
+TRICKY_TEXT = st.text("ab'stlrevmd 1é漢.!\n\t\xa0\x1c\x85\u3000", max_size=30) | st.text(max_size=30)
 
 
 def ranks_of(name):
@@ -27,21 +28,29 @@ def library_for(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def unpacked(packed):
-    return array("i", packed).tolist()
-
-
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def encoders(request):
     ranks = ranks_of(request.param)
-    return PrefixEncoder(*merge_tables(ranks)), library_for(ranks)
+    return PrefixEncoder(ranks), library_for(ranks)
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(TRICKY_TEXT, max_size=8))
+def test_ids_equal_the_library(encoders, texts):
+    ours, library = encoders
+    assert ours.encode(texts).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
-@settings(max_examples=1500, deadline=None)
-@given(text=TRICKY_TEXT)
-def test_ids_equal_the_library(encoders, text):
+def test_every_short_run_of_spaces_and_contractions_equals_the_library(encoders):
     ours, library = encoders
-    assert unpacked(ours.encode(text)) == library.encode_ordinary(text)
+    texts = ["".join(letters) for n in range(6) for letters in itertools.product("'slre \n1.", repeat=n)]
+    assert ours.encode(texts).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
+def test_a_token_without_merges_is_used_only_for_a_whole_piece():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"xyz": 257}
+    texts = ["xyz", "abxyz", "ab.xyz.xy"]
+    assert PrefixEncoder(ranks).encode(texts).to_pylist() == library_for(ranks).encode_ordinary_batch(texts)
 
 
 def test_glued_tokens_and_long_runs_equal_the_library(encoders):
@@ -49,7 +58,7 @@ def test_glued_tokens_and_long_runs_equal_the_library(encoders):
     chooser = random.Random(0)
     texts = [library.decode(chooser.sample(range(50_000), 4)).replace(" ", "") for _ in range(5000)]
     texts += [run * n for run in ("a", " ", "\n", "=", "-", "0", "ab", "ha", ".") for n in (*range(1, 70), 5000)]
-    assert [unpacked(ours.encode(text)) for text in texts] == library.encode_ordinary_batch(texts)
+    assert ours.encode(texts).to_pylist() == library.encode_ordinary_batch(texts)
 
 
 def test_every_character_is_split_as_in_the_library(encoders):
@@ -57,7 +66,7 @@ def test_every_character_is_split_as_in_the_library(encoders):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
     for first in range(0, 0x40000, 4096):
         text = "".join(f"{character}'s" for character in characters[first : first + 4096])
-        assert unpacked(ours.encode(text)) == library.encode_ordinary(text)
+        assert ours.encode([text]).to_pylist() == [library.encode_ordinary(text)]
 
 
 @settings(max_examples=500, deadline=None)
@@ -65,7 +74,7 @@ def test_every_character_is_split_as_in_the_library(encoders):
 def test_an_edit_equals_encoding_again(encoders, text, start, length, replacement):
     ours, library = encoders
     edited = ours.edit(library.encode_ordinary(text), start, start + length, replacement[:3])
-    assert unpacked(edited) == library.encode_ordinary(text[:start] + replacement[:3] + text[start + length :])
+    assert edited == library.encode_ordinary(text[:start] + replacement[:3] + text[start + length :])
 
 
 def test_appending_continues_the_table_of_last_tokens(encoders):
@@ -73,8 +82,8 @@ def test_appending_continues_the_table_of_last_tokens(encoders):
     piece = b"internationalisationsofthetokenizers" * 9
     whole = ours.last_tokens(piece)
     for cut in range(0, len(piece), 7):
-        assert ours.last_tokens(piece[:cut]) == whole[: cut + 1]
-        assert ours.last_tokens(piece, whole[: cut + 1]) == whole
+        assert ours.last_tokens(piece[:cut]) == whole[:cut]
+        assert ours.last_tokens(piece, whole[:cut]) == whole
 
 
 def test_documents_round_trip(spark):

@@ -1,5 +1,8 @@
 """The queries and the pipeline over whole tables."""
 
+import base64
+import hashlib
+
 import duckdb
 import pytest
 
@@ -8,16 +11,72 @@ from loadbay.llm import queries
 from loadbay.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.test_bpe import library_for, ranks_of
+
+
+@pytest.fixture(scope="module")
+def texts(spark, small_dir):
+    return dict(sorted(rows_of(queries.read_table(spark, small_dir, "documents").select("doc_id", "text"))))
+
 
+def sha256(data):
+    return hashlib.sha256(data).hexdigest()
 
-@pytest.mark.parametrize("query", [queries.exact_dedup, queries.substring_dedup, queries.top_k_search])
+
+@pytest.mark.parametrize(
+    "query", [queries.exact_dedup, queries.substring_dedup, queries.top_k_search, queries.lexical_search]
+)
 def test_query_matches_sql(spark, small_dir, query):
     connection = duckdb.connect()
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "benchmark"):
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{small_dir}/{table}.parquet'")
     assert_matches_sql(query(spark, small_dir), connection, plain_sql(query.__name__))
 
 
+def test_the_archives_hold_every_page(spark, small_dir):
+    pages = rows_of(queries.read_table(spark, small_dir, "pages").select("page_id", "html"))
+    payloads = {page_id: (html or "").encode() for page_id, html in sorted(pages)}
+    last = {payload: page_id for page_id, payload in payloads.items()}
+    expected = [
+        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        + (("response", None) if last[payload] == page_id else ("revisit", last[payload]))
+        for page_id, payload in payloads.items()
+    ]
+    assert_same_rows(queries.warc_round_trip(spark, small_dir), expected)
+
+
+def test_equal_texts_share_a_fingerprint_and_a_group(spark, small_dir, texts):
+    found = queries.simhash_dedup(spark, small_dir).collect()
+    assert sorted(row.doc_id for row in found) == list(texts) and {len(row.fingerprint) for row in found} == {16}
+    assert len({(texts[row.doc_id], row.fingerprint, row.component_id) for row in found}) == len(set(texts.values()))
+
+
+def test_the_round_trip_equals_the_library_with_one_python_step(spark, small_dir, texts):
+    encode = library_for(ranks_of(queries.VOCABULARY_FILE)).encode_ordinary
+    expected = [
+        (doc_id, len(encode(text)), sha256(" ".join(map(str, encode(text))).encode()), sha256(text.encode()))
+        for doc_id, text in texts.items()
+    ]
+    found = queries.bpe_round_trip(spark, small_dir)
+    assert_same_rows(found, expected)
+    tokens = corpus_pipeline.tokenize(spark, queries.read_table(spark, small_dir, "documents"), small_dir)
+    for result in (found, tokens):
+        assert result._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_later_copies_of_long_strings_are_removed(spark, small_dir, texts):
+    seen, expected = set(), []
+    for doc_id, text in texts.items():
+        data, removed = text.encode(), set()
+        for start in range(len(data) - 99):
+            if data[start : start + 100] in seen:
+                removed.update(range(start, start + 100))
+            seen.add(data[start : start + 100])
+        kept = bytes(byte for at, byte in enumerate(data) if at not in removed)
+        expected.append((doc_id, len(data), len(removed), sum(at - 1 not in removed for at in removed), sha256(kept)))
+    assert_same_rows(queries.suffix_array_dedup(spark, small_dir), expected)
+
+
 @pytest.mark.parametrize("query", [queries.mix_sources, queries.licence_scan])
 def test_native_queries_run_no_python(spark, small_dir, query):
     result = query(spark, small_dir)
@@ -34,12 +93,12 @@ def test_the_pipeline_ends_in_tokens_that_decode_to_their_texts(spark, small_dir
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
-    clean = [(i, prose(i, 1500), f"source {i % 3}") for i in range(30)]
-    # Made-up spam, and copies of the first documents.
-    spam = [(100 + i, "BUY!! NOW!! " * 40, "source 0") for i in range(10)]
+    clean = [(i, prose(i, 200_000 if i == 29 else 1500), f"source {i % 3}") for i in range(30)]
+    # Made-up spam, some of it without a label, and copies of the first documents.
+    spam = [(100 + i, f"BUY!! NOW!! W{i}!! " * 40, "source 0") for i in range(10)]
     copies = [(200, clean[0][1].replace(" ", "\n"), None), (201, clean[1][1].upper(), "source 1"), clean[2]]
     odd = [(doc_id, text, None) for doc_id, text in odd_rows()] + [(None, prose(99, 50), "source 2")]
-    labels = [(row[0], 1) for row in clean + copies + odd] + [(row[0], 0) for row in spam]
+    labels = [(row[0], 1) for row in clean + copies + odd] + [(row[0], 0) for row in spam[:7]]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
 
     frame, left = documents(spark, clean + spam + copies + odd), []
