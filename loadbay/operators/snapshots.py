@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from loadbay.functions.sql_text import quote_name
 from loadbay.runtime import Location, fresh_folder, shared_folder, subfolder, unique_name
@@ -93,6 +93,6 @@ def _size(rows: DataFrame) -> Column:
     lengths = [
         f"coalesce(octet_length(CAST({quote_name(field.name)} AS STRING)), 0)"
         for field in rows.schema
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
     return F.expr(f"sum({' + '.join([f'{_BYTES_PER_VALUE * len(rows.columns)}L', *lengths])})")

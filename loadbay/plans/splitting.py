@@ -13,6 +13,7 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.snapshots import materialize, snapshot
 from loadbay.runtime import Location, require_apart, session_settings, shuffle_partitions
 from loadbay.sources.deliveries import read_deliveries
+from loadbay.sources.folders import replacing
 
 
 def split_csv_files(
@@ -44,17 +45,16 @@ def split_csv_files(
         "file_id", "file_path", "block AS part", "-1L AS block", "0L AS place", "header.value"
     )
     n_parts = blocks.figures["n_parts"]
-    (
+    parts = (
         placed.select(*headers.columns)
         .union(headers)
         .withColumn("part", F.xxhash64("file_path", "part"))
         .repartition(max(shuffle_partitions(spark), n_parts // 4), "file_id", "part")
         .sortWithinPartitions("file_id", "part", "block", "place")
         .select("file_id", "part", "value")
-        .write.partitionBy("file_id", "part")
-        .mode("overwrite")
-        .text(str(destination))
     )
+    with replacing(spark, destination) as draft:
+        parts.write.partitionBy("file_id", "part").text(draft)
     return n_parts
 
 

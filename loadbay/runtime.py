@@ -71,6 +71,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``128m``, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's values back."""
@@ -105,5 +110,9 @@ def require_apart(spark: SparkSession, source: Location, destination: Location)
 def qualified_uri(spark: SparkSession, location: Location) -> str:
     """The full URI that Spark means by a path, for code that opens files without Spark."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return path.getFileSystem(hadoop_settings(spark)).makeQualified(path).toUri().toASCIIString()
+
+
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that the session's own readers and writers use."""
+    return spark._jsparkSession.sessionState().newHadoopConf()

@@ -15,6 +15,7 @@ from loadbay.operators.conform import fault
 from loadbay.operators.rows import derive_once
 from loadbay.runtime import Location, shuffle_partitions
 from loadbay.sources.deliveries import read_deliveries
+from loadbay.sources.folders import replacing
 
 # The records of a larger file are shared out among tasks, in runs of this many.
 LARGE_FILE_BYTES = 1 << 20
@@ -47,7 +48,8 @@ def write_documents(records: DataFrame, destination: Location) -> None:
     lines = F.sort_array(F.collect_list(F.struct("record_no", line("values").alias("line"))))["line"]
     parts = records.groupBy("file_id", "header", run).agg(F.concat_ws("\n", line("header"), lines).alias("text"))
     writer = parts.select("file_id", "text").write.partitionBy("file_id").option("maxRecordsPerFile", 1)
-    writer.mode("overwrite").text(str(destination))
+    with replacing(records.sparkSession, destination) as draft:
+        writer.text(draft)
 
 
 def with_headers(files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from loadbay.definitions import (
     Field,
 )
 from loadbay.runtime import Location, subfolder
+from loadbay.sources.folders import replacing
 
 DATASETS = {
     "user_purchase": PURCHASES,
@@ -73,5 +74,6 @@ def read_stop_words(spark: SparkSession, data_dir: Location, max_words: int = 10
 
 
 def write_parquet(rows: DataFrame, destination: Location) -> None:
-    """Replace the destination folder with Parquet files."""
-    rows.write.mode("overwrite").parquet(str(destination))
+    """Replace the destination folder with Parquet files. A failure leaves it as it was."""
+    with replacing(rows.sparkSession, destination) as draft:
+        rows.write.parquet(draft)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import itertools
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -77,3 +80,31 @@ def failing_midway(rows: DataFrame) -> DataFrame:
     """The same rows, followed by a task that fails."""
     doomed = rows.sparkSession.range(0, 1, numPartitions=1).where(F.assert_true(F.col("id") < 0).isNull())
     return rows.union(doomed.select(*(F.lit(None).cast(column.dataType) for column in rows.schema)))
+
+
+class Killed(BaseException):
+    """Stands for the end of the process, after which no handler gets to tidy up."""
+
+
+def stopped_at_each_statement(spark: SparkSession) -> Iterator[tuple[int, AbstractContextManager]]:
+    """Blocks that are killed at their first changing SQL statement, their second and so on, until one finishes."""
+    run, finished = spark.sql, []
+
+    @contextmanager
+    def stop(allowed: int) -> Iterator[None]:
+        changes = itertools.count()
+
+        def sql(statement: str, **arguments: object) -> DataFrame:
+            if not statement.startswith(("DESCRIBE", "SHOW")) and next(changes) >= allowed:
+                raise Killed
+            return run(statement, **arguments)
+
+        with patch.object(spark, "sql", sql):
+            try:
+                yield
+                finished.append(allowed)
+            except Killed:
+                pass
+
+    for step in itertools.takewhile(lambda _: not finished, itertools.count()):
+        yield step, stop(step)
