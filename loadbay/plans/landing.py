@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.missing import is_filled
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.snapshots import save_report, snapshot
-from loadbay.runtime import Location, shuffle_partitions
+from loadbay.runtime import Location
 from loadbay.sources.raw_area import fetch_urls, store_bodies
 
 log = logging.getLogger(__name__)
@@ -58,10 +58,12 @@ def land_urls(
     raw_area: Location,
     timeout_seconds: float = 60,
     report_dir: Location | None = None,
+    range_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Fetch each ``url`` of a manifest into its ``object_name``, which must be filled and unique.
 
-    A URL is a web address, or the URI of a file in another store, such as ``s3://bucket/a.csv``.
+    A URL is a web address, or the URI of a file in another store, such as ``s3a://bucket/a.csv``. Stores are
+    opened with the session's settings, and a file of more than ``range_bytes`` is fetched by many tasks.
     Returns the manifest with ``outcome``, ``n_bytes``, ``sha256`` and ``error``. A failed fetch
     neither creates nor overwrites an object.
     """
@@ -69,10 +71,8 @@ def land_urls(
     unusable = names.where((F.col("count") > 1) | ~is_filled("object_name")).first()
     if unusable:
         raise ValueError(f"the object name {unusable.object_name!r} is empty or listed twice")
-    # A manifest is tiny but its files are not, so it is spread by row count instead of by size.
-    shared = manifest.repartition(shuffle_partitions(manifest.sparkSession), "object_name")
     outcome = F.when(F.col("error").isNull(), "landed").otherwise("failed").alias("outcome")
-    fetched = fetch_urls(shared, raw_area, timeout_seconds)
+    fetched = fetch_urls(manifest, raw_area, timeout_seconds, range_bytes)
     return _report(
         fetched.select("url", "object_name", outcome, "n_bytes", "sha256", "error"), report_dir
     )

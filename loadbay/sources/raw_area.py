@@ -1,20 +1,17 @@
-"""Storing remote files in the raw area, byte for byte. The executors do the copying."""
+"""Storing remote files in the raw area, byte for byte. The executors do the copying.
+
+An object is written under a hidden name and then moved into place, so none is ever half written. A large one is
+fetched by many tasks, a byte range each. On a mounted file system they write into one file. An object store cannot
+do that, so there each writes a part, and the task that takes the digest joins the parts as it reads them.
+"""
 
 from __future__ import annotations
 
 import hashlib
-import io
-import re
-import shutil
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import closing
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from http import HTTPStatus
-from http.client import HTTPException
-from typing import BinaryIO
-from urllib.parse import quote, urlsplit
-from urllib.request import urlopen
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,14 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadbay.runtime import Location, qualified_uri, ship_with_tasks
+from loadbay.operators.snapshots import materialize, snapshot
+from loadbay.runtime import Location, qualified_uri, ship_with_tasks, shuffle_partitions
+from loadbay.sources.remote_files import CHUNK_BYTES, FetchError, RemoteFile
+from loadbay.sources.stores import Stores
 
 ship_with_tasks(__name__)
 
 _INCOMING_FOLDER = "_incoming"
 _MAX_PART_LENGTH = 200
 _MAX_PATH_LENGTH = 800
-_CHUNK_BYTES = 1 << 20
+_STORED = "n_bytes long, sha256 string"
+_FETCHED = f"{_STORED}, error string, version string, draft string"
 
 
 def object_path(name: str) -> str:
@@ -55,56 +56,123 @@ def store_bodies(objects: DataFrame, raw_area: Location) -> DataFrame:
     Returns the other columns with the stored ``n_bytes`` and ``sha256``. The files are written
     when the result is computed, and computing it again writes the same files.
     """
-    return _for_each_object(objects, objects.drop("body"), raw_area, _store_body)
-
-
-def fetch_urls(manifest: DataFrame, raw_area: Location, timeout_seconds: float) -> DataFrame:
-    """Like ``store_bodies``, streaming each ``url``. A failed fetch gives its ``error`` instead."""
-    results = manifest.withColumn("error", F.lit(None).cast("string"))
-    return _for_each_object(manifest, results, raw_area, partial(_fetch_url, timeout_seconds))
-
-
-class _FetchError(Exception):
-    """The host failed. Errors of the raw area itself are not caught, so they fail the task."""
-
+    return _for_each_row(objects, raw_area, RawArea.store_body, _STORED, dropped="body")
 
-class _Answer:
-    """A remote file, readable in chunks: a web host's answer, or an object on any file system."""
 
-    def __init__(self, url: str, timeout_seconds: float):
-        self._response = self._attempt(_open_remote, url or "", timeout_seconds)
+def fetch_urls(manifest: DataFrame, raw_area: Location, timeout_seconds: float, range_bytes: int) -> DataFrame:
+    """Copy each ``url`` to its unique ``object_name``, and return the two with ``n_bytes``, ``sha256`` and ``error``.
 
-    def read(self, size: int) -> bytes:
-        chunk = self._attempt(self._response.read, size)
-        if not chunk and getattr(self._response, "length", None):
-            raise _FetchError("the answer ended before its declared length")
-        return chunk
-
-    def close(self) -> None:
-        self._response.close()
-
-    @staticmethod
-    def _attempt(call: Callable, *arguments: object):
+    A file of more than ``range_bytes`` is fetched in ranges of that size, if its host allows. If it changes
+    meanwhile, that is an error like any other, and nothing is stored.
+    """
+    n_tasks = shuffle_partitions(manifest.sparkSession)
+    # A manifest is tiny but its files are not, so it is spread by row count instead of by size.
+    listed = manifest.select("url", "object_name").repartition(n_tasks, "object_name")
+    options = {"timeout_seconds": timeout_seconds, "range_bytes": range_bytes}
+    n_ranges = F.when(F.col("draft").isNotNull(), F.ceil(F.col("n_bytes") / range_bytes))
+    begun = _for_each_row(listed, raw_area, partial(RawArea.fetch_or_begin, **options), _FETCHED)
+    begun = snapshot(begun, n_ranges=F.sum(n_ranges))
+    outcomes = begun.rows.where("draft IS NULL")
+    if begun.figures["n_ranges"]:
+        ranges = begun.rows.withColumn("part", F.explode(F.sequence(F.lit(0), n_ranges - 1)))
+        ranges = ranges.repartition(min(begun.figures["n_ranges"], 16 * n_tasks))
+        copied = materialize(_for_each_row(ranges, raw_area, partial(RawArea.fetch_range, **options)))
+        same = [name for name in outcomes.columns if name != "error"]
+        objects = copied.groupBy(*same).agg(F.min("error").alias("error"), F.count("*").alias("n_parts"))
+        finished = _for_each_row(objects.repartition(n_tasks, "object_name"), raw_area, RawArea.finish)
+        outcomes = outcomes.unionByName(materialize(finished).drop("n_parts"))
+    return outcomes.drop("version", "draft")
+
+
+class RawArea:
+    """The raw area as one task sees it. Each step takes a row and returns its new values, and may be repeated."""
+
+    def __init__(self, stores: Stores, uri: str):
+        self._stores, (self._files, self._root) = stores, stores.open(uri)
+        self._writes_in_place = isinstance(self._files, fs.LocalFileSystem)
+
+    def store_body(self, row: dict) -> dict:
+        return self._store([row["body"]], self._path(row))
+
+    def fetch_or_begin(self, row: dict, timeout_seconds: float, range_bytes: int) -> dict:
+        """Store a file at once, or else name the ``draft`` that its ranges are to be written to."""
         try:
-            return call(*arguments)
-        except (OSError, HTTPException, ValueError) as error:
-            raise _FetchError(str(error)) from error
-
-
-def _open_remote(url: str, timeout_seconds: float) -> BinaryIO:
-    if urlsplit(url).scheme not in ("http", "https"):
-        files, path = _file_system(url)
-        return files.open_input_stream(path, compression=None)
-    response = urlopen(url, timeout=timeout_seconds)
-    if response.status != HTTPStatus.OK:
-        response.close()
-        raise _FetchError(f"HTTP status {response.status}")
-    return response
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a URI as Hadoop spells it, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+            with RemoteFile(self._stores, row["url"], timeout_seconds) as remote:
+                if remote.version is None or remote.size <= range_bytes:
+                    return self._store(remote.chunks(), self._path(row))
+        except FetchError as error:
+            return {"error": str(error)}
+        draft = self._new_draft()
+        if self._writes_in_place:
+            self._files.open_output_stream(draft, compression=None).close()
+        return {"n_bytes": remote.size, "version": remote.version, "draft": draft}
+
+    def fetch_range(self, row: dict, timeout_seconds: float, range_bytes: int) -> dict:
+        span = row["part"] * range_bytes, min((row["part"] + 1) * range_bytes, row["n_bytes"])
+        try:
+            with RemoteFile(self._stores, row["url"], timeout_seconds, span) as remote:
+                if remote.version != row["version"]:
+                    raise FetchError("the file changed while it was being copied")
+                if self._writes_in_place:
+                    with open(row["draft"], "r+b") as output:
+                        output.seek(span[0])
+                        output.writelines(remote.chunks())
+                else:
+                    self._store(remote.chunks(), f"{row['draft']}.{row['part']}")
+        except FetchError as error:
+            return {"error": str(error)}
+        return {}
+
+    def finish(self, row: dict) -> dict:
+        """Make the object of its ranges, unless one has failed, and remove what this run has written for it."""
+        draft, path, stored = row["draft"], self._path(row), {"n_bytes": None}
+        parts = [draft] if self._writes_in_place else [f"{draft}.{part}" for part in range(row["n_parts"])]
+        left = [found.path for found in self._files.get_file_info(parts) if found.is_file]
+        if not row["error"] and left == parts and not self._writes_in_place:
+            stored = self._store(self._read(parts), path)
+        elif not row["error"]:
+            # Parts are missing only if an earlier attempt of this task has already made the object.
+            if left == parts:
+                self._files.create_dir(path.rpartition("/")[0])
+                self._files.move(left.pop(), path)
+            stored = _digest(self._read([path]))
+        for part in left:
+            self._files.delete_file(part)
+        return stored
+
+    def _path(self, row: dict) -> str:
+        return f"{self._root}/{object_path(row['object_name'])}"
+
+    def _new_draft(self) -> str:
+        self._files.create_dir(f"{self._root}/{_INCOMING_FOLDER}")
+        return f"{self._root}/{_INCOMING_FOLDER}/{uuid.uuid4().hex}"
+
+    def _store(self, chunks: Iterable[bytes], path: str) -> dict:
+        draft = self._new_draft()
+        try:
+            with self._files.open_output_stream(draft, compression=None) as output:
+                stored = _digest(chunks, output.write)
+            self._files.create_dir(path.rpartition("/")[0])
+            self._files.move(draft, path)
+        except Exception:
+            if self._files.get_file_info(draft).is_file:
+                self._files.delete_file(draft)
+            raise
+        return stored
+
+    def _read(self, paths: Iterable[str]) -> Iterator[bytes]:
+        for path in paths:
+            with self._files.open_input_stream(path, compression=None) as stream:
+                yield from iter(partial(stream.read, CHUNK_BYTES), b"")
+
+
+def _digest(chunks: Iterable[bytes], write: Callable[[bytes], object] = len) -> dict:
+    digest, n_bytes = hashlib.sha256(), 0
+    for chunk in chunks:
+        write(chunk)
+        digest.update(chunk)
+        n_bytes += len(chunk)
+    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
 def _encode_part(part: str) -> str:
@@ -112,52 +180,17 @@ def _encode_part(part: str) -> str:
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
 
 
-def _store(files: fs.FileSystem, root: str, name: str, content: BinaryIO) -> dict:
-    """Write to a hidden file and move it into place, so that no object is ever half written."""
-    partial_path = f"{root}/{_INCOMING_FOLDER}/{uuid.uuid4().hex}"
-    path = f"{root}/{object_path(name)}"
-    files.create_dir(f"{root}/{_INCOMING_FOLDER}")
-    try:
-        with files.open_output_stream(partial_path, compression=None) as output:
-            shutil.copyfileobj(content, output, _CHUNK_BYTES)
-        digest, n_bytes = hashlib.sha256(), 0
-        with files.open_input_stream(partial_path, compression=None) as stored:
-            while chunk := stored.read(_CHUNK_BYTES):
-                digest.update(chunk)
-                n_bytes += len(chunk)
-        files.create_dir(path.rpartition("/")[0])
-        files.move(partial_path, path)
-    except Exception:
-        if files.get_file_info(partial_path).is_file:
-            files.delete_file(partial_path)
-        raise
-    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
-
-
-def _store_body(files: fs.FileSystem, root: str, row: dict) -> dict:
-    return _store(files, root, row["object_name"], io.BytesIO(row["body"]))
-
-
-def _fetch_url(timeout_seconds: float, files: fs.FileSystem, root: str, row: dict) -> dict:
-    try:
-        with closing(_Answer(row["url"], timeout_seconds)) as answer:
-            return _store(files, root, row["object_name"], answer)
-    except _FetchError as error:
-        return {"error": str(error)}
-
-
-def _for_each_object(
-    objects: DataFrame, results: DataFrame, raw_area: Location, store: Callable[..., dict]
+def _for_each_row(
+    rows: DataFrame, raw_area: Location, step: Callable[[RawArea, dict], dict], added: str = "", dropped: str = ""
 ) -> DataFrame:
-    """Call ``store`` on each row. The result has the columns of ``results``, a size and a digest."""
-    uri = qualified_uri(objects.sparkSession, raw_area)
-    schema = StructType(list(results.schema)).add("n_bytes", "long").add("sha256", "string")
+    """The rows with the values that the step gives each, for their own columns or for the ``added`` ones."""
+    stores, uri = Stores.of(rows.sparkSession), qualified_uri(rows.sparkSession, raw_area)
+    schema = StructType([*rows.drop(dropped).schema, *(StructType.fromDDL(added) if added else ())])
     arrow_schema = to_arrow_schema(schema)
 
-    def store_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _file_system(uri)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        area = RawArea(stores, uri)
         for batch in batches:
-            stored = [{**row, **store(files, root, row)} for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(stored, arrow_schema)
+            yield pa.RecordBatch.from_pylist([row | step(area, row) for row in batch.to_pylist()], arrow_schema)
 
-    return objects.mapInArrow(store_batches, schema)
+    return rows.mapInArrow(run, schema)

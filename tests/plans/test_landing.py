@@ -3,6 +3,7 @@
 import hashlib
 import io
 import itertools
+import random
 from datetime import datetime
 from http.client import HTTPResponse
 from pathlib import PurePosixPath
@@ -12,14 +13,25 @@ import pytest
 from pyarrow import fs
 
 from loadbay.plans.landing import land_answers, land_urls
-from loadbay.sources import raw_area as raw_area_module
+from loadbay.runtime import session_settings
+from loadbay.sources import remote_files
 from loadbay.sources.datasets import DATASETS
-from loadbay.sources.raw_area import object_path
+from loadbay.sources.raw_area import RawArea, object_path
+from loadbay.sources.stores import Stores
 from tests.building import frame, write_files
 from tests.comparing import assert_same_rows
 
 BODY = "\ufeffa,b\r\né,2"
 MANIFEST = "url string, object_name string"
+WEB_FILE = {"url": "https://host.invalid/a.csv", "object_name": "a.csv"}
+
+
+def answer(head, body):
+    """A web host's answer, made up for the tests; no connection is opened."""
+    wire = io.BytesIO(f"HTTP/1.1 {head}\r\n\r\n".encode() + body)
+    response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+    response.begin()
+    return response
 
 
 def stored(raw_area):
@@ -60,16 +72,76 @@ def test_a_failed_fetch_overwrites_nothing(spark, tmp_path):
     ],
 )
 def test_only_a_whole_answer_is_stored(monkeypatch, tmp_path, head, error):
-    # The host and its answer are made up for the test; no connection is opened.
-    wire = io.BytesIO(f"HTTP/1.1 {head}\r\n\r\nbody".encode())
-    response = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
-    response.begin()
-    monkeypatch.setattr(raw_area_module, "urlopen", lambda url, timeout: response)
-    row = {"url": "https://host.invalid/a.csv", "object_name": "a.csv"}
-    assert raw_area_module._fetch_url(1, fs.LocalFileSystem(), str(tmp_path), row).get("error") == error
+    monkeypatch.setattr(remote_files, "urlopen", lambda request, timeout: answer(head, b"body"))
+    assert RawArea(Stores({}), tmp_path.as_uri()).fetch_or_begin(WEB_FILE, 1, 100).get("error") == error
     assert stored(tmp_path) == ({} if error else {"a.csv": b"body"})
 
 
+def test_many_tasks_copy_one_large_file(spark, tmp_path):
+    content = random.Random(0).randbytes(1_000_003)
+    remote = write_files(tmp_path / "remote", {"small.csv": BODY})
+    (remote / "large.gz").write_bytes(content)
+    manifest = frame(spark, MANIFEST, [((remote / name).as_uri(), f"in/{name}") for name in ("large.gz", "small.csv")])
+    spark.sparkContext.setJobGroup("landing", "one large file")
+    report = land_urls(manifest, tmp_path / "raw", range_bytes=100_000)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    expected = {"in/large.gz": content, "in/small.csv": BODY.encode()}
+    assert stored(tmp_path / "raw") == expected
+    digests = [(name, len(body), hashlib.sha256(body).hexdigest()) for name, body in expected.items()]
+    assert_same_rows(report.select("object_name", "n_bytes", "sha256"), digests)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("landing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 11 in {tracker.getStageInfo(stage).numTasks for stage in stages}
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+@pytest.mark.parametrize("changes_at", [None, 8])
+def test_ranges_of_a_web_file_are_joined_unless_it_changes(monkeypatch, tmp_path, in_place, changes_at):
+    content = b"0123456789"
+
+    def host(request, timeout):
+        if not request.has_header("Range"):
+            return answer('200 OK\r\nContent-Length: 10\r\nAccept-Ranges: bytes\r\nETag: "1"', content)
+        first, last = map(int, request.get_header("Range").removeprefix("bytes=").split("-"))
+        head = f'206 Partial\r\nContent-Range: bytes {first}-{last}/10\r\nETag: "{1 + (first == changes_at)}"'
+        return answer(head, content[first : last + 1])
+
+    monkeypatch.setattr(remote_files, "urlopen", host)
+    # A file system that is not the local one stands in for an object store.
+    files = fs.LocalFileSystem() if in_place else fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+    root = str(tmp_path) if in_place else str(tmp_path).lstrip("/")
+    area = RawArea(SimpleNamespace(open=lambda uri: (files, root)), "")
+    row = WEB_FILE | area.fetch_or_begin(WEB_FILE, 1, 4)
+    errors = [area.fetch_range(row | {"part": part}, 1, 4).get("error") for part in (2, 0, 1, 0)]
+    outcomes = [area.finish(row | {"n_parts": 3, "error": errors[0]}) for _ in range(2)]
+    if changes_at:
+        assert "changed" in errors[0] and stored(tmp_path) == {}
+    else:
+        assert outcomes == [{"n_bytes": 10, "sha256": hashlib.sha256(content).hexdigest()}] * 2
+        assert stored(tmp_path) == {"a.csv": content}
+
+
+def test_stores_are_opened_with_the_sessions_settings(spark, tmp_path):
+    write_files(tmp_path, {"remote/a.csv": BODY})
+    # The keys and the endpoint are made up for the test; no connection is opened.
+    settings = {
+        "fs.viewfs.mounttable.lake.link./mounted": tmp_path.as_uri(),
+        "fs.s3a.access.key": "made-up",
+        "fs.s3a.secret.key": "made-up too",
+        "fs.s3a.bucket.stock.access.key": "the bucket's own",
+        "fs.s3a.endpoint": "host.invalid",
+        "fs.s3a.endpoint.region": "nowhere-1",
+    }
+    with session_settings(spark, settings):
+        manifest = frame(spark, MANIFEST, [("viewfs://lake/mounted/remote/a.csv", "a.csv")])
+        land_urls(manifest, "viewfs://lake/mounted/raw")
+        files, path = Stores.of(spark).open("s3a://stock/daily/a%20b.csv")
+    assert stored(tmp_path / "raw") == {"a.csv": BODY.encode()}
+    options = {"secret_key": "made-up too", "endpoint_override": "host.invalid", "region": "nowhere-1"}
+    assert (files, path) == (fs.S3FileSystem(access_key="the bucket's own", **options), "stock/daily/a b.csv")
+
+
 def test_a_manifest_may_not_name_an_object_twice(spark, tmp_path):
     with pytest.raises(ValueError, match="listed twice"):
         land_urls(frame(spark, MANIFEST, [("x", "a.csv"), ("y", "a.csv")]), tmp_path)
