@@ -2,7 +2,8 @@
 
 Spark's CSV reader tolerates broken quoting without saying so, and rewrites line ends. These
 expressions are exact: a field is either wholly quoted or has no quote, separator or line break.
-Every quantifier is possessive, so matching takes linear time and no stack however long the file.
+No quantifier ever gives back, so matching takes linear time and no stack however long the file. Runs of
+characters are atomic groups, which Java matches several times faster than possessive ones.
 """
 
 from __future__ import annotations
@@ -10,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_UP_TO_LINE_END = r'(?:[^"\r\n]++|"[^"]*+")++'
-_REST_OF_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
-_TO_LINE_FEED = r'(?:[^"\n]++|"[^"]*+")*+\n'
+_QUOTED = r'(?:"(?>[^"]*)")++'
+_UP_TO_LINE_END = r'(?:(?>[^"\r\n]+)|"(?>[^"]*)")++'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -43,49 +42,64 @@ def split_records_tolerantly(text: Column) -> Column:
 
 
 def split_records_and_damage(text: Column, sep: str = ",") -> Column:
-    """The well-formed records of any text, and each line that starts none as it is, lone CRs included.
+    """The well-formed records of any text, and as damage each line that starts none, lone CRs included.
 
-    So the text is well-formed exactly if all of these are.
+    Only damage keeps its line end, and so is told by it. The text is well-formed exactly if there is none.
     """
-    return F.regexp_extract_all(text, F.lit(_record_or_line(sep)), 0)
+    return F.regexp_extract_all(_terminated(text), F.lit(_record_or_damage(sep)), 0)
 
 
 def first_record_or_damage(text: Column, sep: str = ",") -> Column:
     """The first of ``split_records_and_damage``; empty if there is none."""
-    return F.regexp_extract(text, _record_or_line(sep), 0)
+    return F.regexp_extract(_terminated(text), _record_or_damage(sep), 0)
 
 
-def rest_of_open_record(text: Column) -> Column:
-    """For text that starts inside quotes, all up to the line feed that ends the record; else empty."""
-    return F.regexp_extract(text, rf'\A[^"]*+"{_TO_LINE_FEED}', 0)
+def is_damage(record: Column) -> Column:
+    """Whether one of ``split_records_and_damage`` is no well-formed record."""
+    return record.endswith("\n")
 
 
-def closed_records(text: Column) -> Column:
-    """For text that starts outside quotes, all up to its last line feed outside quotes."""
-    return F.regexp_extract(text, rf"\A(?:{_TO_LINE_FEED})*+", 0)
+def without_line_end(record: Column) -> Column:
+    """The text of one of ``split_records_and_damage``."""
+    return F.when(is_damage(record), F.regexp_replace(record, r"\r?\n\z", "")).otherwise(record)
 
 
 def split_fields(record: Column, sep: str = ",") -> Column:
     """A record's fields, still quoted. A field that is not wholly quoted ends at the next separator."""
+    return F.coalesce(split_quoted_fields(record, sep), F.split(record, _escaped(sep)))
+
+
+def split_quoted_fields(record: Column, sep: str = ",") -> Column:
+    """``split_fields`` for a record with a quote. Null for any other, whose fields ``plain_field`` finds alone."""
     mark = _escaped(sep)
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(rf"({_QUOTED}|[^{mark}]*+){mark}"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, mark))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(rf"({_QUOTED}|(?>[^{mark}]*)){mark}"), 1)
+    return F.when(record.contains('"'), fields)
+
+
+def plain_field(terminated: Column, number: Column, sep: str = ",") -> Column:
+    """One field, from 1, of a record without quotes and with a separator added. Empty if there is no such field."""
+    mark = F.lit(sep)
+    return F.substring_index(F.call_function("substring_index", terminated, mark, number), sep, -1)
 
 
 def unquote(field: Column) -> Column:
     """The text of a field from a well-formed record."""
-    inner = F.regexp_replace(field, r'\A"|(")"|"\z', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), _inner_text(field)).otherwise(field)
+
 
+def unquote_tolerantly(field: Column, is_sound: Column | None = None) -> Column:
+    """The text of any field. Quotes that do not enclose it are ordinary characters.
 
-def unquote_tolerantly(field: Column) -> Column:
-    """The text of any field. Quotes that do not enclose it are ordinary characters."""
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), unquote(field)).otherwise(field)
+    That is not looked into where the field's record ``is_sound``.
+    """
+    is_enclosed = field.rlike(rf"\A{_QUOTED}\z")
+    is_enclosed = is_enclosed if is_sound is None else is_sound | is_enclosed
+    return F.when(field.startswith('"') & is_enclosed, _inner_text(field)).otherwise(field)
 
 
 def field_value(field: Column) -> Column:
-    """As a database reads a field: unquoted and empty is null, quoted and empty is empty text."""
-    return F.when(field != "", unquote_tolerantly(field))
+    """As a database reads a well-formed field: unquoted and empty is null, quoted and empty is empty text."""
+    return F.when(field != "", unquote(field))
 
 
 def quote_if_needed(value: Column, sep: str = ",") -> Column:
@@ -101,12 +115,21 @@ def _escaped(sep: str) -> str:
 
 
 def _field(sep: str) -> str:
-    return rf'(?:{_QUOTED}|[^"{_escaped(sep)}\r\n]*+)'
+    return rf'(?:{_QUOTED}|(?>[^"{_escaped(sep)}\r\n]*))'
 
 
 def _record(sep: str) -> str:
     return rf"{_field(sep)}(?:{_escaped(sep)}{_field(sep)})*+"
 
 
-def _record_or_line(sep: str) -> str:
-    return rf"(?=[^\r\n]|\r(?!\n))(?:{_record(sep)}(?=\r?\n|\z)|{_REST_OF_LINE})"
+def _record_or_damage(sep: str) -> str:
+    return rf"(?!\r?\n|\z)(?:{_record(sep)}(?=\r?\n)|(?>[^\n]*)\n)"
+
+
+def _terminated(text: Column) -> Column:
+    """The text with a last line end that leaves a CR before it lone."""
+    return F.concat(text, F.lit("\r\n"))
+
+
+def _inner_text(field: Column) -> Column:
+    return F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

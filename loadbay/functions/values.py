@@ -6,7 +6,7 @@ conversion checks the form with a pattern and leaves only ranges and calendars t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +19,20 @@ _INTEGER = r"[+-]?+[0-9]++"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _DOUBLE = rf"{_DECIMAL}(?:[eE]{_INTEGER})?+"
 _DELIVERED_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ++([0-9]{1,2}:[0-9]{1,2})"
-_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(?::[0-9]{2})?+"
-
-# The types that inference chooses from. Each can hold every value of those before it.
-INFERRED_TYPES = ("int", "bigint", "double", "string")
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_DATE = _DAY + r" [0-9]{2}:[0-9]{2}(?::[0-9]{2})?+"
+
+# The types that inference can choose from, each with the kinds of value that it holds. Text holds any.
+_KINDS_HELD = {
+    "int": ("int",),
+    "bigint": ("int", "bigint"),
+    "double": ("int", "bigint", "double"),
+    "date": ("date",),
+    "timestamp_ntz": ("date", "timestamp_ntz"),
+    "boolean": ("boolean",),
+}
+ALL_TYPES = tuple(_KINDS_HELD)
+NUMBER_TYPES = ALL_TYPES[:3]
 
 
 def _has_form(text: Column, pattern: str, padded: bool = True) -> Column:
@@ -68,6 +78,31 @@ def format_decimal(number: Column) -> Column:
     return F.regexp_replace(number.try_cast("string"), r"(\.[0-9]*[1-9])0+\z|\.0+\z", "$1")
 
 
+def format_float(number: Column) -> Column:
+    """The shortest digits that give the number back, in plain notation: ``10000000000.0``, ``0.00001``."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text, r"\A-|\.|0*E.*", "")
+    point = F.substring_index(text, "E", -1).try_cast("int") + 1
+    whole = F.when(point > 0, F.rpad(digits, point, "0")).otherwise("0")
+    fraction = F.when(point > 0, F.substr(digits, point + 1)).otherwise(F.concat(F.repeat(F.lit("0"), -point), digits))
+    unsigned = F.concat_ws(".", whole, F.coalesce(F.nullif(fraction, F.lit("")), F.lit("0")))
+    return F.when(text.contains("E"), F.concat(F.when(number < 0, "-").otherwise(""), unsigned)).otherwise(text)
+
+
+def format_value(value: Column, sql_type: str) -> Column:
+    """Any value as exported text: numbers in plain notation, times to the second, bytes in hex, the rest as JSON.
+
+    Text, dates and booleans are spelled as usual, and a decimal keeps all the places of its scale.
+    """
+    if sql_type in ("float", "double"):
+        return format_float(value)
+    if sql_type.startswith("timestamp"):
+        return F.substring_index(value.cast("string"), ".", 1)
+    if sql_type.startswith(("array", "map", "struct")):
+        return F.to_json(value)
+    return F.hex(value) if sql_type == "binary" else value.try_cast("string")
+
+
 def fit_length(text: Column, length: int) -> Column:
     """Text as ``VARCHAR(length)`` stores it: excess spaces are cut, other excess is malformed."""
     return F.when(F.octet_length(text) <= length, text).when(
@@ -88,18 +123,28 @@ def convert(text: Column, field: Field, parse_date: DateParser = parse_timestamp
     raise ValueError(f"no conversion from text to {field.type}, the type of {field.name}")
 
 
-def narrowest_type(text: Column, padded: bool = True) -> Column:
-    """The index in ``INFERRED_TYPES`` of the first type that holds the value; null for null.
+def inferred_type(text: Column, types: Sequence[str] = NUMBER_TYPES, padded: bool = True) -> Column:
+    """An aggregate: the first of ``types`` that holds every value, or else ``string``, also without values.
 
-    The maximum over a column is that column's type, so inference is an ordinary aggregate.
+    Each value gives the types that hold it as bits, and these are intersected, so the order of the values and
+    their division among tasks do not matter. Numbers may have spaces around them if ``padded``.
     """
     whole = parse_integer(text, "bigint", padded)
-    return (
-        F.when(whole.between(-(2**31), 2**31 - 1), 0)
-        .when(whole.isNotNull(), 1)
-        .when(_has_form(text, _DOUBLE, padded), 2)
-        .when(text.isNotNull(), 3)
-    )
+    is_kind = {
+        "int": whole.between(-(2**31), 2**31 - 1),
+        "bigint": whole.isNotNull(),
+        "double": _has_form(text, _DOUBLE, padded),
+        "date": _has_form(text, _DAY, padded=False) & text.try_cast("date").isNotNull(),
+        "timestamp_ntz": parse_exported_timestamp(text).isNotNull(),
+        "boolean": _has_form(text, "(?i:true|false)", padded=False),
+    }
+    holders = F.when(text.isNull(), None)
+    for kind, test in is_kind.items():
+        if bits := sum(1 << at for at, name in enumerate(types) if kind in _KINDS_HELD[name]):
+            holders = holders.when(test, bits)
+    common = F.bit_and(holders.otherwise(0))
+    choices = (F.when(common.bitwiseAND(1 << at) != 0, name) for at, name in enumerate(types))
+    return F.coalesce(*choices, F.lit("string"))
 
 
 def line_amount(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:

@@ -155,7 +155,7 @@ def salvage_broken_files(files: DataFrame, report_dir: Location | None = None) -
     split = derive_once(broken, {"_records": csv_text.split_records_tolerantly(F.col("file_text"))})
 
     def values(record: Column) -> Column:
-        return F.transform(csv_text.split_fields(record), csv_text.unquote_tolerantly)
+        return F.transform(csv_text.split_fields(record), lambda field: csv_text.unquote_tolerantly(field))
 
     named = split.withColumn("column_names", values(F.get("_records", 0)))
     records = records_after_header(named, F.col("_records"), "dataset", "column_names").where(_IS_RECORD)

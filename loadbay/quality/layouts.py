@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.values import INFERRED_TYPES, narrowest_type
+from loadbay.functions.values import inferred_type
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import derive_once
 from loadbay.operators.snapshots import materialize
@@ -22,9 +22,8 @@ def infer_csv_types(files: DataFrame) -> DataFrame:
     cells = records.select("file_id", "fields", F.posexplode("header").alias("at", "column_name"))
     cells = derive_once(cells, {"value": field_at("at")})
     value = F.when(F.col("value") != "", F.col("value"))
-    widest = F.coalesce(F.max(narrowest_type(value)), F.lit(INFERRED_TYPES.index("string")))
     return cells.groupBy("file_id", (F.col("at") + 1).alias("column_no"), "column_name").agg(
-        F.get(F.lit(list(INFERRED_TYPES)), widest).alias("inferred_type"),
+        inferred_type(value).alias("inferred_type"),
         F.count(value).alias("n_values"),
     )
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from loadbay.functions import csv_text
-from loadbay.functions.sql_text import named
-from loadbay.functions.values import INFERRED_TYPES, narrowest_type
+from loadbay.functions.sql_text import named, quote_text
+from loadbay.functions.values import NUMBER_TYPES, inferred_type
 from loadbay.operators.conform import fault
 from loadbay.operators.rows import derive_once
 from loadbay.operators.snapshots import observed, save_report
 from loadbay.runtime import Location
 from loadbay.sources.csv_parts import Source, read_parts
+from loadbay.sources.folders import replacing
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +46,9 @@ def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep
     record, or a file that lacks a column, is an error.
     """
     types = {column.name: column.dataType for column in StructType.fromDDL(schema)} if schema else {}
-    parts = read_parts(spark, source, sep)
+    parts = read_parts(spark, source, sep, with_header=True)
     names = list(types) or _first_header(parts, sep)
-    error = F.raise_error(F.concat("file_path", F.lit(" has a broken record: "), F.substring("fault.value", 1, 200)))
-    whole = _by_name(parts, names, {}, sep).where(F.when(F.col("fault").isNull(), True).otherwise(error))
+    whole = _unbroken(_by_name(parts, names, {}, sep))
     values = (F.col(f"_value_{at}").cast(types.get(name, "string")).alias(name) for at, name in enumerate(names))
     return whole.select(*values)
 
@@ -64,7 +64,7 @@ def read_csv_by_name(
 
     A broken record is read as far as its line goes, and has a ``fault``. ``write_leniently`` reports those.
     """
-    records = _by_name(read_parts(spark, source, sep), names, aliases or {}, sep)
+    records = _by_name(read_parts(spark, source, sep, with_header=True), names, aliases or {}, sep)
     return records.toDF("file_id", "file_path", *names, "fault")
 
 
@@ -75,28 +75,51 @@ def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[st
     and ``file_path``, and with a ``fault`` if it is broken or has another number of fields; its text is
     then in ``fault.value``.
     """
+    records = _records(read_parts(spark, source, sep), _fields=csv_text.split_fields(F.col("_record"), sep))
     miscounted = F.when(F.size("_fields") != len(names), fault("field_count", "_record"))
-    values = (csv_text.field_value(F.get("_fields", at)).alias(name) for at, name in enumerate(names))
-    return _records(read_parts(spark, source, sep), sep).select(
-        "file_id", "file_path", *values, F.coalesce("_damage", miscounted).alias("fault")
-    )
+    fields = (F.get("_fields", at) for at in range(len(names)))
+    values = (F.when(field != "", csv_text.unquote_tolerantly(field, F.col("_is_sound"))) for field in fields)
+    named_values = (value.alias(name) for name, value in zip(names, values))
+    return records.select("file_id", "file_path", *named_values, F.coalesce(_damage(), miscounted).alias("fault"))
+
+
+def read_csv_as_lists(spark: SparkSession, source: Source, sep: str = ",") -> DataFrame:
+    """Each record's ``fields`` with its file's ``column_names``, for files whose columns are not known beforehand.
+
+    An unquoted empty field is null and a quoted one is empty text. A broken record is an error.
+    """
+    headed = derive_once(read_parts(spark, source, sep, with_header=True), {"column_names": _header_names(sep)})
+    fields = F.transform(csv_text.split_fields(F.col("_record"), sep), csv_text.field_value)
+    records = _records(headed, fields=fields).withColumn("fault", _damage())
+    return _unbroken(records).select("column_names", "fields")
+
+
+def shared_header(spark: SparkSession, source: Source, sep: str = ",") -> list[str]:
+    """The column names of the first file. It is an error unless every file has just these, each once."""
+    names = _header_names(sep)
+    headers = read_parts(spark, source, sep, with_header=True).where("header != ''")
+    first, least, greatest = headers.agg(
+        F.min_by(names, "file_path"), F.min(F.sort_array(names)), F.max(F.sort_array(names))
+    ).first()
+    if first is None:
+        raise FileNotFoundError(f"{source} holds no file with a header")
+    if least != greatest:
+        raise ValueError(f"the files of {source} differ in their columns: {least} and {greatest}")
+    if len({name.lower() for name in first if name}) < len(first):
+        raise ValueError(f"the header of {source} has an empty or repeated name: {first}")
+    return first
 
 
 def infer_types(
-    records: DataFrame, names: Sequence[str], types: Sequence[str] = INFERRED_TYPES, padded: bool = True
+    records: DataFrame, names: Sequence[str], types: Sequence[str] = NUMBER_TYPES, padded: bool = True
 ) -> DataFrame:
     """Give each of the named text columns the first of ``types`` that holds all its values.
 
-    Inference costs one more scan. Unlike ``inferSchema`` it never turns text into dates or booleans, and
-    leaving ``double`` out of ``types`` keeps long ids from losing digits.
+    Inference costs one more scan. Text becomes dates, times or booleans only on request, by ``ALL_TYPES`` or
+    any other order of them, and leaving ``double`` out keeps long ids from losing digits.
     """
-    widest = records.agg(*(F.max(narrowest_type(named(name), padded)) for name in names)).first()
-
-    def choose(index: int | None) -> str:
-        candidates = () if index is None else INFERRED_TYPES[index:]
-        return next((name for name in candidates if name in types), "string")
-
-    return records.withColumns({name: named(name).cast(choose(index)) for name, index in zip(names, widest)})
+    chosen = records.agg(*(inferred_type(named(name), types, padded) for name in names)).first()
+    return records.withColumns({name: named(name).cast(sql_type) for name, sql_type in zip(names, chosen)})
 
 
 def write_leniently(
@@ -119,7 +142,7 @@ def write_csv(
     by_delivery: bool = False,
     part_rows: int = PART_ROWS,
 ) -> None:
-    """Replace the destination folder with CSV that other tools can load.
+    """Replace the destination folder with CSV that other tools can load. A failure leaves it as it was.
 
     Padding is kept, null is an unquoted empty field and empty text a quoted one. Times without a
     zone are written to the second. ``by_delivery`` keeps each ``file_id`` in a folder of its own.
@@ -136,11 +159,13 @@ def write_csv(
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
         "maxRecordsPerFile": 0 if single_file else part_rows,
     }
-    writer.mode("overwrite").options(**options, sep=sep).csv(str(destination))
+    with replacing(rows.sparkSession, destination) as draft:
+        writer.options(**options, sep=sep).csv(draft)
 
 
 def _header_names(sep: str) -> Column:
-    return F.transform(csv_text.split_fields(F.col("header"), sep), csv_text.unquote_tolerantly)
+    fields = csv_text.split_fields(csv_text.without_line_end(F.col("header")), sep)
+    return F.transform(fields, lambda field: csv_text.unquote_tolerantly(field))
 
 
 def _first_header(parts: DataFrame, sep: str) -> list[str]:
@@ -149,30 +174,47 @@ def _first_header(parts: DataFrame, sep: str) -> list[str]:
 
 
 def _by_name(parts: DataFrame, names: Sequence[str], aliases: Mapping[str, str], sep: str) -> DataFrame:
-    """The values go by their number, since a file may have a column called ``file_id`` or ``fault``."""
+    """The values go by their number, since a file may have a column called ``file_id`` or ``fault``.
+
+    Only the fields that the query goes on to use are unquoted, and from a record without quotes only they are cut.
+    """
+
+    def number(at: int, name: str) -> str:
+        places = (f"nullif(array_position(_names, {quote_text(text)}), 0)" for text in (name, aliases.get(name, name)))
+        missing = f"raise_error(concat(file_path, {quote_text(f' has no column {name}')}))"
+        return f"int(coalesce({', '.join(places)}, {missing})) AS _number_{at}"
 
-    def position(name: str) -> Column:
-        places = (F.nullif(F.array_position("_names", text), F.lit(0)) for text in (name, aliases.get(name, name)))
-        missing = F.raise_error(F.concat("file_path", F.lit(f" has no column {name}")))
-        return F.coalesce(*places, missing).cast("int") - 1
+    def value(at: int) -> Column:
+        number = F.col(f"_number_{at}")
+        quoted = csv_text.unquote_tolerantly(F.get("_fields", number - 1), F.col("_is_sound"))
+        text = F.when(F.isnull("_fields"), csv_text.plain_field(F.col("_terminated"), number, sep)).otherwise(quoted)
+        return F.nullif(text, F.lit("")).alias(f"_value_{at}")
 
     headed = derive_once(parts.where("header != ''"), {"_names": _header_names(sep)})
-    placed = derive_once(headed, {f"_at_{at}": position(name) for at, name in enumerate(names)})
-    fields = (csv_text.unquote_tolerantly(F.get("_fields", f"_at_{at}")) for at in range(len(names)))
-    values = (F.nullif(field, F.lit("")).alias(f"_value_{at}") for at, field in enumerate(fields))
-    return _records(placed, sep).select("file_id", "file_path", *values, F.col("_damage").alias("fault"))
-
-
-def _records(parts: DataFrame, sep: str) -> DataFrame:
-    """Each ``_record`` with its ``_fields`` and ``_damage``. A header is left out unless it is broken."""
-    record = F.col("_record")
-    first = csv_text.first_record_or_damage(F.col("text"), sep)
-    is_header = F.col("starts_file") & csv_text.is_well_formed(first, sep)
-    listed = derive_once(parts, {"_skipped": is_header.cast("int")}).select(
-        "*", F.posexplode(csv_text.split_records_and_damage(F.col("text"), sep)).alias("_place", "_record")
+    numbers = ", ".join(["true AS _is_placed", *(number(at, name) for at, name in enumerate(names))])
+    records = _records(
+        headed.selectExpr("*", f"inline(array(struct({numbers})))"),
+        _fields=csv_text.split_quoted_fields(F.col("_record"), sep),
+        _terminated=F.concat("_record", F.lit(sep)),
     )
-    is_broken = (record.contains('"') | record.contains("\r")) & ~csv_text.is_well_formed(record, sep)
-    return derive_once(
-        listed.where("_place >= _skipped").drop("text", "header"),
-        {"_fields": csv_text.split_fields(record, sep), "_damage": F.when(is_broken, fault("broken", "_record"))},
+    return records.select("file_id", "file_path", *map(value, range(len(names))), _damage().alias("fault"))
+
+
+def _records(parts: DataFrame, **derived: Column) -> DataFrame:
+    """Each ``_record``, whether it ``_is_sound``, and what is ``derived`` from it. Only a broken header is listed."""
+    text = F.col("_text")
+    listed = parts.select("*", F.posexplode_outer("records").alias("_place", "_text"))
+    is_damage = csv_text.is_damage(text)
+    records = listed.where(F.expr("_place >= int(starts_file)") | is_damage).withColumns(
+        {"_record": csv_text.without_line_end(text), "_is_sound": ~is_damage}
     )
+    return derive_once(records, derived)
+
+
+def _damage() -> Column:
+    return F.when(~F.col("_is_sound"), fault("broken", "_record"))
+
+
+def _unbroken(records: DataFrame) -> DataFrame:
+    error = "raise_error(concat(file_path, ' has a broken record: ', left(fault.value, 200)))"
+    return records.where(f"if(fault IS NULL, true, {error})")

@@ -1,134 +1,211 @@
-"""CSV files of any size as parts that hold whole records, so that many tasks can parse one file.
+"""CSV files of any size as parts that list whole records, so that many tasks can parse one file.
 
-A small file is one part. A large one is read in blocks, and a block in its middle cannot tell whether it
-starts inside quotes. But quotes come in pairs, so it does exactly if the text before it holds an odd number
-of them. Those counts are made in parallel, and only the records that cross a cut are put together again.
+A small file is one part. A large one is scanned in blocks, and a block cannot tell whether it starts inside
+quotes. So a first scan works out for each block where it would end from either state. Those states are chained
+in the file's order, which shows the records that cross a cut. A second scan parses each block where it is read,
+without the ends of those records; only they are shuffled and put together. The records are the same on both ways.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadbay.functions import csv_text
 from loadbay.operators.joins import join_lookup
-from loadbay.operators.rows import derive_once
-from loadbay.operators.snapshots import materialize, snapshot
-from loadbay.runtime import Location, shuffle_partitions
-from loadbay.sources.deliveries import read_deliveries
+from loadbay.operators.snapshots import Snapshot, snapshot
+from loadbay.runtime import Location, byte_setting, session_settings, ship_with_tasks
+from loadbay.sources.csv_lines import SURVEY, LineParser
+from loadbay.sources.deliveries import delivery_id, listing_settings
+
+ship_with_tasks(__name__)
 
 Source = Location | Sequence[str]
 
-# Up to this size, parsing a file in one task costs less than shuffling and storing its chunks.
+# Up to this size, parsing a file in one task costs less than scanning it twice.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-LINES_PER_CHUNK = 4096
-# A quote that stays open for longer is taken for damage, so that it cannot gather a whole file in one task.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+# The first scan keeps the text at a block's edge up to this size. If more is needed after all, it is read again.
+KEPT_EDGE_BYTES = 128 * 1024
 
-_FILE = ["file_id", "file_path"]
+_SMALLEST_BLOCK_BYTES = 4 * 1024 * 1024
+_LABEL = "task int, file_path string, block long, file_size long, starts_file boolean"
+_PLANNING = threading.Lock()
 
 
-def read_parts(spark: SparkSession, source: Source, sep: str = ",") -> DataFrame:
-    """``file_id``, ``file_path``, a part's ``text``, its file's ``header`` and ``starts_file``.
+def read_parts(spark: SparkSession, source: Source, sep: str = ",", with_header: bool = False) -> DataFrame:
+    """``file_id``, ``file_path``, a part's ``records``, ``starts_file``, and on request the file's ``header``.
 
-    ``source`` is a file, a folder or a list of files. The part that starts a file still holds its header.
+    ``source`` is a file, a folder or a list of files. The records are those of
+    ``csv_text.split_records_and_damage``, and the part that starts a file still lists its header. A record is
+    read whole however long it is, or fails the job if it is too long for Spark. Invalid UTF-8 becomes U+FFFD.
     """
     paths = list(source) if isinstance(source, (list, tuple)) else [str(source)]
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
 
     def read(**options) -> DataFrame:
-        reader = spark.read.options(recursiveFileLookup=True)
-        return read_deliveries(spark, lambda: reader.text(paths, **options))
+        with session_settings(spark, listing_settings(spark)):
+            return spark.read.text(paths, recursiveFileLookup=True, **options)
 
     files = read(wholetext=True)
-    small = files.where(~is_large).select(*_FILE, csv_text.strip_byte_order_mark(F.col("value")).alias("text"))
-    small = derive_once(small, {"header": csv_text.first_record_or_damage(F.col("text"), sep)})
-    small = small.withColumn("starts_file", F.lit(True))
-    # The sizes prune the list of files while the scan is planned, so this reads nothing.
-    if not files.where(is_large).rdd.getNumPartitions():
-        return small
-    return small.unionByName(_mend_cuts(_chunks(read(lineSep="\n").where(is_large), sep)))
-
-
-def _chunks(lines: DataFrame, sep: str) -> DataFrame:
-    """Runs of lines, numbered by ``chunk`` in their file's order. They are stored, to keep them fixed."""
-    placed = lines.select(
-        *_FILE,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.struct(F.monotonically_increasing_id().alias("place"), "value").alias("line"),
-    )
-    chunk = F.struct("block", F.expr(f"line.place div {LINES_PER_CHUNK}").alias("run")).alias("chunk")
-    text = F.col("text")
-    return materialize(
-        placed.select(*_FILE, chunk, "line")
-        .repartition(shuffle_partitions(lines.sparkSession), "file_path", "chunk")
-        .groupBy(*_FILE, "chunk")
-        .agg(F.concat(F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n"), F.lit("\n")).alias("text"))
-        .withColumns(
-            {
-                "n_bytes": F.octet_length(text),
-                "n_quotes": F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'))),
-                "closes_record": csv_text.rest_of_open_record(text) != "",
-                "first_record": csv_text.first_record_or_damage(text, sep),
-            }
-        )
+    text = csv_text.strip_byte_order_mark(F.make_valid_utf8("value"))
+    parts = files.where(~is_large).select(
+        "_metadata.file_path",
+        F.lit(True).alias("starts_file"),
+        csv_text.split_records_and_damage(text, sep).alias("records"),
+        *([csv_text.first_record_or_damage(text, sep).alias("header")] if with_header else []),
     )
-
-
-def _mend_cuts(chunks: DataFrame) -> DataFrame:
-    """Take the ends of the records that cross a cut off their chunks, and join them into parts."""
-    in_file = Window.partitionBy("file_path").orderBy("chunk")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A file with an odd number of quotes is broken anyway, and is cut wherever its chunks end.
-    is_odd = (F.sum("n_quotes").over(before) % 2).eqNullSafe(1) & (F.sum("n_quotes").over(whole_file) % 2 == 0)
-    may_open = F.when(~F.col("is_odd") | F.col("closes_record"), F.struct("chunk", "end"))
-    heading = F.first(F.when(F.col("first_record") != "", F.struct("chunk", "first_record")), ignorenulls=True)
-    cuts = snapshot(
-        chunks.drop("text")
-        .withColumns({"is_odd": is_odd, "end": F.sum("n_bytes").over(in_file), "head": heading.over(whole_file)})
-        .withColumn("opener", F.last(may_open, ignorenulls=True).over(before))
-        .withColumn("continues", F.expr(f"is_odd AND end - n_bytes - opener.end <= {MAX_RECORD_BYTES}"))
-        .select(
-            "file_path",
-            "chunk",
-            F.when(F.col("continues"), F.col("opener.chunk")).alias("opened_in"),
-            F.lead("continues", default=False).over(in_file).alias("is_continued"),
-            F.col("head.first_record").alias("header"),
-            (F.col("head.chunk") == F.col("chunk")).alias("starts_file"),
-        ),
-        n_crossed=F.count("opened_in"),
+    # Both tests use only the sizes that Spark has listed, and read nothing.
+    n_bytes = int(str(files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if n_bytes > WHOLE_FILE_BYTES and files.where(is_large).rdd.getNumPartitions():
+        lines = _block_lines(read(lineSep="\n").where(is_large), n_bytes)
+        parts = parts.unionByName(_parts_of_blocks(lines, LineParser(sep), with_header))
+    return parts.withColumn("file_id", delivery_id(F.col("file_path")))
+
+
+def _block_lines(lines: DataFrame, n_bytes: int) -> DataFrame:
+    """Each ``line`` with its ``task`` and its ``line_no`` there. A task reads one block, and labels its first line."""
+    spark = lines.sparkSession
+    per_core = max(math.ceil(n_bytes / spark.sparkContext.defaultParallelism), _SMALLEST_BLOCK_BYTES)
+    block_bytes = min(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), per_core)
+    numbered = lines.selectExpr(
+        "spark_partition_id() AS task",
+        f"monotonically_increasing_id() % {2**33} AS line_no",
+        "value AS line",
+        "_metadata.file_path",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_size",
+    ).selectExpr(
+        *("task", "line_no", "line"),
+        "if(line_no = 0, struct(task, file_path, block, file_size, block = 0 AS starts_file), NULL) AS label",
     )
+    settings = {"maxPartitionBytes": block_bytes, "openCostInBytes": block_bytes, "maxPartitionNum": 2**31 - 1}
+    # Spark would cut the files anew for each scan. Planning it once fixes the cuts, and stores nothing.
+    with _PLANNING, session_settings(spark, {f"spark.sql.files.{name}": size for name, size in settings.items()}):
+        planned = numbered._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, numbered._jdf.schema(), False), spark)
+
+
+def _parts_of_blocks(lines: DataFrame, parser: LineParser, with_header: bool) -> DataFrame:
+    """What is broadcast to the lines is a few numbers for each task of their scan, at most."""
+    blocks = _chained_blocks(lines, parser)
+    if blocks.figures["n_lone_cr"]:
+        # The scan hides whether a line had an LF. A CR that turns out to have none is doubled, to stay lone.
+        last_lines = blocks.rows.where("has_lone_cr").selectExpr("task", "n_lines - 1 AS line_no", "'\\r' AS cr")
+        doubled = lines.join(F.broadcast(last_lines), ["task", "line_no"], "left")
+        lines = doubled.withColumn("line", F.concat_ws("", "line", "cr"))
+        blocks = _chained_blocks(lines, parser)
+
+    own = lines
+    if blocks.figures["n_irregular"]:
+        cuts = blocks.rows.select("task", "own_start", "own_end", "starts_file")
+        own = lines.join(F.broadcast(cuts), "task").select(
+            F.col("label").withField("starts_file", F.col("starts_file")).alias("label"),
+            F.expr("if(line_no >= own_start AND line_no < own_end, line, '') AS line"),
+        )
 
-    text, rest = F.col("text"), F.col("rest")
-    front = F.when(F.col("closes_record"), csv_text.rest_of_open_record(text)).otherwise(text)
-    cut = join_lookup(chunks, cuts, ["file_path", "chunk"]).where("header IS NOT NULL")
-    cut = derive_once(cut, {"front": F.when(F.col("opened_in").isNotNull(), front).otherwise("")})
-    cut = derive_once(cut, {"rest": F.substr(text, F.length("front") + 1)})
-    cut = derive_once(cut, {"body": F.when(F.col("is_continued"), csv_text.closed_records(rest)).otherwise(rest)})
-    starts_body = F.col("starts_file") & F.col("body").rlike(r"[^\r\n]")
-    bodies = cut.select(*_FILE, F.col("body").alias("text"), "header", starts_body.alias("starts_file"))
-    if not cuts.figures["n_crossed"]:
-        return bodies
-
-    ends = F.array(
-        F.struct(F.col("opened_in"), F.col("front").alias("piece"), F.lit(False).alias("starts")),
-        F.struct(
-            F.col("chunk").alias("opened_in"),
-            F.substr(rest, F.length("body") + 1).alias("piece"),
-            (F.col("starts_file") & ~starts_body).alias("starts"),
-        ),
+    def parse(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        for at, records in enumerate(filter(len, parser.records(batches))):
+            listed = pa.ListArray.from_arrays([0, len(records)], records)
+            part = {"file_path": [label["file_path"]], "starts_file": [label["starts_file"] and at == 0]}
+            yield pa.record_batch(part | {"records": listed})
+
+    parts = _per_block(own, parse, "file_path string, starts_file boolean, records array<binary>")
+    headers = blocks.rows.where("starts_file").selectExpr("file_path", "make_valid_utf8(string(first_record)) AS header")
+    lookup = Snapshot(headers, blocks.n_rows, blocks.figures["header_bytes"] or 0, {})
+    if blocks.figures["n_crossed"]:
+        crossing = _crossing_records(lines, blocks)
+        parts = parts.unionByName(crossing)
+        if blocks.figures["n_cut_headers"]:
+            cut = crossing.where("starts_file").selectExpr("file_path", "make_valid_utf8(string(records[0]))")
+            lookup = headers.union(cut)
+    parts = parts.withColumn("records", F.transform("records", lambda text: F.make_valid_utf8(text.cast("string"))))
+    return join_lookup(parts, lookup, ["file_path"]) if with_header else parts
+
+
+def _chained_blocks(lines: DataFrame, parser: LineParser) -> Snapshot:
+    """The survey of each block, and from its neighbours which of its lines are its own to parse."""
+    schema, kept_bytes = to_arrow_schema(StructType.fromDDL(f"{_LABEL}, {SURVEY}")), KEPT_EDGE_BYTES
+
+    def survey(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist([label | parser.survey(batches, kept_bytes)], schema)
+
+    in_file = Window.partitionBy("file_path")
+    so_far, from_end = in_file.orderBy("block"), in_file.orderBy(F.desc("block"))
+    # A block sets the state, keeps it or turns it over. So it ends as the last one set it, but for the turns since.
+    is_turned = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far) % 2 == 1
+    setting = F.expr("if(open_from_outside = open_from_inside, open_from_outside != is_turned, NULL)")
+    ends_inside = F.last(setting, ignorenulls=True).over(so_far).eqNullSafe(True) != F.col("is_turned")
+    surveyed = _per_block(lines, survey, f"{_LABEL}, {SURVEY}").withColumns(
+        {
+            "is_turned": is_turned,
+            "is_first": F.col("first_line").isNotNull() & (F.count("first_line").over(so_far) == 1),
+            "last_decider": F.last(F.expr("if(closes IS NULL, NULL, task)"), ignorenulls=True).over(so_far),
+            "gets_closed": F.last("closes", ignorenulls=True).over(from_end.rowsBetween(Window.unboundedPreceding, -1)),
+            "is_last": F.row_number().over(from_end) == 1,
+            "excess": F.sum("n_bytes").over(so_far) - F.col("file_size"),
+        }
     )
-    crossing = (
-        cut.where("opened_in IS NOT NULL OR is_continued")
-        .select(*_FILE, "header", "chunk", F.inline(ends))
-        .where("piece != ''")
-        .groupBy(*_FILE, "header", "opened_in")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "piece")))["piece"], "").alias("text"),
-            F.bool_or("starts").alias("starts_file"),
+    chained = (
+        surveyed.withColumn("is_continued", ends_inside & F.col("gets_closed").eqNullSafe(True))
+        .withColumn("opened_in", F.lag(F.expr("if(is_continued, last_decider, NULL)")).over(so_far))
+        .selectExpr(
+            *("task", "file_path", "block", "n_lines", "opened_in"),
+            "if(opened_in IS NULL, 0, coalesce(head_end, n_lines)) AS own_start",
+            "if(is_continued, coalesce(tail_start, n_lines), n_lines) AS own_end",
+            "if(own_start = 0, NULL, string(if(closes IS NULL, tail, head))) AS head",
+            "if(own_end = n_lines, NULL, string(tail)) AS tail",
+            "is_first AND first_line < own_end AS starts_file",
+            "is_first AND first_line = own_end AS has_cut_header",
+            "if(is_first, first_record, NULL) AS first_record",
+            # The bytes were counted with an LF after every line, and without a byte-order mark.
+            "is_last AND ends_in_cr AND excess IN (1, -2) AS has_lone_cr",
         )
     )
-    return bodies.unionByName(crossing.drop("opened_in"))
+    figures = {
+        "n_crossed": "count(opened_in)",
+        "n_irregular": "count_if(opened_in IS NOT NULL OR starts_file != (block = 0))",
+        "n_unkept": "count_if(own_start > 0 AND head IS NULL OR own_end < n_lines AND tail IS NULL)",
+        "n_cut_headers": "count_if(has_cut_header)",
+        "n_lone_cr": "count_if(has_lone_cr)",
+        "header_bytes": "sum(octet_length(first_record) + octet_length(file_path))",
+    }
+    return snapshot(chained, **{name: F.expr(figure) for name, figure in figures.items()})
+
+
+def _crossing_records(lines: DataFrame, blocks: Snapshot) -> DataFrame:
+    """A part for each record that crosses a cut, from the ends that its blocks leave out."""
+    ends = """array(
+        struct(opened_in, 0L AS line_no, own_start AS end, head AS line, false AS starts_file),
+        struct(task AS opened_in, own_end AS line_no, n_lines AS end, tail AS line, has_cut_header AS starts_file)
+    )"""
+    pieces = blocks.rows.selectExpr("task", "file_path", "block", f"inline({ends})").where("line_no < end")
+    if blocks.figures["n_unkept"]:
+        unkept = pieces.where("line IS NULL").selectExpr("task", "block", "opened_in", "line_no AS start", "end")
+        reread = lines.join(F.broadcast(unkept), "task").where("line_no >= start AND line_no < end")
+        pieces = pieces.unionByName(reread.select("opened_in", "block", "line_no", "line"), allowMissingColumns=True)
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+    joined = pieces.groupBy("opened_in").agg(
+        F.max("file_path").alias("file_path"),
+        F.max("starts_file").alias("starts_file"),
+        F.array(F.rtrim(record, F.lit("\r")).cast("binary")).alias("records"),
+    )
+    return joined.drop("opened_in")
+
+
+def _per_block(lines: DataFrame, work: Callable[[dict, Iterator[pa.Array]], Iterator], schema: str) -> DataFrame:
+    """Call ``work`` in each task of the scan, with its block's label and its lines."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            texts = (batch["line"].cast(pa.binary()) for batch in chain([first], batches))
+            yield from work(first["label"][0].as_py(), texts)
+
+    return lines.select("label", "line").mapInArrow(run, schema)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.runtime import session_settings
+from loadbay.runtime import Location, session_settings
 
 _FOLDER_PREFIX = "/file_id="
 
@@ -27,8 +27,18 @@ def read_deliveries(spark: SparkSession, load: Callable[[], DataFrame]) -> DataF
     with session_settings(spark, listing_settings(spark)):
         records = load()
     path = F.col("_metadata.file_path")
+    return records.select(delivery_id(path).alias("file_id"), path.alias("file_path"), "*")
+
+
+def delivery_id(path: Column) -> Column:
+    """The number of the delivery that a file belongs to."""
     number = F.substring_index(F.substring_index(path, _FOLDER_PREFIX, -1), "/", 1)
-    declared = F.when(path.contains(_FOLDER_PREFIX), number.try_cast("bigint"))
-    return records.select(
-        F.coalesce(declared, F.xxhash64(path)).alias("file_id"), path.alias("file_path"), "*"
-    )
+    return F.coalesce(F.when(path.contains(_FOLDER_PREFIX), number.try_cast("bigint")), F.xxhash64(path))
+
+
+def require_delivery(spark: SparkSession, source: Location) -> None:
+    """Fail unless the source has a file with content. Hidden files, as a killed writer leaves them, do not count."""
+    with session_settings(spark, listing_settings(spark)):
+        files = spark.read.load(str(source), format="binaryFile", recursiveFileLookup=True)
+    if files.where("length > 0").isEmpty():
+        raise FileNotFoundError(f"{source} holds no data file")
