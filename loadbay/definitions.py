@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
+from loadbay.functions.sql_text import quote_name
+
 
 @dataclass(frozen=True)
 class Field:
@@ -24,7 +26,7 @@ class Field:
     def ddl(self) -> str:
         declared = self.type if self.length is None else f"varchar({self.length})"
         default = "" if self.default is None else f" DEFAULT {self.default}"
-        return f"{self.name} {declared}{default}"
+        return f"{quote_name(self.name)} {declared}{default}"
 
 
 @dataclass(frozen=True)

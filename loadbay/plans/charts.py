@@ -13,6 +13,7 @@ from loadbay.operators.verdicts import judge_files
 from loadbay.plans.loading import FileLoad, RowLoad, check_files, write_load
 from loadbay.runtime import Location
 from loadbay.sources import catalog
+from loadbay.sources.keyed_tables import replace_matching
 from loadbay.sources.tab_files import check_lines
 
 BAD_LINES = Definition.of(
@@ -56,8 +57,8 @@ def load_chart_lines(lines: DataFrame, table: str, quarantine: str, load_id: str
 def replace_chart_months(lines: DataFrame, table: str, quarantine: str, load_id: str) -> RowLoad:
     """Replace the months that have good lines, all in one step, and keep the other months.
 
-    Months are compared as exact text, and null is one of them. Bad lines are quarantined. Files
-    without a delivered month are not rewritten.
+    Months are compared as exact text, and null is one of them. Bad lines are quarantined. A table
+    keyed by ``chart_month`` takes only the delivered lines, and a plain one is rewritten.
     """
     spark = lines.sparkSession
     catalog.create_table(spark, table, CHARTS)
@@ -65,7 +66,7 @@ def replace_chart_months(lines: DataFrame, table: str, quarantine: str, load_id:
     n_quarantined = _quarantine_bad_lines(checked, quarantine, load_id)
 
     delivered = snapshot(typed_rows(checked))
-    catalog.replace_matching(delivered.rows, table, ["chart_month"])
+    replace_matching(delivered.rows, table, ["chart_month"])
     return RowLoad(delivered.n_rows, n_quarantined)
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from loadbay.definitions import FILE_ID, PURCHASES, Definition, Field
 from loadbay.functions.missing import MISSING_MARKERS
 from loadbay.operators.conform import check_records, typed_rows
+from loadbay.operators.joins import join_lookup
 from loadbay.plans.loading import write_load
 from loadbay.sources import catalog
 
 REPAIRED_LOAD = "repaired"
 
+_LEDGER = Definition.of(Field("target"), Field("batch", "int"), catalog.LOAD_ID)
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 # For each type, patterns and their replacements, applied in turn.
@@ -51,7 +53,8 @@ def reload_quarantine(
 
     The quarantine keeps the delivered text, and running again doubles nothing. In a table with a partition
     per load the repaired rows are one load, which each run replaces. A plain table takes the repairs of
-    each quarantined load once.
+    each quarantined load once: ``<quarantine>__repairs`` puts the loads that are new to it into one batch, and the
+    number returned is that of the latest batch.
     """
     quarantined = catalog.read_table(spark, quarantine)
     traced = Definition.of(FILE_ID, *definition.fields)
@@ -62,9 +65,22 @@ def reload_quarantine(
 
     if not catalog.table_exists(spark, table) or catalog.is_split_by_load(spark, table):
         return reload(quarantined, REPAIRED_LOAD)
-    load = F.col(catalog.LOAD_ID.name)
-    partitions = [load_id for (load_id,) in quarantined.select(load).distinct().collect()]
-    return sum(reload(quarantined.where(load == name), f"{REPAIRED_LOAD}_{name}") for name in partitions)
+    ledger, target, load = f"{quarantine}__repairs", catalog.receipts_folder(spark, table), catalog.LOAD_ID.name
+    catalog.create_table(spark, ledger, _LEDGER)
+
+    def assigned() -> DataFrame:
+        return catalog.read_table(spark, ledger).where(F.col("target") == target)
+
+    def reload_batch(batch: int) -> int:
+        loads = assigned().where(F.col("batch") == batch)
+        return reload(join_lookup(quarantined, loads, [load], "semi"), f"{REPAIRED_LOAD}_{quarantine}_{batch}")
+
+    # The last batch may have been stopped before the table took it.
+    last = assigned().agg(F.max("batch")).first()[0] or 0
+    n_rows = reload_batch(last) if last else 0
+    fresh = join_lookup(quarantined.select(load).distinct(), assigned(), [load], "anti")
+    has_fresh = catalog.append_once(fresh.withColumns({"target": F.lit(target), "batch": F.lit(last + 1)}), ledger)
+    return reload_batch(last + 1) if has_fresh else n_rows
 
 
 def _repaired(field: Field) -> Column:

@@ -17,6 +17,7 @@ from loadbay.plans.loading import write_load
 from loadbay.runtime import Location, require_apart
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import infer_types, read_csv_by_name, write_csv, write_leniently
+from loadbay.sources.keyed_tables import create_keyed_table, upsert_rows
 
 STAGED_FLAGS = "cid string, is_positive int, review_id string, insert_date timestamp"
 
@@ -96,12 +97,12 @@ def upsert_review_flags(reviews: DataFrame, table: str, quarantine: str, load_id
     has_id = is_filled("id_review")
     write_load(reviews.where(~has_id), quarantine, REVIEW_RECORDS.plus(ARRIVED_AT), load_id)
 
-    catalog.create_table(spark, table, CURRENT_FLAGS)
+    create_keyed_table(spark, table, CURRENT_FLAGS, ["review_id"])
     current = catalog.read_table(spark, table)
     renamed = {"id_review": "review_id", "arrived_at": "updated_at"}
     arrived = snapshot(_newest_versions(reviews.where(has_id).withColumnsRenamed(renamed)))
     rivals = join_lookup(current, arrived, ["review_id"], "semi")
-    catalog.upsert_rows(_newest_versions(arrived.rows.unionByName(rivals)), table, ["review_id"])
+    upsert_rows(_newest_versions(arrived.rows.unionByName(rivals)), table, ["review_id"])
 
 
 def _read_reviews(spark: SparkSession, source: Location) -> DataFrame:

@@ -1,19 +1,16 @@
 """Typed Parquet tables in the session's catalog.
 
-Spark's own overwrite empties a table before it writes, so a failure would lose the old rows.
-``replace_rows`` fills a new folder instead and then points the table at it. ``replace_matching`` and
-``append_once`` exchange single files, as ``changes`` describes. A table has one writer at a time.
+Spark's own overwrite empties a table before it writes, so a failure would lose the old rows. ``replace_rows``
+fills a new version instead and then points the table at it, as ``table_versions`` describes. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import logging
 import re
-from collections.abc import Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +18,9 @@ from pyspark.sql import functions as F
 from loadbay.definitions import Definition, Field
 from loadbay.functions.sql_text import quote_table, quote_text
 from loadbay.operators.conform import enforce
-from loadbay.operators.joins import join_lookup
-from loadbay.operators.snapshots import Snapshot, observed, snapshot
+from loadbay.operators.snapshots import observed
 from loadbay.runtime import Location, fresh_folder, session_settings, subfolder, unique_name
+from loadbay.sources import metastore, table_versions
 from loadbay.sources.changes import TableFolder
 from loadbay.sources.deliveries import listing_settings
 
@@ -31,6 +28,8 @@ log = logging.getLogger(__name__)
 
 LOAD_ID = Field("load_id")
 
+# A keyed table is a view, and has the name of the table behind it in this property.
+CHANGES_PROPERTY = "loadbay.changes"
 _RECEIPTS = "loadbay.receipts"
 
 
@@ -55,6 +54,8 @@ def create_table(
         return
     if "." in table:
         create_schema(spark, table.rpartition(".")[0])
+    # A plain DROP TABLE leaves the earlier versions, and the first of them has the table's folder.
+    table_versions.end_history(spark, table, exists=False)
     partitioning = f" PARTITIONED BY ({partition_by.ddl})" if partition_by else ""
     columns = f"({definition.ddl}) USING parquet{partitioning}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_table(table)} {columns}")
@@ -65,16 +66,21 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     if spark.catalog.tableExists(quote_table(table)):
         return True
     if spark.catalog.tableExists(quote_table(_retired(table))):
-        _rename(spark, _retired(table), table)
+        metastore.rename(spark, _retired(table), table)
         return True
     return False
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's current rows, even if another session has just changed them or was stopped doing so."""
+def refresh(spark: SparkSession, table: str) -> None:
+    """Let the session see the table's current rows, even if another has just changed them or was stopped doing so."""
     if table_exists(spark, table):
         _folder(spark, table)
     spark.catalog.refreshTable(quote_table(table))
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table's current rows."""
+    refresh(spark, table)
     return spark.table(quote_table(table))
 
 
@@ -86,7 +92,7 @@ def add_missing_column(spark: SparkSession, table: str, field: Field) -> None:
 
 def is_split_by_load(spark: SparkSession, table: str) -> bool:
     """Whether the table is partitioned by ``LOAD_ID``."""
-    return _details(spark, table).get("partition_columns") == [LOAD_ID.name]
+    return metastore.details(spark, table).get("partition_columns") == [LOAD_ID.name]
 
 
 def definition_of(spark: SparkSession, table: str) -> Definition:
@@ -107,17 +113,24 @@ def clear_table(spark: SparkSession, table: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table if it exists, together with what a stopped rebuild has left of it."""
+    """Drop a plain or keyed table if it exists, with its versions and what a stopped rebuild has left of it."""
+    if not table_exists(spark, table):
+        return
+    if changes := metastore.details(spark, table)["table_properties"].get(CHANGES_PROPERTY):
+        spark.sql(f"DROP VIEW {quote_table(table)}")
+        metastore.drop(spark, changes)
+        return
+    table_versions.end_history(spark, table, exists=True)
     for name in (_retired(table), table):
-        spark.sql(f"DROP TABLE IF EXISTS {quote_table(name)}")
+        metastore.drop(spark, name)
 
 
-def append_rows(rows: DataFrame, table: str) -> int:
-    """Add rows by column name in one commit, and return their number.
+def append_rows(rows: DataFrame, table: str, partition: str = "") -> int:
+    """Add rows by column name in one commit, perhaps under a ``PARTITION`` clause, and return their number.
 
     A column that the rows lack gets its default, while an explicit null stays null.
     """
-    return _insert(rows, f"INTO {quote_table(table)}")
+    return _insert(rows, f"INTO {quote_table(table)} {partition}")
 
 
 def append_once(rows: DataFrame, table: str, load_id: str | None = None) -> int:
@@ -130,11 +143,11 @@ def append_once(rows: DataFrame, table: str, load_id: str | None = None) -> int:
     spark = rows.sparkSession
     if load_id is None:
         folder = _folder(spark, table)
-        return _exchange_files(rows, table, folder, []) if folder else append_rows(rows, table)
+        return _add_files(rows, table, folder) if folder else append_rows(rows, table)
     folder = _changeable_folder(spark, table)
-    receipt = subfolder(_receipts(spark, table), f"{hashlib.sha256(load_id.encode()).hexdigest()}.json")
+    receipt = subfolder(receipts_folder(spark, table), f"{hashlib.sha256(load_id.encode()).hexdigest()}.json")
     earlier = folder.read_record(receipt)
-    return earlier["n_rows"] if earlier else _exchange_files(rows, table, folder, [], receipt)
+    return earlier["n_rows"] if earlier else _add_files(rows, table, folder, receipt)
 
 
 def replace_load(rows: DataFrame, table: str, load_id: str) -> int:
@@ -154,8 +167,7 @@ def replace_days(rows: DataFrame, table: str, column: str, first: date, last: da
             lambda df: df.sparkSession.sql(_insert_statement(f"OVERWRITE {target}"), rows=df),
             days=F.collect_set(column),
         )
-    partitions = spark.sql(f"SHOW PARTITIONS {target}").collect()
-    present = {date.fromisoformat(spec.partition("=")[2]) for (spec,) in partitions}
+    present = set(map(date.fromisoformat, metastore.partition_values(spark, table)))
     emptied = [day for day in present.difference(seen["days"]) if first <= day <= last]
     if emptied:
         specs = ", ".join(f"PARTITION ({column} = '{day}')" for day in emptied)
@@ -166,68 +178,25 @@ def replace_days(rows: DataFrame, table: str, column: str, first: date, last: da
 def replace_rows(
     rows: DataFrame, table: str, definition: Definition | None = None, keep_if_empty: bool = False
 ) -> int:
-    """Replace all rows of a table, and return the number of new ones.
+    """Make the rows the table's new version, and return their number. They may be computed from the old one.
 
-    The rows go to a new table with a folder of its own, so ``rows`` may be computed from the old one.
-    One catalog update then points the table at that folder, and a stop at any point leaves either the old
-    rows or the new. The two tables have then changed places, and the one with the old rows is dropped.
+    A stop at any point leaves the old rows or the new. The old version stays stored until a cleanup.
 
-    The table keeps its definition unless another is given. With ``keep_if_empty``, a table is
-    never replaced by nothing.
+    The table keeps its definition unless another is given, which rebuilds it and ends its history. With
+    ``keep_if_empty``, a table is never replaced by nothing.
     """
     spark = rows.sparkSession
-    old_location = _changeable_folder(spark, table).location
-    if _details(spark, table)["type"] != "MANAGED":
+    _changeable_folder(spark, table)
+    if metastore.details(spark, table)["type"] != "MANAGED":
         raise ValueError(f"only a managed table can be replaced, unlike {table}")
-    current = definition_of(spark, table)
-    successor = unique_name(f"{table}__next")
-    create_table(spark, successor, definition or current)
-    try:
-        n_rows = append_rows(rows, successor)
-        if keep_if_empty and not n_rows:
-            return 0
-        if definition in (None, current):
-            new_location = _details(spark, successor)["location"]
-            # The successor lets go first: while both pointed at the new rows, dropping it would lose them.
-            _set_location(spark, successor, unique_name(new_location))
-            _set_location(spark, table, new_location)
-            _set_location(spark, successor, old_location)
-        else:
-            _take_over(spark, table, successor)
-    finally:
-        drop_table(spark, successor)
+    if definition and definition != definition_of(spark, table):
+        return _rebuild(rows, table, definition, keep_if_empty)
+    with table_versions.next_version(spark, table) as draft:
+        n_rows = append_rows(rows, draft.table)
+        draft.wanted = n_rows > 0 or not keep_if_empty
     return n_rows
 
 
-def replace_matching(
-    rows: DataFrame, table: str, keys: Sequence[str], changed: DataFrame | Snapshot | None = None
-) -> int:
-    """Put ``rows`` in the place of the table's rows with the ``changed`` keys, by default their own.
-
-    Null is a key like any other. Only the files that hold such a key are rewritten, in ranges of the keys,
-    so that later changes to neighbouring keys touch few files. A stop leaves all of the change or none.
-    Returns the number of rows written, those carried over included.
-    """
-    spark = rows.sparkSession
-    folder = _changeable_folder(spark, table)
-    if not isinstance(changed, Snapshot):
-        changed = snapshot((rows if changed is None else changed).select(*keys).distinct())
-    if not changed.n_rows:
-        return 0
-    current = read_table(spark, table)
-    located = current.select(*keys, F.col("_metadata.file_name").alias("_file"))
-    hit = join_lookup(located, changed, keys, "semi", nulls_match=True).select("_file").distinct()
-    # The names are a part of the listing that Spark itself holds for every table that it scans.
-    touched = [name for (name,) in hit.collect()] if current.inputFiles() else []
-    rows = enforce(rows, definition_of(spark, table))
-    if touched:
-        neighbours = current.where(F.col("_metadata.file_name").isin(touched))
-        rows = rows.unionByName(join_lookup(neighbours, changed, keys, "anti", nulls_match=True))
-    # Hashing the whole row splits a hot key over several files.
-    in_ranges = rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
-    return _exchange_files(in_ranges, table, folder, [unquote(name) for name in touched])
-
-
 def save_table(rows: DataFrame, table: str) -> DataFrame:
     """Create a result table from the rows, or replace its rows, and return what it then holds."""
     spark = rows.sparkSession
@@ -239,32 +208,24 @@ def save_table(rows: DataFrame, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
-def upsert_rows(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-    """Insert rows that are unique in ``keys``, each replacing the table's row with its keys."""
-    changes = snapshot(rows)
-    replace_matching(changes.rows, table, keys, changes)
-
-
-def _retired(table: str) -> str:
-    return f"{table}__retired"
-
-
-def _receipts(spark: SparkSession, table: str) -> str:
+def receipts_folder(spark: SparkSession, table: str) -> str:
     """The folder of the table's receipts. It outlasts the table's own, but a recreated table gets a new one."""
-    details = _details(spark, table)
-    folder = details.get("table_properties", {}).get(_RECEIPTS)
+    details = metastore.details(spark, table)
+    folder = details["table_properties"].get(_RECEIPTS)
     if folder is None:
         folder = subfolder(details["location"].rstrip("/").rpartition("/")[0], unique_name("_receipts"))
-        spark.sql(f"ALTER TABLE {quote_table(table)} SET TBLPROPERTIES ('{_RECEIPTS}' = {quote_text(folder)})")
+        metastore.set_property(spark, table, _RECEIPTS, folder)
     return folder
 
 
-def _exchange_files(
-    rows: DataFrame, table: str, folder: TableFolder, superseded: Sequence[str], receipt: str | None = None
-) -> int:
+def _retired(table: str) -> str:
+    return f"{table}__retired"
+
+
+def _add_files(rows: DataFrame, table: str, folder: TableFolder, receipt: str | None = None) -> int:
     spark, staged = rows.sparkSession, folder.new_staging_folder()
     n_rows = observed(enforce(rows, definition_of(spark, table)), lambda df: df.write.parquet(staged))["n_rows"]
-    folder.commit(staged, superseded, n_rows, receipt)
+    folder.commit(staged, n_rows, receipt)
     spark.catalog.refreshTable(quote_table(table))
     return n_rows
 
@@ -279,13 +240,9 @@ def _insert(rows: DataFrame, target: str) -> int:
     return observed(rows, lambda df: df.sparkSession.sql(statement, rows=df))["n_rows"]
 
 
-def _details(spark: SparkSession, table: str) -> dict:
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(table)} AS JSON").collect()[0][0])
-
-
 def _folder(spark: SparkSession, table: str) -> TableFolder | None:
-    """The folder of a Parquet table without partitions, with no change left half done."""
-    details = _details(spark, table)
+    """The folder of a Parquet table without partitions, with no load left half done."""
+    details = metastore.details(spark, table)
     if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "num_buckets"}:
         return None
     folder = TableFolder(spark, details["location"])
@@ -300,21 +257,20 @@ def _changeable_folder(spark: SparkSession, table: str) -> TableFolder:
     return folder
 
 
-def _set_location(spark: SparkSession, table: str, location: str) -> None:
-    spark.sql(f"ALTER TABLE {quote_table(table)} SET LOCATION {quote_text(location)}")
-
-
-def _rename(spark: SparkSession, table: str, new_name: str) -> None:
-    spark.sql(f"ALTER TABLE {quote_table(table)} RENAME TO {quote_table(new_name)}")
-
-
-def _take_over(spark: SparkSession, table: str, successor: str) -> None:
+def _rebuild(rows: DataFrame, table: str, definition: Definition, keep_if_empty: bool) -> int:
     """Give the table's name to one of another definition. ``table_exists`` undoes a stop between the renames."""
-    log.warning("%s gets a new definition", table)
-    drop_table(spark, _retired(table))
+    spark, successor = rows.sparkSession, unique_name(f"{table}__next")
+    create_table(spark, successor, definition)
     try:
-        _rename(spark, table, _retired(table))
-        _rename(spark, successor, table)
+        n_rows = append_rows(rows, successor)
+        if n_rows or not keep_if_empty:
+            log.warning("%s gets a new definition", table)
+            table_versions.end_history(spark, table, exists=True)
+            metastore.drop(spark, _retired(table))
+            metastore.rename(spark, table, _retired(table))
+            metastore.rename(spark, successor, table)
+            metastore.drop(spark, _retired(table))
     finally:
         table_exists(spark, table)
-    drop_table(spark, _retired(table))
+        metastore.drop(spark, successor)
+    return n_rows

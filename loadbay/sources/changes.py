@@ -1,77 +1,50 @@
-"""Changing some files of a table's folder, wholly or not at all.
+"""Adding the files of one load to a table's folder exactly once.
 
-New files are first written to a hidden folder inside the table. One rename then puts a small record in
-place that names them and the files that they supersede. That is the commit: before it the table is as it
-was, and after it the remaining renames can be repeated by whoever opens the table next. Nothing is deleted;
-superseded files stay in the hidden folder until the table is replaced or dropped.
+They are first written to a hidden folder inside the table. One rename then puts a small record in place that
+names that folder. Before it the table is as it was, and after it whoever opens the table next can finish moving
+the files in. The record ends up as the load's receipt.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from loadbay.runtime import subfolder, unique_name
+from loadbay.sources.folders import Files
 
 _PENDING = "_pending_change.json"
 
 
 class TableFolder:
-    """The folder of an unpartitioned Parquet table, reached through the session's Hadoop file system."""
+    """The folder of an unpartitioned Parquet table."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm, self.location = spark._jvm, location
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location, self._files = location, Files(spark, location)
 
     def new_staging_folder(self) -> str:
         return subfolder(self.location, f"_changes/{unique_name('change')}")
 
-    def commit(self, staged: str, superseded: Sequence[str], n_rows: int, receipt: str | None = None) -> None:
-        """Exchange the ``superseded`` file names for the staged files. The record ends up at ``receipt``."""
-        receipt = receipt or subfolder(staged, "_change.json")
-        record = {"staged": staged, "superseded": list(superseded), "n_rows": n_rows, "receipt": receipt}
+    def commit(self, staged: str, n_rows: int, receipt: str | None = None) -> None:
+        """Add the staged files. The record ends up at ``receipt``."""
+        record = {"staged": staged, "n_rows": n_rows, "receipt": receipt or subfolder(staged, "_change.json")}
         draft = subfolder(staged, "_draft.json")
-        stream = self._files.create(self._path(draft))
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        self._move(draft, subfolder(self.location, _PENDING))
+        self._files.write(draft, json.dumps(record).encode())
+        self._files.move(draft, subfolder(self.location, _PENDING))
         self.finish_pending()
 
     def finish_pending(self) -> None:
-        """Carry out a committed change, or what a stop has left of it."""
+        """Carry out a committed load, or what a stop has left of it."""
         pending = subfolder(self.location, _PENDING)
         record = self.read_record(pending)
         if record is None:
             return
-        staged = record["staged"]
-        for status in self._files.listStatus(self._path(staged)):
-            name = status.getPath().getName()
+        for name in self._files.names(record["staged"]):
             if not name.startswith(("_", ".")):
-                self._move(subfolder(staged, name), subfolder(self.location, name))
-        for name in record["superseded"]:
-            if self._files.exists(self._path(subfolder(self.location, name))):
-                self._move(subfolder(self.location, name), subfolder(staged, f"_superseded/{name}"))
-        self._move(pending, record["receipt"])
+                self._files.move(subfolder(record["staged"], name), subfolder(self.location, name))
+        self._files.move(pending, record["receipt"])
 
     def read_record(self, path: str) -> dict | None:
-        """The record of a change, if there is one at that path."""
-        if not self._files.exists(self._path(path)):
-            return None
-        stream = self._files.open(self._path(path))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _move(self, source: str, target: str) -> None:
-        self._files.mkdirs(self._path(target).getParent())
-        # A reader that opens the table meanwhile may have made the same move.
-        if not self._files.rename(self._path(source), self._path(target)) and self._files.exists(self._path(source)):
-            raise OSError(f"{source} could not be moved to {target}")
-
-    def _path(self, location: str):
-        return self._jvm.org.apache.hadoop.fs.Path(location)
+        """The record of a load, if there is one at that path."""
+        return json.loads(self._files.read(path)) if self._files.exists(path) else None

@@ -18,6 +18,8 @@ from loadbay.functions.missing import is_incomplete
 from loadbay.functions.values import line_amount, total_amount
 from loadbay.operators.conform import check_records, typed_rows
 from loadbay.sources import catalog
+from loadbay.sources.keyed_tables import create_keyed_table, upsert_rows
+from loadbay.sources.table_versions import remove_old_versions
 from loadbay.streaming.arrivals import Run, start
 
 WINDOW_DAYS = 7
@@ -69,18 +71,17 @@ def stream_quality_monitor(records: DataFrame, table: str, run: Run) -> Streamin
             .withColumn("unfit_share", F.col("n_unfit") / F.col("n_rows"))
         )
 
+    def publish(days: DataFrame, _: int) -> None:
+        catalog.replace_rows(to_weeks(days), table)
+        remove_old_versions(days.sparkSession, table, keep=1)
+
     catalog.create_table(records.sparkSession, table, Definition.from_schema(to_weeks(daily).schema))
-    writer = daily.writeStream.outputMode("complete").foreachBatch(
-        lambda days, _: catalog.replace_rows(to_weeks(days), table)
-    )
-    return start(daily, writer, run)
+    return start(daily, daily.writeStream.outputMode("complete").foreachBatch(publish), run)
 
 
 def _keep_current(
     totals: DataFrame, keys: Sequence[str], table: str, run: Run, large_state: bool = False
 ) -> StreamingQuery:
-    catalog.create_table(totals.sparkSession, table, Definition.from_schema(totals.schema))
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: catalog.upsert_rows(changed, table, keys)
-    )
+    create_keyed_table(totals.sparkSession, table, Definition.from_schema(totals.schema), keys)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: upsert_rows(changed, table, keys))
     return start(totals, writer, run, large_state)

@@ -14,6 +14,7 @@ from loadbay.operators.verdicts import judge_files
 from loadbay.plans.raw_files import records_by_position
 from loadbay.runtime import Location
 from loadbay.sources import catalog
+from loadbay.sources.keyed_tables import create_keyed_table, replace_matching
 from loadbay.streaming.arrivals import Run, start
 
 _NAME = Field("object_name")
@@ -34,8 +35,8 @@ def follow_latest_versions(
     which version each name has, so an older one never overwrites it, in whatever order they come.
     """
     versions = f"{table}__versions"
-    catalog.create_table(files.sparkSession, table, Definition.of(_NAME, FILE_ID, *definition.fields))
-    catalog.create_table(files.sparkSession, versions, _VERSIONS)
+    create_keyed_table(files.sparkSession, table, Definition.of(_NAME, FILE_ID, *definition.fields), [_NAME.name])
+    create_keyed_table(files.sparkSession, versions, _VERSIONS, [_NAME.name])
 
     def reload(batch: DataFrame, _: int) -> None:
         checked = check_records(records_by_position(batch, definition.names, *_VERSIONS.names[:2]), definition)
@@ -53,8 +54,8 @@ def follow_latest_versions(
             .where("latest.is_new")
             .select(_NAME.name, "latest.arrived_at", "latest.file_id")
         )
-        catalog.replace_matching(winners.rows, versions, [_NAME.name], winners)
+        replace_matching(winners.rows, versions, [_NAME.name], winners)
         records = join_lookup(checked.where("record_no IS NOT NULL"), winners, ["file_id"], "semi")
-        catalog.replace_matching(typed_rows(records, _NAME.name, "file_id"), table, [_NAME.name], winners)
+        replace_matching(typed_rows(records, _NAME.name, "file_id"), table, [_NAME.name], winners)
 
     return start(files, files.writeStream.foreachBatch(reload), run)

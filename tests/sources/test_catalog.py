@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.definitions import PURCHASES, Definition, Field
-from loadbay.sources import catalog
-from loadbay.sources.changes import TableFolder
-from tests.building import failing_midway, frame, purchase
-from tests.comparing import assert_same_rows
+from loadbay.sources import catalog, metastore
+from loadbay.sources.folders import Files
+from loadbay.sources.table_versions import remove_old_versions, restore_version, stored_versions
+from tests.building import failing_midway, frame, purchase, stopped_at_each_statement
+from tests.comparing import assert_same_rows, rows_of
 
 OLD, NEW = [purchase(), purchase()], [purchase(detail="new")]
 
@@ -56,20 +57,50 @@ def test_a_failed_write_changes_nothing(spark, filled, new_rows, write):
     assert_same_rows(catalog.read_table(spark, filled), OLD)
 
 
-@pytest.mark.parametrize("steps_done", [0, 1, 2])
-def test_a_stop_during_the_exchange_leaves_whole_rows(spark, monkeypatch, filled, new_rows, steps_done):
-    steps = iter([catalog._set_location] * steps_done)
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(catalog, "_set_location", lambda *arguments: next(steps)(*arguments))
-        catalog.replace_rows(new_rows, filled)
-    left = NEW if steps_done == 2 else OLD
-    assert_same_rows(catalog.read_table(spark, filled), left)
-
-    with pytest.raises(Exception, match="is not true"):
-        catalog.replace_rows(failing_midway(new_rows), filled)
-    assert_same_rows(catalog.read_table(spark, filled), left)
+def test_a_stop_at_any_step_of_a_replacement_leaves_one_whole_version(spark, table, new_rows):
+    left = []
+    for step, stop in stopped_at_each_statement(spark):
+        name = f"{table}_{step}"
+        catalog.create_table(spark, name, PURCHASES)
+        catalog.append_rows(frame(spark, PURCHASES.schema, OLD), name)
+        with stop:
+            catalog.replace_rows(new_rows, name)
+        left.append(rows_of(spark.sql(f"SELECT * FROM {name}")))
+        remove_old_versions(spark, name)
+        assert_same_rows(catalog.read_table(spark, name), left[-1])
+        catalog.replace_rows(new_rows.limit(0), name)
+        restore_version(spark, name)
+        assert_same_rows(catalog.read_table(spark, name), left[-1])
+    assert left == [OLD] * (len(left) - 1) + [NEW]
+
+
+def test_a_running_reader_finishes_and_a_refresh_can_be_undone_until_the_cleanup(spark, filled, new_rows):
+    running = spark.table(filled)
     catalog.replace_rows(new_rows, filled)
-    assert_same_rows(catalog.read_table(spark, filled), NEW)
+    catalog.replace_rows(new_rows.union(new_rows), filled)
+    assert_same_rows(running, OLD)
+    folders = {version.number: Path(urlparse(version.location).path) for version in stored_versions(spark, filled)}
+
+    later_session = spark.newSession()
+    for number, rows in ((None, NEW), (None, OLD), (3, NEW * 2), (1, OLD)):
+        restore_version(later_session, filled, number)
+        assert_same_rows(later_session.table(filled), rows)
+    with pytest.raises(LookupError):
+        restore_version(later_session, filled)
+
+    for keep, left in ((1, {1, 3}), (0, {1})):
+        assert remove_old_versions(later_session, filled, keep) == 1
+        assert {number for number, folder in folders.items() if folder.exists()} == left
+    assert_same_rows(catalog.read_table(spark, filled), OLD)
+    assert catalog.definition_of(spark, filled) == PURCHASES
+
+
+def test_a_new_version_has_the_tables_lengths_and_defaults(spark, filled):
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        catalog.replace_rows(frame(spark, "country string", [("x" * 31,)]), filled)
+    catalog.replace_rows(frame(spark, "country string", [("UK",)]), filled)
+    assert_same_rows(spark.table(filled), [("1", "", "", 0, None, 1, "1", "UK")])
+    assert len(stored_versions(spark, filled)) == 2
 
 
 def test_a_table_can_be_replaced_from_itself_repeatedly(spark, filled):
@@ -80,7 +111,9 @@ def test_a_table_can_be_replaced_from_itself_repeatedly(spark, filled):
 
 
 def test_a_table_can_get_a_new_definition(spark, table, new_rows):
-    catalog.create_table(spark, table, Definition.of_text("something_else"))
+    catalog.save_table(frame(spark, "something_else string", [("first",)]), table)
+    catalog.save_table(frame(spark, "something_else string", [("second",)]), table)
+    restore_version(spark, table)
     catalog.replace_rows(new_rows, table, PURCHASES)
     assert catalog.definition_of(spark, table) == PURCHASES
     assert_same_rows(catalog.read_table(spark, table), NEW)
@@ -98,11 +131,12 @@ def test_a_dropped_and_recreated_table_survives_a_failed_replacement(spark, fill
         with pytest.raises(Exception, match="is not true"):
             catalog.replace_rows(failing_midway(new_rows), filled)
         assert_same_rows(catalog.read_table(spark, filled), OLD)
-    assert len(spark.catalog.listTables(filled.partition(".")[0])) == 1
+    catalog.drop_table(spark, filled)
+    assert spark.catalog.listTables(filled.partition(".")[0]) == []
 
 
 def test_a_kill_between_the_renames_of_a_rebuild_leaves_the_table(spark, filled):
-    catalog._rename(spark, filled, catalog._retired(filled))
+    metastore.rename(spark, filled, catalog._retired(filled))
     assert_same_rows(catalog.read_table(spark, filled), OLD)
 
 
@@ -122,24 +156,15 @@ def test_a_cleared_or_recreated_table_takes_a_load_again(spark, table, new_rows)
         start_anew(spark, table)
 
 
-def test_a_small_change_leaves_the_other_files_untouched(spark, filled):
-    catalog.append_rows(frame(spark, PURCHASES.schema, [purchase(country="FR"), purchase(country=None)]), filled)
-    before = catalog.read_table(spark, filled).select("country", "_metadata.file_path").collect()
-    catalog.replace_matching(frame(spark, PURCHASES.schema, [purchase(country=None, quantity=9)]), filled, ["country"])
-    after = catalog.read_table(spark, filled)
-    assert {row.file_path for row in before if row.country == "UK"} <= set(
-        path for (path,) in after.select("_metadata.file_path").collect()
-    )
-    assert_same_rows(after, [*OLD, purchase(country="FR"), purchase(country=None, quantity=9)])
-
-
-@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
-def test_a_stop_during_a_change_leaves_all_of_it_or_none(spark, monkeypatch, filled, new_rows, moves_done):
-    moves = iter([TableFolder._move] * moves_done)
+@pytest.mark.parametrize("moves_done", [0, 1, 2])
+def test_a_stop_during_a_load_leaves_all_of_it_or_none(spark, monkeypatch, filled, new_rows, moves_done):
+    moves = iter([Files.move] * moves_done)
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(TableFolder, "_move", lambda *arguments: next(moves)(*arguments))
-        catalog.replace_matching(new_rows, filled, ["invoice_number"])
-    assert_same_rows(catalog.read_table(spark, filled), NEW if moves_done else OLD)
+        patch.setattr(Files, "move", lambda *arguments: next(moves)(*arguments))
+        catalog.append_once(new_rows, filled, "monday")
+    assert_same_rows(catalog.read_table(spark, filled), OLD + NEW if moves_done else OLD)
+    catalog.append_once(new_rows, filled, "monday")
+    assert_same_rows(catalog.read_table(spark, filled), OLD + NEW)
 
 
 def test_an_external_table_is_never_replaced(spark, table, tmp_path):
