@@ -16,8 +16,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from loadbay import commands
-from loadbay.plans import charts, daily, loading, loans, purchase_upkeep, purchases, reviews, splitting
+from loadbay.plans import charts, daily, exports, loading, loans, purchase_upkeep, purchases, reviews, splitting
 from loadbay.runtime import start_session
+from loadbay.sources import keyed_tables, table_versions
 
 JOBS = (
     commands.land_urls,
@@ -44,8 +45,15 @@ JOBS = (
     commands.replace_chart_months,
     loans.extract_loans,
     commands.refresh_from_snapshot,
+    commands.refresh_or_quarantine,
+    loading.load_inferred_table,
     purchase_upkeep.deduplicate_table,
-    loading.export_query,
+    commands.list_versions,
+    table_versions.restore_version,
+    table_versions.remove_old_versions,
+    commands.copy_to_keyed_table,
+    keyed_tables.compact_table,
+    exports.export_query,
     commands.publish_table,
     daily.run_daily_staging,
     commands.report,

@@ -6,6 +6,7 @@ A source here is Parquet with the columns of the dataset, unless the command say
 from __future__ import annotations
 
 import inspect
+from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.analytics import queries as analytics
 from loadbay.definitions import PURCHASES
 from loadbay.models import queries as models
+from loadbay.operators.snapshots import small_table, store
 from loadbay.plans import charts, header_cleaning, landing, loading, purchase_upkeep, repairs, reviews, warehouse
 from loadbay.plans.loading import RowLoad, SnapshotRefresh
 from loadbay.plans.purchase_upkeep import InvoiceMerge
@@ -25,6 +27,9 @@ from loadbay.sources.csv_documents import read_documents
 from loadbay.sources.csv_files import read_csv, read_csv_by_position
 from loadbay.sources.database import Database, publish_rows
 from loadbay.sources.datasets import DATASETS, read_parquet, write_parquet
+from loadbay.sources.deliveries import require_delivery
+from loadbay.sources.keyed_tables import create_keyed_table
+from loadbay.sources.table_versions import stored_versions
 from loadbay.streaming import loads, versions
 from loadbay.streaming.arrivals import Run, arriving_parquet
 
@@ -66,6 +71,27 @@ def refresh_from_snapshot(spark: SparkSession, source: Location, table: str) ->
     return loading.refresh_from_snapshot(records, table)
 
 
+def refresh_or_quarantine(
+    spark: SparkSession, source: Location, table: str, quarantine: str, load_id: str, sep: str = ","
+) -> RowLoad:
+    """Make the CSV records that fit an existing table its new version, and set the others aside."""
+    require_delivery(spark, source)
+    records = read_csv_by_position(spark, source, loading.record_definition(spark, table).names, sep)
+    return loading.refresh_or_quarantine(store(records, "delivered_records"), table, quarantine, load_id)
+
+
+def list_versions(spark: SparkSession, table: str) -> DataFrame:
+    """List a table's stored versions. Each can be queried under its own name."""
+    listed = [asdict(version) for version in stored_versions(spark, table)]
+    return small_table(spark, listed, "number int, table string, replaced int, is_current boolean")
+
+
+def copy_to_keyed_table(spark: SparkSession, source_table: str, table: str, keys: str) -> None:
+    """Copy a table into a keyed one, which takes merges without being rewritten. Separate several keys by commas."""
+    rows = catalog.read_table(spark, source_table)
+    create_keyed_table(spark, table, catalog.definition_of(spark, source_table), keys.split(","), rows)
+
+
 def merge_invoice_corrections(
     spark: SparkSession, source: Location, table: str, quarantine: str, load_id: str
 ) -> InvoiceMerge:

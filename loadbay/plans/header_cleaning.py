@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions import csv_text
 from loadbay.functions.missing import MISSING_MARKERS
-from loadbay.functions.values import format_timestamp, parse_timestamp, total
+from loadbay.functions.values import format_timestamp, parse_timestamp
 from loadbay.operators.conform import add_fault, fault
 from loadbay.operators.rows import derive_once
 from loadbay.operators.snapshots import save_report, store
@@ -32,7 +32,8 @@ def clean_by_header(
     ``files`` have ``file_id`` and ``file_text``. The date is in the first column that has one of the
     ``date_columns`` as its name. A file is refused if it is empty or broken, has no such column, has a
     record longer than its header, or has a malformed date on a record that would stay. The destination is
-    replaced. The profile counts the values and the gaps under each column name, before and after.
+    replaced. The profile has the records and the gaps of each column of each readable file as it was delivered,
+    and of each accepted file as it is read back from the destination.
     """
     is_date = F.transform("header", lambda name: name.isin(*date_columns))
     date_at = F.nullif(F.array_position(is_date, True), F.lit(0)).cast("int") - 1
@@ -57,7 +58,8 @@ def clean_by_header(
     dated = F.transform("values", lambda value, at: F.when(at == F.col("date_at"), date).otherwise(value))
     cleaned = verdicts.accepted(records).withColumn("values", F.when(F.col("complete"), dated))
     write_documents(cleaned, destination)
-    profile = _profile(records, "raw").union(_profile(cleaned, "cleaned"))
+    written = _values(read_documents(files.sparkSession, destination, "user_purchase"))
+    profile = _profile(records, "raw").union(_profile(written, "cleaned"))
     return Cleaning(verdicts, save_report(profile, "clean_by_header_profile", report_dir).rows)
 
 
@@ -77,11 +79,10 @@ def _is_marker(value: Column) -> Column:
 
 
 def _profile(records: DataFrame, stage: str) -> DataFrame:
-    """Per column name: the records of the files that have it, those files' width, and the gaps in it."""
-    cells = records.where("values IS NOT NULL").select(
-        F.size("header").alias("n_columns"), "values", F.posexplode("header").alias("at", "column_name")
-    )
-    is_gap = F.coalesce(_is_marker(F.get("values", "at")), F.lit(True))
-    return cells.groupBy(F.lit(stage).alias("stage"), "n_columns", "column_name").agg(
-        F.count("*").alias("n_rows"), total(is_gap.cast("int")).alias("missing_count")
+    """Per file and header field, from 1: the file's columns and records, and the records with a gap in that field."""
+    cells = records.select(
+        "file_id", F.size("header").alias("n_columns"), "values", F.posexplode("header").alias("at", "column_name")
     )
+    is_gap = F.col("values").isNotNull() & F.coalesce(_is_marker(F.get("values", "at")), F.lit(True))
+    column = ("file_id", F.lit(stage).alias("stage"), (F.col("at") + 1).alias("column_no"), "column_name", "n_columns")
+    return cells.groupBy(*column).agg(F.count("values").alias("n_rows"), F.count_if(is_gap).alias("missing_count"))

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.definitions import FILE_ID, Definition, Field
-from loadbay.functions.values import DateParser, parse_exported_timestamp, parse_timestamp
+from loadbay.functions.sql_text import quote_name
+from loadbay.functions.values import ALL_TYPES, DateParser, parse_exported_timestamp, parse_timestamp
 from loadbay.operators.conform import check_records, typed_rows, unfit_records
-from loadbay.operators.snapshots import observed, store
+from loadbay.operators.snapshots import store
 from loadbay.operators.verdicts import FileVerdicts, judge_files
 from loadbay.runtime import Location
 from loadbay.sources import catalog
-from loadbay.sources.csv_files import read_csv_by_position, write_csv
+from loadbay.sources.csv_files import infer_types, read_csv, read_csv_by_position, shared_header
 from loadbay.sources.csv_parts import Source
+from loadbay.sources.deliveries import require_delivery
 from loadbay.sources.tab_files import check_lines, read_lines
 
 log = logging.getLogger(__name__)
@@ -100,8 +102,10 @@ def restore_from_export(
 ) -> FileLoad:
     """Replace an existing table's rows with an export of it, unless any of its files is refused.
 
-    The export may be one file of any size. Its dates are ``yyyy-MM-dd HH:mm:ss``.
+    The export may be one file of any size. Its dates are ``yyyy-MM-dd HH:mm:ss``. A source without a data
+    file is an error, while a file with only a header is the export of an empty table.
     """
+    require_delivery(spark, source)
     definition = record_definition(spark, table)
     checked = check_files(spark, source, definition, parse_date=parse_exported_timestamp, sep=sep)
     verdicts = judge_files(checked, "restore_from_export", report_dir)
@@ -174,9 +178,32 @@ def load_or_quarantine(
     return RowLoad(loaded, quarantined)
 
 
-def export_query(
-    spark: SparkSession, query: str, destination: Location, sep: str = ",", single_file: bool = False
-) -> int:
-    """Replace the destination folder with a query's result as CSV, and return its row count."""
-    written = observed(spark.sql(query), lambda df: write_csv(df, destination, sep, single_file))
-    return written["n_rows"]
+def refresh_or_quarantine(records: DataFrame, table: str, quarantine: str, load_id: str) -> RowLoad:
+    """Make the text records that fit the table's new version, and set the others aside with the reasons.
+
+    If none fits, the old rows are the new version too, so that undoing a refresh always means this one.
+    """
+    spark = records.sparkSession
+    definition = record_definition(spark, table)
+    checked = check_records(records, definition)
+    unfit = unfit_records(checked, definition, "file_id")
+    quarantined = write_load(unfit, quarantine, quarantine_definition(definition), load_id)
+    loaded = catalog.replace_rows(typed_rows(checked), table, keep_if_empty=True)
+    if not loaded:
+        catalog.replace_rows(catalog.read_table(spark, table), table)
+    return RowLoad(loaded, quarantined)
+
+
+def load_inferred_table(spark: SparkSession, source: Location, table: str, sep: str = ",") -> int:
+    """Replace a table with CSV files that have no declared schema, inferring each column's type from all values.
+
+    A column is the first of int, bigint, double, date, timestamp and boolean that holds them, or else text.
+    Empty fields are null, and times have no zone. The files must have the same columns, in any order. They are
+    parsed once, and a broken record fails the load before the table is touched. Returns the number of rows.
+    """
+    names = shared_header(spark, source, sep)
+    texts = read_csv(spark, source, ", ".join(f"{quote_name(name)} string" for name in names), sep)
+    typed = infer_types(store(texts, "untyped_records"), names, ALL_TYPES)
+    definition = Definition.from_schema(typed.schema)
+    catalog.create_table(spark, table, definition)
+    return catalog.replace_rows(typed, table, definition)

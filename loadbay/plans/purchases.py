@@ -19,6 +19,7 @@ from loadbay.definitions import (
     Definition,
 )
 from loadbay.functions.missing import is_filled, is_incomplete, is_missing
+from loadbay.functions.sql_text import quote_name, quote_table
 from loadbay.functions.values import (
     format_timestamp,
     line_amount,
@@ -31,6 +32,7 @@ from loadbay.operators.conform import add_fault, check_records, fault, typed_row
 from loadbay.operators.rows import derive_once, drop_incomplete
 from loadbay.operators.snapshots import observed, save_report, small_table, store
 from loadbay.operators.verdicts import FileVerdicts, judge_files
+from loadbay.plans.exports import export_query
 from loadbay.plans.loading import FileLoad, bulk_load, check_files, record_definition, store_checked
 from loadbay.runtime import Location, fresh_folder, require_apart
 from loadbay.sources import catalog
@@ -152,7 +154,7 @@ def export_purchases(
 ) -> int:
     """Replace the destination folder with the table's records as CSV, and return their number.
 
-    The columns that only trace where a row came from are left out.
+    This is ``export_query`` of the whole table, without the columns that only trace where a row came from.
     """
     return _export(spark, table, record_definition(spark, table).names, destination, sep, single_file)
 
@@ -206,8 +208,9 @@ def reconcile_clean_load_export(
 def _export(
     spark: SparkSession, table: str, names: list[str], destination: Location, sep: str = ",", single_file: bool = False
 ) -> int:
-    rows = catalog.read_table(spark, table).select(*names)
-    return observed(rows, lambda df: write_csv(df, destination, sep, single_file))["n_rows"]
+    catalog.refresh(spark, table)
+    query = f"SELECT {', '.join(map(quote_name, names))} FROM {quote_table(table)}"
+    return export_query(spark, query, destination, sep, single_file)
 
 
 def _clean_and_replace(

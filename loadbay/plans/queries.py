@@ -57,6 +57,12 @@ def clean_files_by_header(spark: SparkSession, data_dir: str, destination: str |
     return header_cleaning.read_cleaned(spark, destination)
 
 
+def profile_files_by_header(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Clean the raw purchase files, and return the records and gaps of each file's columns, before and after."""
+    files = _raw_files(spark, data_dir, "user_purchase")
+    return header_cleaning.clean_by_header(files, destination or fresh_folder(spark, "cleaned_files")).profile
+
+
 def bulk_load_purchase_files(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append the raw purchase files to a typed table by position, and report each load."""
     files = _raw_files(spark, data_dir, "user_purchase")

@@ -1,20 +1,7 @@
-WITH located AS (
-    SELECT *, list_position([name IN ('InvoiceDate', 'invoice_date') FOR name IN header], true) AS date_at,
-           len(fields) = len(header) AND list_count(fields) = len(fields)
-               AND NOT list_has_any(fields, {{missing_markers}}) AS complete
-    FROM {{csv_records}}
-    WHERE dataset = 'user_purchase'
-), dated AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(fields[date_at], '\d\d?/\d\d?/\d{4} +\d\d?:\d\d?')
-                     AND NOT contains(fields[date_at], '/0000 ')
-                THEN try_strptime(regexp_replace(fields[date_at], ' +', ' '), '%m/%d/%Y %H:%M')
-           END AS moment
-    FROM located
+WITH accepted AS (
+    SELECT * FROM {{dated_purchase_records}}
     WHERE date_at IS NOT NULL
-), accepted AS (
-    SELECT * FROM dated
-    QUALIFY NOT bool_or(len(fields) > len(header) OR (complete AND moment IS NULL)) OVER (PARTITION BY file_id)
+    QUALIFY NOT bool_or(refuses_file) OVER (PARTITION BY file_id)
 )
 SELECT file_id, header AS column_names,
        fields[:date_at - 1] || [strftime(moment, '%Y-%m-%d %H:%M')] || fields[date_at + 1:] AS fields

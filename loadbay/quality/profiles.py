@@ -1,4 +1,4 @@
-"""Profiles of any table of text columns. Each takes one scan, however many columns there are."""
+"""Profiles of any table, most of them for text columns. Each takes one scan, however many columns there are."""
 
 from __future__ import annotations
 
@@ -53,6 +53,28 @@ def shape_report(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return _per_dataset({key: (rows, stages(rows.columns)) for key, rows in datasets.items()})
 
 
+def typed_profile(rows: DataFrame) -> DataFrame:
+    """Per column of a typed table: its ``sql_type``, ``n_rows``, ``n_values`` and, exactly, ``n_distinct``."""
+
+    def text(name: str, sql_type: str) -> Column:
+        # Adding zero makes the two zeros of a double one value.
+        return (named(name) + 0.0 if sql_type == "double" else named(name)).cast("string")
+
+    cells = rows.select(F.posexplode(F.array(*(text(*column) for column in rows.dtypes))).alias("at", "value"))
+    counted = cells.groupBy("at", "value").agg(F.count("*").alias("n"))
+    # A row for each column keeps it in the profile of an empty table.
+    columns = small_table(rows.sparkSession, [{"at": at} for at in range(len(rows.columns))], "at int")
+    figures = counted.unionByName(columns, allowMissingColumns=True).groupBy("at")
+    names, sql_types = (F.get(F.lit(list(listed)), "at") for listed in zip(*rows.dtypes))
+    return figures.agg(
+        names.alias("column_name"),
+        sql_types.alias("sql_type"),
+        total("n").alias("n_rows"),
+        total(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n_values"),
+        F.count("value").alias("n_distinct"),
+    ).drop("at")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, exactly: filled and distinct values, lengths, and the most frequent value.
 

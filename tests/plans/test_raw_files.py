@@ -84,4 +84,4 @@ def test_cleaning_by_header_keeps_each_layout_and_names_each_refusal(spark, tmp_
     causes = ["empty", "broken", "no_date_column", "field_count", "bad_value"]
     assert_same_rows(cleaning.verdicts.refused.select("file_id", "reason"), enumerate(causes, start=2))
     profile = cleaning.profile.where("column_name = 'InvoiceDate'").drop("column_name")
-    assert_same_rows(profile, [("raw", 5, 3, 1), ("cleaned", 5, 1, 0)])
+    assert_same_rows(profile, [(0, "raw", 3, 5, 3, 1), (0, "cleaned", 3, 5, 1, 0)])

@@ -18,11 +18,11 @@ from tests.comparing import assert_same_rows, rows_of
 LINE = ",".join(record())
 
 
-@pytest.fixture(params=["whole", "in chunks"])
-def any_size(request, monkeypatch):
-    if request.param == "in chunks":
+@pytest.fixture(params=["whole", "in blocks"])
+def any_size(request, spark, monkeypatch):
+    if request.param == "in blocks":
         monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_parts, "LINES_PER_CHUNK", 2)
+        monkeypatch.setattr(csv_parts, "_SMALLEST_BLOCK_BYTES", 1)
 
 
 def test_line_ends_are_kept_in_quotes_and_may_be_mixed_between_records(spark, tmp_path, table, any_size):
@@ -73,8 +73,8 @@ def test_each_review_file_is_bound_by_its_own_header(spark, tmp_path, any_size):
     assert_same_rows(read_csv(spark, tmp_path / "out"), [("7", "1", "1"), ("8", "0", "2")])
 
 
-@pytest.mark.parametrize("sep, lines_per_chunk", [(",", 1), ("|", 7), ("\t", 4096)])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, sep, lines_per_chunk):
+@pytest.mark.parametrize("sep, batch_lines", [(",", 50), ("|", 700), ("\t", 10_000)])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, sep, batch_lines):
     chooser = random.Random(1)
     pieces = ["x", "é", '"', "\n", "\r\n", "\r", sep, "\n\n", " "]
     records = [["".join(chooser.choices(pieces, k=chooser.randrange(1, 9))) for _ in "abc"] for _ in range(1500)]
@@ -83,10 +83,10 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, sep,
         csv.writer(text, delimiter=sep).writerows([["a", "line\nbreak", "c"], *records])
         write_files(tmp_path, {"one.csv": text.getvalue()})
     monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 1000)
-    monkeypatch.setattr(csv_parts, "LINES_PER_CHUNK", lines_per_chunk)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
-        found = read_csv_by_position(spark, tmp_path, ["a", "b", "c"], sep)
-    assert_same_rows(found.select("a", "b", "c", "fault"), [(*fields, None) for fields in records])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
+            found = read_csv_by_position(spark, tmp_path, ["a", "b", "c"], sep)
+        assert_same_rows(found.select("a", "b", "c", "fault"), [(*fields, None) for fields in records])
     assert found.select(F.spark_partition_id()).distinct().count() >= 4
 
 
@@ -120,7 +120,14 @@ def test_a_restore_takes_the_whole_export_or_nothing(spark, tmp_path, table, any
         assert (load.rows_loaded, load.verdicts.n_refused) == (0, 1)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         loading.restore_from_export(spark, tmp_path / "absent", table, ";")
+    (tmp_path / "empty").mkdir()
+    unfinished = write_files(tmp_path / "unfinished", {"_temporary/0/part.csv": text, "empty.csv": ""})
+    for source in (tmp_path / "empty", unfinished):
+        with pytest.raises(FileNotFoundError, match="no data file"):
+            loading.restore_from_export(spark, source, table, ";")
     assert_same_rows(catalog.read_table(spark, table), rows)
-    catalog.clear_table(spark, table)
+    header_only = write_files(tmp_path / "header", {1: text.partition("\n")[0]})
+    assert loading.restore_from_export(spark, header_only, table, ";").rows_loaded == 0
+    assert catalog.read_table(spark, table).isEmpty()
     assert loading.restore_from_export(spark, exported, table, ";").rows_loaded == len(rows)
     assert_same_rows(catalog.read_table(spark, table), rows)

@@ -19,7 +19,13 @@ QUERIES = {
     if query.__module__ == module.__name__ and name in statement_names()
 }
 
-WITH_ROWS_FOR_EMPTY_INPUT = ("null_counts", "shape_report", "column_profile", "keyword_rule_audit")
+WITH_ROWS_FOR_EMPTY_INPUT = (
+    "null_counts",
+    "shape_report",
+    "column_profile",
+    "keyword_rule_audit",
+    "retain_table_versions",
+)
 WITH_LOOKUP_JOINS = (
     "land_files",
     "chart_refresh_diff",
