@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.sql_text import quote_name
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.snapshots import snapshot
+from loadbay.runtime import byte_setting
 
 # A word is a run of anything but ASCII white space. Python's ``bytes.split`` cuts in the same places.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,10 +56,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
     The setting stays, because the operators return plans that the caller runs later.
     """
-    allowed = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get(_ARROW_BATCH_SETTING)
-    )
-    if not 0 < allowed <= ARROW_BATCH_BYTES:
+    if not 0 < byte_setting(spark, _ARROW_BATCH_SETTING) <= ARROW_BATCH_BYTES:
         spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 

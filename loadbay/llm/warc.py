@@ -14,13 +14,13 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from loadbay.llm.documents import ARROW_BATCH_BYTES, column, text_bytes, use_small_batches
 from loadbay.operators.joins import join_lookup
 from loadbay.runtime import Location, qualified_uri, ship_with_tasks, shuffle_partitions, subfolder
+from loadbay.sources.folders import Files
+from loadbay.sources.stores import Stores
 
 ship_with_tasks(__name__)
 
@@ -82,7 +84,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     use_small_batches(spark)
-    folder = qualified_uri(spark, destination)
+    folder, stores = qualified_uri(spark, destination), Stores.of(spark)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_bytes(column(payload_column))
     rows = pages.select(
@@ -104,11 +106,11 @@ def write_archives(
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages_of_task = (page for batch in batches for page in batch.to_pylist())
         formatted = ((page["page_id"], _format_record(page, folder, date)) for page in pages_of_task)
-        entries = _write_file(formatted, folder, dictionary_bytes, level)
+        entries = _write_file(formatted, stores, folder, dictionary_bytes, level)
         while chunk := list(islice(entries, 10_000)):
             yield pa.RecordBatch.from_pylist(chunk, _INDEX_TYPES)
 
-    if _exists(spark, folder):
+    if Files(spark, destination).exists(str(destination)):
         raise FileExistsError(f"archives are never replaced, and {destination} exists")
     index = subfolder(destination, _INDEX_FOLDER)
     records.mapInArrow(write_file, _INDEX_SCHEMA).write.parquet(index)
@@ -124,12 +126,8 @@ def read_archives(spark: SparkSession, source: Location) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(str(source))
     paths = files.select(F.col("_metadata.file_path").alias("path"))
-    return paths.repartition(shuffle_partitions(spark), "path").mapInArrow(_read_files, _RECORD_SCHEMA)
-
-
-def _exists(spark: SparkSession, uri: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    shared_out = paths.repartition(shuffle_partitions(spark), "path")
+    return shared_out.mapInArrow(partial(_read_files, Stores.of(spark)), _RECORD_SCHEMA)
 
 
 def _format_record(page: Mapping, folder: str, date: str) -> bytes:
@@ -174,7 +172,7 @@ def _digest(payload: bytes) -> str:
 
 
 def _write_file(
-    records: Iterator[tuple[int | None, bytes]], folder: str, dictionary_bytes: int, level: int
+    records: Iterator[tuple[int | None, bytes]], stores: Stores, folder: str, dictionary_bytes: int, level: int
 ) -> Iterator[dict]:
     first_records, n_bytes = [], 0
     while n_bytes < dictionary_bytes * _SAMPLE_BYTES_PER_DICTIONARY_BYTE and (entry := next(records, None)):
@@ -187,7 +185,7 @@ def _write_file(
 
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}.warc.zst"
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = stores.open(folder)
     store.create_dir(root)
     unfinished = f"{root}/.{name}.attempt-{task.taskAttemptId()}"
     with store.open_output_stream(unfinished, compression=None, buffer_size=2**20) as archive:
@@ -216,9 +214,9 @@ def _train_dictionary(records: list[bytes], size: int, level: int) -> zstandard.
         return None
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(stores: Stores, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        store, path = fs.FileSystem.from_uri(uri)
+        store, path = stores.open(uri)
         with store.open_input_file(path) as archive:
             frames = map(io.BytesIO, _frames(archive))
             yield from _in_batches(chain.from_iterable(map(_read_records, frames)))
