@@ -66,20 +66,9 @@ def without_line_end(record: Column) -> Column:
 
 def split_fields(record: Column, sep: str = ",") -> Column:
     """A record's fields, still quoted. A field that is not wholly quoted ends at the next separator."""
-    return F.coalesce(split_quoted_fields(record, sep), F.split(record, _escaped(sep)))
-
-
-def split_quoted_fields(record: Column, sep: str = ",") -> Column:
-    """``split_fields`` for a record with a quote. Null for any other, whose fields ``plain_field`` finds alone."""
     mark = _escaped(sep)
-    fields = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(rf"({_QUOTED}|(?>[^{mark}]*)){mark}"), 1)
-    return F.when(record.contains('"'), fields)
-
-
-def plain_field(terminated: Column, number: Column, sep: str = ",") -> Column:
-    """One field, from 1, of a record without quotes and with a separator added. Empty if there is no such field."""
-    mark = F.lit(sep)
-    return F.substring_index(F.call_function("substring_index", terminated, mark, number), sep, -1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(rf"({_QUOTED}|(?>[^{mark}]*)){mark}"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, mark))
 
 
 def unquote(field: Column) -> Column:
@@ -123,7 +112,10 @@ def _record(sep: str) -> str:
 
 
 def _record_or_damage(sep: str) -> str:
-    return rf"(?!\r?\n|\z)(?:{_record(sep)}(?=\r?\n)|(?>[^\n]*)\n)"
+    """Unquoted fields need not be told apart here, so they are passed in runs."""
+    mark, unquoted = _escaped(sep), r'(?>[^"\r\n]*)'
+    record = rf"{unquoted}(?:(?<![^{mark}\n]){_QUOTED}(?=[{mark}\r\n]){unquoted})*+"
+    return rf"(?!\r?\n|\z)(?:{record}(?=\r?\n)|(?>[^\n]*)\n)"
 
 
 def _terminated(text: Column) -> Column:
@@ -132,4 +124,6 @@ def _terminated(text: Column) -> Column:
 
 
 def _inner_text(field: Column) -> Column:
-    return F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    """Cut as bytes, since counting characters would cost more than all the rest."""
+    inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
+    return F.replace(inner, F.lit('""'), F.lit('"'))

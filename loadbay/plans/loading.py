@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.definitions import FILE_ID, Definition, Field
-from loadbay.functions.sql_text import quote_name
 from loadbay.functions.values import ALL_TYPES, DateParser, parse_exported_timestamp, parse_timestamp
 from loadbay.operators.conform import check_records, typed_rows, unfit_records
 from loadbay.operators.snapshots import store
 from loadbay.operators.verdicts import FileVerdicts, judge_files
 from loadbay.runtime import Location
 from loadbay.sources import catalog
-from loadbay.sources.csv_files import infer_types, read_csv, read_csv_by_position, shared_header
+from loadbay.sources.csv_files import infer_types, read_csv_by_position, read_uniform_csv
 from loadbay.sources.csv_parts import Source
 from loadbay.sources.deliveries import require_delivery
 from loadbay.sources.tab_files import check_lines, read_lines
@@ -201,9 +200,8 @@ def load_inferred_table(spark: SparkSession, source: Location, table: str, sep:
     Empty fields are null, and times have no zone. The files must have the same columns, in any order. They are
     parsed once, and a broken record fails the load before the table is touched. Returns the number of rows.
     """
-    names = shared_header(spark, source, sep)
-    texts = read_csv(spark, source, ", ".join(f"{quote_name(name)} string" for name in names), sep)
-    typed = infer_types(store(texts, "untyped_records"), names, ALL_TYPES)
+    texts = store(read_uniform_csv(spark, source, sep), "untyped_records")
+    typed = infer_types(texts, texts.columns, ALL_TYPES)
     definition = Definition.from_schema(typed.schema)
     catalog.create_table(spark, table, definition)
     return catalog.replace_rows(typed, table, definition)

@@ -2,7 +2,7 @@
 
 Reading is exact. Text keeps its line ends, records may end in LF or CRLF, and a record with a stray or
 unclosed quote is marked as broken instead of swallowing its neighbours. One large file is read by many
-tasks, quoted line breaks or not; ``csv_parts`` shows how.
+tasks, quoted line breaks or not; ``csv_parts`` shows how. Invalid UTF-8 becomes U+FFFD.
 """
 
 from __future__ import annotations
@@ -12,16 +12,17 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
 from loadbay.functions import csv_text
-from loadbay.functions.sql_text import named, quote_text
+from loadbay.functions.sql_text import named, quote_name, quote_text
 from loadbay.functions.values import NUMBER_TYPES, inferred_type
 from loadbay.operators.conform import fault
+from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import derive_once
 from loadbay.operators.snapshots import observed, save_report
 from loadbay.runtime import Location
-from loadbay.sources.csv_parts import Source, read_parts
+from loadbay.sources.csv_parts import CsvScan, Source
 from loadbay.sources.folders import replacing
 
 log = logging.getLogger(__name__)
@@ -45,12 +46,25 @@ def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep
     Empty fields are null, short records are filled with nulls and surplus fields are ignored. A broken
     record, or a file that lacks a column, is an error.
     """
-    types = {column.name: column.dataType for column in StructType.fromDDL(schema)} if schema else {}
-    parts = read_parts(spark, source, sep, with_header=True)
-    names = list(types) or _first_header(parts, sep)
-    whole = _unbroken(_by_name(parts, names, {}, sep))
-    values = (F.col(f"_value_{at}").cast(types.get(name, "string")).alias(name) for at, name in enumerate(names))
-    return whole.select(*values)
+    scan = CsvScan(spark, source, sep)
+    if schema:
+        return _read_columns(scan, {column.name: column.dataType for column in StructType.fromDDL(schema)})
+    names = scan.headers().agg(F.min_by(_header_names(sep), "file_path")).first()[0]
+    return _read_columns(scan, dict.fromkeys(names or [], StringType()))
+
+
+def read_uniform_csv(spark: SparkSession, source: Source, sep: str = ",") -> DataFrame:
+    """``read_csv`` as text, where it is an error unless every file has the same columns, each once."""
+    scan, names = CsvScan(spark, source, sep), _header_names(sep)
+    ends = (end(F.sort_array(names)) for end in (F.min, F.max))
+    first, least, greatest = scan.headers().agg(F.min_by(names, "file_path"), *ends).first()
+    if first is None:
+        raise FileNotFoundError(f"{source} holds no file with a header")
+    if least != greatest:
+        raise ValueError(f"the files of {source} differ in their columns: {least} and {greatest}")
+    if len({name.lower() for name in first if name}) < len(first):
+        raise ValueError(f"the header of {source} has an empty or repeated name: {first}")
+    return _read_columns(scan, dict.fromkeys(first, StringType()))
 
 
 def read_csv_by_name(
@@ -64,8 +78,9 @@ def read_csv_by_name(
 
     A broken record is read as far as its line goes, and has a ``fault``. ``write_leniently`` reports those.
     """
-    records = _by_name(read_parts(spark, source, sep, with_header=True), names, aliases or {}, sep)
-    return records.toDF("file_id", "file_path", *names, "fault")
+    values = (f"nullif(get(values, {at}), '') AS {quote_name(name)}" for at, name in enumerate(names))
+    records = _records(CsvScan(spark, source, sep), _field_numbers(names, aliases or {}, sep))
+    return records.selectExpr("file_id", "file_path", *values, "fault")
 
 
 def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[str], sep: str = ",") -> DataFrame:
@@ -75,12 +90,9 @@ def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[st
     and ``file_path``, and with a ``fault`` if it is broken or has another number of fields; its text is
     then in ``fault.value``.
     """
-    records = _records(read_parts(spark, source, sep), _fields=csv_text.split_fields(F.col("_record"), sep))
-    miscounted = F.when(F.size("_fields") != len(names), fault("field_count", "_record"))
-    fields = (F.get("_fields", at) for at in range(len(names)))
-    values = (F.when(field != "", csv_text.unquote_tolerantly(field, F.col("_is_sound"))) for field in fields)
-    named_values = (value.alias(name) for name, value in zip(names, values))
-    return records.select("file_id", "file_path", *named_values, F.coalesce(_damage(), miscounted).alias("fault"))
+    records = _records(CsvScan(spark, source, sep), F.expr(f"sequence(1, {len(names)})"), n_fields=len(names))
+    values = (f"get(values, {at}) AS {quote_name(name)}" for at, name in enumerate(names))
+    return records.selectExpr("file_id", "file_path", *values, "fault")
 
 
 def read_csv_as_lists(spark: SparkSession, source: Source, sep: str = ",") -> DataFrame:
@@ -88,26 +100,9 @@ def read_csv_as_lists(spark: SparkSession, source: Source, sep: str = ",") -> Da
 
     An unquoted empty field is null and a quoted one is empty text. A broken record is an error.
     """
-    headed = derive_once(read_parts(spark, source, sep, with_header=True), {"column_names": _header_names(sep)})
-    fields = F.transform(csv_text.split_fields(F.col("_record"), sep), csv_text.field_value)
-    records = _records(headed, fields=fields).withColumn("fault", _damage())
-    return _unbroken(records).select("column_names", "fields")
-
-
-def shared_header(spark: SparkSession, source: Source, sep: str = ",") -> list[str]:
-    """The column names of the first file. It is an error unless every file has just these, each once."""
-    names = _header_names(sep)
-    headers = read_parts(spark, source, sep, with_header=True).where("header != ''")
-    first, least, greatest = headers.agg(
-        F.min_by(names, "file_path"), F.min(F.sort_array(names)), F.max(F.sort_array(names))
-    ).first()
-    if first is None:
-        raise FileNotFoundError(f"{source} holds no file with a header")
-    if least != greatest:
-        raise ValueError(f"the files of {source} differ in their columns: {least} and {greatest}")
-    if len({name.lower() for name in first if name}) < len(first):
-        raise ValueError(f"the header of {source} has an empty or repeated name: {first}")
-    return first
+    scan = CsvScan(spark, source, sep)
+    names = scan.headers().select("file_path", _header_names(sep).alias("column_names"))
+    return join_lookup(_unbroken(_records(scan)), names, ["file_path"]).selectExpr("column_names", "values AS fields")
 
 
 def infer_types(
@@ -168,51 +163,47 @@ def _header_names(sep: str) -> Column:
     return F.transform(fields, lambda field: csv_text.unquote_tolerantly(field))
 
 
-def _first_header(parts: DataFrame, sep: str) -> list[str]:
-    names = parts.where("header != ''").agg(F.min_by(_header_names(sep), "file_path")).first()[0]
-    return list(dict.fromkeys(names or []))
+def _field_numbers(names: Sequence[str], aliases: Mapping[str, str], sep: str) -> Column:
+    """Where a file's header has each name, or else its alias, from 1."""
+    spellings = (f"array({quote_text(name)}, {quote_text(aliases.get(name, name))})" for name in names)
 
+    def numbers(header: Column) -> Column:
+        def number(spelled: Column) -> Column:
+            places = (F.nullif(F.array_position(header, spelled[at]), F.lit(0)) for at in (0, 1))
+            missing = F.raise_error(F.format_string("%s has no column %s", "file_path", spelled[0]))
+            return F.coalesce(*places, missing).cast("int")
 
-def _by_name(parts: DataFrame, names: Sequence[str], aliases: Mapping[str, str], sep: str) -> DataFrame:
-    """The values go by their number, since a file may have a column called ``file_id`` or ``fault``.
+        return F.transform(F.expr(f"CAST(array({', '.join(spellings)}) AS array<array<string>>)"), number)
 
-    Only the fields that the query goes on to use are unquoted, and from a record without quotes only they are cut.
-    """
-
-    def number(at: int, name: str) -> str:
-        places = (f"nullif(array_position(_names, {quote_text(text)}), 0)" for text in (name, aliases.get(name, name)))
-        missing = f"raise_error(concat(file_path, {quote_text(f' has no column {name}')}))"
-        return f"int(coalesce({', '.join(places)}, {missing})) AS _number_{at}"
-
-    def value(at: int) -> Column:
-        number = F.col(f"_number_{at}")
-        quoted = csv_text.unquote_tolerantly(F.get("_fields", number - 1), F.col("_is_sound"))
-        text = F.when(F.isnull("_fields"), csv_text.plain_field(F.col("_terminated"), number, sep)).otherwise(quoted)
-        return F.nullif(text, F.lit("")).alias(f"_value_{at}")
-
-    headed = derive_once(parts.where("header != ''"), {"_names": _header_names(sep)})
-    numbers = ", ".join(["true AS _is_placed", *(number(at, name) for at, name in enumerate(names))])
-    records = _records(
-        headed.selectExpr("*", f"inline(array(struct({numbers})))"),
-        _fields=csv_text.split_quoted_fields(F.col("_record"), sep),
-        _terminated=F.concat("_record", F.lit(sep)),
-    )
-    return records.select("file_id", "file_path", *map(value, range(len(names))), _damage().alias("fault"))
+    return F.transform(F.array(_header_names(sep)), numbers)[0]
 
 
-def _records(parts: DataFrame, **derived: Column) -> DataFrame:
-    """Each ``_record``, whether it ``_is_sound``, and what is ``derived`` from it. Only a broken header is listed."""
-    text = F.col("_text")
-    listed = parts.select("*", F.posexplode_outer("records").alias("_place", "_text"))
-    is_damage = csv_text.is_damage(text)
-    records = listed.where(F.expr("_place >= int(starts_file)") | is_damage).withColumns(
-        {"_record": csv_text.without_line_end(text), "_is_sound": ~is_damage}
+def _read_columns(scan: CsvScan, types: Mapping[str, DataType]) -> DataFrame:
+    values = (
+        f"CAST(nullif(get(values, {at}), '') AS {sql_type.simpleString()}) AS {quote_name(name)}"
+        for at, (name, sql_type) in enumerate(types.items())
     )
-    return derive_once(records, derived)
+    return _unbroken(_records(scan, _field_numbers(list(types), {}, scan.sep))).selectExpr(*values)
 
 
-def _damage() -> Column:
-    return F.when(~F.col("_is_sound"), fault("broken", "_record"))
+def _records(scan: CsvScan, numbers: Column | None = None, n_fields: int | None = None) -> DataFrame:
+    """Each record's ``values`` in the fields with these ``numbers``, or in all, and its ``fault``.
+
+    Only those fields are unquoted, and an unquoted empty one is null. A header is left out unless it is broken.
+    """
+    text, is_sound, fields = F.col("listed.text"), F.col("is_sound"), F.col("fields")
+    listed = scan.parts(numbers, n_fields).select("*", F.posexplode_outer("records").alias("place", "listed"))
+    records = listed.where(F.expr("place >= int(starts_file)") | csv_text.is_damage(text)).withColumns(
+        {"record": csv_text.without_line_end(F.make_valid_utf8(text)), "is_sound": ~csv_text.is_damage(text)}
+    )
+    wanted = fields if numbers is None else F.transform("numbers", lambda number: F.get(fields, number - 1))
+    values = F.transform(wanted, lambda field: F.when(field != "", csv_text.unquote_tolerantly(field, is_sound)))
+    found = F.when(~is_sound, fault("broken", "record"))
+    if n_fields is not None:
+        found = found.when(F.array_size(fields) != n_fields, fault("field_count", "record"))
+    return derive_once(records, {"fields": csv_text.split_fields(F.col("record"), scan.sep)}).select(
+        "file_id", "file_path", F.coalesce("listed.picked", values).alias("values"), found.alias("fault")
+    )
 
 
 def _unbroken(records: DataFrame) -> DataFrame:

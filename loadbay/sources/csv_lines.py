@@ -8,7 +8,7 @@ and every record in it, follow from its deciding lines, by the grammar of ``csv_
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, tee
 
@@ -49,6 +49,7 @@ class LineParser:
         mark, inner = "".join(rf"\x{byte:02x}" for byte in sep.encode()), '(?:[^"]|"")*'
         # Unquoted fields need not be told apart, so a run of them counts as one.
         field = rf'(?:"{inner}"|[^"\r]*)'
+        self._sep = sep.encode()
         self._is_record = rf"\A{field}(?:{mark}{field})*\r?\z"
         self._opens = rf'\A(?:{field}{mark})*"{inner}\z'
         self._closes = rf'\A{inner}"(?:{mark}{field})*\r?\z'
@@ -105,6 +106,46 @@ class LineParser:
             undecided = [lines[end:]] if end < len(lines) else []
         yield from map(self._assemble, undecided)
 
+    def pick(self, records: pa.Array, numbers: Sequence[int], n_fields: int | None) -> pa.Array:
+        """Each record's values in the fields with these numbers, from 1. No other field is copied or unquoted.
+
+        An absent field, or an unquoted empty one, is null. The whole list is null for a record that is left to the
+        general expressions: damage, one without ``n_fields``, and all if the separator or the text is unusual.
+        """
+        is_sound = ~pc.ends_with(records, "\n").to_numpy(zero_copy_only=False)
+        try:
+            sound = (records if is_sound.all() else records.filter(is_sound)).cast(pa.string())
+        except pa.ArrowInvalid:
+            sound = []
+        if len(self._sep) > 1 or not len(sound) or not numbers:
+            return pa.nulls(len(records), pa.list_(pa.string()))
+        _, offsets, buffer = sound.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[sound.offset :][: len(sound) + 1]
+        data = np.frombuffer(buffer, np.uint8)[: offsets[-1]]
+        seps, quotes = np.flatnonzero(data == self._sep[0]), np.flatnonzero(data == ord('"'))
+        if len(quotes):
+            stretches = np.diff(np.searchsorted(seps, quotes), prepend=0, append=len(seps))
+            seps = seps[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+
+        # A field lies between two separators, unless its record begins after the one or ends before the other.
+        wanted, order = np.unique(numbers, return_inverse=True)
+        firsts, seps = np.searchsorted(seps, offsets), np.concatenate([[-1], seps, [len(data)]], dtype=np.int32)
+        places, edges = firsts[:-1, None] + wanted, np.empty((len(sound), len(wanted), 2), np.int32)
+        starts = np.clip(seps.take(places - 1, mode="clip") + 1, offsets[:-1, None], offsets[1:, None])
+        ends = np.minimum(seps.take(places, mode="clip"), offsets[1:, None])
+        is_quoted = (starts < ends) & (data.take(starts, mode="clip") == ord('"'))
+        edges[..., 0], edges[..., 1] = starts + is_quoted, ends - is_quoted
+        fields_and_gaps = pa.Array.from_buffers(pa.string(), edges.size - 1, [None, pa.py_buffer(edges), buffer])
+        chosen = np.arange(0, edges.size, 2).reshape(starts.shape)[:, order].ravel()
+        values = fields_and_gaps.take(pa.array(chosen, mask=(starts == ends)[:, order].ravel()))
+        if is_quoted.any():
+            values = pc.replace_substring(values, '""', '"')
+
+        listed = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(order), dtype=np.int32), values)
+        numbered = np.cumsum(is_sound) - 1
+        is_picked = is_sound if n_fields is None else is_sound & (np.diff(firsts) == n_fields - 1)[numbered]
+        return listed if is_picked.all() else listed.take(pa.array(numbered, mask=~is_picked))
+
     def _first_record(self, batches: Iterable[pa.Array]) -> bytes | None:
         looks = (lines[at : at + _LINES_PER_LOOK] for lines in batches for at in range(0, len(lines), _LINES_PER_LOOK))
         return next((record.as_py() for record in chain.from_iterable(self.records(looks))), None)

@@ -14,13 +14,15 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.functions import csv_text
 from loadbay.operators.joins import join_lookup
+from loadbay.operators.rows import derive_once
 from loadbay.operators.snapshots import Snapshot, snapshot
 from loadbay.runtime import Location, byte_setting, session_settings, ship_with_tasks
 from loadbay.sources.csv_lines import SURVEY, LineParser
@@ -36,38 +38,151 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 KEPT_EDGE_BYTES = 128 * 1024
 
 _SMALLEST_BLOCK_BYTES = 4 * 1024 * 1024
-_LABEL = "task int, file_path string, block long, file_size long, starts_file boolean"
+_LABEL = "task int, file_path string, block long, file_size long"
+_PARTS = "file_path string, starts_file boolean, numbers array<int>, records array<string>, picked array<array<string>>"
 _PLANNING = threading.Lock()
 
+# A block sets the state, keeps it or turns it over, so it ends as the last one set it but for the turns since.
+# A record that is open there is one only if the next block with a deciding line closes it. The bytes were counted
+# with an LF after every line and without a byte-order mark, which shows whether the last line really has one.
+_CHAIN = """
+    WITH placed AS (
+        SELECT *,
+               count_if(open_from_outside AND NOT open_from_inside) OVER so_far % 2 = 1 AS is_turned,
+               last(if(closes IS NULL, NULL, task), true) OVER so_far AS last_decider,
+               first(first_record, true) OVER so_far AS header,
+               first_line IS NOT NULL AND count(first_line) OVER so_far = 1 AS is_first,
+               lead(closes) IGNORE NULLS OVER so_far <=> true AS gets_closed,
+               lead(block) OVER so_far IS NULL AND (sum(n_bytes) OVER so_far) - file_size IN (1, -2) AS lacks_lf
+        FROM {surveyed}
+        WINDOW so_far AS (PARTITION BY file_path ORDER BY block)
+    ), ended AS (
+        SELECT *,
+               gets_closed AND is_turned != (true <=> last(
+                   if(open_from_outside = open_from_inside, open_from_outside != is_turned, NULL), true
+               ) OVER (PARTITION BY file_path ORDER BY block)) AS is_continued
+        FROM placed
+    ), linked AS (
+        SELECT *, lag(if(is_continued, last_decider, NULL)) OVER (PARTITION BY file_path ORDER BY block) AS opened_in
+        FROM ended
+    )
+    SELECT task, file_path, block, n_lines, opened_in, make_valid_utf8(string(header)) AS header,
+           if(opened_in IS NULL, 0, coalesce(head_end, n_lines)) AS own_start,
+           if(is_continued, coalesce(tail_start, n_lines), n_lines) AS own_end,
+           if(own_start = 0, NULL, string(if(closes IS NULL, tail, head))) AS head,
+           if(own_end = n_lines, NULL, string(tail)) AS tail,
+           is_first AND first_line < own_end AS starts_file,
+           is_first AND first_line = own_end AS has_cut_header,
+           lacks_lf AND ends_in_cr AS has_lone_cr
+    FROM linked
+"""
+_CHAIN_FIGURES = {
+    "n_crossed": "count(opened_in)",
+    "n_unkept": "count_if(own_start > 0 AND head IS NULL OR own_end < n_lines AND tail IS NULL)",
+    "n_cut_headers": "count_if(has_cut_header)",
+    "n_lone_cr": "count_if(has_lone_cr)",
+}
+
 
-def read_parts(spark: SparkSession, source: Source, sep: str = ",", with_header: bool = False) -> DataFrame:
-    """``file_id``, ``file_path``, a part's ``records``, ``starts_file``, and on request the file's ``header``.
+class CsvScan:
+    """The files of a source, which is a file, a folder or a list of files. Large ones get their first scan here.
 
-    ``source`` is a file, a folder or a list of files. The records are those of
-    ``csv_text.split_records_and_damage``, and the part that starts a file still lists its header. A record is
-    read whole however long it is, or fails the job if it is too long for Spark. Invalid UTF-8 becomes U+FFFD.
+    A record is read whole however long it is, or fails the job if it is too long for Spark.
     """
-    paths = list(source) if isinstance(source, (list, tuple)) else [str(source)]
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
 
-    def read(**options) -> DataFrame:
-        with session_settings(spark, listing_settings(spark)):
-            return spark.read.text(paths, recursiveFileLookup=True, **options)
+    def __init__(self, spark: SparkSession, source: Source, sep: str = ","):
+        paths = list(source) if isinstance(source, (list, tuple)) else [str(source)]
+        is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+
+        def read(**options) -> DataFrame:
+            with session_settings(spark, listing_settings(spark)):
+                return spark.read.text(paths, recursiveFileLookup=True, **options)
+
+        self.sep, self._small, self._large = sep, read(wholetext=True), None
+        self._text = F.make_valid_utf8(csv_text.strip_byte_order_mark(F.col("value")))
+        # Both tests use only the sizes that Spark has listed, and read nothing.
+        n_bytes = int(str(self._small._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        if n_bytes > WHOLE_FILE_BYTES and self._small.where(is_large).rdd.getNumPartitions():
+            self._small = self._small.where(~is_large)
+            self._large = _Blocks(_block_lines(read(lineSep="\n").where(is_large), n_bytes), LineParser(sep))
+
+    def headers(self) -> DataFrame:
+        """The ``file_path`` of each file that has a record, and as ``header`` the first of them."""
+        first = csv_text.first_record_or_damage(self._text, self.sep)
+        headers = derive_once(self._small.select("_metadata.file_path", "value"), {"header": first}).drop("value")
+        if self._large:
+            headers = headers.union(self._large.headers())
+        return headers.where("header != ''")
+
+    def parts(self, numbers: Column | None = None, n_fields: int | None = None) -> DataFrame:
+        """``file_id``, ``file_path``, ``starts_file``, the ``numbers`` of the wanted fields, and a part's ``records``.
+
+        ``numbers`` may depend on ``header`` and ``file_path``. A record has its ``text``, as
+        ``csv_text.split_records_and_damage`` gives it, or else it is well-formed, has ``n_fields`` if that is
+        given, and the values of the wanted fields are already ``picked``. The part that starts a file lists its header.
+        """
+        numbers = F.lit(None).cast("array<int>") if numbers is None else numbers
+        records = csv_text.split_records_and_damage(self._text, self.sep)
+        parts = (
+            self._small.select("_metadata.file_path", records.alias("records"))
+            .selectExpr("*", "get(records, 0) AS header", "true AS starts_file")
+            .select("file_path", "starts_file", F.when(F.isnotnull("header"), numbers).alias("numbers"), "records")
+            .withColumn("picked", F.expr("CAST(array() AS array<array<string>>)"))
+        )
+        if self._large:
+            parts = parts.unionByName(self._large.parts(numbers, n_fields))
+        listed = F.arrays_zip(F.col("records").alias("text"), "picked").alias("records")
+        file_id = delivery_id(F.col("file_path")).alias("file_id")
+        return parts.select(file_id, "file_path", "starts_file", "numbers", listed)
 
-    files = read(wholetext=True)
-    text = csv_text.strip_byte_order_mark(F.make_valid_utf8("value"))
-    parts = files.where(~is_large).select(
-        "_metadata.file_path",
-        F.lit(True).alias("starts_file"),
-        csv_text.split_records_and_damage(text, sep).alias("records"),
-        *([csv_text.first_record_or_damage(text, sep).alias("header")] if with_header else []),
-    )
-    # Both tests use only the sizes that Spark has listed, and read nothing.
-    n_bytes = int(str(files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    if n_bytes > WHOLE_FILE_BYTES and files.where(is_large).rdd.getNumPartitions():
-        lines = _block_lines(read(lineSep="\n").where(is_large), n_bytes)
-        parts = parts.unionByName(_parts_of_blocks(lines, LineParser(sep), with_header))
-    return parts.withColumn("file_id", delivery_id(F.col("file_path")))
+
+class _Blocks:
+    """The blocks of the large files, each with the range of lines that are its own to parse.
+
+    What is broadcast to the lines is a few numbers for each task of their scan.
+    """
+
+    def __init__(self, lines: DataFrame, parser: LineParser):
+        blocks = _chained_blocks(lines, parser)
+        if blocks.figures["n_lone_cr"]:
+            # The scan hides whether a line had an LF. A CR that turns out to have none is doubled, to stay lone.
+            last_lines = blocks.rows.where("has_lone_cr").selectExpr("task", "n_lines - 1 AS line_no", r"'\r' AS cr")
+            doubled = lines.join(F.broadcast(last_lines), ["task", "line_no"], "left")
+            lines = doubled.withColumn("line", F.concat_ws("", "line", "cr"))
+            blocks = _chained_blocks(lines, parser)
+        self._lines, self._parser, self._blocks = lines, parser, blocks.rows
+        self._crossing = _crossing_records(lines, blocks) if blocks.figures["n_crossed"] else None
+        if blocks.figures["n_cut_headers"]:
+            whole = snapshot(self._crossing.where("starts_file").selectExpr("file_path", "record AS whole"))
+            self._blocks, self._crossing = (
+                join_lookup(rows, whole, ["file_path"], "left").withColumn("header", F.coalesce("whole", "header"))
+                for rows in (self._blocks, self._crossing)
+            )
+
+    def headers(self) -> DataFrame:
+        return self._blocks.where("starts_file OR has_cut_header").select("file_path", "header")
+
+    def parts(self, numbers: Column, n_fields: int | None) -> DataFrame:
+        parser, schema = self._parser, to_arrow_schema(StructType.fromDDL(_PARTS))
+
+        def parse(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+            for records in filter(len, parser.records(batches)):
+                picked = parser.pick(records, label["numbers"], n_fields)
+                texts = pc.if_else(picked.is_null(), records, None).view(pa.string())
+                lists = (pa.ListArray.from_arrays([0, len(records)], values) for values in (texts, picked))
+                yield pa.record_batch([*([value] for value in label.values()), *lists], schema)
+                label["starts_file"] = False
+
+        headed = self._blocks.where("header IS NOT NULL")
+        cuts = headed.select("task", "own_start", "own_end", "starts_file", numbers.alias("numbers"))
+        own = self._lines.join(F.broadcast(cuts), "task").selectExpr(
+            "if(line_no = 0, struct(label.file_path, starts_file, numbers), NULL) AS label",
+            "if(line_no >= own_start AND line_no < own_end, line, '') AS line",
+        )
+        parts = _per_block(own, parse, _PARTS)
+        if self._crossing is None:
+            return parts
+        return parts.union(self._crossing.select("file_path", "starts_file", numbers, F.array("record"), F.array()))
 
 
 def _block_lines(lines: DataFrame, n_bytes: int) -> DataFrame:
@@ -84,7 +199,7 @@ def _block_lines(lines: DataFrame, n_bytes: int) -> DataFrame:
         "_metadata.file_size",
     ).selectExpr(
         *("task", "line_no", "line"),
-        "if(line_no = 0, struct(task, file_path, block, file_size, block = 0 AS starts_file), NULL) AS label",
+        "if(line_no = 0, struct(task, file_path, block, file_size), NULL) AS label",
     )
     settings = {"maxPartitionBytes": block_bytes, "openCostInBytes": block_bytes, "maxPartitionNum": 2**31 - 1}
     # Spark would cut the files anew for each scan. Planning it once fixes the cuts, and stores nothing.
@@ -93,43 +208,6 @@ def _block_lines(lines: DataFrame, n_bytes: int) -> DataFrame:
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, numbered._jdf.schema(), False), spark)
 
 
-def _parts_of_blocks(lines: DataFrame, parser: LineParser, with_header: bool) -> DataFrame:
-    """What is broadcast to the lines is a few numbers for each task of their scan, at most."""
-    blocks = _chained_blocks(lines, parser)
-    if blocks.figures["n_lone_cr"]:
-        # The scan hides whether a line had an LF. A CR that turns out to have none is doubled, to stay lone.
-        last_lines = blocks.rows.where("has_lone_cr").selectExpr("task", "n_lines - 1 AS line_no", "'\\r' AS cr")
-        doubled = lines.join(F.broadcast(last_lines), ["task", "line_no"], "left")
-        lines = doubled.withColumn("line", F.concat_ws("", "line", "cr"))
-        blocks = _chained_blocks(lines, parser)
-
-    own = lines
-    if blocks.figures["n_irregular"]:
-        cuts = blocks.rows.select("task", "own_start", "own_end", "starts_file")
-        own = lines.join(F.broadcast(cuts), "task").select(
-            F.col("label").withField("starts_file", F.col("starts_file")).alias("label"),
-            F.expr("if(line_no >= own_start AND line_no < own_end, line, '') AS line"),
-        )
-
-    def parse(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-        for at, records in enumerate(filter(len, parser.records(batches))):
-            listed = pa.ListArray.from_arrays([0, len(records)], records)
-            part = {"file_path": [label["file_path"]], "starts_file": [label["starts_file"] and at == 0]}
-            yield pa.record_batch(part | {"records": listed})
-
-    parts = _per_block(own, parse, "file_path string, starts_file boolean, records array<binary>")
-    headers = blocks.rows.where("starts_file").selectExpr("file_path", "make_valid_utf8(string(first_record)) AS header")
-    lookup = Snapshot(headers, blocks.n_rows, blocks.figures["header_bytes"] or 0, {})
-    if blocks.figures["n_crossed"]:
-        crossing = _crossing_records(lines, blocks)
-        parts = parts.unionByName(crossing)
-        if blocks.figures["n_cut_headers"]:
-            cut = crossing.where("starts_file").selectExpr("file_path", "make_valid_utf8(string(records[0]))")
-            lookup = headers.union(cut)
-    parts = parts.withColumn("records", F.transform("records", lambda text: F.make_valid_utf8(text.cast("string"))))
-    return join_lookup(parts, lookup, ["file_path"]) if with_header else parts
-
-
 def _chained_blocks(lines: DataFrame, parser: LineParser) -> Snapshot:
     """The survey of each block, and from its neighbours which of its lines are its own to parse."""
     schema, kept_bytes = to_arrow_schema(StructType.fromDDL(f"{_LABEL}, {SURVEY}")), KEPT_EDGE_BYTES
@@ -137,67 +215,26 @@ def _chained_blocks(lines: DataFrame, parser: LineParser) -> Snapshot:
     def survey(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([label | parser.survey(batches, kept_bytes)], schema)
 
-    in_file = Window.partitionBy("file_path")
-    so_far, from_end = in_file.orderBy("block"), in_file.orderBy(F.desc("block"))
-    # A block sets the state, keeps it or turns it over. So it ends as the last one set it, but for the turns since.
-    is_turned = F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far) % 2 == 1
-    setting = F.expr("if(open_from_outside = open_from_inside, open_from_outside != is_turned, NULL)")
-    ends_inside = F.last(setting, ignorenulls=True).over(so_far).eqNullSafe(True) != F.col("is_turned")
-    surveyed = _per_block(lines, survey, f"{_LABEL}, {SURVEY}").withColumns(
-        {
-            "is_turned": is_turned,
-            "is_first": F.col("first_line").isNotNull() & (F.count("first_line").over(so_far) == 1),
-            "last_decider": F.last(F.expr("if(closes IS NULL, NULL, task)"), ignorenulls=True).over(so_far),
-            "gets_closed": F.last("closes", ignorenulls=True).over(from_end.rowsBetween(Window.unboundedPreceding, -1)),
-            "is_last": F.row_number().over(from_end) == 1,
-            "excess": F.sum("n_bytes").over(so_far) - F.col("file_size"),
-        }
-    )
-    chained = (
-        surveyed.withColumn("is_continued", ends_inside & F.col("gets_closed").eqNullSafe(True))
-        .withColumn("opened_in", F.lag(F.expr("if(is_continued, last_decider, NULL)")).over(so_far))
-        .selectExpr(
-            *("task", "file_path", "block", "n_lines", "opened_in"),
-            "if(opened_in IS NULL, 0, coalesce(head_end, n_lines)) AS own_start",
-            "if(is_continued, coalesce(tail_start, n_lines), n_lines) AS own_end",
-            "if(own_start = 0, NULL, string(if(closes IS NULL, tail, head))) AS head",
-            "if(own_end = n_lines, NULL, string(tail)) AS tail",
-            "is_first AND first_line < own_end AS starts_file",
-            "is_first AND first_line = own_end AS has_cut_header",
-            "if(is_first, first_record, NULL) AS first_record",
-            # The bytes were counted with an LF after every line, and without a byte-order mark.
-            "is_last AND ends_in_cr AND excess IN (1, -2) AS has_lone_cr",
-        )
-    )
-    figures = {
-        "n_crossed": "count(opened_in)",
-        "n_irregular": "count_if(opened_in IS NOT NULL OR starts_file != (block = 0))",
-        "n_unkept": "count_if(own_start > 0 AND head IS NULL OR own_end < n_lines AND tail IS NULL)",
-        "n_cut_headers": "count_if(has_cut_header)",
-        "n_lone_cr": "count_if(has_lone_cr)",
-        "header_bytes": "sum(octet_length(first_record) + octet_length(file_path))",
-    }
-    return snapshot(chained, **{name: F.expr(figure) for name, figure in figures.items()})
+    chained = lines.sparkSession.sql(_CHAIN, surveyed=_per_block(lines, survey, f"{_LABEL}, {SURVEY}"))
+    return snapshot(chained, **{name: F.expr(figure) for name, figure in _CHAIN_FIGURES.items()})
 
 
 def _crossing_records(lines: DataFrame, blocks: Snapshot) -> DataFrame:
-    """A part for each record that crosses a cut, from the ends that its blocks leave out."""
+    """Each ``record`` that crosses a cut, from the ends that its blocks leave out."""
     ends = """array(
         struct(opened_in, 0L AS line_no, own_start AS end, head AS line, false AS starts_file),
         struct(task AS opened_in, own_end AS line_no, n_lines AS end, tail AS line, has_cut_header AS starts_file)
     )"""
-    pieces = blocks.rows.selectExpr("task", "file_path", "block", f"inline({ends})").where("line_no < end")
+    pieces = blocks.rows.selectExpr("task", "file_path", "header", "block", f"inline({ends})").where("line_no < end")
     if blocks.figures["n_unkept"]:
         unkept = pieces.where("line IS NULL").selectExpr("task", "block", "opened_in", "line_no AS start", "end")
         reread = lines.join(F.broadcast(unkept), "task").where("line_no >= start AND line_no < end")
         pieces = pieces.unionByName(reread.select("opened_in", "block", "line_no", "line"), allowMissingColumns=True)
     record = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
-    joined = pieces.groupBy("opened_in").agg(
-        F.max("file_path").alias("file_path"),
-        F.max("starts_file").alias("starts_file"),
-        F.array(F.rtrim(record, F.lit("\r")).cast("binary")).alias("records"),
+    return pieces.groupBy("opened_in").agg(
+        *(F.max(name).alias(name) for name in ("file_path", "header", "starts_file")),
+        F.rtrim(F.make_valid_utf8(record), F.lit("\r")).alias("record"),
     )
-    return joined.drop("opened_in")
 
 
 def _per_block(lines: DataFrame, work: Callable[[dict, Iterator[pa.Array]], Iterator], schema: str) -> DataFrame:

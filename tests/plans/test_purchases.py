@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from loadbay.definitions import PURCHASES
-from loadbay.plans import loading, purchase_upkeep, purchases
+from loadbay.plans import exports, loading, purchase_upkeep, purchases
 from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv_by_position
 from loadbay.sources.datasets import DATASETS
@@ -106,7 +106,7 @@ def test_an_export_replaces_only_its_own_folder(spark, tmp_path, filled):
 
 def test_a_lost_row_fails_the_reconciliation(spark, monkeypatch, tmp_path, table, deliver):
     def export_one(spark, table, names, destination):
-        loading.export_query(spark, f"SELECT * FROM {table} LIMIT 1", destination)
+        exports.export_query(spark, f"SELECT * FROM {table} LIMIT 1", destination)
 
     monkeypatch.setattr(purchases, "_export", export_one)
     with pytest.raises(purchases.ReconciliationError):

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loadbay.plans import reviews
 from loadbay.runtime import session_settings, shared_folder
@@ -72,15 +73,42 @@ def test_any_bytes_give_the_same_records_whole_and_in_blocks(
     for whole_file_bytes in (1 << 20, 0):
         monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", whole_file_bytes)
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-            parts = csv_parts.read_parts(spark, tmp_path, with_header=True)
+            scan = csv_parts.CsvScan(spark, tmp_path)
+        headers = dict(rows_of(scan.headers()))
+        parts = scan.parts().withColumn("records", F.transform("records.text", F.make_valid_utf8))
         found = [
-            (part.file_id, described(part.header), part.starts_file and at == 0, described(listed))
+            (part.file_id, described(headers[part.file_path]), part.starts_file and at == 0, described(listed))
             for part in parts.collect()
             for at, listed in enumerate(part.records)
         ]
         assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("sep", [",", "§"])
+def test_any_bytes_give_the_same_rows_whole_and_in_blocks(spark, tmp_path, monkeypatch, sep):
+    chooser = random.Random(sep)
+    fields = [b"", b"plain", "é".encode(), b'""', b'"q"', b'"a,\n""b"""', b'"\r\n"', b'""""']
+
+    def line(damage):
+        chosen = chooser.choices(fields, k=chooser.choice([1, 3, 4, 4, 4, 6]))
+        return b",".join(chosen) + (chooser.choice(damage) if chooser.random() < 0.1 else b"")
+
+    headers = {"a,b,c,d": PIECES[:-1], 'c,"x\ny","a",d': PIECES[:-1], "d,c,b,a": [*PIECES, b"\xed\xa0\x80"]}
+    for number, (header, damage) in enumerate(headers.items()):
+        content = b"\n".join([header.encode(), *(line(damage) for _ in range(1500))])
+        (tmp_path / f"{number}.csv").write_bytes(content.replace(b",", sep.encode()))
+
+    def read_every_way():
+        by_name = read_csv_by_name(spark, tmp_path, ["d", "first", "a"], {"first": "a"}, sep)
+        both = [by_name, read_csv_by_position(spark, tmp_path, ["a", "b", "c", "d"], sep)]
+        return [row for rows in both for row in rows_of(rows.select("*", "fault.*").drop("fault"))]
+
+    whole = read_every_way()
+    monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        assert_same_rows(read_every_way(), whole)
+
+
 @pytest.mark.parametrize("strays", [[20_000], [20_000, 70_001]])
 def test_stray_quotes_in_a_large_file_spoil_only_their_own_reviews(spark, tmp_path, strays):
     text = "a good film,\n" + "in many ways " * 13 + '\nand "so" on'

@@ -95,14 +95,14 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, sep,
 )
 def test_a_load_takes_any_separator_and_parses_its_source_once(spark, tmp_path, monkeypatch, table, job):
     source = write_files(tmp_path, {1: f"{PURCHASE_HEADER}\n{LINE}\n".replace(",", ";").replace("mug", "a,b")})
-    scans, read_parts = spark.sparkContext.accumulator(0), csv_parts.read_parts
+    scans = spark.sparkContext.accumulator(0)
 
-    def counting(session, path, sep):
-        count = F.udf(lambda text: scans.add(1) or text).asNondeterministic()
-        parts = read_parts(session, path, sep)
-        return parts.withColumn("text", count("text")) if path == source else parts
+    class CountedScan(csv_parts.CsvScan):
+        def parts(self, *arguments):
+            count = F.udf(lambda path: scans.add(1) or True, "boolean").asNondeterministic()
+            return super().parts(*arguments).where(count("file_path") if self.sep == ";" else "true")
 
-    monkeypatch.setattr("loadbay.sources.csv_files.read_parts", counting)
+    monkeypatch.setattr("loadbay.sources.csv_files.CsvScan", CountedScan)
     job(spark, source, table, sep=";")
     assert rows_of(catalog.read_table(spark, table).select("detail")) == [("a,b",)]
     assert scans.value == 1
