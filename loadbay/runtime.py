@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import tempfile
 import uuid
@@ -9,7 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from os import PathLike
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 Location = str | PathLike
@@ -97,6 +98,18 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, whose module must ``ship_with_tasks``."""
+    return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(value)))
+
+
+class _Packed(bytes):
+    """A pickle that turns into its content when it is itself unpickled."""
+
+    def __reduce_ex__(self, protocol: int) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def require_apart(spark: SparkSession, source: Location, destination: Location) -> None:
     """Refuse a destination that holds the source or lies inside it.
 

@@ -8,6 +8,7 @@ without the ends of those records; only they are shuffled and put together. The
 
 from __future__ import annotations
 
+import json
 import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -243,6 +244,7 @@ def _per_block(lines: DataFrame, work: Callable[[dict, Iterator[pa.Array]], Iter
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             texts = (batch["line"].cast(pa.binary()) for batch in chain([first], batches))
-            yield from work(first["label"][0].as_py(), texts)
+            yield from work(json.loads(first["label"][0].as_py()), texts)
 
-    return lines.select("label", "line").mapInArrow(run, schema)
+    # Spark measures a batch after each row, which is slow for a nested column even if it is null.
+    return lines.selectExpr("to_json(label) AS label", "line").mapInArrow(run, schema)

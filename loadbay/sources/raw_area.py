@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from loadbay.operators.snapshots import materialize, snapshot
 from loadbay.runtime import Location, qualified_uri, ship_with_tasks, shuffle_partitions
 from loadbay.sources.remote_files import CHUNK_BYTES, FetchError, RemoteFile
-from loadbay.sources.stores import Stores
+from loadbay.sources.stores import Stores, session_stores
 
 ship_with_tasks(__name__)
 
@@ -184,7 +184,7 @@ def _for_each_row(
     rows: DataFrame, raw_area: Location, step: Callable[[RawArea, dict], dict], added: str = "", dropped: str = ""
 ) -> DataFrame:
     """The rows with the values that the step gives each, for their own columns or for the ``added`` ones."""
-    stores, uri = Stores.of(rows.sparkSession), qualified_uri(rows.sparkSession, raw_area)
+    stores, uri = session_stores(rows.sparkSession), qualified_uri(rows.sparkSession, raw_area)
     schema = StructType([*rows.drop(dropped).schema, *(StructType.fromDDL(added) if added else ())])
     arrow_schema = to_arrow_schema(schema)
 

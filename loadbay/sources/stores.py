@@ -33,17 +33,18 @@ _CARRIED = (
 )
 
 
+def session_stores(spark: SparkSession) -> Stores:
+    """The stores as the session's own readers and writers would open them."""
+    found = hadoop_settings(spark).getValByRegex(_CARRIED)
+    return Stores({entry.getKey(): entry.getValue() for entry in found.entrySet().toArray()})
+
+
 class Stores:
     """The file systems for some Hadoop settings. Each is made on first use, in the task that uses it."""
 
     def __init__(self, settings: Mapping[str, str]):
         self._settings, self._opened = dict(settings), {}
 
-    @classmethod
-    def of(cls, spark: SparkSession) -> Stores:
-        found = hadoop_settings(spark).getValByRegex(_CARRIED)
-        return cls({entry.getKey(): entry.getValue() for entry in found.entrySet().toArray()})
-
     def open(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system for a URI as Hadoop spells it, and the path within it."""
         scheme, authority, path, _, _ = urlsplit(uri)

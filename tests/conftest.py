@@ -15,7 +15,10 @@ from tests.odd_rows import write_empty_datasets, write_odd_datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone has daylight saving, so a time that gets shifted fails a test."""
+    """The session's zone has daylight saving, so a time that gets shifted fails a test.
+
+    Its Python workers do not find the library in the current folder, as on a cluster where it is not installed.
+    """
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[4]",
@@ -24,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.checkpoint.dir": str(root / "shared"),
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("loadbay tests", settings)

@@ -17,7 +17,7 @@ from loadbay.runtime import session_settings
 from loadbay.sources import remote_files
 from loadbay.sources.datasets import DATASETS
 from loadbay.sources.raw_area import RawArea, object_path
-from loadbay.sources.stores import Stores
+from loadbay.sources.stores import Stores, session_stores
 from tests.building import frame, write_files
 from tests.comparing import assert_same_rows
 
@@ -136,7 +136,7 @@ def test_stores_are_opened_with_the_sessions_settings(spark, tmp_path):
     with session_settings(spark, settings):
         manifest = frame(spark, MANIFEST, [("viewfs://lake/mounted/remote/a.csv", "a.csv")])
         land_urls(manifest, "viewfs://lake/mounted/raw")
-        files, path = Stores.of(spark).open("s3a://stock/daily/a%20b.csv")
+        files, path = session_stores(spark).open("s3a://stock/daily/a%20b.csv")
     assert stored(tmp_path / "raw") == {"a.csv": BODY.encode()}
     options = {"secret_key": "made-up too", "endpoint_override": "host.invalid", "region": "nowhere-1"}
     assert (files, path) == (fs.S3FileSystem(access_key="the bucket's own", **options), "stock/daily/a b.csv")
