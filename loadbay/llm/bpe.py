@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.documents import column, text_bytes, use_small_batches
 from loadbay.llm.pieces import character_kinds, piece_starts
-from loadbay.runtime import Location, ship_with_tasks
+from loadbay.runtime import Location, broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -41,7 +41,7 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
         use_small_batches(spark)
-        self._encoder = spark.sparkContext.broadcast(PrefixEncoder(ranks))
+        self._encoder = broadcast_with_code(spark, PrefixEncoder(ranks))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: Location) -> Tokenizer:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.documents import column, use_small_batches
 from loadbay.operators.ordering import first_per_group
 from loadbay.operators.snapshots import materialize
-from loadbay.runtime import ship_with_tasks
+from loadbay.runtime import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -262,7 +262,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 def _map_batches(rows: DataFrame, cells: Cells, work: Callable[[Cells, np.ndarray], dict], added: str) -> DataFrame:
     """The rows with the columns that ``work`` makes of their vectors."""
-    shared = rows.sparkSession.sparkContext.broadcast(cells)
+    shared = broadcast_with_code(rows.sparkSession, cells)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

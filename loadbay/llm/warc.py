@@ -29,7 +29,7 @@ from loadbay.llm.documents import ARROW_BATCH_BYTES, column, text_bytes, use_sma
 from loadbay.operators.joins import join_lookup
 from loadbay.runtime import Location, qualified_uri, ship_with_tasks, shuffle_partitions, subfolder
 from loadbay.sources.folders import Files
-from loadbay.sources.stores import Stores
+from loadbay.sources.stores import Stores, session_stores
 
 ship_with_tasks(__name__)
 
@@ -84,7 +84,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     use_small_batches(spark)
-    folder, stores = qualified_uri(spark, destination), Stores.of(spark)
+    folder, stores = qualified_uri(spark, destination), session_stores(spark)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_bytes(column(payload_column))
     rows = pages.select(
@@ -127,7 +127,7 @@ def read_archives(spark: SparkSession, source: Location) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(str(source))
     paths = files.select(F.col("_metadata.file_path").alias("path"))
     shared_out = paths.repartition(shuffle_partitions(spark), "path")
-    return shared_out.mapInArrow(partial(_read_files, Stores.of(spark)), _RECORD_SCHEMA)
+    return shared_out.mapInArrow(partial(_read_files, session_stores(spark)), _RECORD_SCHEMA)
 
 
 def _format_record(page: Mapping, folder: str, date: str) -> bytes:
