@@ -1,100 +1,114 @@
-"""Expressions that take apart CSV held in a column, as whole files or as runs of whole records.
+"""SQL expressions that take apart CSV held in a column, as whole files or as runs of whole records.
+
+Spark's CSV reader tolerates broken quoting without saying so, and rewrites line ends. These expressions are
+exact: a field is either wholly quoted or has no quote, separator or line break. They take and give SQL text,
+since building them call by call would take longer than reading a small file.
 
-Spark's CSV reader tolerates broken quoting without saying so, and rewrites line ends. These
-expressions are exact: a field is either wholly quoted or has no quote, separator or line break.
 No quantifier ever gives back, so matching takes linear time and no stack however long the file. Runs of
-characters are atomic groups, which Java matches several times faster than possessive ones.
+characters are atomic groups, which Java matches in a tight loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from loadbay.functions.sql_text import quote_text
 
 _QUOTED = r'(?:"(?>[^"]*)")++'
 _UP_TO_LINE_END = r'(?:(?>[^"\r\n]+)|"(?>[^"]*)")++'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_QUOTE, _TWO_QUOTES = quote_text('"'), quote_text('""')
 
 
-def strip_byte_order_mark(text: Column) -> Column:
+def strip_byte_order_mark(text: str) -> str:
     """The text without a leading byte-order mark, which is no data."""
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
 
 
-def is_well_formed(text: Column, sep: str = ",") -> Column:
+def is_well_formed(text: str, sep: str = ",") -> str:
     """False if the text has a stray quote, an unclosed one, or a lone CR outside quotes."""
-    return text.rlike(rf"\A{_field(sep)}(?:(?:{_escaped(sep)}|\r?\n){_field(sep)})*+\z")
+    return _matches(text, rf"\A{_record(sep)}(?:\r?\n{_record(sep)})*+\z")
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: str) -> str:
     """The records of well-formed text, without their line ends. Empty lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(_UP_TO_LINE_END), 0)
+    return _all_matches(text, _UP_TO_LINE_END)
 
 
-def first_record(text: Column) -> Column:
+def first_record(text: str) -> str:
     """The header of well-formed text; null if there is no record."""
-    return F.regexp_substr(text, F.lit(_UP_TO_LINE_END))
+    return f"regexp_substr({text}, {quote_text(_UP_TO_LINE_END)})"
 
 
-def split_records_tolerantly(text: Column) -> Column:
+def split_records_tolerantly(text: str) -> str:
     """Like ``split_records`` for any text. Damage is confined to the line on which it starts."""
-    return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n])(?:{_record(',')}(?![^\r\n])|[^\r\n]++)"), 0)
+    return _all_matches(text, rf"(?=[^\r\n])(?:{_record(',')}(?![^\r\n])|[^\r\n]++)")
 
 
-def split_records_and_damage(text: Column, sep: str = ",") -> Column:
+def split_records_and_damage(text: str, sep: str = ",") -> str:
     """The well-formed records of any text, and as damage each line that starts none, lone CRs included.
 
     Only damage keeps its line end, and so is told by it. The text is well-formed exactly if there is none.
     """
-    return F.regexp_extract_all(_terminated(text), F.lit(_record_or_damage(sep)), 0)
+    return _all_matches(_terminated(text), _record_or_damage(sep))
 
 
-def first_record_or_damage(text: Column, sep: str = ",") -> Column:
+def first_record_or_damage(text: str, sep: str = ",") -> str:
     """The first of ``split_records_and_damage``; empty if there is none."""
-    return F.regexp_extract(_terminated(text), _record_or_damage(sep), 0)
+    return f"regexp_extract({_terminated(text)}, {quote_text(_record_or_damage(sep))}, 0)"
 
 
-def is_damage(record: Column) -> Column:
+def is_damage(record: str) -> str:
     """Whether one of ``split_records_and_damage`` is no well-formed record."""
-    return record.endswith("\n")
+    return rf"endswith({record}, '\n')"
 
 
-def without_line_end(record: Column) -> Column:
+def without_line_end(record: str) -> str:
     """The text of one of ``split_records_and_damage``."""
-    return F.when(is_damage(record), F.regexp_replace(record, r"\r?\n\z", "")).otherwise(record)
+    return rf"if({is_damage(record)}, regexp_replace({record}, r'\r?\n\z', ''), {record})"
 
 
-def split_fields(record: Column, sep: str = ",") -> Column:
+def split_fields(record: str, sep: str = ",") -> str:
     """A record's fields, still quoted. A field that is not wholly quoted ends at the next separator."""
     mark = _escaped(sep)
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(rf"({_QUOTED}|(?>[^{mark}]*)){mark}"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, mark))
+    quoted = _all_matches(f"concat({record}, {quote_text(sep)})", rf"({_QUOTED}|(?>[^{mark}]*)){mark}", group=1)
+    return f"if(contains({record}, {_QUOTE}), {quoted}, split({record}, {quote_text(mark)}))"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The text of a field from a well-formed record."""
-    return F.when(field.startswith('"'), _inner_text(field)).otherwise(field)
+    return f"if(startswith({field}, {_QUOTE}), {_inner_text(field)}, {field})"
 
 
-def unquote_tolerantly(field: Column, is_sound: Column | None = None) -> Column:
+def unquote_tolerantly(field: str, is_sound: str = "false") -> str:
     """The text of any field. Quotes that do not enclose it are ordinary characters.
 
     That is not looked into where the field's record ``is_sound``.
     """
-    is_enclosed = field.rlike(rf"\A{_QUOTED}\z")
-    is_enclosed = is_enclosed if is_sound is None else is_sound | is_enclosed
-    return F.when(field.startswith('"') & is_enclosed, _inner_text(field)).otherwise(field)
+    is_enclosed = _matches(field, rf"\A{_QUOTED}\z")
+    return f"if(startswith({field}, {_QUOTE}) AND ({is_sound} OR {is_enclosed}), {_inner_text(field)}, {field})"
+
 
+def texts_of(record: str, sep: str = ",") -> str:
+    """The text of each field of any record."""
+    return f"transform({split_fields(record, sep)}, field -> {unquote_tolerantly('field')})"
 
-def field_value(field: Column) -> Column:
+
+def field_value(field: str) -> str:
     """As a database reads a well-formed field: unquoted and empty is null, quoted and empty is empty text."""
-    return F.when(field != "", unquote(field))
+    return f"if({field} != '', {unquote(field)}, NULL)"
 
 
-def quote_if_needed(value: Column, sep: str = ",") -> Column:
+def quote_if_needed(value: str, sep: str = ",") -> str:
     """A field for the text: in quotes if it is empty or holds a quote, a separator or a line break."""
-    enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(rf'\A\z|["{_escaped(sep)}\r\n{_BYTE_ORDER_MARK}]'), enclosed).otherwise(value)
+    needs_quotes = _matches(value, rf'\A\z|["{_escaped(sep)}\r\n{_BYTE_ORDER_MARK}]')
+    return f"if({needs_quotes}, concat({_QUOTE}, replace({value}, {_QUOTE}, {_TWO_QUOTES}), {_QUOTE}), {value})"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return f"rlike({text}, {quote_text(pattern)})"
+
+
+def _all_matches(text: str, pattern: str, group: int = 0) -> str:
+    return f"regexp_extract_all({text}, {quote_text(pattern)}, {group})"
 
 
 def _escaped(sep: str) -> str:
@@ -103,27 +117,21 @@ def _escaped(sep: str) -> str:
     return sep if sep in ",;" else f"\\{sep}"
 
 
-def _field(sep: str) -> str:
-    return rf'(?:{_QUOTED}|(?>[^"{_escaped(sep)}\r\n]*))'
-
-
 def _record(sep: str) -> str:
-    return rf"{_field(sep)}(?:{_escaped(sep)}{_field(sep)})*+"
+    """Unquoted fields need not be told apart here, so they are passed in runs."""
+    mark, unquoted = _escaped(sep), r'(?>[^"\r\n]*)'
+    return rf"{unquoted}(?:(?<![^{mark}\r\n]){_QUOTED}(?![^{mark}\r\n]){unquoted})*+"
 
 
 def _record_or_damage(sep: str) -> str:
-    """Unquoted fields need not be told apart here, so they are passed in runs."""
-    mark, unquoted = _escaped(sep), r'(?>[^"\r\n]*)'
-    record = rf"{unquoted}(?:(?<![^{mark}\n]){_QUOTED}(?=[{mark}\r\n]){unquoted})*+"
-    return rf"(?!\r?\n|\z)(?:{record}(?=\r?\n)|(?>[^\n]*)\n)"
+    return rf"(?!\r?\n|\z)(?:{_record(sep)}(?=\r?\n)|(?>[^\n]*)\n)"
 
 
-def _terminated(text: Column) -> Column:
+def _terminated(text: str) -> str:
     """The text with a last line end that leaves a CR before it lone."""
-    return F.concat(text, F.lit("\r\n"))
+    return rf"concat({text}, '\r\n')"
 
 
-def _inner_text(field: Column) -> Column:
-    """Cut as bytes, since counting characters would cost more than all the rest."""
-    inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
-    return F.replace(inner, F.lit('""'), F.lit('"'))
+def _inner_text(field: str) -> str:
+    """Cut as bytes, which spares counting the characters."""
+    return f"replace(string(substr(binary({field}), 2, octet_length({field}) - 2)), {_TWO_QUOTES}, {_QUOTE})"

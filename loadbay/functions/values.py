@@ -131,17 +131,17 @@ def inferred_type(text: Column, types: Sequence[str] = NUMBER_TYPES, padded: boo
     """
     whole = parse_integer(text, "bigint", padded)
     is_kind = {
-        "int": whole.between(-(2**31), 2**31 - 1),
-        "bigint": whole.isNotNull(),
-        "double": _has_form(text, _DOUBLE, padded),
-        "date": _has_form(text, _DAY, padded=False) & text.try_cast("date").isNotNull(),
-        "timestamp_ntz": parse_exported_timestamp(text).isNotNull(),
-        "boolean": _has_form(text, "(?i:true|false)", padded=False),
+        "int": lambda: whole.between(-(2**31), 2**31 - 1),
+        "bigint": whole.isNotNull,
+        "double": lambda: _has_form(text, _DOUBLE, padded),
+        "date": lambda: _has_form(text, _DAY, padded=False) & text.try_cast("date").isNotNull(),
+        "timestamp_ntz": lambda: parse_exported_timestamp(text).isNotNull(),
+        "boolean": lambda: _has_form(text, "(?i:true|false)", padded=False),
     }
     holders = F.when(text.isNull(), None)
     for kind, test in is_kind.items():
         if bits := sum(1 << at for at, name in enumerate(types) if kind in _KINDS_HELD[name]):
-            holders = holders.when(test, bits)
+            holders = holders.when(test(), bits)
     common = F.bit_and(holders.otherwise(0))
     choices = (F.when(common.bitwiseAND(1 << at) != 0, name) for at, name in enumerate(types))
     return F.coalesce(*choices, F.lit("string"))

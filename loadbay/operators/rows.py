@@ -17,15 +17,15 @@ def project(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*(named(name) for name in names))
 
 
-def derive_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns that are costly to compute and are used by a later filter.
+def derive_once(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    """Add new columns, or SQL expressions, that are costly to compute and are used by a later filter.
 
     After ``withColumns``, Catalyst copies such an expression into the filter and evaluates it
     again for the output. It does not push filters through a generator, so this one-row generator
     has each value computed once, in the same stage and without a shuffle.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    values = ((F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*values))))
 
 
 def spread(rows: DataFrame) -> DataFrame:

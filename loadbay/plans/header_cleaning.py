@@ -71,7 +71,7 @@ def read_cleaned(spark: SparkSession, folder: Location) -> DataFrame:
 
 def _values(files: DataFrame, *keep: Column) -> DataFrame:
     records = explode_records(with_headers(files), "header", *keep)
-    return derive_once(records, {"values": F.transform("fields", csv_text.unquote)}).drop("fields")
+    return derive_once(records, {"values": f"transform(fields, field -> {csv_text.unquote('field')})"}).drop("fields")
 
 
 def _is_marker(value: Column) -> Column:

@@ -152,19 +152,15 @@ def salvage_broken_files(files: DataFrame, report_dir: Location | None = None) -
     if it has as many ``fields`` as the file has ``column_names``; the others are reported.
     """
     broken = with_headers(files).where("broken")
-    split = derive_once(broken, {"_records": csv_text.split_records_tolerantly(F.col("file_text"))})
-
-    def values(record: Column) -> Column:
-        return F.transform(csv_text.split_fields(record), lambda field: csv_text.unquote_tolerantly(field))
-
-    named = split.withColumn("column_names", values(F.get("_records", 0)))
+    split = derive_once(broken, {"_records": csv_text.split_records_tolerantly("file_text")})
+    named = split.withColumn("column_names", F.expr(csv_text.texts_of("get(_records, 0)")))
     records = records_after_header(named, F.col("_records"), "dataset", "column_names").where(_IS_RECORD)
-    records = derive_once(records, {"fields": values(F.col("text"))})
+    records = derive_once(records, {"fields": csv_text.texts_of("text")})
 
     usable = F.size("fields") == F.size("column_names")
     lost = records.where(~usable).select("file_id", "dataset", "record_no", "text")
     save_report(lost, "unsalvageable_records", report_dir)
-    repaired = ~csv_text.is_well_formed(F.col("text"))
+    repaired = ~F.expr(csv_text.is_well_formed("text"))
     return records.where(usable).select(
         "file_id", "dataset", "record_no", repaired.alias("repaired"), "column_names", "fields"
     )

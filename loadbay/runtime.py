@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 Location = str | PathLike
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,7 +30,11 @@ SESSION_DEFAULTS = {
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Every job also runs on a caller's own."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(LISTING_TASKS, None) is None:
+        # A stream lists its folders with the session's own setting, by default in a task for each.
+        spark.conf.set(LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

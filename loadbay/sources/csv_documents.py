@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import csv_text
-from loadbay.functions.sql_text import quote_text
+from loadbay.functions.sql_text import quote_name, quote_text
 from loadbay.operators.conform import fault
 from loadbay.operators.rows import derive_once
 from loadbay.runtime import Location, shuffle_partitions
@@ -42,7 +42,7 @@ def write_documents(records: DataFrame, destination: Location) -> None:
     """
 
     def line(texts: str) -> Column:
-        return F.array_join(F.transform(texts, lambda text: csv_text.quote_if_needed(text)), ",")
+        return F.expr(f"array_join(transform({texts}, text -> {csv_text.quote_if_needed('text')}), ',')")
 
     run = F.expr(f"coalesce(record_no, 0) div {_RECORDS_PER_PART}")
     lines = F.sort_array(F.collect_list(F.struct("record_no", line("values").alias("line"))))["line"]
@@ -54,12 +54,10 @@ def write_documents(records: DataFrame, destination: Location) -> None:
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add ``broken``, and ``header``: the column names, or null for an empty or broken file."""
-    text = F.col("file_text")
-    bare = files.withColumn("file_text", csv_text.strip_byte_order_mark(text))
-    judged = derive_once(bare, {"broken": ~csv_text.is_well_formed(text)})
-    first = F.when(~F.col("broken"), csv_text.first_record(text))
-    names = F.transform(csv_text.split_fields(F.col("_first")), csv_text.unquote)
-    return derive_once(judged, {"_first": first}).withColumn("header", names).drop("_first")
+    bare = files.withColumn("file_text", F.expr(csv_text.strip_byte_order_mark("file_text")))
+    judged = derive_once(bare, {"broken": f"NOT {csv_text.is_well_formed('file_text')}"})
+    headed = derive_once(judged, {"_first": f"if(broken, NULL, {csv_text.first_record('file_text')})"})
+    return headed.withColumn("header", F.expr(csv_text.texts_of("_first"))).drop("_first")
 
 
 def header_position(name: str, alias: str | None = None) -> Column:
@@ -75,15 +73,15 @@ def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
     quoted. A file without records gives one row with a null ``record_no``, so that it can be
     reported; if it is broken, that is the row's ``fault``.
     """
-    records = F.when(~F.col("broken"), csv_text.split_records(F.col("file_text")))
+    records = F.when(~F.col("broken"), F.expr(csv_text.split_records("file_text")))
     found = F.when(F.col("broken"), fault("broken")).alias("fault")
     exploded = records_after_header(files, records, *keep, found)
-    return derive_once(exploded, {"fields": csv_text.split_fields(F.col("text"))}).drop("text")
+    return derive_once(exploded, {"fields": csv_text.split_fields("text")}).drop("text")
 
 
 def count_records(files: DataFrame) -> DataFrame:
     """One row per file of ``with_headers``: ``file_id``, ``n_records`` after the header, and any ``fault``."""
-    n_records = F.when(~F.col("broken"), F.size(csv_text.split_records(F.col("file_text"))) - 1)
+    n_records = F.when(~F.col("broken"), F.size(F.expr(csv_text.split_records("file_text"))) - 1)
     return files.select(
         "file_id",
         F.greatest(n_records, F.lit(0)).alias("n_records"),
@@ -111,4 +109,5 @@ def records_after_header(files: DataFrame, records: Column, *keep: Column | str)
 
 def field_at(position: int | str) -> Column:
     """A record's value at a position from 0, or at the one in a named column; null if absent."""
-    return csv_text.field_value(F.get("fields", position))
+    at = position if isinstance(position, int) else quote_name(position)
+    return F.expr(csv_text.field_value(f"get(fields, {at})"))

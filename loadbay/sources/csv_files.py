@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructType
 
@@ -38,6 +38,8 @@ WRITE_OPTIONS = {
 
 # Parts of bounded size suit the tools that cannot split a file.
 PART_ROWS = 1_000_000
+# Each step becomes one generated method, and Java does not compile a method that is much longer.
+_VALUES_PER_STEP = 8
 
 
 def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep: str = ",") -> DataFrame:
@@ -49,13 +51,13 @@ def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep
     scan = CsvScan(spark, source, sep)
     if schema:
         return _read_columns(scan, {column.name: column.dataType for column in StructType.fromDDL(schema)})
-    names = scan.headers().agg(F.min_by(_header_names(sep), "file_path")).first()[0]
+    names = scan.headers().agg(F.min_by(F.expr(_header_names(sep)), "file_path")).first()[0]
     return _read_columns(scan, dict.fromkeys(names or [], StringType()))
 
 
 def read_uniform_csv(spark: SparkSession, source: Source, sep: str = ",") -> DataFrame:
     """``read_csv`` as text, where it is an error unless every file has the same columns, each once."""
-    scan, names = CsvScan(spark, source, sep), _header_names(sep)
+    scan, names = CsvScan(spark, source, sep), F.expr(_header_names(sep))
     ends = (end(F.sort_array(names)) for end in (F.min, F.max))
     first, least, greatest = scan.headers().agg(F.min_by(names, "file_path"), *ends).first()
     if first is None:
@@ -78,9 +80,9 @@ def read_csv_by_name(
 
     A broken record is read as far as its line goes, and has a ``fault``. ``write_leniently`` reports those.
     """
-    values = (f"nullif(get(values, {at}), '') AS {quote_name(name)}" for at, name in enumerate(names))
     records = _records(CsvScan(spark, source, sep), _field_numbers(names, aliases or {}, sep))
-    return records.selectExpr("file_id", "file_path", *values, "fault")
+    values = (f"nullif(value_{at}, '') AS {quote_name(name)}" for at, name in enumerate(names))
+    return _with_values(records, len(names)).selectExpr("file_id", "file_path", *values, "fault")
 
 
 def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[str], sep: str = ",") -> DataFrame:
@@ -90,9 +92,9 @@ def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[st
     and ``file_path``, and with a ``fault`` if it is broken or has another number of fields; its text is
     then in ``fault.value``.
     """
-    records = _records(CsvScan(spark, source, sep), F.expr(f"sequence(1, {len(names)})"), n_fields=len(names))
-    values = (f"get(values, {at}) AS {quote_name(name)}" for at, name in enumerate(names))
-    return records.selectExpr("file_id", "file_path", *values, "fault")
+    records = _records(CsvScan(spark, source, sep), f"sequence(1, {len(names)})", n_fields=len(names))
+    values = (f"value_{at} AS {quote_name(name)}" for at, name in enumerate(names))
+    return _with_values(records, len(names)).selectExpr("file_id", "file_path", *values, "fault")
 
 
 def read_csv_as_lists(spark: SparkSession, source: Source, sep: str = ",") -> DataFrame:
@@ -101,8 +103,9 @@ def read_csv_as_lists(spark: SparkSession, source: Source, sep: str = ",") -> Da
     An unquoted empty field is null and a quoted one is empty text. A broken record is an error.
     """
     scan = CsvScan(spark, source, sep)
-    names = scan.headers().select("file_path", _header_names(sep).alias("column_names"))
-    return join_lookup(_unbroken(_records(scan)), names, ["file_path"]).selectExpr("column_names", "values AS fields")
+    names = scan.headers().selectExpr("file_path", f"{_header_names(sep)} AS column_names")
+    values = f"transform(fields, field -> {csv_text.field_value('field')}) AS fields"
+    return join_lookup(_unbroken(_records(scan)), names, ["file_path"]).selectExpr("column_names", values)
 
 
 def infer_types(
@@ -158,52 +161,58 @@ def write_csv(
         writer.options(**options, sep=sep).csv(draft)
 
 
-def _header_names(sep: str) -> Column:
-    fields = csv_text.split_fields(csv_text.without_line_end(F.col("header")), sep)
-    return F.transform(fields, lambda field: csv_text.unquote_tolerantly(field))
+def _header_names(sep: str) -> str:
+    return csv_text.texts_of(csv_text.without_line_end("header"), sep)
 
 
-def _field_numbers(names: Sequence[str], aliases: Mapping[str, str], sep: str) -> Column:
+def _field_numbers(names: Sequence[str], aliases: Mapping[str, str], sep: str) -> str:
     """Where a file's header has each name, or else its alias, from 1."""
-    spellings = (f"array({quote_text(name)}, {quote_text(aliases.get(name, name))})" for name in names)
 
-    def numbers(header: Column) -> Column:
-        def number(spelled: Column) -> Column:
-            places = (F.nullif(F.array_position(header, spelled[at]), F.lit(0)) for at in (0, 1))
-            missing = F.raise_error(F.format_string("%s has no column %s", "file_path", spelled[0]))
-            return F.coalesce(*places, missing).cast("int")
+    def number(name: str) -> str:
+        spellings = dict.fromkeys([name, aliases.get(name, name)])
+        places = (f"nullif(array_position(names, {quote_text(spelled)}), 0)" for spelled in spellings)
+        return f"coalesce({', '.join(places)}, raise_error(file_path || {quote_text(f' has no column {name}')}))"
 
-        return F.transform(F.expr(f"CAST(array({', '.join(spellings)}) AS array<array<string>>)"), number)
-
-    return F.transform(F.array(_header_names(sep)), numbers)[0]
+    return f"transform(array({_header_names(sep)}), names -> array({', '.join(map(number, names))}))[0]"
 
 
 def _read_columns(scan: CsvScan, types: Mapping[str, DataType]) -> DataFrame:
+    records = _unbroken(_records(scan, _field_numbers(list(types), {}, scan.sep)))
     values = (
-        f"CAST(nullif(get(values, {at}), '') AS {sql_type.simpleString()}) AS {quote_name(name)}"
+        f"CAST(nullif(value_{at}, '') AS {sql_type.simpleString()}) AS {quote_name(name)}"
         for at, (name, sql_type) in enumerate(types.items())
     )
-    return _unbroken(_records(scan, _field_numbers(list(types), {}, scan.sep))).selectExpr(*values)
-
+    return _with_values(records, len(types)).selectExpr(*values)
 
-def _records(scan: CsvScan, numbers: Column | None = None, n_fields: int | None = None) -> DataFrame:
-    """Each record's ``values`` in the fields with these ``numbers``, or in all, and its ``fault``.
 
-    Only those fields are unquoted, and an unquoted empty one is null. A header is left out unless it is broken.
-    """
-    text, is_sound, fields = F.col("listed.text"), F.col("is_sound"), F.col("fields")
-    listed = scan.parts(numbers, n_fields).select("*", F.posexplode_outer("records").alias("place", "listed"))
-    records = listed.where(F.expr("place >= int(starts_file)") | csv_text.is_damage(text)).withColumns(
-        {"record": csv_text.without_line_end(F.make_valid_utf8(text)), "is_sound": ~csv_text.is_damage(text)}
+def _records(scan: CsvScan, numbers: str | None = None, n_fields: int | None = None) -> DataFrame:
+    """Each record's ``fault``, and its ``fields`` unless they are ``picked``. Only a broken header is listed."""
+    is_damage = csv_text.is_damage("listed.text")
+    records = (
+        scan.parts(numbers, n_fields)
+        .selectExpr("*", "posexplode_outer(records) AS (place, listed)")
+        .where(f"place >= int(starts_file) OR {is_damage}")
+        .selectExpr("*", f"NOT {is_damage} AS is_sound", f"{csv_text.without_line_end('listed.text')} AS record")
     )
-    wanted = fields if numbers is None else F.transform("numbers", lambda number: F.get(fields, number - 1))
-    values = F.transform(wanted, lambda field: F.when(field != "", csv_text.unquote_tolerantly(field, is_sound)))
-    found = F.when(~is_sound, fault("broken", "record"))
+    found = F.when(F.expr("NOT is_sound"), fault("broken", "record"))
     if n_fields is not None:
-        found = found.when(F.array_size(fields) != n_fields, fault("field_count", "record"))
-    return derive_once(records, {"fields": csv_text.split_fields(F.col("record"), scan.sep)}).select(
-        "file_id", "file_path", F.coalesce("listed.picked", values).alias("values"), found.alias("fault")
-    )
+        found = found.when(F.expr(f"array_size(fields) != {n_fields}"), fault("field_count", "record"))
+    split = derive_once(records, {"fields": csv_text.split_fields("record", scan.sep)})
+    return split.select("file_id", "file_path", "numbers", "is_sound", "fields", "listed.picked", found.alias("fault"))
+
+
+def _with_values(records: DataFrame, n_values: int) -> DataFrame:
+    """Add ``value_0`` and so on for the wanted fields. Only they are unquoted, and an unquoted empty one is null.
+
+    They go by number, since a file may have a column called ``file_id`` or ``fault``.
+    """
+    for first in range(0, n_values, _VALUES_PER_STEP):
+        step = range(first, min(first + _VALUES_PER_STEP, n_values))
+        chosen = records.selectExpr("*", *(f"get(fields, get(numbers, {at}) - 1) AS field_{at}" for at in step))
+        texts = {at: csv_text.unquote_tolerantly(f"field_{at}", "is_sound") for at in step}
+        values = {f"value_{at}": f"if(field_{at} != '', {texts[at]}, get(picked, {at}))" for at in step}
+        records = derive_once(chosen, values)
+    return records
 
 
 def _unbroken(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,13 +34,14 @@ ship_with_tasks(__name__)
 Source = Location | Sequence[str]
 
 # Up to this size, parsing a file in one task costs less than scanning it twice.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # The first scan keeps the text at a block's edge up to this size. If more is needed after all, it is read again.
 KEPT_EDGE_BYTES = 128 * 1024
 
 _SMALLEST_BLOCK_BYTES = 4 * 1024 * 1024
 _LABEL = "task int, file_path string, block long, file_size long"
-_PARTS = "file_path string, starts_file boolean, numbers array<int>, records array<string>, picked array<array<string>>"
+_PARTS = "file_path string, starts_file boolean, numbers array<int>, text array<string>, picked array<array<string>>"
+_WHOLE_TEXT = f"make_valid_utf8({csv_text.strip_byte_order_mark('value')})"
 _PLANNING = threading.Lock()
 
 # A block sets the state, keeps it or turns it over, so it ends as the last one set it but for the turns since.
@@ -93,48 +94,43 @@ class CsvScan:
 
     def __init__(self, spark: SparkSession, source: Source, sep: str = ","):
         paths = list(source) if isinstance(source, (list, tuple)) else [str(source)]
-        is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+        is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
 
         def read(**options) -> DataFrame:
             with session_settings(spark, listing_settings(spark)):
                 return spark.read.text(paths, recursiveFileLookup=True, **options)
 
         self.sep, self._small, self._large = sep, read(wholetext=True), None
-        self._text = F.make_valid_utf8(csv_text.strip_byte_order_mark(F.col("value")))
         # Both tests use only the sizes that Spark has listed, and read nothing.
         n_bytes = int(str(self._small._jdf.queryExecution().analyzed().stats().sizeInBytes()))
         if n_bytes > WHOLE_FILE_BYTES and self._small.where(is_large).rdd.getNumPartitions():
-            self._small = self._small.where(~is_large)
+            self._small = self._small.where(f"NOT {is_large}")
             self._large = _Blocks(_block_lines(read(lineSep="\n").where(is_large), n_bytes), LineParser(sep))
 
     def headers(self) -> DataFrame:
         """The ``file_path`` of each file that has a record, and as ``header`` the first of them."""
-        first = csv_text.first_record_or_damage(self._text, self.sep)
+        first = csv_text.first_record_or_damage(_WHOLE_TEXT, self.sep)
         headers = derive_once(self._small.select("_metadata.file_path", "value"), {"header": first}).drop("value")
         if self._large:
             headers = headers.union(self._large.headers())
         return headers.where("header != ''")
 
-    def parts(self, numbers: Column | None = None, n_fields: int | None = None) -> DataFrame:
+    def parts(self, numbers: str | None = None, n_fields: int | None = None) -> DataFrame:
         """``file_id``, ``file_path``, ``starts_file``, the ``numbers`` of the wanted fields, and a part's ``records``.
 
-        ``numbers`` may depend on ``header`` and ``file_path``. A record has its ``text``, as
+        ``numbers`` is SQL over ``header`` and ``file_path``. A record has its ``text``, as
         ``csv_text.split_records_and_damage`` gives it, or else it is well-formed, has ``n_fields`` if that is
         given, and the values of the wanted fields are already ``picked``. The part that starts a file lists its header.
         """
-        numbers = F.lit(None).cast("array<int>") if numbers is None else numbers
-        records = csv_text.split_records_and_damage(self._text, self.sep)
-        parts = (
-            self._small.select("_metadata.file_path", records.alias("records"))
-            .selectExpr("*", "get(records, 0) AS header", "true AS starts_file")
-            .select("file_path", "starts_file", F.when(F.isnotnull("header"), numbers).alias("numbers"), "records")
-            .withColumn("picked", F.expr("CAST(array() AS array<array<string>>)"))
+        numbers = f"CAST(if(header IS NULL, NULL, {numbers or 'NULL'}) AS array<int>) AS numbers"
+        records = f"{csv_text.split_records_and_damage(_WHOLE_TEXT, self.sep)} AS text"
+        parts = self._small.selectExpr("_metadata.file_path", records, "get(text, 0) AS header").selectExpr(
+            "file_path", "true AS starts_file", numbers, "text", "CAST(array() AS array<array<string>>) AS picked"
         )
         if self._large:
-            parts = parts.unionByName(self._large.parts(numbers, n_fields))
-        listed = F.arrays_zip(F.col("records").alias("text"), "picked").alias("records")
-        file_id = delivery_id(F.col("file_path")).alias("file_id")
-        return parts.select(file_id, "file_path", "starts_file", "numbers", listed)
+            parts = parts.union(self._large.parts(numbers, n_fields))
+        file_id = f"{delivery_id('file_path')} AS file_id"
+        return parts.selectExpr(file_id, "file_path", "starts_file", "numbers", "arrays_zip(text, picked) AS records")
 
 
 class _Blocks:
@@ -163,27 +159,27 @@ class _Blocks:
     def headers(self) -> DataFrame:
         return self._blocks.where("starts_file OR has_cut_header").select("file_path", "header")
 
-    def parts(self, numbers: Column, n_fields: int | None) -> DataFrame:
+    def parts(self, numbers: str, n_fields: int | None) -> DataFrame:
         parser, schema = self._parser, to_arrow_schema(StructType.fromDDL(_PARTS))
 
         def parse(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
             for records in filter(len, parser.records(batches)):
                 picked = parser.pick(records, label["numbers"], n_fields)
-                texts = pc.if_else(picked.is_null(), records, None).view(pa.string())
-                lists = (pa.ListArray.from_arrays([0, len(records)], values) for values in (texts, picked))
+                texts = pc.if_else(picked.is_null(), records, None) if picked.null_count else records[:0]
+                lists = (pa.ListArray.from_arrays([0, len(part)], part) for part in (texts.view(pa.string()), picked))
                 yield pa.record_batch([*([value] for value in label.values()), *lists], schema)
                 label["starts_file"] = False
 
         headed = self._blocks.where("header IS NOT NULL")
-        cuts = headed.select("task", "own_start", "own_end", "starts_file", numbers.alias("numbers"))
+        cuts = headed.selectExpr("task", "own_start", "own_end", "starts_file", numbers)
         own = self._lines.join(F.broadcast(cuts), "task").selectExpr(
             "if(line_no = 0, struct(label.file_path, starts_file, numbers), NULL) AS label",
             "if(line_no >= own_start AND line_no < own_end, line, '') AS line",
         )
-        parts = _per_block(own, parse, _PARTS)
+        parts = _per_block(own, parse, _PARTS).withColumn("text", F.expr("transform(text, t -> make_valid_utf8(t))"))
         if self._crossing is None:
             return parts
-        return parts.union(self._crossing.select("file_path", "starts_file", numbers, F.array("record"), F.array()))
+        return parts.union(self._crossing.selectExpr("file_path", "starts_file", numbers, "array(record)", "array()"))
 
 
 def _block_lines(lines: DataFrame, n_bytes: int) -> DataFrame:

@@ -9,31 +9,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadbay.runtime import Location, session_settings
+from loadbay.runtime import LISTING_TASKS, Location, session_settings
 
 _FOLDER_PREFIX = "/file_id="
 
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """List many folders in one wave of tasks. By default each folder costs a task of its own."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    return {LISTING_TASKS: spark.sparkContext.defaultParallelism}
 
 
 def read_deliveries(spark: SparkSession, load: Callable[[], DataFrame]) -> DataFrame:
     """Call a file reader, and add ``file_id`` and ``file_path`` to its records."""
     with session_settings(spark, listing_settings(spark)):
         records = load()
-    path = F.col("_metadata.file_path")
-    return records.select(delivery_id(path).alias("file_id"), path.alias("file_path"), "*")
+    return records.selectExpr(f"{delivery_id('_metadata.file_path')} AS file_id", "_metadata.file_path", "*")
 
 
-def delivery_id(path: Column) -> Column:
-    """The number of the delivery that a file belongs to."""
-    number = F.substring_index(F.substring_index(path, _FOLDER_PREFIX, -1), "/", 1)
-    return F.coalesce(F.when(path.contains(_FOLDER_PREFIX), number.try_cast("bigint")), F.xxhash64(path))
+def delivery_id(path: str) -> str:
+    """SQL for the number of the delivery that a file belongs to."""
+    number = f"try_cast(substring_index(substring_index({path}, '{_FOLDER_PREFIX}', -1), '/', 1) AS bigint)"
+    return f"coalesce(if(contains({path}, '{_FOLDER_PREFIX}'), {number}, NULL), xxhash64({path}))"
 
 
 def require_delivery(spark: SparkSession, source: Location) -> None:

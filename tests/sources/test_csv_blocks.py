@@ -26,6 +26,11 @@ RECORD = re.compile(rf"({FIELD}(?:,{FIELD})*)(?:\r?\n|\Z)")
 LINE = re.compile(r"([^\n]*?)(?:\r?\n|\Z)")
 
 
+@pytest.fixture(autouse=True)
+def large_from_16_mb(monkeypatch):
+    monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 16 << 20)
+
+
 def plain_records(text):
     """One parser from start to end: a well-formed record if one starts here, else this line as damage."""
     at = 0
@@ -75,7 +80,7 @@ def test_any_bytes_give_the_same_records_whole_and_in_blocks(
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
             scan = csv_parts.CsvScan(spark, tmp_path)
         headers = dict(rows_of(scan.headers()))
-        parts = scan.parts().withColumn("records", F.transform("records.text", F.make_valid_utf8))
+        parts = scan.parts().withColumn("records", F.col("records.text"))
         found = [
             (part.file_id, described(headers[part.file_path]), part.starts_file and at == 0, described(listed))
             for part in parts.collect()
