@@ -243,4 +243,5 @@ def _per_block(lines: DataFrame, work: Callable[[dict, Iterator[pa.Array]], Iter
             yield from work(json.loads(first["label"][0].as_py()), texts)
 
     # Spark measures a batch after each row, which is slow for a nested column even if it is null.
-    return lines.selectExpr("to_json(label) AS label", "line").mapInArrow(run, schema)
+    label = F.to_json("label", {"ignoreNullFields": "false"}).alias("label")
+    return lines.select(label, "line").mapInArrow(run, schema)
