@@ -33,8 +33,13 @@ ship_with_tasks(__name__)
 
 Source = Location | Sequence[str]
 
-# Up to this size, parsing a file in one task costs less than scanning it twice.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# The session setting for the size up to which a file is parsed by one task. Below the default, that costs less
+# than scanning it twice. A compressed file counts as eight times its size.
+WHOLE_FILE_SETTING = "loadbay.csv.wholeFileBytes"
+_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_EXPANSION = 8
+_IS_COMPRESSED = r"rlike(_metadata.file_name, r'(?i)\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$')"
+
 # The first scan keeps the text at a block's edge up to this size. If more is needed after all, it is read again.
 KEPT_EDGE_BYTES = 128 * 1024
 
@@ -94,7 +99,8 @@ class CsvScan:
 
     def __init__(self, spark: SparkSession, source: Source, sep: str = ","):
         paths = list(source) if isinstance(source, (list, tuple)) else [str(source)]
-        is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
+        limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(_WHOLE_FILE_BYTES)))
+        is_large = f"_metadata.file_size * if({_IS_COMPRESSED}, {_EXPANSION}, 1) > {limit}"
 
         def read(**options) -> DataFrame:
             with session_settings(spark, listing_settings(spark)):
@@ -103,7 +109,7 @@ class CsvScan:
         self.sep, self._small, self._large = sep, read(wholetext=True), None
         # Both tests use only the sizes that Spark has listed, and read nothing.
         n_bytes = int(str(self._small._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-        if n_bytes > WHOLE_FILE_BYTES and self._small.where(is_large).rdd.getNumPartitions():
+        if n_bytes * _EXPANSION > limit and self._small.where(is_large).rdd.getNumPartitions():
             self._small = self._small.where(f"NOT {is_large}")
             self._large = _Blocks(_block_lines(read(lineSep="\n").where(is_large), n_bytes), LineParser(sep))
 

@@ -182,3 +182,15 @@ def test_a_range_of_days_is_replaced_exactly(spark, table):
     catalog.replace_days(days("new", 2), table, "day", date(2023, 1, 2), date(2023, 1, 3))
     held = catalog.read_table(spark, table).select("label", F.day("day"))
     assert_same_rows(held, [("old", 1), ("new", 2), ("old", 4)])
+
+
+def test_versions_work_in_a_folder_with_unusual_characters(spark, tmp_path, new_rows):
+    catalog.create_schema(spark, "unusual", tmp_path / "a b%20é")
+    table = "unusual.Purchases"
+    catalog.create_table(spark, table, PURCHASES)
+    catalog.append_once(frame(spark, PURCHASES.schema, OLD), table, "first")
+    catalog.replace_rows(new_rows, table)
+    assert_same_rows(spark.table(table), NEW)
+    restore_version(spark, table)
+    assert remove_old_versions(spark, table) == 1
+    assert_same_rows(spark.table(table), OLD)

@@ -1,5 +1,6 @@
 """Large CSV files give the same records as small ones, whatever their bytes. The damage is made up for the tests."""
 
+import gzip
 import random
 import re
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from loadbay.plans import reviews
 from loadbay.runtime import session_settings, shared_folder
 from loadbay.sources import catalog, csv_parts
-from loadbay.sources.csv_files import read_csv, read_csv_by_name, read_csv_by_position
+from loadbay.sources.csv_files import read_csv, read_csv_as_lists, read_csv_by_name, read_csv_by_position
 from loadbay.sources.csv_lines import LineParser
 from loadbay.streaming.arrivals import Run
 from loadbay.streaming.loads import ingest_on_arrival
@@ -27,8 +28,14 @@ LINE = re.compile(r"([^\n]*?)(?:\r?\n|\Z)")
 
 
 @pytest.fixture(autouse=True)
-def large_from_16_mb(monkeypatch):
-    monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 16 << 20)
+def large_from_16_mb(spark):
+    with session_settings(spark, {csv_parts.WHOLE_FILE_SETTING: 16 << 20}):
+        yield
+
+
+def in_blocks(spark, block_bytes, beyond_bytes=0):
+    sizes = {"spark.sql.files.maxPartitionBytes": block_bytes, csv_parts.WHOLE_FILE_SETTING: beyond_bytes}
+    return session_settings(spark, sizes)
 
 
 def plain_records(text):
@@ -76,8 +83,7 @@ def test_any_bytes_give_the_same_records_whole_and_in_blocks(
 
     monkeypatch.setattr(csv_parts, "KEPT_EDGE_BYTES", kept_bytes)
     for whole_file_bytes in (1 << 20, 0):
-        monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", whole_file_bytes)
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        with in_blocks(spark, block_bytes, whole_file_bytes):
             scan = csv_parts.CsvScan(spark, tmp_path)
         headers = dict(rows_of(scan.headers()))
         parts = scan.parts().withColumn("records", F.col("records.text"))
@@ -109,18 +115,25 @@ def test_any_bytes_give_the_same_rows_whole_and_in_blocks(spark, tmp_path, monke
         return [row for rows in both for row in rows_of(rows.select("*", "fault.*").drop("fault"))]
 
     whole = read_every_way()
-    monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 0)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+    with in_blocks(spark, 5000):
         assert_same_rows(read_every_way(), whole)
 
 
+def test_a_compressed_file_is_streamed_although_it_is_small(spark, tmp_path):
+    packed = gzip.compress(b"a,b\r\n" + b'1,"two\nlines"\r\n' * 30_000)
+    (tmp_path / "a.csv.gz").write_bytes(packed)
+    with in_blocks(spark, 100, 2 * len(packed)):
+        assert csv_parts.CsvScan(spark, tmp_path).parts().count() > 5
+        assert_same_rows(read_csv_as_lists(spark, tmp_path), [(["a", "b"], ["1", "two\nlines"])] * 30_000)
+
+
 @pytest.mark.parametrize("strays", [[20_000], [20_000, 70_001]])
 def test_stray_quotes_in_a_large_file_spoil_only_their_own_reviews(spark, tmp_path, strays):
     text = "a good film,\n" + "in many ways " * 13 + '\nand "so" on'
     quoted = text.replace('"', '""')
     lines = [f'7,a good 6" plate,{at}' if at in strays else f'7,"{quoted}",{at}' for at in range(100_000)]
     source = write_files(tmp_path / "in", {"reviews.csv": "\n".join(["cid,review_str,id_review", *lines])})
-    assert folder_bytes(source) > csv_parts.WHOLE_FILE_BYTES
+    assert folder_bytes(source) > 16 << 20
 
     found = read_csv_by_name(spark, source, ["review_str"]).groupBy("review_str", "fault.reason").count()
     assert_same_rows(found, [(text, None, 100_000 - len(strays)), ('a good 6" plate', "broken", len(strays))])

@@ -39,13 +39,10 @@ def read_plainly(text):
 
 def test_every_short_text(spark):
     texts = ["".join(letters) for n in range(7) for letters in itertools.product('a",\r\n', repeat=n)]
-    text = F.col("text")
-    records = F.transform(
-        csv_text.split_records(text),
-        lambda record: F.transform(csv_text.split_fields(record), csv_text.field_value),
-    )
-    if_readable = F.when(csv_text.is_well_formed(text), records)
-    rows = frame(spark, "text string", zip(texts)).select(text, if_readable)
+    values = f"transform({csv_text.split_fields('record')}, field -> {csv_text.field_value('field')})"
+    records = f"transform({csv_text.split_records('text')}, record -> {values})"
+    if_readable = f"if({csv_text.is_well_formed('text')}, {records}, NULL)"
+    rows = frame(spark, "text string", zip(texts)).selectExpr("text", if_readable)
     assert dict(rows_of(rows)) == {text: read_plainly(text) for text in texts}
 
 

@@ -20,9 +20,9 @@ LINE = ",".join(record())
 
 @pytest.fixture(params=["whole", "in blocks"])
 def any_size(request, spark, monkeypatch):
-    if request.param == "in blocks":
-        monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_parts, "_SMALLEST_BLOCK_BYTES", 1)
+    monkeypatch.setattr(csv_parts, "_SMALLEST_BLOCK_BYTES", 1)
+    with session_settings(spark, {csv_parts.WHOLE_FILE_SETTING: 0} if request.param == "in blocks" else {}):
+        yield
 
 
 def test_line_ends_are_kept_in_quotes_and_may_be_mixed_between_records(spark, tmp_path, table, any_size):
@@ -74,7 +74,7 @@ def test_each_review_file_is_bound_by_its_own_header(spark, tmp_path, any_size):
 
 
 @pytest.mark.parametrize("sep, batch_lines", [(",", 50), ("|", 700), ("\t", 10_000)])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, sep, batch_lines):
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, sep, batch_lines):
     chooser = random.Random(1)
     pieces = ["x", "é", '"', "\n", "\r\n", "\r", sep, "\n\n", " "]
     records = [["".join(chooser.choices(pieces, k=chooser.randrange(1, 9))) for _ in "abc"] for _ in range(1500)]
@@ -82,9 +82,8 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, sep,
     with io.StringIO(newline="") as text:
         csv.writer(text, delimiter=sep).writerows([["a", "line\nbreak", "c"], *records])
         write_files(tmp_path, {"one.csv": text.getvalue()})
-    monkeypatch.setattr(csv_parts, "WHOLE_FILE_BYTES", 1000)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}):
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000, csv_parts.WHOLE_FILE_SETTING: 1000}):
             found = read_csv_by_position(spark, tmp_path, ["a", "b", "c"], sep)
         assert_same_rows(found.select("a", "b", "c", "fault"), [(*fields, None) for fields in records])
     assert found.select(F.spark_partition_id()).distinct().count() >= 4
