@@ -50,7 +50,7 @@ JOBS = (
     purchase_upkeep.deduplicate_table,
     commands.list_versions,
     table_versions.restore_version,
-    table_versions.remove_old_versions,
+    commands.remove_old_versions,
     commands.copy_to_keyed_table,
     keyed_tables.compact_table,
     exports.export_query,

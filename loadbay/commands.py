@@ -22,14 +22,13 @@ from loadbay.plans.purchase_upkeep import InvoiceMerge
 from loadbay.plans.purchases import Cleaning
 from loadbay.quality import queries as quality
 from loadbay.runtime import Location, require_apart
-from loadbay.sources import catalog
+from loadbay.sources import catalog, table_versions
 from loadbay.sources.csv_documents import read_documents
 from loadbay.sources.csv_files import read_csv, read_csv_by_position
 from loadbay.sources.database import Database, publish_rows
 from loadbay.sources.datasets import DATASETS, read_parquet, write_parquet
 from loadbay.sources.deliveries import require_delivery
 from loadbay.sources.keyed_tables import create_keyed_table
-from loadbay.sources.table_versions import stored_versions
 from loadbay.streaming import loads, versions
 from loadbay.streaming.arrivals import Run, arriving_parquet
 
@@ -82,10 +81,16 @@ def refresh_or_quarantine(
 
 def list_versions(spark: SparkSession, table: str) -> DataFrame:
     """List a table's stored versions. Each can be queried under its own name."""
-    listed = [asdict(version) for version in stored_versions(spark, table)]
+    listed = [asdict(version) for version in table_versions.stored_versions(spark, table)]
     return small_table(spark, listed, "number int, table string, replaced int, is_current boolean")
 
 
+def remove_old_versions(spark: SparkSession, table: str, keep: int = 0) -> DataFrame:
+    """Delete a table's versions, but for the current one and the ``keep`` newest others, and list what is left."""
+    table_versions.remove_old_versions(spark, table, keep)
+    return list_versions(spark, table)
+
+
 def copy_to_keyed_table(spark: SparkSession, source_table: str, table: str, keys: str) -> None:
     """Copy a table into a keyed one, which takes merges without being rewritten. Separate several keys by commas."""
     rows = catalog.read_table(spark, source_table)

@@ -1,4 +1,4 @@
-"""Column expressions. All are built-in Spark functions, so they run inside the JVM.
+"""Expressions, as columns or SQL text. All are built-in Spark functions, so they run inside the JVM.
 
 None depends on the session's time zone or on ANSI mode.
 """

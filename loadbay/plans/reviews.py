@@ -12,7 +12,7 @@ from loadbay.functions.missing import is_filled, null_if_empty
 from loadbay.functions.text import POSITIVE_KEYWORD, keyword_flag
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.rows import stamp_run_time
-from loadbay.operators.snapshots import materialize, snapshot
+from loadbay.operators.snapshots import snapshot, store
 from loadbay.plans.loading import write_load
 from loadbay.runtime import Location, require_apart
 from loadbay.sources import catalog
@@ -78,7 +78,7 @@ def classify_reviews_typed(
     """
     require_apart(spark, source, destination)
     flag = keyword_flag(F.col("review_str"), keyword)
-    flagged = materialize(_read_reviews(spark, source).withColumn("positive_review", flag).drop("review_str"))
+    flagged = store(_read_reviews(spark, source).withColumn("positive_review", flag).drop("review_str"), "flags")
 
     def stage(reviews: DataFrame) -> None:
         write_csv(reviews.select("cid", "positive_review", F.col("id_review").alias("review_id")), destination)

@@ -60,7 +60,8 @@ _CHAIN = """
                first(first_record, true) OVER so_far AS header,
                first_line IS NOT NULL AND count(first_line) OVER so_far = 1 AS is_first,
                lead(closes) IGNORE NULLS OVER so_far <=> true AS gets_closed,
-               lead(block) OVER so_far IS NULL AND (sum(n_bytes) OVER so_far) - file_size IN (1, -2) AS lacks_lf
+               lead(block) OVER so_far IS NULL AS is_last,
+               (sum(n_bytes) OVER so_far) - file_size IN (1, -2) AS lacks_lf
         FROM {surveyed}
         WINDOW so_far AS (PARTITION BY file_path ORDER BY block)
     ), ended AS (
@@ -80,7 +81,7 @@ _CHAIN = """
            if(own_end = n_lines, NULL, string(tail)) AS tail,
            is_first AND first_line < own_end AS starts_file,
            is_first AND first_line = own_end AS has_cut_header,
-           lacks_lf AND ends_in_cr AS has_lone_cr
+           is_last AND lacks_lf AND ends_in_cr AS has_lone_cr
     FROM linked
 """
 _CHAIN_FIGURES = {
@@ -140,7 +141,7 @@ class CsvScan:
 
 
 class _Blocks:
-    """The blocks of the large files, each with the range of lines that are its own to parse.
+    """The blocks of the large files, each with the range of lines that are its own to parse. The others are blanked.
 
     What is broadcast to the lines is a few numbers for each task of their scan.
     """

@@ -12,7 +12,7 @@ import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -53,7 +53,7 @@ def restore_version(spark: SparkSession, table: str, number: int | None = None)
         raise LookupError(f"{table} has no such version, only {[version.number for version in versions]}")
     metastore.set_location(spark, table, chosen.location)
     log.info("%s is at version %d again", table, chosen.number)
-    return chosen
+    return replace(chosen, is_current=True)
 
 
 def remove_old_versions(spark: SparkSession, table: str, keep: int = 0) -> int:

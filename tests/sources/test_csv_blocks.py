@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loadbay.plans import reviews
+from loadbay.plans import purchases, reviews
 from loadbay.runtime import session_settings, shared_folder
 from loadbay.sources import catalog, csv_parts
 from loadbay.sources.csv_files import read_csv, read_csv_as_lists, read_csv_by_name, read_csv_by_position
@@ -127,6 +127,12 @@ def test_a_compressed_file_is_streamed_although_it_is_small(spark, tmp_path):
         assert_same_rows(read_csv_as_lists(spark, tmp_path), [(["a", "b"], ["1", "two\nlines"])] * 30_000)
 
 
+def test_a_large_file_that_is_named_twice_is_read_once(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": "a\n1\n"})
+    with in_blocks(spark, 100):
+        assert rows_of(read_csv(spark, [str(tmp_path), str(tmp_path / "a.csv")], "a int")) == [(1,)]
+
+
 @pytest.mark.parametrize("strays", [[20_000], [20_000, 70_001]])
 def test_stray_quotes_in_a_large_file_spoil_only_their_own_reviews(spark, tmp_path, strays):
     text = "a good film,\n" + "in many ways " * 13 + '\nand "so" on'
@@ -153,6 +159,13 @@ def test_a_stray_quote_in_a_large_file_quarantines_one_purchase(spark, tmp_path,
     assert [catalog.read_table(spark, name).count() for name in (table, f"{table}_unfit")] == [99_999, 1]
 
 
+def test_a_load_of_a_large_file_shuffles_next_to_nothing(spark, tmp_path, table):
+    lines = [record(invoice_number=str(number), detail="a mug\n" + "of some size " * 10) for number in range(100_000)]
+    source, before = write_files(tmp_path, {1: purchase_csv(*lines)}), shuffled_bytes(spark)
+    assert purchases.import_purchases(spark, source, table).rows_loaded == 100_000
+    assert shuffled_bytes(spark) - before < 0.01 * folder_bytes(source)
+
+
 def test_stray_quotes_far_apart_gather_nothing_in_one_task(spark, tmp_path):
     lines = ["7," + "x" * 180] * 100_000
     lines[10], lines[-10] = '7,"an open quote', '7,a 6" plate'

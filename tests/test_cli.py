@@ -49,6 +49,22 @@ def test_importing_and_exporting(run, tmp_path, table):
     assert run("export-purchases", table, tmp_path / "out", "--single-file") == "rows: 1\n"
 
 
+def test_refreshing_undoing_and_cleaning_up(spark, run, tmp_path, table):
+    run("refresh-purchases", write_files(tmp_path / "monday", {1: purchase_csv(record())}), table)
+    tuesday = write_files(tmp_path / "tuesday", {2: purchase_csv(record(quantity="5"), record(quantity="x"))})
+    assert "rows_quarantined: 1" in run("refresh-or-quarantine", tuesday, table, f"{table}_unfit", "tuesday")
+    assert_same_rows(read_table(spark, table), [purchase(quantity=5)])
+    assert "number: 2" in run("restore-version", table)
+    assert run("list-versions", table).count("__version_") == 3
+    assert run("remove-old-versions", table).count("__version_") == 1
+
+    run("copy-to-keyed-table", table, f"{table}_keyed", "invoice_number")
+    run("compact-table", f"{table}_keyed")
+    run("export-query", f"SELECT quantity, invoice_date FROM {table}_keyed", tmp_path / "out", "--sep=|")
+    assert run("load-inferred-table", tmp_path / "out", f"{table}_inferred", "--sep=|") == "rows: 1\n"
+    assert_same_rows(read_table(spark, f"{table}_inferred"), [purchase()[3:5]])
+
+
 @pytest.mark.parametrize(
     ("command", "dataset", "last_arguments"),
     [
