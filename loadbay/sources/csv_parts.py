@@ -46,12 +46,13 @@ KEPT_EDGE_BYTES = 128 * 1024
 _SMALLEST_BLOCK_BYTES = 4 * 1024 * 1024
 _LABEL = "task int, file_path string, block long, file_size long"
 _PARTS = "file_path string, starts_file boolean, numbers array<int>, text array<string>, picked array<array<string>>"
-_WHOLE_TEXT = f"make_valid_utf8({csv_text.strip_byte_order_mark('value')})"
+_WHOLE_TEXT = rf"make_valid_utf8({csv_text.strip_byte_order_mark('value')}) || if({_IS_COMPRESSED}, '\n', '')"
 _PLANNING = threading.Lock()
 
 # A block sets the state, keeps it or turns it over, so it ends as the last one set it but for the turns since.
 # A record that is open there is one only if the next block with a deciding line closes it. The bytes were counted
 # with an LF after every line and without a byte-order mark, which shows whether the last line really has one.
+# A compressed file has no size to compare them with.
 _CHAIN = """
     WITH placed AS (
         SELECT *,
@@ -61,7 +62,7 @@ _CHAIN = """
                first_line IS NOT NULL AND count(first_line) OVER so_far = 1 AS is_first,
                lead(closes) IGNORE NULLS OVER so_far <=> true AS gets_closed,
                lead(block) OVER so_far IS NULL AS is_last,
-               (sum(n_bytes) OVER so_far) - file_size IN (1, -2) AS lacks_lf
+               ((sum(n_bytes) OVER so_far) - file_size IN (1, -2)) IS TRUE AS lacks_lf
         FROM {surveyed}
         WINDOW so_far AS (PARTITION BY file_path ORDER BY block)
     ), ended AS (
@@ -95,7 +96,8 @@ _CHAIN_FIGURES = {
 class CsvScan:
     """The files of a source, which is a file, a folder or a list of files. Large ones get their first scan here.
 
-    A record is read whole however long it is, or fails the job if it is too long for Spark.
+    A record is read whole however long it is, or fails the job if it is too long for Spark. A compressed file marks
+    its own end, so a CR there is no sign that it was cut short, and counts as a line end.
     """
 
     def __init__(self, spark: SparkSession, source: Source, sep: str = ","):
@@ -117,7 +119,8 @@ class CsvScan:
     def headers(self) -> DataFrame:
         """The ``file_path`` of each file that has a record, and as ``header`` the first of them."""
         first = csv_text.first_record_or_damage(_WHOLE_TEXT, self.sep)
-        headers = derive_once(self._small.select("_metadata.file_path", "value"), {"header": first}).drop("value")
+        files = self._small.select("_metadata", "value")
+        headers = derive_once(files, {"header": first}).select("_metadata.file_path", "header")
         if self._large:
             headers = headers.union(self._large.headers())
         return headers.where("header != ''")
@@ -200,7 +203,7 @@ def _block_lines(lines: DataFrame, n_bytes: int) -> DataFrame:
         "value AS line",
         "_metadata.file_path",
         "_metadata.file_block_start AS block",
-        "_metadata.file_size",
+        f"if({_IS_COMPRESSED}, NULL, _metadata.file_size) AS file_size",
     ).selectExpr(
         *("task", "line_no", "line"),
         "if(line_no = 0, struct(task, file_path, block, file_size), NULL) AS label",

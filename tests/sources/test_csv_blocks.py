@@ -1,5 +1,6 @@
 """Large CSV files give the same records as small ones, whatever their bytes. The damage is made up for the tests."""
 
+import bz2
 import gzip
 import random
 import re
@@ -127,6 +128,25 @@ def test_a_compressed_file_is_streamed_although_it_is_small(spark, tmp_path):
         assert_same_rows(read_csv_as_lists(spark, tmp_path), [(["a", "b"], ["1", "two\nlines"])] * 30_000)
 
 
+@pytest.mark.parametrize("suffix, pack", [("gz", gzip.compress), ("bz2", bz2.compress)])
+def test_compressed_bytes_give_the_same_records_whole_and_in_blocks(spark, tmp_path, suffix, pack):
+    """The long file has several bzip2 blocks, so that it is cut between them."""
+    chooser = random.Random(suffix)
+    contents = [b"".join(chooser.choices(PIECES, k=length)) for length in (*range(0, 60, 10), 250_000)]
+    contents += [b"a,b\r", b"a\r\n1\r\n", b"a\n1\r\r", b'\xef\xbb\xbfa\n"two\nlines"\r', b'a\n6" plate\r']
+    expected = []
+    for number, content in enumerate(contents):
+        (tmp_path / f"file_id={number}").mkdir()
+        (tmp_path / f"file_id={number}/part.csv.{suffix}").write_bytes(pack(content, compresslevel=1))
+        expected += [(number, found) for found in plain_records(content.decode("utf-8-sig", errors="replace") + "\n")]
+
+    for whole_file_bytes in (16 << 20, 0):
+        with in_blocks(spark, 20_000, whole_file_bytes):
+            parts = csv_parts.CsvScan(spark, tmp_path).parts()
+        listed = rows_of(parts.select("file_id", F.explode("records.text")))
+        assert_same_rows([(number, described(text)) for number, text in listed], expected)
+
+
 def test_a_large_file_that_is_named_twice_is_read_once(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "a\n1\n"})
     with in_blocks(spark, 100):
