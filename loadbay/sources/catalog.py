@@ -8,7 +8,6 @@ writer at a time.
 from __future__ import annotations
 
 import hashlib
-import logging
 import re
 from datetime import date
 
@@ -24,8 +23,6 @@ from loadbay.sources import metastore, table_versions
 from loadbay.sources.changes import TableFolder
 from loadbay.sources.deliveries import listing_settings
 
-log = logging.getLogger(__name__)
-
 LOAD_ID = Field("load_id")
 
 # A keyed table is a view, and has the name of the table behind it in this property.
@@ -65,8 +62,9 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     """False also if the table's schema is absent. A table that a stopped rebuild set aside is put back."""
     if spark.catalog.tableExists(quote_table(table)):
         return True
-    if spark.catalog.tableExists(quote_table(_retired(table))):
-        metastore.rename(spark, _retired(table), table)
+    retired = table_versions.retired_name(table)
+    if spark.catalog.tableExists(quote_table(retired)):
+        metastore.rename(spark, retired, table)
         return True
     return False
 
@@ -121,7 +119,7 @@ def drop_table(spark: SparkSession, table: str) -> None:
         metastore.drop(spark, changes)
         return
     table_versions.end_history(spark, table, exists=True)
-    for name in (_retired(table), table):
+    for name in (table_versions.retired_name(table), table):
         metastore.drop(spark, name)
 
 
@@ -182,8 +180,8 @@ def replace_rows(
 
     A stop at any point leaves the old rows or the new. The old version stays stored until a cleanup.
 
-    The table keeps its definition unless another is given, which rebuilds it and ends its history. With
-    ``keep_if_empty``, a table is never replaced by nothing.
+    The table keeps its definition unless another is given. That rebuilds it, and of its history only the replaced
+    version stays. With ``keep_if_empty``, a table is never replaced by nothing.
     """
     spark = rows.sparkSession
     _changeable_folder(spark, table)
@@ -218,10 +216,6 @@ def receipts_folder(spark: SparkSession, table: str) -> str:
     return folder
 
 
-def _retired(table: str) -> str:
-    return f"{table}__retired"
-
-
 def _add_files(rows: DataFrame, table: str, folder: TableFolder, receipt: str | None = None) -> int:
     spark, staged = rows.sparkSession, folder.new_staging_folder()
     n_rows = observed(enforce(rows, definition_of(spark, table)), lambda df: df.write.parquet(staged))["n_rows"]
@@ -264,12 +258,7 @@ def _rebuild(rows: DataFrame, table: str, definition: Definition, keep_if_empty:
     try:
         n_rows = append_rows(rows, successor)
         if n_rows or not keep_if_empty:
-            log.warning("%s gets a new definition", table)
-            table_versions.end_history(spark, table, exists=True)
-            metastore.drop(spark, _retired(table))
-            metastore.rename(spark, table, _retired(table))
-            metastore.rename(spark, successor, table)
-            metastore.drop(spark, _retired(table))
+            table_versions.take_over(spark, table, successor)
     finally:
         table_exists(spark, table)
         metastore.drop(spark, successor)

@@ -45,12 +45,19 @@ def stored_versions(spark: SparkSession, table: str) -> list[Version]:
 
 
 def restore_version(spark: SparkSession, table: str, number: int | None = None) -> Version:
-    """Undo a table's last replacement, or make the version with the given number current. Every version is kept."""
+    """Undo a table's last replacement, or make the version with the given number current.
+
+    Every version is kept, unless the chosen one has another definition and must ``take_over`` the table.
+    """
     versions = stored_versions(spark, table)
     wanted = number or next((version.replaced for version in versions if version.is_current), None)
     chosen = next((version for version in versions if version.number == wanted), None)
     if chosen is None:
         raise LookupError(f"{table} has no such version, only {[version.number for version in versions]}")
+    # Columns that the table has gained since are null in the version's rows.
+    then, now = (metastore.details(spark, name)["columns"] for name in (chosen.table, table))
+    if then != now[: len(then)]:
+        return take_over(spark, table, chosen.table)
     metastore.set_location(spark, table, chosen.location)
     log.info("%s is at version %d again", table, chosen.number)
     return replace(chosen, is_current=True)
@@ -81,8 +88,7 @@ class Draft:
 def next_version(spark: SparkSession, table: str) -> Iterator[Draft]:
     """A draft with the table's definition, which becomes its current version if the block succeeds."""
     location = _location(spark, table)
-    # A rebuild that was stopped leaves the table in the folder of a version that is no longer listed.
-    last = max([0, *_numbers(spark, table), *map(int, re.findall(r"__version_(\d+)$", location))])
+    last = _last_number(spark, table, location)
     current = next((version.number for version in _versions(spark, table, location) if version.is_current), 0)
     if not current:
         current = last = last + 1
@@ -101,6 +107,33 @@ def next_version(spark: SparkSession, table: str) -> Iterator[Draft]:
         metastore.set_location(spark, table, _location(spark, draft.table))
 
 
+def take_over(spark: SparkSession, table: str, successor: str) -> Version:
+    """Give the table's name to a filled ``successor`` with another definition, which no one catalog update can do.
+
+    The history starts anew with two versions: the table as it was, so that this can be undone, and the successor.
+    The renames move their folders, so a query that is reading the table fails. After a stop between them the table
+    is found under its ``retired_name``.
+    """
+    last = _last_number(spark, table, _location(spark, table))
+    incoming, retired = unique_name(f"{table}__next"), retired_name(table)
+    metastore.rename(spark, successor, incoming)
+    end_history(spark, table, exists=True)
+    metastore.drop(spark, retired)
+    metastore.rename(spark, table, retired)
+    metastore.rename(spark, incoming, table)
+    metastore.set_property(spark, retired, _REPLACED, "0")
+    metastore.rename(spark, retired, _name(table, last + 1))
+    current = Version(last + 2, _create(spark, table, last + 2, str(last + 1)), _location(spark, table), last + 1, True)
+    metastore.set_location(spark, current.table, current.location)
+    log.warning("%s has a new definition, and its former rows are version %d", table, current.replaced)
+    return current
+
+
+def retired_name(table: str) -> str:
+    """What a table is called while a successor takes over."""
+    return f"{table}__retired"
+
+
 def end_history(spark: SparkSession, table: str, exists: bool) -> None:
     """Drop every version. If the table still ``exists``, it keeps its current rows."""
     for version in list(_versions(spark, table, _location(spark, table) if exists else None)):
@@ -109,6 +142,11 @@ def end_history(spark: SparkSession, table: str, exists: bool) -> None:
         metastore.drop(spark, version.table)
 
 
+def _last_number(spark: SparkSession, table: str, location: str) -> int:
+    """A stopped takeover can leave the table in the folder of a version that is no longer listed."""
+    return max([0, *_numbers(spark, table), *map(int, re.findall(r"__version_(\d+)$", location))])
+
+
 def _versions(spark: SparkSession, table: str, current_location: str | None) -> Iterator[Version]:
     for number in sorted(_numbers(spark, table), reverse=True):
         details = metastore.details(spark, _name(table, number))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.definitions import PURCHASES, Definition, Field
 from loadbay.sources import catalog, metastore
 from loadbay.sources.folders import Files
-from loadbay.sources.table_versions import remove_old_versions, restore_version, stored_versions
+from loadbay.sources.table_versions import remove_old_versions, restore_version, retired_name, stored_versions
 from tests.building import failing_midway, frame, purchase, stopped_at_each_statement
 from tests.comparing import assert_same_rows, rows_of
 
@@ -119,6 +119,35 @@ def test_a_table_can_get_a_new_definition(spark, table, new_rows):
     assert_same_rows(catalog.read_table(spark, table), NEW)
 
 
+def test_a_refresh_with_a_new_definition_can_be_undone_and_redone(spark, filled, new_rows):
+    other = Definition.of_text("something_else")
+    catalog.replace_rows(new_rows, filled)
+    for text in ("first", "second"):
+        catalog.replace_rows(frame(spark, other.schema, [(text,)]), filled, other)
+    for definition, rows in ((other, [("first",)]), (PURCHASES, NEW), (other, [("first",)]), (PURCHASES, NEW)):
+        restored = restore_version(spark, filled)
+        assert restored in stored_versions(spark, filled) and catalog.definition_of(spark, filled) == definition
+        assert_same_rows(spark.table(filled), rows)
+    assert remove_old_versions(spark, filled) == 1
+    assert_same_rows(catalog.read_table(spark, filled), NEW)
+    catalog.drop_table(spark, filled)
+    assert spark.catalog.listTables(filled.partition(".")[0]) == []
+
+
+def test_a_stop_at_any_step_of_a_rebuild_leaves_the_old_rows_or_the_new(spark, table, new_rows):
+    old_rows, left = frame(spark, "something_else string", [("old",)]), []
+    for step, stop in stopped_at_each_statement(spark):
+        name = f"{table}_{step}"
+        catalog.save_table(old_rows, name)
+        with stop:
+            catalog.replace_rows(new_rows, name, PURCHASES)
+        assert catalog.table_exists(spark, name)
+        remove_old_versions(spark, name)
+        left.append(rows_of(catalog.read_table(spark, name)))
+    switch = left.index(NEW)
+    assert switch > 0 and left == [[("old",)]] * switch + [NEW] * (len(left) - switch)
+
+
 @pytest.mark.parametrize("n_swaps", [1, 2])
 def test_a_dropped_and_recreated_table_survives_a_failed_replacement(spark, filled, new_rows, n_swaps):
     for _ in range(n_swaps):
@@ -136,7 +165,7 @@ def test_a_dropped_and_recreated_table_survives_a_failed_replacement(spark, fill
 
 
 def test_a_kill_between_the_renames_of_a_rebuild_leaves_the_table(spark, filled):
-    metastore.rename(spark, filled, catalog._retired(filled))
+    metastore.rename(spark, filled, retired_name(filled))
     assert_same_rows(catalog.read_table(spark, filled), OLD)
 
 
