@@ -137,16 +137,56 @@ def plan_shards(records: DataFrame, n_shards: int, n_slots: int = 4096, toleranc
     return SlotMap(0, n_shards, (_UNPLACED,) * n_slots, (0,) * n_slots).rebalanced(records, n_shards, tolerance)
 
 
+@dataclass(frozen=True)
+class StoredShards:
+    """The ``rows`` of a folder of shards, and the version of the map that they were ``written_by``.
+
+    A later version can be used at once, without rewriting the folder. Only the subfolders that hold a wanted slot
+    are opened, and their files are ordered by slot, so that Parquet skips the pages of the others.
+    """
+
+    rows: DataFrame
+    written_by: SlotMap
+    id_column: str = "doc_id"
+    text_column: str = "text"
+
+    def shard(self, number: int, later: SlotMap | None = None) -> DataFrame:
+        """The documents of one shard, as it was written or as a ``later`` version of the map has it."""
+        later = later or self.written_by
+        slots = {slot for slot, shard in enumerate(later.shards) if shard == number}
+        return self._placed_anew(self._in_slots(slots, later), later).where(F.col("shard") == number)
+
+    def moving(self, later: SlotMap) -> DataFrame:
+        """The documents that a ``later`` version puts into another shard, with that ``shard``."""
+        held = self._in_slots({slot for slot, _, _ in later.moves_since(self.written_by)}, later)
+        new_shard = later.shard_of(_slot_of_document(later, self.id_column, self.text_column))
+        return self._placed_anew(held.where(F.col("shard") != new_shard), later)
+
+    def _in_slots(self, slots: set[int], later: SlotMap) -> DataFrame:
+        """The rows of these slots, and of those with a group that has been spread since, which may go anywhere."""
+        shards, spread = self.written_by.shards, set(self.written_by.spread_groups)
+        if len(later.shards) != len(shards) or not spread <= set(later.spread_groups):
+            raise ValueError("the map is no later version of the one that the shards were written by")
+        slots = slots | {group % len(shards) for group in set(later.spread_groups) - spread}
+        return self.rows.where(_among("shard", {shards[slot] for slot in slots})).where(_among("virtual_slot", slots))
+
+    def _placed_anew(self, rows: DataFrame, later: SlotMap) -> DataFrame:
+        return _with_places(rows, later, self.id_column, self.text_column)
+
+
 def write_shards(
     documents: DataFrame, slot_map: SlotMap, folder: Location, id_column: str = "doc_id", text_column: str = "text"
-) -> None:
+) -> StoredShards:
     """Write the documents with all their columns into a new folder, with a subfolder ``shard=<n>`` for each shard.
 
-    A large shard is written by many tasks. A column that is itself called ``shard`` is replaced.
+    A large shard is written by many tasks. Columns that are themselves called ``shard`` or ``virtual_slot`` are
+    replaced. An empty table gives shards that are all empty.
     """
-    slot = slot_map.slot_of(F.xxhash64(text_bytes(column(text_column))), column(id_column).cast("long"))
-    placed = documents.withColumn("shard", slot_map.shard_of(slot))
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(str(folder))
+    placed = _with_places(documents, slot_map, id_column, text_column)
+    by_slot = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
+    by_slot.write.partitionBy("shard").parquet(str(folder))
+    written = documents.sparkSession.read.schema(placed.schema).parquet(str(folder))
+    return StoredShards(written, slot_map, id_column, text_column)
 
 
 def even_out(placed: Sequence[int], sizes: np.ndarray, n_shards: int, tolerance: float) -> np.ndarray:
@@ -177,6 +217,19 @@ def even_out(placed: Sequence[int], sizes: np.ndarray, n_shards: int, tolerance:
     return shards
 
 
+def _slot_of_document(slot_map: SlotMap, id_column: str, text_column: str) -> Column:
+    return slot_map.slot_of(F.xxhash64(text_bytes(column(text_column))), column(id_column).cast("long"))
+
+
+def _with_places(documents: DataFrame, slot_map: SlotMap, id_column: str, text_column: str) -> DataFrame:
+    slotted = documents.withColumn("virtual_slot", _slot_of_document(slot_map, id_column, text_column))
+    return slotted.withColumn("shard", slot_map.shard_of(F.col("virtual_slot")))
+
+
+def _among(name: str, numbers: set[int]) -> str:
+    return f"{name} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"
+
+
 def _loads(shards: np.ndarray, sizes: np.ndarray, n_shards: int) -> np.ndarray:
     loads = np.zeros(n_shards, np.int64)
     np.add.at(loads, shards[shards != _UNPLACED], sizes[shards != _UNPLACED])

@@ -44,7 +44,7 @@ def test_odd_rows_are_placed_and_equal_texts_share_a_shard(spark, tmp_path):
 
     write_shards(frame, slot_map, tmp_path / "shards")
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert written.columns == [*frame.columns, "shard"]
+    assert written.columns == [*frame.columns, "virtual_slot", "shard"]
     assert_same_rows(written.select("doc_id", "shard"), rows_of(placed.select("doc_id", "shard")))
     assert written.select("text", "shard").distinct().count() == len({text for _, text in rows})
 
@@ -81,9 +81,39 @@ def test_rebalancing_edits_few_slots_and_keeps_every_version(spark, tmp_path):
         SlotMap.load(spark, tmp_path, version=4)
 
 
-def test_an_empty_table_shares_the_slots_equally(spark):
+@pytest.mark.parametrize("n_copies, n_spread", [(0, 0), (800, 1)])
+def test_stored_shards_are_read_by_a_later_map(spark, tmp_path, n_copies, n_spread):
+    frame = documents(spark, ROWS + odd_rows(5000) + [(10_000 + i, prose(-1, 30)) for i in range(n_copies)])
+    records = weigh(frame)
+    first = plan_shards(records, 2)
+    later = first.rebalanced(records, 8)
+    assert (len(first.spread_groups), len(later.spread_groups)) == (0, n_spread)
+    before, after = (set(rows_of(version.place(records).select("doc_id", "shard"))) for version in (first, later))
+
+    stored = write_shards(frame, first, tmp_path / "shards")
+    assert_same_rows(stored.moving(later).select("doc_id", "shard"), after - before)
+    assert stored.moving(first).isEmpty()
+    for number, version, places in [(1, None, before), (1, later, after), (7, later, after)]:
+        found = stored.shard(number, version).select("doc_id", "shard")
+        assert_same_rows(found, [place for place in places if place[1] == number])
+    with pytest.raises(ValueError, match="no later version"):
+        stored.moving(plan_shards(records, 2, n_slots=64))
+
+
+def test_giving_up_a_shard_opens_only_its_own_files(spark, tmp_path):
+    frame = documents(spark, ROWS)
+    records = weigh(frame)
+    stored = write_shards(frame, plan_shards(records, 4), tmp_path / "shards")
+    given_up = rows_of(stored.shard(3).select("doc_id"))
+    for path in tmp_path.glob("shards/shard=[012]/*.parquet"):
+        path.write_bytes(b"made unreadable for the test")
+    assert_same_rows(stored.moving(stored.written_by.rebalanced(records, 3)).select("doc_id"), given_up)
+
+
+def test_an_empty_table_shares_the_slots_equally(spark, tmp_path):
     records = weigh(documents(spark, []))
     slot_map = plan_shards(records, 8)
+    assert write_shards(documents(spark, []), slot_map, tmp_path / "shards").shard(0).isEmpty()
     assert set(Counter(slot_map.shards).values()) == {512} and slot_map.place(records).count() == 0
 
 
