@@ -7,6 +7,7 @@ leaves the cluster: ``R.T @ R`` is n times the covariance, so ``bidiagonal`` fin
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from pyspark.sql.types import IntegralType
 
 from loadbay.llm.bidiagonal import right_singular_vectors
 from loadbay.llm.documents import column, use_small_batches
-from loadbay.runtime import ship_with_tasks
+from loadbay.runtime import Location, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -63,6 +64,29 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: Location) -> Whitening:
+        """The fit that ``save`` has stored in the folder, exactly as it was."""
+        stored = spark.read.parquet(str(folder)).toArrow().sort_by("dimension")
+        figures = json.loads(stored["figures"][0].as_py())
+        directions, _ = _matrix(stored["directions"][1:].combine_chunks(), len(figures["variances"]))
+        centre = Centre(figures["n"], tuple(figures["sums"]))
+        return cls(centre, directions, np.array(figures["variances"]), figures["total_variance"])
+
+    def save(self, spark: SparkSession, folder: Location) -> None:
+        """Store the fit in a new folder, so that later vectors and queries can be whitened into the same space.
+
+        There is a row for each dimension, after one with the other figures as JSON, whose integers have no limit.
+        """
+        figures = {**vars(self.centre), "variances": self.variances.tolist(), "total_variance": self.total_variance}
+        rows = _lists(self.directions)
+        columns = {
+            "dimension": np.arange(-1, len(rows)),
+            "figures": [json.dumps(figures), *[None] * len(rows)],
+            "directions": pa.concat_arrays([pa.nulls(1, rows.type), rows]),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(str(folder))
+
     def project(self, spark: SparkSession, vector: Column) -> Column:
         """A struct of the ``whitened`` coordinates and the vector's ``deviation``, as ``Centre`` defines it.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.llm import queries
 from loadbay.llm.bidiagonal import bidiagonalise, dqds, right_singular_vectors
-from loadbay.llm.whitening import fit_whitening, identity_error
+from loadbay.llm.whitening import Whitening, fit_whitening, identity_error
 from tests.comparing import rows_of
 
 
@@ -111,3 +111,18 @@ def test_without_variance_there_are_no_components(spark, vectors):
     whitened = fit_whitening(rows).whitened(rows)
     assert rows_of(whitened.select("whitened")) == [(None if vector is None else [],) for vector in vectors]
     assert identity_error(whitened) == 0
+
+
+@pytest.mark.parametrize(
+    "vectors, kind",
+    [([[2**62 + step, step**2, 3] for step in range(5)], "long"), ([[0.1, 2.0], [0.7, 1.0]], "double"), ([], "long")],
+)
+def test_a_stored_fit_whitens_later_vectors_in_the_same_way(spark, tmp_path, vectors, kind):
+    fitted = fit_whitening(frame(spark, vectors, kind, partitions=2))
+    fitted.save(spark, tmp_path / "fit")
+    loaded = Whitening.load(spark, tmp_path / "fit")
+    assert (loaded.centre, loaded.total_variance) == (fitted.centre, fitted.total_variance)
+    assert np.array_equal(loaded.directions, fitted.directions) and np.array_equal(loaded.variances, fitted.variances)
+    both = (whitening.project(spark, F.col("vector")) for whitening in (fitted, loaded))
+    for before, after in frame(spark, [*vectors[:2], None], kind, partitions=1).select(*both).collect():
+        assert after.deviation == before.deviation and after.whitened == pytest.approx(before.whitened, abs=1e-14)
