@@ -16,6 +16,7 @@ from loadbay.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 LEVELS_TYPE = "array<struct<occupied: binary, places: binary, drops: binary>>"
+NO_ANSWERS = np.empty((0, 3), np.int64)
 
 # A query opens its best range together with those that are nearly as good, so that NumPy works on long arrays.
 _NEARLY_BEST = 0.5
@@ -76,8 +77,10 @@ class K2Treap:
         # Nodes are numbered level by level, so a child's number is the rank of its bit. 0 stands for no child.
         self._children = np.cumsum(bits[4:], dtype=np.int32) * bits[4:]
 
-    def top_k(self, queries: np.ndarray, rows: np.ndarray, factors: np.ndarray, k: int) -> np.ndarray:
-        """Each query's ``k`` columns with the highest positive score, ties to the left: (query, column, score).
+    def top_k(
+        self, queries: np.ndarray, rows: np.ndarray, factors: np.ndarray, k: int, floors: np.ndarray | int = 1
+    ) -> np.ndarray:
+        """Each query's ``k`` best columns among those that reach its floor, ties to the left: (query, column, score).
 
         The arguments list the rows of the queries, which are numbered from 0. A column's score sums
         factor times weight over those rows. A query's rows descend together, into the ranges of columns whose
@@ -89,14 +92,14 @@ class K2Treap:
         query, side_bits = np.arange(n_queries), np.full(n_queries, self.height, np.int32)
         owner, term = queries.astype(np.intp), np.arange(len(rows), dtype=np.int32)
         node, pinned = np.zeros(len(rows), np.int32), np.zeros(len(rows), bool)
-        first_column, found, needed = np.zeros(n_queries, np.int64), np.empty((0, 3), np.int64), np.ones_like(query)
+        first_column, found, needed = np.zeros(n_queries, np.int64), NO_ANSWERS, np.full(n_queries, floors, np.int64)
         while len(owner):
             bound = np.zeros(len(query), np.int64)
             np.add.at(bound, owner, factors[term] * self.weights[node])
             is_answer = (side_bits == 0) & (bound >= needed[query])
             if is_answer.any():
                 answers = np.column_stack([query[is_answer], first_column[is_answer], bound[is_answer]])
-                found, places = _ranked(np.concatenate([found, answers]), k)
+                found, places = best_answers(np.concatenate([found, answers]), k)
                 needed[found[places == k - 1, 0]] = found[places == k - 1, 2]
 
             is_open = (side_bits > 0) & (bound >= needed[query])
@@ -135,7 +138,7 @@ class K2Treap:
         )
 
 
-def _ranked(answers: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_answers(answers: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` answers of each query, and their places from 0."""
     answers = answers[np.lexsort((answers[:, 1], -answers[:, 2], answers[:, 0]))]
     places = np.arange(len(answers)) - np.searchsorted(answers[:, 0], answers[:, 0])

@@ -3,7 +3,8 @@
 Each task cuts the documents that it scans into shards of bounded size and stores a treap for each, so no text
 and no posting is shuffled, and a word that every document has makes no hot key. The grid holds the part of a
 score that depends on the document, its impact. A term's weight comes from the counts of all shards when it is
-asked for. Every shard then answers the items, block by block, and the shards' best are merged.
+asked for. A task searches its shards in turn, for a block of items at a time. An item's k-th score so far is its
+floor in the next shard, where most ranges then stay closed. The tasks' best are merged at the end.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.llm.documents import column, ids_and_bytes, use_small_batches
-from loadbay.llm.k2_treap import LEVELS_TYPE, K2Treap, build_levels
+from loadbay.llm.k2_treap import LEVELS_TYPE, NO_ANSWERS, K2Treap, best_answers, build_levels
 from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import first_per_group
 from loadbay.operators.snapshots import snapshot
@@ -45,6 +46,8 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": False,
 }
 _TERMS_PER_DESCENT = 1024
+# A task that holds more answers than this passes them on and starts anew. That costs only their floors.
+_HELD_ANSWERS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -87,9 +90,9 @@ class LexicalIndex:
         shards = self.shards.drop("df").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard in batch.to_struct_array():
-                    yield from _search_shard(shard, k)
+            shards = (shard for batch in batches for shard in batch.to_struct_array())
+            for answers in _search_shards(shards, k):
+                yield pa.record_batch(list(answers.T), names=["item_id", "doc_id", "score"])
 
         found = join_lookup(shards, blocks, ["block"]).mapInArrow(answer, _ANSWERS)
         best = first_per_group(found, ["item_id"], [F.desc("score"), "doc_id"], k, "rank")
@@ -187,16 +190,39 @@ def _index_shard(terms: tuple[pa.Array, ...], damping: np.ndarray) -> tuple[pa.A
     return encoded.dictionary.take(by_frequency), df[by_frequency], levels
 
 
-def _search_shard(shard: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
-    """The best documents of one shard for the block of items that is joined to it."""
+def _search_shards(shards: Iterator[pa.StructScalar], k: int) -> Iterator[np.ndarray]:
+    """The best (item, document, score) of all these shards, each of which is joined to a block of items."""
+    held: dict[int, np.ndarray] = {}
+    for shard in shards:
+        block = shard["block"].as_py()
+        held[block] = _search_shard(shard, k, held.get(block, NO_ANSWERS))
+        if sum(map(len, held.values())) > _HELD_ANSWERS:
+            yield from held.values()
+            held = {}
+    yield from held.values()
+
+
+def _search_shard(shard: pa.StructScalar, k: int, earlier: np.ndarray) -> np.ndarray:
+    """The best of the ``earlier`` answers and the shard's own. An equal score is still sought, as its id may win."""
     rows = pc.index_in(shard["asked"].values.field("term"), shard["terms"].values)
     asked, rows = shard["asked"].values.filter(rows.is_valid()), rows.drop_null().to_numpy()
     if not len(rows):
-        return
+        return earlier
     treap, doc_ids = K2Treap(shard["levels"].as_py()), shard["doc_ids"].values.to_numpy()
     item_ids, starts, items = np.unique(asked.field("item_id").to_numpy(), return_index=True, return_inverse=True)
-    weights = asked.field("weight").to_numpy()
+    weights, floors, found = asked.field("weight").to_numpy(), _floors(item_ids, earlier, k), [earlier]
     cuts = [*starts[np.flatnonzero(np.diff(starts // _TERMS_PER_DESCENT, prepend=-1))], len(rows)]
-    for start, end in zip(cuts, cuts[1:]):
-        item, place, score = treap.top_k(items[start:end] - items[start], rows[start:end], weights[start:end], k).T
-        yield pa.record_batch({"item_id": item_ids[items[start] + item], "doc_id": doc_ids[place], "score": score})
+    for part in map(slice, cuts, cuts[1:]):
+        first, last = items[part][[0, -1]]
+        item, place, score = treap.top_k(items[part] - first, rows[part], weights[part], k, floors[first : last + 1]).T
+        found.append(np.column_stack([item_ids[first + item], doc_ids[place], score]))
+    return best_answers(np.concatenate(found), k)[0]
+
+
+def _floors(item_ids: np.ndarray, answers: np.ndarray, k: int) -> np.ndarray:
+    """Each item's k-th score among the answers, or 1 while it has fewer."""
+    ranked, places = best_answers(answers, k)
+    last = ranked[(places == k - 1) & np.isin(ranked[:, 0], item_ids)]
+    floors = np.ones(len(item_ids), np.int64)
+    floors[np.searchsorted(item_ids, last[:, 0])] = last[:, 2]
+    return floors

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadbay.llm import lexical_search
 from loadbay.llm.k2_treap import K2Treap, build_levels
 from loadbay.llm.lexical_search import TERM, LexicalIndex, build_index
 from tests.comparing import assert_same_rows
@@ -69,6 +70,25 @@ def test_ranges_that_cannot_win_stay_closed():
     assert sorted(found[:, 1]) == [7, 2000, 4000] and treap.n_opened < 50
 
 
+def test_a_floor_keeps_ranges_closed_and_lets_an_equal_score_through():
+    grid = {(0, at): 1 + at % 5 for at in range(4096)} | {(0, 77): 9}
+    floored, plain, asked = treap_of(grid), treap_of(grid), np.array([[0, 1], [0, 0], [1, 1]])
+    assert floored.top_k(*asked, 3, floors=np.array([9, 10])).tolist() == [[0, 77, 9]]
+    assert len(plain.top_k(*asked, 3)) == 6 and 10 * floored.n_opened < plain.n_opened
+
+
+@pytest.mark.parametrize("held_answers", [1 << 20, 5])
+def test_a_later_shard_of_a_task_wins_ties_with_smaller_ids(spark, tmp_path, monkeypatch, held_answers):
+    monkeypatch.setattr(lexical_search, "_HELD_ANSWERS", held_answers)
+    rows = [(i, f"tied {prose(i % 40, 3, 30)} only{i}") for i in range(200)]
+    items = [(1, "tied"), (2, "w1 w2 tied"), (3, "only199 only198 only197 only0"), (4, "only100")]
+    falling = documents(spark, rows, partitions=1).sortWithinPartitions("doc_id", ascending=False)
+    index = build_index(falling, tmp_path / "index", shard_bytes=5000)
+    assert index.shards.count() == 10 and index.shards.rdd.getNumPartitions() == 1
+    found = index.search(documents(spark, items), 3, id_column="doc_id", block_terms=5)
+    assert_same_rows(found, plain_ranking(rows, items, 3))
+
+
 @pytest.mark.parametrize("shard_bytes, block_terms", [(1 << 22, 65_536), (6000, 700)])
 def test_search_matches_brute_force(spark, tmp_path, shard_bytes, block_terms):
     rows = [(i, f"The {prose(i, 1 + i % 70, 300)}") for i in range(400)]
