@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from loadbay import commands
 from loadbay.plans import charts, daily, exports, loading, loans, purchase_upkeep, purchases, reviews, splitting
 from loadbay.runtime import start_session
-from loadbay.sources import keyed_tables, table_versions
+from loadbay.sources import folders, keyed_tables, table_versions
 
 JOBS = (
     commands.land_urls,
@@ -54,6 +54,7 @@ JOBS = (
     commands.copy_to_keyed_table,
     keyed_tables.compact_table,
     exports.export_query,
+    folders.restore_output,
     commands.publish_table,
     daily.run_daily_staging,
     commands.report,

@@ -2,7 +2,8 @@
 
 Spark's own overwrite empties the folder first. Here the new files are written to a hidden folder beside it, and
 two renames then exchange the folders. The earlier output is not deleted: it moves to ``.<name>.replaced``, under
-the time of its replacement, where a retention rule can take it. On an object store a rename copies the files.
+the time of its replacement, where ``restore_output`` finds it until a retention rule takes it. On an object store
+a rename copies the files.
 """
 
 from __future__ import annotations
@@ -70,26 +71,52 @@ def replacing(spark: SparkSession, destination: Location) -> Iterator[str]:
     A reader finds the earlier output or the new one, and between the two renames no folder at all. If the job is
     killed just then, the next run starts by putting the earlier output back. A destination has one writer at a time.
     """
-    files = Files(spark, destination)
-    target = files.qualified(destination)
-    parent, _, name = target.rpartition("/")
-    if not name:
-        raise ValueError(f"the destination {destination} must be a folder inside its store")
-    hidden = subfolder(parent, f".{name}")
-    outgoing = f"{hidden}.outgoing"
-
-    def settle() -> None:
-        if files.exists(outgoing):
-            retired = subfolder(f"{hidden}.replaced", f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
-            files.move(outgoing, retired if files.exists(target) else target)
-
-    settle()
-    try:
-        with files.draft_folder(f"{hidden}.draft") as draft:
-            yield draft
-            if files.exists(target):
-                files.move(target, outgoing)
-            files.move(draft, target)
-    finally:
-        settle()
-    spark.catalog.refreshByPath(target)
+    output = _Output(spark, destination)
+    output.settle()
+    with output.files.draft_folder(f"{output.hidden}.draft") as draft:
+        yield draft
+        output.publish(draft)
+
+
+def restore_output(spark: SparkSession, destination: Location) -> None:
+    """Put back the output that the last run replaced, or was killed while replacing.
+
+    No file is rewritten, and the newer output is kept in its turn, so a second call undoes the first.
+    """
+    output = _Output(spark, destination)
+    was_missing = not output.files.exists(output.target)
+    output.settle()
+    if was_missing and output.files.exists(output.target):
+        return
+    earlier = output.files.names(output.replaced) if output.files.exists(output.replaced) else []
+    if not earlier:
+        raise LookupError(f"no earlier output of {destination} is kept")
+    output.publish(subfolder(output.replaced, max(earlier)))
+
+
+class _Output:
+    """A destination, and the hidden folders beside it."""
+
+    def __init__(self, spark: SparkSession, destination: Location):
+        self._spark, self.files = spark, Files(spark, destination)
+        self.target = self.files.qualified(destination)
+        parent, _, name = self.target.rpartition("/")
+        if not name:
+            raise ValueError(f"the destination {destination} must be a folder inside its store")
+        self.hidden = subfolder(parent, f".{name}")
+        self.replaced, self._outgoing = f"{self.hidden}.replaced", f"{self.hidden}.outgoing"
+
+    def publish(self, folder: str) -> None:
+        try:
+            if self.files.exists(self.target):
+                self.files.move(self.target, self._outgoing)
+            self.files.move(folder, self.target)
+        finally:
+            self.settle()
+        self._spark.catalog.refreshByPath(self.target)
+
+    def settle(self) -> None:
+        """Retire the outgoing folder if another has taken its place, and else put it back."""
+        if self.files.exists(self._outgoing):
+            retired = subfolder(self.replaced, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
+            self.files.move(self._outgoing, retired if self.files.exists(self.target) else self.target)
