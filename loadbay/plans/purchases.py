@@ -150,13 +150,19 @@ def refresh_purchases(
 
 
 def export_purchases(
-    spark: SparkSession, table: str, destination: Location, sep: str = ",", single_file: bool = False
+    spark: SparkSession,
+    table: str,
+    destination: Location,
+    sep: str = ",",
+    single_file: bool = False,
+    compression: str | None = None,
 ) -> int:
     """Replace the destination folder with the table's records as CSV, and return their number.
 
     This is ``export_query`` of the whole table, without the columns that only trace where a row came from.
     """
-    return _export(spark, table, record_definition(spark, table).names, destination, sep, single_file)
+    query = _whole_table(spark, table, record_definition(spark, table).names)
+    return export_query(spark, query, destination, sep, single_file, compression)
 
 
 def reconcile_clean_load_export(
@@ -174,7 +180,7 @@ def reconcile_clean_load_export(
     """
     require_apart(spark, source, destination)
     refresh = _clean_and_replace(spark, source, table, cleaned, report_dir, traced=True)
-    _export(spark, table, _TRACED_PURCHASES.names, destination)
+    export_query(spark, _whole_table(spark, table, _TRACED_PURCHASES.names), destination)
 
     remaining = F.col("n_records") - F.col("n_incomplete")
     counted = [
@@ -205,12 +211,10 @@ def reconcile_clean_load_export(
     return report.rows
 
 
-def _export(
-    spark: SparkSession, table: str, names: list[str], destination: Location, sep: str = ",", single_file: bool = False
-) -> int:
+def _whole_table(spark: SparkSession, table: str, names: list[str]) -> str:
+    """The query for these columns of the table's current rows."""
     catalog.refresh(spark, table)
-    query = f"SELECT {', '.join(map(quote_name, names))} FROM {quote_table(table)}"
-    return export_query(spark, query, destination, sep, single_file)
+    return f"SELECT {', '.join(map(quote_name, names))} FROM {quote_table(table)}"
 
 
 def _clean_and_replace(

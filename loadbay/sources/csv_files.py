@@ -139,12 +139,14 @@ def write_csv(
     single_file: bool = False,
     by_delivery: bool = False,
     part_rows: int = PART_ROWS,
+    compression: str | None = None,
 ) -> None:
     """Replace the destination folder with CSV that other tools can load. A failure leaves it as it was.
 
     Padding is kept, null is an unquoted empty field and empty text a quoted one. Times without a
     zone are written to the second. ``by_delivery`` keeps each ``file_id`` in a folder of its own.
-    ``single_file`` sends all rows through one task, so it suits small results only.
+    ``single_file`` sends all rows through one task, so it suits small results only. Of the kinds of
+    ``compression``, only ``bzip2`` lets many tasks read one file; a ``gzip`` file is streamed by one.
     """
     # Left to the writer, a decimal with many places would get an exponent, as in 0E-18.
     decimals = [column.name for column in rows.schema if isinstance(column.dataType, DecimalType)]
@@ -158,7 +160,7 @@ def write_csv(
         "maxRecordsPerFile": 0 if single_file else part_rows,
     }
     with replacing(rows.sparkSession, destination) as draft:
-        writer.options(**options, sep=sep).csv(draft)
+        writer.options(**options, sep=sep).csv(draft, compression=compression)
 
 
 def _header_names(sep: str) -> str:

@@ -46,11 +46,12 @@ def test_values_of_every_type_are_spelled_plainly(spark, tmp_path):
     assert rows_of(read_csv_as_lists(spark, tmp_path)) == [(["a.b"] * len(spellings), list(spellings.values()))]
 
 
-@pytest.mark.parametrize("sep", [",", "\t", "|"])
-def test_text_is_unchanged_with_any_separator(spark, tmp_path, table, sep):
+@pytest.mark.parametrize("sep, compression", [(",", None), ("\t", None), ("|", None), (",", "gzip"), (";", "bzip2")])
+def test_text_is_unchanged_with_any_separator_and_compression(spark, tmp_path, table, sep, compression):
     pairs = list(itertools.product([*TEXTS, "a\tb|c"], repeat=2))
     catalog.save_table(frame(spark, "a string, b string", pairs), table)
-    export_query(spark, f"SELECT * FROM {table}", tmp_path, sep)
+    export_query(spark, f"SELECT * FROM {table}", tmp_path, sep, compression=compression)
+    assert {path.suffix == ".csv" for path in tmp_path.glob("part-*")} == {compression is None}
     assert_same_rows(read_csv_as_lists(spark, tmp_path, sep), [(("a", "b"), pair) for pair in pairs])
 
 
