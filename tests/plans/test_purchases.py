@@ -105,10 +105,10 @@ def test_an_export_replaces_only_its_own_folder(spark, tmp_path, filled):
 
 
 def test_a_lost_row_fails_the_reconciliation(spark, monkeypatch, tmp_path, table, deliver):
-    def export_one(spark, table, names, destination):
-        exports.export_query(spark, f"SELECT * FROM {table} LIMIT 1", destination)
+    def export_one(spark, query, destination):
+        exports.export_query(spark, f"{query} LIMIT 1", destination)
 
-    monkeypatch.setattr(purchases, "_export", export_one)
+    monkeypatch.setattr(purchases, "export_query", export_one)
     with pytest.raises(purchases.ReconciliationError):
         purchases.reconcile_clean_load_export(spark, deliver([record()] * 2), table, tmp_path / "out")
 
