@@ -24,6 +24,7 @@ from loadbay.operators.snapshots import observed, save_report
 from loadbay.runtime import Location
 from loadbay.sources.csv_parts import CsvScan, Source
 from loadbay.sources.folders import replacing
+from loadbay.sources.joined_files import joining
 
 log = logging.getLogger(__name__)
 
@@ -145,22 +146,28 @@ def write_csv(
 
     Padding is kept, null is an unquoted empty field and empty text a quoted one. Times without a
     zone are written to the second. ``by_delivery`` keeps each ``file_id`` in a folder of its own.
-    ``single_file`` sends all rows through one task, so it suits small results only. Of the kinds of
+    A ``single_file`` is written in parts by many tasks, and then joined. Of the kinds of
     ``compression``, only ``bzip2`` lets many tasks read one file; a ``gzip`` file is streamed by one.
     """
     # Left to the writer, a decimal with many places would get an exponent, as in 0E-18.
     decimals = [column.name for column in rows.schema if isinstance(column.dataType, DecimalType)]
     rows = rows.withColumns({name: named(name).try_cast("string") for name in decimals})
-    writer = rows.repartition(1).write if single_file else rows.write
+    spark, writer = rows.sparkSession, rows.write
     if by_delivery:
-        writer = writer.partitionBy("file_id")
+        writer = (rows.repartition("file_id") if single_file else rows).write.partitionBy("file_id")
     options = {
         **WRITE_OPTIONS,
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
         "maxRecordsPerFile": 0 if single_file else part_rows,
     }
-    with replacing(rows.sparkSession, destination) as draft:
-        writer.options(**options, sep=sep).csv(draft, compression=compression)
+    with replacing(spark, destination) as draft:
+        if by_delivery or not single_file:
+            writer.options(**options, sep=sep).csv(draft, compression=compression)
+            return
+        no_rows = spark.range(0).select(*(F.lit("").alias(name) for name in rows.columns))
+        with joining(spark, draft) as (head, body):
+            no_rows.write.options(**options, sep=sep).csv(head, compression=compression)
+            writer.options(**options, sep=sep).csv(body, compression=compression, header=False)
 
 
 def _header_names(sep: str) -> str:
