@@ -92,7 +92,8 @@ def test_many_tasks_copy_one_large_file(spark, tmp_path):
     assert_same_rows(report.select("object_name", "n_bytes", "sha256"), digests)
     tracker = spark.sparkContext.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup("landing") for stage in tracker.getJobInfo(job).stageIds]
-    assert 11 in {tracker.getStageInfo(stage).numTasks for stage in stages}
+    # A long session forgets its skipped stages first.
+    assert 11 in {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
 
 
 @pytest.mark.parametrize("in_place", [True, False])
