@@ -13,9 +13,11 @@ from loadbay.functions import csv_text
 from loadbay.functions.sql_text import quote_name, quote_text
 from loadbay.operators.conform import fault
 from loadbay.operators.rows import derive_once
+from loadbay.operators.snapshots import store
 from loadbay.runtime import Location, shuffle_partitions
-from loadbay.sources.deliveries import read_deliveries
+from loadbay.sources.deliveries import delivery_id, read_deliveries
 from loadbay.sources.folders import replacing
+from loadbay.sources.small_files import read_small_files, write_small_files
 
 # The records of a larger file are shared out among tasks, in runs of this many.
 LARGE_FILE_BYTES = 1 << 20
@@ -34,6 +36,12 @@ def read_documents(spark: SparkSession, source: Location, dataset: str) -> DataF
     )
 
 
+def read_written_documents(spark: SparkSession, folder: Location) -> DataFrame:
+    """The ``file_id`` and ``file_text`` of each part in a folder of ``write_documents``. Each is opened once."""
+    texts = (f"{delivery_id('file_path')} AS file_id", "string(body) AS file_text")
+    return store(read_small_files(spark, folder).selectExpr(*texts), "written_documents")
+
+
 def write_documents(records: DataFrame, destination: Location) -> None:
     """Replace the destination with CSV files that each have their own header, in a folder per ``file_id``.
 
@@ -44,12 +52,13 @@ def write_documents(records: DataFrame, destination: Location) -> None:
     def line(texts: str) -> Column:
         return F.expr(f"array_join(transform({texts}, text -> {csv_text.quote_if_needed('text')}), ',')")
 
-    run = F.expr(f"coalesce(record_no, 0) div {_RECORDS_PER_PART}")
+    run = F.expr(f"coalesce(record_no, 0) div {_RECORDS_PER_PART}").alias("run")
     lines = F.sort_array(F.collect_list(F.struct("record_no", line("values").alias("line"))))["line"]
     parts = records.groupBy("file_id", "header", run).agg(F.concat_ws("\n", line("header"), lines).alias("text"))
-    writer = parts.select("file_id", "text").write.partitionBy("file_id").option("maxRecordsPerFile", 1)
+    # The digest keeps apart two files that share an id but not their header.
+    name = r"format_string('file_id=%s/part-%05d-%s.txt', file_id, run, md5(text)) AS name"
     with replacing(records.sparkSession, destination) as draft:
-        writer.text(draft)
+        write_small_files(parts.selectExpr(name, r"binary(text || '\n') AS body"), draft)
 
 
 def with_headers(files: DataFrame) -> DataFrame:

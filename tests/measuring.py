@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -16,3 +18,17 @@ def shuffled_bytes(spark: SparkSession) -> int:
 
 def folder_bytes(folder: str | Path) -> int:
     return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that after the block holds Spark's figures for each stage that the session completed in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        # A long session forgets its skipped stages first.
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stages.append(context.statusStore().lastStageAttempt(number))
+    stages[:] = [stage for stage in stages if stage.numCompleteTasks()]
