@@ -76,10 +76,13 @@ def load_sales(purchases: DataFrame, schema: str, load_no: int) -> int:
 
 def load_sales_records(records: DataFrame, schema: str, load_no: int) -> RowLoad:
     """``load_sales`` of the text records that fit the purchase table. The others go to a quarantine."""
-    checked = check_records(records, PURCHASES)
+    # Each record is checked once. Only an unfit one's raw text is needed again, and no fact has a detail.
+    raw = {name: F.when(~F.col("fits"), F.col(name)) for name in PURCHASES.names}
+    kept = {**raw, "typed": F.col("typed").dropFields("detail")}
+    checked = store(check_records(records, PURCHASES).withColumns(kept), "checked_records")
     unfit, quarantine = unfit_records(checked, PURCHASES, "file_id"), quarantine_definition(PURCHASES)
     n_quarantined = write_load(unfit, f"{schema}.quarantine", quarantine, str(load_no))
-    return RowLoad(load_sales(store(typed_rows(checked), "typed_purchases"), schema, load_no), n_quarantined)
+    return RowLoad(load_sales(typed_rows(checked), schema, load_no), n_quarantined)
 
 
 def read_sales(spark: SparkSession, schema: str) -> DataFrame:
