@@ -13,12 +13,14 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import first_per_group, number_rows
 from loadbay.operators.rows import filter_non_empty
 from loadbay.operators.snapshots import materialize
-from loadbay.runtime import Location, shuffle_partitions
+from loadbay.runtime import Location, session_settings, shuffle_partitions, small_task_settings
 
 _CONFIDENCE_PRIOR = 5
 _POPULARITY_DAMPING = 0.25
 _VOTE_UNITS = 1_000_000
 _RANKS_PER_BLOCK = 10_000
+# A line makes about ten pairs and votes, which its task sums up in memory or else spills.
+_LINES_PER_TASK = 100_000
 
 
 def recommend_products(
@@ -37,6 +39,14 @@ def recommend_products(
     A rule needs ``min_support`` invoices behind it, and must hold on ``min_confidence`` of its product's.
     The share also bounds a product's rules, to the mean size of its invoices divided by the share.
     """
+    spark = purchases.sparkSession
+    with session_settings(spark, small_task_settings(spark, purchases.count() // _LINES_PER_TASK)):
+        return _evaluated_offers(purchases, n_offers, report_dir, min_support, min_confidence)
+
+
+def _evaluated_offers(
+    purchases: DataFrame, n_offers: int, report_dir: Location | None, min_support: int, min_confidence: float
+) -> Evaluated:
     sales = with_age(filter_non_empty(dated_sales(purchases), "stock_code"))
     in_history = F.col("age") >= HELD_OUT_DAYS
     # In ranges, a customer's votes are summed before they are shuffled, yet a large one is split.
