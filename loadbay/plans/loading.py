@@ -201,7 +201,7 @@ def load_inferred_table(spark: SparkSession, source: Location, table: str, sep:
     parsed once, and a broken record fails the load before the table is touched. Returns the number of rows.
     """
     texts = store(read_uniform_csv(spark, source, sep), "untyped_records")
-    typed = infer_types(texts, texts.columns, ALL_TYPES)
+    typed = infer_types(texts, texts.columns, ALL_TYPES, look_first=True)
     definition = Definition.from_schema(typed.schema)
     catalog.create_table(spark, table, definition)
     return catalog.replace_rows(typed, table, definition)

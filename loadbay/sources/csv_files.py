@@ -41,6 +41,7 @@ WRITE_OPTIONS = {
 PART_ROWS = 1_000_000
 # Each step becomes one generated method, and Java does not compile a method that is much longer.
 _VALUES_PER_STEP = 8
+_FIRST_LOOK_ROWS = 10_000
 
 
 def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep: str = ",") -> DataFrame:
@@ -110,15 +111,27 @@ def read_csv_as_lists(spark: SparkSession, source: Source, sep: str = ",") -> Da
 
 
 def infer_types(
-    records: DataFrame, names: Sequence[str], types: Sequence[str] = NUMBER_TYPES, padded: bool = True
+    records: DataFrame,
+    names: Sequence[str],
+    types: Sequence[str] = NUMBER_TYPES,
+    padded: bool = True,
+    look_first: bool = False,
 ) -> DataFrame:
     """Give each of the named text columns the first of ``types`` that holds all its values.
 
     Inference costs one more scan. Text becomes dates, times or booleans only on request, by ``ALL_TYPES`` or
-    any other order of them, and leaving ``double`` out keeps long ids from losing digits.
+    any other order of them, and leaving ``double`` out keeps long ids from losing digits. With
+    ``look_first``, which suits stored records, the types are the same but most text columns are not scanned.
     """
-    chosen = records.agg(*(inferred_type(named(name), types, padded) for name in names)).first()
-    return records.withColumns({name: named(name).cast(sql_type) for name, sql_type in zip(names, chosen)})
+
+    def infer(rows: DataFrame, some: Sequence[str]) -> dict[str, str | None]:
+        found = (F.when(F.count(named(name)) > 0, inferred_type(named(name), types, padded)) for name in some)
+        return dict(zip(some, rows.agg(*found).first())) if some else {}
+
+    # No later value can narrow a column that the first rows show to be text, so the scan need not read it.
+    chosen = infer(records.limit(_FIRST_LOOK_ROWS), names) if look_first else dict.fromkeys(names)
+    chosen |= infer(records, [name for name in names if chosen[name] != "string"])
+    return records.withColumns({name: named(name).cast(chosen[name] or "string") for name in names})
 
 
 def write_leniently(
