@@ -21,11 +21,13 @@ from loadbay.operators.joins import join_lookup
 from loadbay.operators.ordering import kth_smallest, running_totals
 from loadbay.operators.rows import derive_once
 from loadbay.operators.snapshots import materialize
+from loadbay.runtime import session_settings, small_task_settings
 
 FIELDS = PURCHASES.names
 
 LATE_AFTER_MINUTES = 7 * 24 * 60
 
+_AUDITED_ROWS_PER_TASK = 500_000
 _DIGEST_PARTS = 4
 _HEX_DIGITS_PER_PART = 15
 
@@ -58,7 +60,7 @@ def purchase_file_audit(records: DataFrame) -> DataFrame:
         return total(F.when(condition, F.col("n")))
 
     amount = line_amount("typed.quantity", "typed.unit_price") * F.col("n").cast("decimal(18,0)")
-    return (
+    audit = (
         check_records(distinct, PURCHASES)
         .groupBy("file_id")
         .agg(
@@ -71,6 +73,10 @@ def purchase_file_audit(records: DataFrame) -> DataFrame:
             total_amount(F.when(F.col("fits"), amount)).alias("amount"),
         )
     )
+    # Nearly all rows are distinct, so a task holds all that it reads.
+    spark = records.sparkSession
+    with session_settings(spark, small_task_settings(spark, records.count() // _AUDITED_ROWS_PER_TASK)):
+        return materialize(audit)
 
 
 def compare_cleaning_rules(records: DataFrame) -> DataFrame:
