@@ -16,7 +16,7 @@ from loadbay.sources import catalog
 from loadbay.sources.csv_files import read_csv
 from loadbay.sources.datasets import DATASETS, dataset_path
 from loadbay.streaming import loads, totals, versions
-from loadbay.streaming.arrivals import Run, arriving_parquet
+from loadbay.streaming.arrivals import Run, arriving_parquet, small_batch_bytes
 
 
 def stream_classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def stream_classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each purchase record on only once, however often it is delivered."""
-    distinct = _catch_up(spark, data_dir, loads.stream_distinct_purchases, "user_purchase_raw")
+    batches = {"batch_bytes": small_batch_bytes(spark)}
+    distinct = _catch_up(spark, data_dir, loads.stream_distinct_purchases, "user_purchase_raw", **batches)
     return distinct.drop(catalog.LOAD_ID.name)
 
 
@@ -57,8 +58,8 @@ def reload_overwritten_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_table(spark, table)
 
 
-def _arriving(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    return arriving_parquet(spark, dataset_path(data_dir, dataset), DATASETS[dataset])
+def _arriving(spark: SparkSession, data_dir: str, dataset: str, **batches: int) -> DataFrame:
+    return arriving_parquet(spark, dataset_path(data_dir, dataset), DATASETS[dataset], **batches)
 
 
 def _new_run(spark: SparkSession) -> Run:
@@ -66,9 +67,9 @@ def _new_run(spark: SparkSession) -> Run:
 
 
 def _catch_up(
-    spark: SparkSession, data_dir: str, stream: Callable[..., StreamingQuery], *datasets: str
+    spark: SparkSession, data_dir: str, stream: Callable[..., StreamingQuery], *datasets: str, **batches: int
 ) -> DataFrame:
     table = catalog.fresh_table(spark, stream.__name__)
-    inputs = (_arriving(spark, data_dir, dataset) for dataset in datasets)
+    inputs = (_arriving(spark, data_dir, dataset, **batches) for dataset in datasets)
     stream(*inputs, table, _new_run(spark)).awaitTermination()
     return catalog.read_table(spark, table)
