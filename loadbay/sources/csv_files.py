@@ -94,7 +94,8 @@ def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[st
     and ``file_path``, and with a ``fault`` if it is broken or has another number of fields; its text is
     then in ``fault.value``.
     """
-    records = _records(CsvScan(spark, source, sep), f"sequence(1, {len(names)})", n_fields=len(names))
+    scan = CsvScan(spark, source, sep, by_position=True)
+    records = _records(scan, f"sequence(1, {len(names)})", n_fields=len(names))
     values = (f"value_{at} AS {quote_name(name)}" for at, name in enumerate(names))
     return _with_values(records, len(names)).selectExpr("file_id", "file_path", *values, "fault")
 

@@ -98,9 +98,12 @@ class CsvScan:
 
     A record is read whole however long it is, or fails the job if it is too long for Spark. A compressed file marks
     its own end, so a CR there is no sign that it was cut short, and counts as a line end.
+
+    A scan ``by_position`` serves ``parts`` whose ``numbers`` need no header. A compressed file that fits in one
+    block then has nothing to learn from a first scan, and is unpacked only once.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, sep: str = ","):
+    def __init__(self, spark: SparkSession, source: Source, sep: str = ",", by_position: bool = False):
         paths = list(source) if isinstance(source, (list, tuple)) else [str(source)]
         limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(_WHOLE_FILE_BYTES)))
         is_large = f"_metadata.file_size * if({_IS_COMPRESSED}, {_EXPANSION}, 1) > {limit}"
@@ -109,12 +112,22 @@ class CsvScan:
             with session_settings(spark, listing_settings(spark)):
                 return spark.read.text(paths, recursiveFileLookup=True, **options)
 
-        self.sep, self._small, self._large = sep, read(wholetext=True), None
-        # Both tests use only the sizes that Spark has listed, and read nothing.
-        n_bytes = int(str(self._small._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-        if n_bytes * _EXPANSION > limit and self._small.where(is_large).rdd.getNumPartitions():
-            self._small = self._small.where(f"NOT {is_large}")
-            self._large = _Blocks(_block_lines(read(lineSep="\n").where(is_large), n_bytes), LineParser(sep))
+        def has(condition: str) -> bool:
+            return files.where(condition).rdd.getNumPartitions() > 0
+
+        files = read(wholetext=True)
+        self.sep, self._small, self._large, self._uncut = sep, files, None, None
+        # These tests use only the sizes that Spark has listed, and read nothing.
+        n_bytes = int(str(files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        if n_bytes * _EXPANSION > limit and has(is_large):
+            self._small = files.where(f"NOT {is_large}")
+            lines, block_bytes = read(lineSep="\n"), _block_bytes(spark, n_bytes)
+            is_uncut = f"{is_large} AND {_IS_COMPRESSED} AND _metadata.file_size <= {block_bytes}"
+            if by_position and has(is_uncut):
+                self._uncut = _block_lines(lines.where(is_uncut), block_bytes)
+                is_large = f"{is_large} AND NOT ({is_uncut})"
+            if self._uncut is None or has(is_large):
+                self._large = _Blocks(_block_lines(lines.where(is_large), block_bytes), LineParser(sep))
 
     def headers(self) -> DataFrame:
         """The ``file_path`` of each file that has a record, and as ``header`` the first of them."""
@@ -139,6 +152,8 @@ class CsvScan:
         )
         if self._large:
             parts = parts.union(self._large.parts(numbers, n_fields))
+        if self._uncut is not None:
+            parts = parts.union(_uncut_parts(self._uncut, self.sep, numbers, n_fields))
         file_id = f"{delivery_id('file_path')} AS file_id"
         return parts.selectExpr(file_id, "file_path", "starts_file", "numbers", "arrays_zip(text, picked) AS records")
 
@@ -170,33 +185,48 @@ class _Blocks:
         return self._blocks.where("starts_file OR has_cut_header").select("file_path", "header")
 
     def parts(self, numbers: str, n_fields: int | None) -> DataFrame:
-        parser, schema = self._parser, to_arrow_schema(StructType.fromDDL(_PARTS))
-
-        def parse(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-            for records in filter(len, parser.records(batches)):
-                picked = parser.pick(records, label["numbers"], n_fields)
-                texts = pc.if_else(picked.is_null(), records, None) if picked.null_count else records[:0]
-                lists = (pa.ListArray.from_arrays([0, len(part)], part) for part in (texts.view(pa.string()), picked))
-                yield pa.record_batch([*([value] for value in label.values()), *lists], schema)
-                label["starts_file"] = False
-
         headed = self._blocks.where("header IS NOT NULL")
         cuts = headed.selectExpr("task", "own_start", "own_end", "starts_file", numbers)
         own = self._lines.join(F.broadcast(cuts), "task").selectExpr(
             "if(line_no = 0, struct(label.file_path, starts_file, numbers), NULL) AS label",
             "if(line_no >= own_start AND line_no < own_end, line, '') AS line",
         )
-        parts = _per_block(own, parse, _PARTS).withColumn("text", F.expr("transform(text, t -> make_valid_utf8(t))"))
+        parts = _block_parts(own, self._parser, n_fields)
         if self._crossing is None:
             return parts
         return parts.union(self._crossing.selectExpr("file_path", "starts_file", numbers, "array(record)", "array()"))
 
 
-def _block_lines(lines: DataFrame, n_bytes: int) -> DataFrame:
+def _uncut_parts(lines: DataFrame, sep: str, numbers: str, n_fields: int | None) -> DataFrame:
+    """The parts of files that are one block each, so that every line is its task's own."""
+    numbered = lines.withColumn("header", F.lit("")).selectExpr("*", "true AS starts_file", numbers)
+    label = "if(line_no = 0, struct(label.file_path, starts_file, numbers), NULL) AS label"
+    return _block_parts(numbered.selectExpr(label, "line"), LineParser(sep), n_fields)
+
+
+def _block_parts(lines: DataFrame, parser: LineParser, n_fields: int | None) -> DataFrame:
+    """The parts of blocks that start outside a record. A block's label has the first three columns of its parts."""
+    schema = to_arrow_schema(StructType.fromDDL(_PARTS))
+
+    def parse(label: dict, batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        for records in filter(len, parser.records(batches)):
+            picked = parser.pick(records, label["numbers"], n_fields)
+            texts = pc.if_else(picked.is_null(), records, None) if picked.null_count else records[:0]
+            lists = (pa.ListArray.from_arrays([0, len(part)], part) for part in (texts.view(pa.string()), picked))
+            yield pa.record_batch([*([value] for value in label.values()), *lists], schema)
+            label["starts_file"] = False
+
+    return _per_block(lines, parse, _PARTS).withColumn("text", F.expr("transform(text, t -> make_valid_utf8(t))"))
+
+
+def _block_bytes(spark: SparkSession, n_bytes: int) -> int:
+    per_core = max(math.ceil(n_bytes / spark.sparkContext.defaultParallelism), _SMALLEST_BLOCK_BYTES)
+    return min(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), per_core)
+
+
+def _block_lines(lines: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``line`` with its ``task`` and its ``line_no`` there. A task reads one block, and labels its first line."""
     spark = lines.sparkSession
-    per_core = max(math.ceil(n_bytes / spark.sparkContext.defaultParallelism), _SMALLEST_BLOCK_BYTES)
-    block_bytes = min(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), per_core)
     numbered = lines.selectExpr(
         "spark_partition_id() AS task",
         f"monotonically_increasing_id() % {2**33} AS line_no",
