@@ -1,8 +1,8 @@
 """One file that many tasks have written.
 
 Each task formats and compresses a part of its own, and the parts' sizes then say where each belongs. On a mounted
-file system the tasks copy them there side by side. Other stores cannot write into a file, so there one task streams
-the finished bytes. A series of gzip or bzip2 parts is itself a valid file of that kind.
+file system the tasks copy them there side by side, a byte range each. Other stores cannot write into a file, so there
+one task streams the finished bytes. A series of gzip or bzip2 parts is itself a valid file of that kind.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from loadbay.sources.stores import session_stores
 ship_with_tasks(__name__)
 
 _MOUNTED_SCHEMES = ("file",)
+# One split of a well compressed table can become a part of over a gigabyte.
+_RANGE_BYTES = 128 << 20
 
 
 @contextmanager
@@ -58,11 +60,13 @@ def _join(spark: SparkSession, parts: Sequence[tuple[str, int]], target: str) ->
         with files.open_input_stream(path, compression=None) as stream:
             shutil.copyfileobj(stream, output, CHUNK_BYTES)
 
-    def copy_into_place(placed: tuple[str, int]) -> None:
-        source, offset = placed
+    def copy_into_place(placed: tuple[str, int, int]) -> None:
+        source, offset, start = placed
+        files, path = stores.open(source)
         with open(os.open(stores.open(target)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as output:
-            output.seek(offset)
-            copy(source, output)
+            output.seek(offset + start)
+            with files.open_input_file(path) as part:
+                shutil.copyfileobj(part.get_stream(start, _RANGE_BYTES), output, CHUNK_BYTES)
 
     def copy_in_turn(ordered: Sequence[str]) -> None:
         files, path = stores.open(target)
@@ -72,6 +76,11 @@ def _join(spark: SparkSession, parts: Sequence[tuple[str, int]], target: str) ->
 
     if urlsplit(target).scheme in _MOUNTED_SCHEMES:
         offsets = accumulate((size for _, size in parts), initial=0)
-        spark.sparkContext.parallelize(list(zip(sources, offsets)), len(parts)).foreach(copy_into_place)
+        ranges = [
+            (source, offset, start)
+            for source, offset, (_, size) in zip(sources, offsets, parts)
+            for start in range(0, max(size, 1), _RANGE_BYTES)
+        ]
+        spark.sparkContext.parallelize(ranges, len(ranges)).foreach(copy_into_place)
     else:
         spark.sparkContext.parallelize([sources], 1).foreach(copy_in_turn)

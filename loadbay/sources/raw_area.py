@@ -1,8 +1,9 @@
 """Storing remote files in the raw area, byte for byte. The executors do the copying.
 
 An object is written under a hidden name and then moved into place, so none is ever half written. A large one is
-fetched by many tasks, a byte range each. On a mounted file system they write into one file. An object store cannot
-do that, so there each writes a part, and the task that takes the digest joins the parts as it reads them.
+fetched by many tasks, a byte range each. On a mounted file system they write into one file, which tasks then hash
+in turns, each handing the unfinished digest to the next. An object store cannot write into a file, so there each
+task writes a part, and the task that takes the digest joins the parts as it reads them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.operators.snapshots import materialize, snapshot
 from loadbay.runtime import Location, qualified_uri, ship_with_tasks, shuffle_partitions
+from loadbay.sources.digests import can_resume, resume_sha256
 from loadbay.sources.remote_files import CHUNK_BYTES, FetchError, RemoteFile
 from loadbay.sources.stores import Stores, session_stores
 
@@ -30,6 +32,8 @@ ship_with_tasks(__name__)
 _INCOMING_FOLDER = "_incoming"
 _MAX_PART_LENGTH = 200
 _MAX_PATH_LENGTH = 800
+# What one task hashes of an object. Each turn is a job, so it does not shrink with the ranges.
+_TURN_BYTES = 256 << 20
 _STORED = "n_bytes long, sha256 string"
 _FETCHED = f"{_STORED}, error string, version string, draft string"
 
@@ -69,9 +73,10 @@ def fetch_urls(manifest: DataFrame, raw_area: Location, timeout_seconds: float,
     # A manifest is tiny but its files are not, so it is spread by row count instead of by size.
     listed = manifest.select("url", "object_name").repartition(n_tasks, "object_name")
     options = {"timeout_seconds": timeout_seconds, "range_bytes": range_bytes}
-    n_ranges = F.when(F.col("draft").isNotNull(), F.ceil(F.col("n_bytes") / range_bytes))
+    draft_bytes = F.when(F.col("draft").isNotNull(), F.col("n_bytes"))
+    n_ranges = F.ceil(draft_bytes / range_bytes)
     begun = _for_each_row(listed, raw_area, partial(RawArea.fetch_or_begin, **options), _FETCHED)
-    begun = snapshot(begun, n_ranges=F.sum(n_ranges))
+    begun = snapshot(begun, n_ranges=F.sum(n_ranges), n_drafts=F.count("draft"), longest=F.max(draft_bytes))
     outcomes = begun.rows.where("draft IS NULL")
     if begun.figures["n_ranges"]:
         ranges = begun.rows.withColumn("part", F.explode(F.sequence(F.lit(0), n_ranges - 1)))
@@ -79,8 +84,9 @@ def fetch_urls(manifest: DataFrame, raw_area: Location, timeout_seconds: float,
         copied = materialize(_for_each_row(ranges, raw_area, partial(RawArea.fetch_range, **options)))
         same = [name for name in outcomes.columns if name != "error"]
         objects = copied.groupBy(*same).agg(F.min("error").alias("error"), F.count("*").alias("n_parts"))
-        finished = _for_each_row(objects.repartition(n_tasks, "object_name"), raw_area, RawArea.finish)
-        outcomes = outcomes.unionByName(materialize(finished).drop("n_parts"))
+        objects = objects.repartition(min(begun.figures["n_drafts"], 16 * n_tasks))
+        finished = _for_each_row(_hash_in_turns(objects, raw_area, begun.figures["longest"]), raw_area, RawArea.finish)
+        outcomes = outcomes.unionByName(materialize(finished).select(*outcomes.columns))
     return outcomes.drop("version", "draft")
 
 
@@ -123,6 +129,14 @@ class RawArea:
             return {"error": str(error)}
         return {}
 
+    def hash_turn(self, row: dict) -> dict:
+        """Carry a draft's digest one turn further. The last turn is left to ``finish``."""
+        start, end = row["n_hashed"], row["n_hashed"] + _TURN_BYTES
+        if row["error"] or end >= row["n_bytes"] or not (self._writes_in_place and can_resume()):
+            return {}
+        state, _ = resume_sha256(row["digest_state"], self._read([row["draft"]], (start, end)))
+        return {"n_hashed": end, "digest_state": state}
+
     def finish(self, row: dict) -> dict:
         """Make the object of its ranges, unless one has failed, and remove what this run has written for it."""
         draft, path, stored = row["draft"], self._path(row), {"n_bytes": None}
@@ -135,11 +149,17 @@ class RawArea:
             if left == parts:
                 self._files.create_dir(path.rpartition("/")[0])
                 self._files.move(left.pop(), path)
-            stored = _digest(self._read([path]))
+            stored = self._hash_rest(row, path)
         for part in left:
             self._files.delete_file(part)
         return stored
 
+    def _hash_rest(self, row: dict, path: str) -> dict:
+        if not (row.get("digest_state") and can_resume()):
+            return _digest(self._read([path]))
+        _, sha256 = resume_sha256(row["digest_state"], self._read([path], (row["n_hashed"], row["n_bytes"])))
+        return {"n_bytes": row["n_bytes"], "sha256": sha256}
+
     def _path(self, row: dict) -> str:
         return f"{self._root}/{object_path(row['object_name'])}"
 
@@ -160,12 +180,24 @@ class RawArea:
             raise
         return stored
 
-    def _read(self, paths: Iterable[str]) -> Iterator[bytes]:
+    def _read(self, paths: Iterable[str], span: tuple[int, int] | None = None) -> Iterator[bytes]:
         for path in paths:
-            with self._files.open_input_stream(path, compression=None) as stream:
+            with self._files.open_input_file(path) as file:
+                stream = file.get_stream(span[0], span[1] - span[0]) if span else file
                 yield from iter(partial(stream.read, CHUNK_BYTES), b"")
 
 
+def _hash_in_turns(objects: DataFrame, raw_area: Location, longest: int) -> DataFrame:
+    """Add the ``digest_state`` of each draft after its first ``n_hashed`` bytes. The drafts advance side by side."""
+    objects = objects.selectExpr("*", "0L AS n_hashed", "CAST(NULL AS binary) AS digest_state")
+    for _ in range((longest - 1) // _TURN_BYTES):
+        turn = snapshot(_for_each_row(objects, raw_area, RawArea.hash_turn), n_begun=F.count("digest_state"))
+        objects = turn.rows
+        if not turn.figures["n_begun"]:
+            break
+    return objects
+
+
 def _digest(chunks: Iterable[bytes], write: Callable[[bytes], object] = len) -> dict:
     digest, n_bytes = hashlib.sha256(), 0
     for chunk in chunks:

@@ -11,7 +11,7 @@ from loadbay.sources.csv_files import read_csv, write_csv
 from loadbay.sources.csv_parts import WHOLE_FILE_SETTING
 from tests.building import failing_midway
 from tests.comparing import assert_same_rows
-from tests.measuring import shuffled_bytes
+from tests.measuring import shuffled_bytes, stages_run
 
 TEXT = "id,note\n" + "".join(f'{number},"a\nb"\n' for number in range(600))
 
@@ -41,3 +41,14 @@ def test_a_single_file_without_rows_has_its_header_and_outlasts_a_failure(spark,
     with pytest.raises(Exception, match="is not true"):
         write_csv(failing_midway(notes(spark)), tmp_path / "out", single_file=True)
     assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["id,note\n"]
+
+
+@pytest.mark.parametrize("n_rows, n_ranges", [(100, 4), (101, 5)])
+def test_many_tasks_copy_one_large_part(spark, tmp_path, monkeypatch, n_rows, n_ranges):
+    monkeypatch.setattr(joined_files, "_RANGE_BYTES", 100, raising=False)
+    with stages_run(spark) as stages:
+        write_csv(spark.range(100, 100 + n_rows, numPartitions=1), tmp_path / "out", single_file=True)
+    (file,) = tmp_path.rglob("*.csv")
+    assert file.read_text() == "id\n" + "".join(f"{number}\n" for number in range(100, 100 + n_rows))
+    # The header is a part of its own.
+    assert stages[-1].numTasks() == 1 + n_ranges
