@@ -44,13 +44,18 @@ _VALUES_PER_STEP = 8
 _FIRST_LOOK_ROWS = 10_000
 
 
-def read_csv(spark: SparkSession, source: Source, schema: str | None = None, sep: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, source: Source, schema: str | None = None, sep: str = ",", bounded_parts: bool = False
+) -> DataFrame:
     """The columns of ``schema``, or else those of the first file as text, picked by each file's own header.
 
     Empty fields are null, short records are filled with nulls and surplus fields are ignored. A broken
     record, or a file that lacks a column, is an error.
+
+    ``bounded_parts`` says that the files are the parts that ``write_csv`` makes unless it is asked for a single file.
+    Given a ``schema``, each is then read once by one task, where a large file is otherwise cut and scanned twice.
     """
-    scan = CsvScan(spark, source, sep)
+    scan = CsvScan(spark, source, sep, bounded_parts=bounded_parts and bool(schema))
     if schema:
         return _read_columns(scan, {column.name: column.dataType for column in StructType.fromDDL(schema)})
     names = scan.headers().agg(F.min_by(F.expr(_header_names(sep)), "file_path")).first()[0]

@@ -44,6 +44,7 @@ _IS_COMPRESSED = r"rlike(_metadata.file_name, r'(?i)\.(gz|gzip|bz2|zst|zstd|lz4|
 KEPT_EDGE_BYTES = 128 * 1024
 
 _SMALLEST_BLOCK_BYTES = 4 * 1024 * 1024
+_LARGER_THAN_ANY_FILE = 2**50
 _LABEL = "task int, file_path string, block long, file_size long"
 _PARTS = "file_path string, starts_file boolean, numbers array<int>, text array<string>, picked array<array<string>>"
 _WHOLE_TEXT = rf"make_valid_utf8({csv_text.strip_byte_order_mark('value')}) || if({_IS_COMPRESSED}, '\n', '')"
@@ -101,9 +102,19 @@ class CsvScan:
 
     A scan ``by_position`` serves ``parts`` whose ``numbers`` need no header. A compressed file that fits in one
     block then has nothing to learn from a first scan, and is unpacked only once.
+
+    A scan of ``bounded_parts`` serves only ``parts``, of files that suit one task each and have their header on the
+    first line. None is cut, so none needs a first scan, and a large one streams through its task.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, sep: str = ",", by_position: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        sep: str = ",",
+        by_position: bool = False,
+        bounded_parts: bool = False,
+    ):
         paths = list(source) if isinstance(source, (list, tuple)) else [str(source)]
         limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(_WHOLE_FILE_BYTES)))
         is_large = f"_metadata.file_size * if({_IS_COMPRESSED}, {_EXPANSION}, 1) > {limit}"
@@ -122,6 +133,9 @@ class CsvScan:
         if n_bytes * _EXPANSION > limit and has(is_large):
             self._small = files.where(f"NOT {is_large}")
             lines, block_bytes = read(lineSep="\n"), _block_bytes(spark, n_bytes)
+            if bounded_parts:
+                self._uncut = _block_lines(lines.where(is_large), _LARGER_THAN_ANY_FILE)
+                return
             is_uncut = f"{is_large} AND {_IS_COMPRESSED} AND _metadata.file_size <= {block_bytes}"
             if by_position and has(is_uncut):
                 self._uncut = _block_lines(lines.where(is_uncut), block_bytes)
@@ -199,8 +213,10 @@ class _Blocks:
 
 def _uncut_parts(lines: DataFrame, sep: str, numbers: str, n_fields: int | None) -> DataFrame:
     """The parts of files that are one block each, so that every line is its task's own."""
-    numbered = lines.withColumn("header", F.lit("")).selectExpr("*", "true AS starts_file", numbers)
-    label = "if(line_no = 0, struct(label.file_path, starts_file, numbers), NULL) AS label"
+    header = F.when(F.col("line_no") == 0, F.rtrim(F.make_valid_utf8("line"), F.lit("\r")))
+    headed = lines.select("line_no", "line", "label.file_path", header.alias("header"))
+    numbered = headed.selectExpr("*", "true AS starts_file", numbers)
+    label = "if(line_no = 0, struct(file_path, starts_file, numbers), NULL) AS label"
     return _block_parts(numbered.selectExpr(label, "line"), LineParser(sep), n_fields)
 
 

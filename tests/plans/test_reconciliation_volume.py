@@ -1,9 +1,18 @@
-"""What a reconciliation writes besides its table and its export."""
+"""What a reconciliation writes besides its table and its export, and what it reads back."""
 
-from loadbay.plans import purchases
+from contextlib import ExitStack
+from decimal import Decimal
+
+import pytest
+
+from loadbay.plans import exports, purchases
+from loadbay.runtime import session_settings
+from loadbay.sources.csv_parts import WHOLE_FILE_SETTING
 from tests.building import purchase_csv, record, write_files
 from tests.comparing import assert_same_rows
-from tests.measuring import folder_bytes
+from tests.measuring import folder_bytes, stages_run
+
+LARGE_FILES = {WHOLE_FILE_SETTING: 0, "spark.sql.files.maxPartitionBytes": 4096}
 
 
 def test_cleaned_files_that_nobody_asked_for_are_compressed(spark, table, tmp_path, monkeypatch):
@@ -13,3 +22,59 @@ def test_cleaned_files_that_nobody_asked_for_are_compressed(spark, table, tmp_pa
     assert_same_rows(account.select("n_raw", "n_loaded", "n_exported"), [(1000, 1000, 1000)])
     assert_same_rows(spark.table(table).select("detail").distinct(), [("a\r\nb",)])
     assert folder_bytes(tmp_path / "cleaned") < folder_bytes(tmp_path / "export") / 4
+
+
+def test_a_large_export_is_read_back_in_one_scan(spark, table, tmp_path, monkeypatch):
+    source = write_files(tmp_path / "in", {1: purchase_csv(*[record()] * 1000)})
+    after_export, watched = ExitStack(), []
+
+    def export_and_watch(*arguments):
+        exports.export_query(*arguments)
+        after_export.enter_context(session_settings(spark, LARGE_FILES))
+        watched.append(after_export.enter_context(stages_run(spark)))
+
+    monkeypatch.setattr(purchases, "export_query", export_and_watch)
+    with after_export:
+        account = purchases.reconcile_clean_load_export(spark, source, table, tmp_path / "export")
+    assert_same_rows(account, [(1, 1000, 0, 0, 1000, 1000, Decimal(3000))])
+    # The table and the export once each, and a few headers and verdicts.
+    assert 2000 <= sum(stage.inputRecords() for stage in watched[0]) < 2100
+
+
+def test_odd_records_are_accounted_for_in_a_large_export(spark, table, tmp_path):
+    # The awkward texts are made up for the test.
+    odd = [record(detail=text) for text in ('6" plate, "blue"', "a\r\nb\n\n1,2", "end\r", "\n")]
+    files = {
+        1: purchase_csv(*odd * 50, record(customer_id=None), (None,) * 8),
+        2: purchase_csv(record(), record(quantity="x")),
+        3: purchase_csv(record(country="")),
+        4: purchase_csv(),
+    }
+    source = write_files(tmp_path / "in", files)
+    with session_settings(spark, LARGE_FILES):
+        account = purchases.reconcile_clean_load_export(spark, source, table, tmp_path / "export")
+    assert_same_rows(
+        account,
+        [(1, 202, 2, 0, 200, 200, Decimal(600)), (2, 2, 0, 2, 0, 0, Decimal(0)), (3, 1, 1, 0, 0, 0, Decimal(0))],
+    )
+
+
+# The damaged parts are made up for the test.
+@pytest.mark.parametrize(
+    "part, error",
+    [
+        ("unit_price,file_id,quantity\r\n1.5,1,2\r\n", "1 files are off"),
+        ('file_id,detail,quantity,unit_price\n1,6" plate,2,1.5\n', "has a broken record"),
+        ("file_id,quantity\n1,2\n", "has no column unit_price"),
+    ],
+    ids=["surplus row", "broken record", "absent column"],
+)
+def test_a_damaged_large_export_fails_the_reconciliation(spark, table, tmp_path, monkeypatch, part, error):
+    def export_and_damage(spark, query, destination):
+        exports.export_query(spark, query, destination)
+        write_files(destination, {"extra.csv": part})
+
+    monkeypatch.setattr(purchases, "export_query", export_and_damage)
+    source = write_files(tmp_path / "in", {1: purchase_csv(record())})
+    with session_settings(spark, LARGE_FILES), pytest.raises(Exception, match=error):
+        purchases.reconcile_clean_load_export(spark, source, table, tmp_path / "export")
