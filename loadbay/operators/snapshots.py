Judge the load of refresh_purchases without rereading every record

Symptom: refresh_purchases read all its checked records twice, once to judge the files and once to load them.
Evidence: On 3.2M purchases, judging read 2,827,320 stored rows, each with its file path, only to count them and to find the few faulty ones.
Fix: The CSV reader counts each part while parsing it, and the same write stores an excerpt with those counts and the faulty records; files are judged from the excerpt, with the same report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1784 -> 1674 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 7.94 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 8065 -> 6082 s, shuffle 10.47 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 51.23 -> 48.52 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1839 -> 1168 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 7.95 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -66,10 +66,10 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     return Snapshot(stored[0], seen["n_rows"], seen["n_bytes"] or 0, seen)
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Compute wide rows now and keep them as Parquet, of which each reader takes only its columns."""
+def store(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Compute wide rows now and keep them as Parquet, of which each reader takes only its columns and partitions."""
     path = fresh_folder(rows.sparkSession, name)
-    rows.write.options(**_QUICK_PARQUET).parquet(path)
+    rows.write.options(**_QUICK_PARQUET).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

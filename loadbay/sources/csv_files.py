@@ -92,17 +92,23 @@ def read_csv_by_name(
     return _with_values(records, len(names)).selectExpr("file_id", "file_path", *values, "fault")
 
 
-def read_csv_by_position(spark: SparkSession, source: Source, names: Sequence[str], sep: str = ",") -> DataFrame:
+def read_csv_by_position(
+    spark: SparkSession, source: Source, names: Sequence[str], sep: str = ",", counted: bool = False
+) -> DataFrame:
     """Skip each file's header and bind the fields to ``names`` in order, as exact text.
 
     An unquoted empty field is null and a quoted one is empty text. Each record comes with its ``file_id``
     and ``file_path``, and with a ``fault`` if it is broken or has another number of fields; its text is
     then in ``fault.value``.
+
+    A file is parsed in one or more parts. If ``counted``, the first record of each part has the number of that
+    part's records in ``n_in_part``, and the others have null.
     """
     scan = CsvScan(spark, source, sep, by_position=True)
     records = _records(scan, f"sequence(1, {len(names)})", n_fields=len(names))
     values = (f"value_{at} AS {quote_name(name)}" for at, name in enumerate(names))
-    return _with_values(records, len(names)).selectExpr("file_id", "file_path", *values, "fault")
+    counts = ["n_in_part"] if counted else []
+    return _with_values(records, len(names)).selectExpr("file_id", "file_path", *values, "fault", *counts)
 
 
 def read_csv_as_lists(spark: SparkSession, source: Source, sep: str = ",") -> DataFrame:
@@ -216,8 +222,10 @@ def _read_columns(scan: CsvScan, types: Mapping[str, DataType]) -> DataFrame:
 def _records(scan: CsvScan, numbers: str | None = None, n_fields: int | None = None) -> DataFrame:
     """Each record's ``fault``, and its ``fields`` unless they are ``picked``. Only a broken header is listed."""
     is_damage = csv_text.is_damage("listed.text")
+    skips_header = f"starts_file AND {csv_text.is_damage('get(records, 0).text')} IS NOT TRUE"
     records = (
         scan.parts(numbers, n_fields)
+        .selectExpr("*", f"int({skips_header}) AS first_place", "array_size(records) AS n_places")
         .selectExpr("*", "posexplode_outer(records) AS (place, listed)")
         .where(f"place >= int(starts_file) OR {is_damage}")
         .selectExpr("*", f"NOT {is_damage} AS is_sound", f"{csv_text.without_line_end('listed.text')} AS record")
@@ -226,7 +234,10 @@ def _records(scan: CsvScan, numbers: str | None = None, n_fields: int | None = N
     if n_fields is not None:
         found = found.when(F.expr(f"array_size(fields) != {n_fields}"), fault("field_count", "record"))
     split = derive_once(records, {"fields": csv_text.split_fields("record", scan.sep)})
-    return split.select("file_id", "file_path", "numbers", "is_sound", "fields", "listed.picked", found.alias("fault"))
+    n_in_part = F.expr("if(place = first_place, n_places - first_place, NULL) AS n_in_part")
+    return split.select(
+        "file_id", "file_path", "numbers", "is_sound", "fields", "listed.picked", found.alias("fault"), n_in_part
+    )
 
 
 def _with_values(records: DataFrame, n_values: int) -> DataFrame:
